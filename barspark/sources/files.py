@@ -1,0 +1,60 @@
+"""Listing folders and keeping small marker files on any file system that Spark can reach."""
+
+from uuid import uuid4
+
+from pyspark.sql import SparkSession
+
+
+def locate(spark: SparkSession, path: str):
+    """The Hadoop ``FileSystem`` and ``Path`` objects for a path."""
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists. A file system that cannot tell raises."""
+    file_system, location = locate(spark, path)
+    return file_system.exists(location)
+
+
+def child_names(spark: SparkSession, folder: str) -> list[str]:
+    """The sorted names in a folder, without those that Spark hides; none if it is absent."""
+    file_system, location = locate(spark, folder)
+    if not file_system.exists(location):
+        return []
+    names = (status.getPath().getName() for status in file_system.listStatus(location))
+    return sorted(name for name in names if not name.startswith(("_", ".")))
+
+
+def numbered_folders(spark: SparkSession, parent: str) -> list[str]:
+    """The paths of the numbered folders in ``parent``, oldest first."""
+    return [f"{parent}/{name}" for name in child_names(spark, parent) if name.isdigit()]
+
+
+def next_numbered_folder(spark: SparkSession, parent: str) -> str:
+    """The path of the folder that follows the numbered folders in ``parent``."""
+    taken = (int(folder.rpartition("/")[2]) for folder in numbered_folders(spark, parent))
+    return f"{parent}/{max(taken, default=0) + 1:010d}"
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small text file."""
+    file_system, location = locate(spark, path)
+    stream = file_system.open(location)
+    try:
+        return bytes(stream.readAllBytes()).decode()
+    finally:
+        stream.close()
+
+
+def create_text(spark: SparkSession, path: str, text: str = "") -> None:
+    """Create a small text file that appears whole or not at all."""
+    file_system, location = locate(spark, path)
+    draft = location.suffix(f".{uuid4().hex}")
+    stream = file_system.create(draft, False)
+    try:
+        stream.write(text.encode())
+    finally:
+        stream.close()
+    if not file_system.rename(draft, location):
+        raise OSError(f"could not create {path}")

@@ -1,0 +1,53 @@
+"""Working folders on the cluster's shared storage, and ways to reuse a computed DataFrame."""
+
+import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from uuid import uuid4
+
+from pyspark.sql import DataFrame, SparkSession
+
+from barspark.sources import files
+
+
+def shared_root(spark: SparkSession) -> str:
+    """The session's checkpoint folder. Only a local session may fall back on a temporary one."""
+    context = spark.sparkContext
+    configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if configured:
+        return configured.rstrip("/")
+    if not context.master.startswith("local"):
+        raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="barspark-"))
+    return context.getCheckpointDir()
+
+
+def new_folder(spark: SparkSession, label: str) -> str:
+    """The path of an unused folder on shared storage."""
+    return f"{shared_root(spark)}/barspark-{label}-{uuid4().hex}"
+
+
+@contextmanager
+def transient_folder(spark: SparkSession, label: str) -> Iterator[str]:
+    """A new folder on shared storage that lasts only as long as the ``with`` block."""
+    folder = new_folder(spark, label)
+    try:
+        yield folder
+    finally:
+        file_system, location = files.locate(spark, folder)
+        file_system.delete(location, True)
+
+
+def stage(rows: DataFrame, folder: str | None = None) -> DataFrame:
+    """Write rows to shared storage and read them back, which cuts their lineage for good."""
+    spark = rows.sparkSession
+    folder = folder or new_folder(spark, "staged")
+    rows.write.parquet(folder)
+    return spark.read.schema(rows.schema).parquet(folder)
+
+
+@contextmanager
+def staged(rows: DataFrame) -> Iterator[DataFrame]:
+    """Stage rows that several writes inside the ``with`` block read."""
+    with transient_folder(rows.sparkSession, "staged") as folder:
+        yield stage(rows, folder)
