@@ -60,9 +60,10 @@ class _Panel:
 
 
 def analysis_figure(symbol: str, series: Mapping[str, np.ndarray]) -> str:
-    """Draw a symbol's plot rows, given by column in date order, with dates as epoch ``day``."""
+    """Draw a symbol's plot rows, given by column in date order."""
     actual_colour, model_colour, band_colour, guide_colour = "#0072b2", "#d55e00", "#009e73", "#555"
-    day, close, prediction = series["day"], series["close_price"], series["prediction"]
+    day = series["trade_date"].astype(float)
+    close, prediction = series["close_price"], series["prediction"]
     upper, lower, error = series["upper_bb"], series["lower_bb"], series["prediction_error"]
     both = np.append(close, prediction)
     diagonal = np.array([np.nanmin(both), np.nanmax(both)])

@@ -12,9 +12,6 @@ MOMENTUM_BARS = 14
 RSI_BARS = 14
 BAND_DEVIATIONS = 2
 
-# No indicator reads further back than this many bars.
-LOOKBACK = LONG_BARS - 1
-
 
 def rate_of_change(value: Column, earlier: Column) -> Column:
     """The change as a share of the earlier value; null where that is 0."""
@@ -37,8 +34,8 @@ def relative_strength(avg_gain: Column, avg_loss: Column) -> dict[str, Column]:
     return {"rs": ratio, "rsi": 100 - 100 / (1 + ratio)}
 
 
-def bands(mean: Column, deviation: Column, width: float = BAND_DEVIATIONS) -> dict[str, Column]:
-    """The upper and lower Bollinger band."""
+def bands(mean: Column, deviation: Column, width: float) -> dict[str, Column]:
+    """The Bollinger bands, ``width`` deviations above and below the mean."""
     return {"upper_bb": mean + width * deviation, "lower_bb": mean - width * deviation}
 
 

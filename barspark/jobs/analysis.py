@@ -5,11 +5,17 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from barspark.concurrency import concurrently
 from barspark.functions.dates import split_cutoff
 from barspark.jobs.ingest import ingest, landed_bars
 from barspark.operators import plots, regression
 from barspark.operators.bars import BAR_KEY, STORED_VALUES
-from barspark.operators.features import FEATURES, TRAIN_PERCENT, close_examples, with_filled_features
+from barspark.operators.features import (
+    FEATURES,
+    TRAIN_PERCENT,
+    close_examples,
+    with_filled_features,
+)
 from barspark.operators.metrics import regression_metrics
 from barspark.sources import files
 from barspark.sources.bar_store import BarStore
@@ -28,7 +34,7 @@ def build_features(spark: SparkSession, landing: str, path: str) -> DataFrame:
 def export_plots(spark: SparkSession, landing: str, output: str) -> DataFrame:
     """Publish the ``forecasts`` of the landed bars, which it returns, and the four ``plots``."""
     forecasts = publish(_landed_plot_rows(spark, landing), f"{output}/forecasts")
-    publish_all(plots.plot_datasets(forecasts), f"{output}/plots", BY_SYMBOL)
+    _publish_plots(forecasts, output)
     return forecasts
 
 
@@ -55,20 +61,33 @@ def run_daily_analysis(
     The models see only the landed bars, not the stored history.
     """
     bars = ingest(spark, landing, output, symbols).select(*BAR_KEY, *STORED_VALUES)
-    appended = store.load(bars)
-    with staged(regression.model_inputs(close_examples(bars), "close_price")) as examples:
-        models = publish(regression.fit_models(examples), f"{output}/models")
-        predicted = regression.predict(examples.where("is_test"), models)
-        forecasts = publish(plots.plot_rows(predicted), f"{output}/forecasts")
-    metrics = regression_metrics(forecasts)
+    appended, metrics = concurrently(
+        spark, lambda: store.load(bars), lambda: model_and_report(bars, output)
+    )
+    return publish(_run_summary(bars, metrics, appended), f"{output}/summary")
+
+
+def model_and_report(bars: DataFrame, output: str) -> DataFrame:
+    """Fit every symbol, publish the models, reports and plot data, and return the ``metrics``."""
+    with staged(regression.fit_models(close_examples(bars), carry=plots.OVERLAYS)) as models:
+        forecasts = plots.plot_rows(regression.forecasts_of(models))
+        reports = {
+            "models": models.drop("forecasts"),
+            "forecasts": forecasts,
+            "metrics": regression_metrics(forecasts),
+            "coefficients": regression.coefficient_table(models),
+            "feature_ranking": regression.feature_ranking(models),
+        }
+        published, _ = concurrently(
+            bars.sparkSession,
+            lambda: publish_all(reports, output),
+            lambda: _publish_plots(forecasts, output),
+        )
+    return published["metrics"]
+
+
+def _publish_plots(forecasts: DataFrame, output: str) -> None:
     publish_all(plots.plot_datasets(forecasts), f"{output}/plots", BY_SYMBOL)
-    reports = {
-        "metrics": metrics,
-        "coefficients": regression.coefficient_table(models),
-        "feature_ranking": regression.feature_ranking(models),
-        "summary": _run_summary(bars, metrics, appended),
-    }
-    return publish_all(reports, output)["summary"]
 
 
 def _landed_plot_rows(spark: SparkSession, landing: str) -> DataFrame:

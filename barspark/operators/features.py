@@ -1,5 +1,7 @@
 """The nine model features: profiling them, filling their gaps and splitting them by time."""
 
+from collections.abc import Sequence
+
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -39,31 +41,30 @@ def feature_profile(indicators: DataFrame) -> DataFrame:
     return per_symbol.select("symbol", F.inline("profiles"))
 
 
-def with_fill_means(indicators: DataFrame, among: Column | None = None) -> DataFrame:
-    """Add ``fill_means``, a struct of each feature's mean over the symbol's rows.
-
-    ``among`` restricts the rows that enter the means, such as to those of the training period.
-    """
-    whole_series = Window.partitionBy("symbol")
-    values = {name: F.col(name) if among is None else F.when(among, F.col(name)) for name in FEATURES}
-    means = [F.avg(value).over(whole_series).alias(name) for name, value in values.items()]
-    return indicators.withColumn("fill_means", F.struct(*means))
-
-
-def fill_gaps(rows: DataFrame) -> DataFrame:
-    """Replace null features with the row's ``fill_means``, keeping each column's type."""
+def fill_gaps(rows: DataFrame, means: Sequence[Column]) -> DataFrame:
+    """Replace null features with ``means``, one per feature, keeping each column's type."""
     types = dict(rows.dtypes)
     return rows.withColumns(
-        {name: F.coalesce(name, F.col(f"fill_means.{name}").cast(types[name])) for name in FEATURES}
+        {
+            name: F.coalesce(name, mean.cast(types[name]))
+            for name, mean in zip(FEATURES, means, strict=True)
+        }
     )
 
 
+def symbol_means(among: Column | None = None) -> list[Column]:
+    """Each feature's mean over the symbol's rows, or over those that meet ``among``."""
+    whole_series = Window.partitionBy("symbol")
+    values = (F.col(name) if among is None else F.when(among, F.col(name)) for name in FEATURES)
+    return [F.avg(value).over(whole_series) for value in values]
+
+
 def with_filled_features(bars: DataFrame) -> DataFrame:
     """Add the features to daily bars, gaps filled with means over the symbol's whole series.
 
     A feature without any value stays null, and no filled value feeds another feature.
     """
-    return fill_gaps(with_fill_means(with_indicators(bars)))
+    return fill_gaps(with_indicators(bars), symbol_means())
 
 
 def earliest_rows(rows: DataFrame, count: int = 5) -> DataFrame:
@@ -113,7 +114,7 @@ def next_close_examples(bars: DataFrame, train_percent: int = TRAIN_PERCENT) ->
     labelled = rows.withColumn(
         "next_close", F.when(F.col("is_test") == next_is_test, DAILY.later_price(1))
     )
-    return fill_gaps(with_fill_means(labelled, among=~F.col("is_test"))).dropna(subset=FEATURES)
+    return fill_gaps(labelled, symbol_means(among=~F.col("is_test"))).dropna(subset=FEATURES)
 
 
 def feature_assembler() -> VectorAssembler:

@@ -3,10 +3,9 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from barspark.functions.formulas import LOOKBACK
 from barspark.functions.values import normal_symbol
 from barspark.operators.bars import BAR_KEY, STORED_VALUES
-from barspark.operators.indicators import DAILY, with_indicators
+from barspark.operators.indicators import DAILY, STANDARD, with_indicators
 from barspark.operators.keys import least_per_key
 
 # The order in which responses count as having arrived.
@@ -106,19 +105,21 @@ def extend_history(history: DataFrame, bars: DataFrame) -> DataFrame:
 def indicators_reached_by(series: DataFrame, changed: str) -> DataFrame:
     """The indicators of just those bars whose windows hold a bar that is marked ``changed``.
 
-    Bars further than one window from every change are dropped before any window slides over them.
+    Bars further than one window from every change are dropped before a window slides over them.
+    A stretch of bars holds a change if the running count of changes rises across it.
     """
-    position = F.col("position")
-    so_far = DAILY.window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    since_change = position - F.max(F.when(F.col(changed), position)).over(so_far)
-    feeds_a_window = F.lead("is_reached", LOOKBACK, default=True).over(DAILY.window)
+    window, lookback = DAILY.window, STANDARD.lookback
+    so_far = window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    counts = {
+        "n_behind": F.lag("n_changes", lookback + 1, default=0).over(window),
+        "n_ahead": F.lead("n_changes", lookback).over(window),
+    }
     nearby = (
-        series.withColumn("position", F.row_number().over(DAILY.window))
-        .withColumn("is_reached", F.coalesce(since_change <= LOOKBACK, F.lit(False)))
-        .withColumn("is_needed", F.col("is_reached") | feeds_a_window)
-        .where("is_needed")
+        series.withColumn("n_changes", F.count_if(changed).over(so_far))
+        .withColumns(counts)
+        .where("n_ahead IS NULL OR n_ahead > n_behind")
     )
-    return with_indicators(nearby).where("is_reached").drop("position", "is_reached", "is_needed")
+    return with_indicators(nearby).where("n_changes > n_behind").drop("n_changes", *counts)
 
 
 def new_indicators(history: DataFrame, bars: DataFrame) -> DataFrame:

@@ -12,9 +12,8 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from barspark.functions import formulas
-from barspark.functions.formulas import LONG_BARS, MOMENTUM_BARS, RSI_BARS, SHORT_BARS
 
-# The indicators that need nothing but the price.
+# The indicators that need nothing but the price, as the standard periods name them.
 PRICE_INDICATORS = ("moving_avg_20", "moving_avg_100", "upper_bb", "lower_bb", "momentum_14", "rsi")
 
 
@@ -28,55 +27,89 @@ class Series:
 
     @property
     def window(self) -> WindowSpec:
+        """Each series from its first row to its last."""
         return Window.partitionBy(*self.keys).orderBy(*self.order)
 
     @property
     def newest_first(self) -> WindowSpec:
+        """Each series from its last row to its first."""
         return Window.partitionBy(*self.keys).orderBy(*(F.desc(name) for name in self.order))
 
-    def trailing(self, aggregate: Column, length: int) -> Column:
-        """An aggregate over the ``length`` rows that end at this one."""
-        return aggregate.over(self.window.rowsBetween(1 - length, Window.currentRow))
+    def trailing(self, length: int) -> WindowSpec:
+        """The ``length`` rows that end at this one."""
+        return self.window.rowsBetween(1 - length, Window.currentRow)
 
     def earlier_price(self, steps: int) -> Column:
+        """The price so many rows back; null before the series began."""
         return F.lag(self.price, steps).over(self.window)
 
     def later_price(self, steps: int) -> Column:
+        """The price so many rows ahead; null after the series has ended."""
         return F.lead(self.price, steps).over(self.window)
 
 
+@dataclass(frozen=True)
+class Periods:
+    """The window lengths in rows, and the half-width of the bands in standard deviations.
+
+    The averages, the deviation and the momentum carry their length in their column's name.
+    """
+
+    short: int = formulas.SHORT_BARS
+    long: int = formulas.LONG_BARS
+    momentum: int = formulas.MOMENTUM_BARS
+    rsi: int = formulas.RSI_BARS
+    band_width: float = formulas.BAND_DEVIATIONS
+
+    def __post_init__(self) -> None:
+        if min(self.short, self.momentum, self.rsi) < 1 or self.long <= self.short:
+            raise ValueError("periods must be positive, and the long one above the short one")
+
+    @property
+    def lookback(self) -> int:
+        """How many rows before its own an indicator reads at most."""
+        return max(self.long - 1, self.momentum, self.rsi)
+
+
 DAILY = Series()
+STANDARD = Periods()
 
 
-def with_price_indicators(rows: DataFrame, series: Series = DAILY) -> DataFrame:
+def with_price_indicators(
+    rows: DataFrame, series: Series = DAILY, periods: Periods = STANDARD
+) -> DataFrame:
     """Add the price indicators and the steps that lead to them to every row."""
     price, change = F.col(series.price), F.col("price_change")
-    over_prices = {
-        "moving_avg_20": series.trailing(F.avg(price), SHORT_BARS),
-        "moving_avg_100": series.trailing(F.avg(price), LONG_BARS),
-        "stddev_20": series.trailing(F.stddev_samp(price), SHORT_BARS),
+    short_window, rsi_window = series.trailing(periods.short), series.trailing(periods.rsi)
+    first_pass = {
+        "short_sum": F.sum(price).over(short_window),
+        "short_count": F.count(price).over(short_window),
+        f"stddev_{periods.short}": F.stddev_samp(price).over(short_window),
         "prev_close": series.earlier_price(1),
-        "momentum_base": series.earlier_price(MOMENTUM_BARS),
+        "momentum_base": series.earlier_price(periods.momentum),
     }
-    over_changes = {
-        "avg_gain": series.trailing(F.avg(formulas.gain(change)), RSI_BARS),
-        "avg_loss": series.trailing(F.avg(formulas.loss(change)), RSI_BARS),
+    second_pass = {
+        f"moving_avg_{periods.short}": F.try_divide("short_sum", "short_count"),
+        f"moving_avg_{periods.long}": _long_average(series, periods),
+        "avg_gain": F.avg(formulas.gain(change)).over(rsi_window),
+        "avg_loss": F.avg(formulas.loss(change)).over(rsi_window),
     }
     statistics = (
-        rows.withColumns(over_prices)
+        rows.withColumns(first_pass)
         .withColumn("price_change", price - F.col("prev_close"))
-        .withColumns(over_changes)
+        .withColumns(second_pass)
+        .drop("short_sum", "short_count")
     )
-    return _with_derived(statistics, price)
+    return _with_derived(statistics, price, periods)
 
 
-def with_indicators(bars: DataFrame) -> DataFrame:
+def with_indicators(bars: DataFrame, periods: Periods = STANDARD) -> DataFrame:
     """Add the price indicators, the previous volume and the epoch day to daily bars."""
     daily = {
         "prev_volume": F.lag("volume").over(DAILY.window),
         "days_since_epoch": F.unix_date("trade_date"),
     }
-    return with_price_indicators(bars.withColumns(daily))
+    return with_price_indicators(bars.withColumns(daily), DAILY, periods)
 
 
 def newest_rows(rows: DataFrame, count: int, series: Series = DAILY) -> DataFrame:
@@ -86,7 +119,10 @@ def newest_rows(rows: DataFrame, count: int, series: Series = DAILY) -> DataFram
 
 
 def latest_indicators(
-    bars: DataFrame, keys: Sequence[str] = ("symbol",), also: Sequence[Column] = ()
+    bars: DataFrame,
+    keys: Sequence[str] = ("symbol",),
+    periods: Periods = STANDARD,
+    also: Sequence[Column] = (),
 ) -> DataFrame:
     """One row per series: the date, close and price indicators of its last bar.
 
@@ -100,29 +136,46 @@ def latest_indicators(
         return F.when(recency <= length, value)
 
     statistics = (
-        newest_rows(bars, LONG_BARS, series)
+        newest_rows(bars, periods.lookback + 1, series)
         .withColumn("price_change", close - F.lead(close).over(series.newest_first))
         .groupBy(*keys)
         .agg(
             F.max("trade_date").alias("trade_date"),
             F.max(last(1, close)).alias("close_price"),
-            F.avg(last(SHORT_BARS, close)).alias("moving_avg_20"),
-            F.avg(close).alias("moving_avg_100"),
-            F.stddev_samp(last(SHORT_BARS, close)).alias("stddev_20"),
-            F.max(F.when(recency == MOMENTUM_BARS + 1, close)).alias("momentum_base"),
-            F.avg(last(RSI_BARS, formulas.gain(change))).alias("avg_gain"),
-            F.avg(last(RSI_BARS, formulas.loss(change))).alias("avg_loss"),
+            F.avg(last(periods.short, close)).alias(f"moving_avg_{periods.short}"),
+            F.avg(last(periods.long, close)).alias(f"moving_avg_{periods.long}"),
+            F.stddev_samp(last(periods.short, close)).alias(f"stddev_{periods.short}"),
+            F.max(F.when(recency == periods.momentum + 1, close)).alias("momentum_base"),
+            F.avg(last(periods.rsi, formulas.gain(change))).alias("avg_gain"),
+            F.avg(last(periods.rsi, formulas.loss(change))).alias("avg_loss"),
             *also,
         )
     )
-    return _with_derived(statistics, close)
+    return _with_derived(statistics, close, periods)
+
+
+def _long_average(series: Series, periods: Periods) -> Column:
+    """The long average, where possible from the sums of short windows laid end to end.
+
+    Spark aggregates a sliding window afresh for every row, so five sums are far cheaper than a
+    hundred prices. A running total would be cheaper still, but one huge price would blur it for
+    the rest of the series.
+    """
+    if periods.long % periods.short:
+        return F.avg(series.price).over(series.trailing(periods.long))
+    window, offsets = series.window, range(0, periods.long, periods.short)
+
+    def total(name: str) -> Column:
+        return sum(F.zeroifnull(F.lag(name, offset).over(window)) for offset in offsets)
 
+    return F.try_divide(total("short_sum"), total("short_count"))
 
-def _with_derived(statistics: DataFrame, price: Column) -> DataFrame:
-    return statistics.withColumns(
-        {
-            **formulas.bands(F.col("moving_avg_20"), F.col("stddev_20")),
-            "momentum_14": formulas.rate_of_change(price, F.col("momentum_base")),
-            **formulas.relative_strength(F.col("avg_gain"), F.col("avg_loss")),
-        }
-    ).drop("momentum_base")
+
+def _with_derived(statistics: DataFrame, price: Column, periods: Periods) -> DataFrame:
+    mean, deviation = F.col(f"moving_avg_{periods.short}"), F.col(f"stddev_{periods.short}")
+    derived = {
+        **formulas.bands(mean, deviation, periods.band_width),
+        f"momentum_{periods.momentum}": formulas.rate_of_change(price, F.col("momentum_base")),
+        **formulas.relative_strength(F.col("avg_gain"), F.col("avg_loss")),
+    }
+    return statistics.withColumns(derived).drop("momentum_base")

@@ -1,31 +1,39 @@
-"""Choosing one row per key."""
+"""Choosing one row per key.
 
-from collections.abc import Sequence
+Every task reduces its own rows before the shuffle, so a key may have any number of them. Rows that
+tie on the order columns are told apart by their other values, so input order never decides.
+"""
+
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
 def greatest_per_key(
-    rows: DataFrame,
-    key: Sequence[str],
-    order: Sequence[str | Column],
-    count_as: str | None = None,
+    rows: DataFrame, key: Sequence[str], order: Sequence[str], count_as: str | None = None
 ) -> DataFrame:
     """Keep, whole, the row of each key that is greatest by ``order``; nulls are lowest.
 
-    Every task reduces its own rows before the shuffle, so a key may have any number of them.
-    ``count_as`` names an added column with that number.
+    ``count_as`` names an added column with the number of rows that the key had.
     """
-    values = [name for name in rows.columns if name not in key]
-    counts = [count_as] if count_as else []
-    winner = F.max_by(F.struct(*values), F.struct(*order)).alias("winner")
-    reduced = rows.groupBy(*key).agg(winner, *(F.count("*").alias(name) for name in counts))
-    return reduced.select(*key, "winner.*", *counts)
+    return _one_per_key(F.max, rows, key, order, [count_as] if count_as else [])
 
 
 def least_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Keep, whole, the row of each key that is least by ``order``."""
-    values = [name for name in rows.columns if name not in key]
-    winner = F.min_by(F.struct(*values), F.struct(*order)).alias("winner")
-    return rows.groupBy(*key).agg(winner).select(*key, "winner.*")
+    """Keep, whole, the row of each key that is least by ``order``; nulls are lowest."""
+    return _one_per_key(F.min, rows, key, order, [])
+
+
+def _one_per_key(
+    extreme: Callable[[Column], Column],
+    rows: DataFrame,
+    key: Sequence[str],
+    order: Sequence[str],
+    counts: Sequence[str],
+) -> DataFrame:
+    others = [name for name in rows.columns if name not in (*key, *order)]
+    winner = extreme(F.struct(*order, *others)).alias("winner")
+    reduced = rows.groupBy(*key).agg(winner, *(F.count("*").alias(name) for name in counts))
+    unpacked = [name if name in key else f"winner.{name}" for name in rows.columns]
+    return reduced.select(*unpacked, *counts)

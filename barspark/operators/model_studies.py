@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from barspark.functions.lasso import solve_lasso
 from barspark.functions.least_squares import merge, solve, summarise
 from barspark.operators.features import FEATURES, TRAIN_PERCENT
-from barspark.operators.per_symbol import per_symbol, to_matrix
+from barspark.operators.per_symbol import SymbolRows, per_symbol, to_matrix
 from barspark.operators.regression import can_fit, model_inputs, split_rows, training_summary
 
 VARIABLES = (*FEATURES, "close_price")
@@ -36,7 +36,7 @@ _ERROR_TOLERANCE = 1e-6
 def correlation_matrices(examples: DataFrame) -> DataFrame:
     """Per modelled symbol, the training correlations of ``VARIABLES``, row by row in one array."""
 
-    def correlate(series: pa.Table) -> dict | None:
+    def correlate(series: SymbolRows) -> dict | None:
         summary = training_summary(split_rows(series)[0])
         if summary is None:
             return None
@@ -56,7 +56,7 @@ def correlations(examples: DataFrame) -> DataFrame:
         )
         for (row, first), (column, second) in combinations(enumerate(VARIABLES), 2)
     ]
-    correlation = F.nanvl(F.get("matrix", F.col("cell")), F.lit(None))
+    correlation = F.get("matrix", F.col("cell"))
     return (
         correlation_matrices(examples)
         .select("symbol", "matrix", F.inline(F.array(*cells)))
@@ -70,12 +70,12 @@ def lasso_weights(examples: DataFrame, penalty: float = LASSO_PENALTY) -> DataFr
 
     @F.arrow_udf("objective double, weights array<double>")
     def fit(matrices: pa.Array) -> pa.Array:
-        stacked = np.nan_to_num(matrices.flatten().to_numpy()).reshape(-1, size, size)
+        stacked = np.nan_to_num(np.asarray(matrices.flatten())).reshape(-1, size, size)
         weights, objective = solve_lasso(stacked, penalty)
         columns = [pa.array(objective), pa.array(list(weights), pa.list_(pa.float64()))]
         return pa.StructArray.from_arrays(columns, ["objective", "weights"])
 
-    close_varies = ~F.isnan(F.element_at("matrix", -1))
+    close_varies = F.element_at("matrix", -1).isNotNull()
     return (
         correlation_matrices(examples)
         .where(close_varies)
@@ -89,7 +89,7 @@ def ablation(examples: DataFrame) -> DataFrame:
     """Per symbol and group of features, the test error without that group and with all features."""
     positions = [[FEATURES.index(name) for name in group] for group in FEATURE_GROUPS.values()]
 
-    def refit(series: pa.Table) -> dict | None:
+    def refit(series: SymbolRows) -> dict | None:
         train, test = split_rows(series)
         summary, scored = training_summary(train), test[~np.isnan(test[:, -1])]
         if summary is None or not len(scored):
@@ -107,7 +107,7 @@ def ablation(examples: DataFrame) -> DataFrame:
 def ridge_validation(examples: DataFrame) -> DataFrame:
     """Per symbol and ridge penalty, the error on the last fifth of its training rows."""
 
-    def validate(series: pa.Table) -> dict | None:
+    def validate(series: SymbolRows) -> dict | None:
         train, _ = split_rows(series)
         fitting, validation = np.split(train, [len(train) * TRAIN_PERCENT // 100])
         summary = training_summary(fitting)
@@ -120,7 +120,8 @@ def ridge_validation(examples: DataFrame) -> DataFrame:
         return {"penalty_exponent": exponents, "validation_rmse": errors, "is_best": is_best}
 
     training = model_inputs(examples, "close_price").where(~F.col("is_test"))
-    return per_symbol(training, validate, "penalty_exponent int, validation_rmse double, is_best boolean")
+    columns = "penalty_exponent int, validation_rmse double, is_best boolean"
+    return per_symbol(training, validate, columns)
 
 
 def walk_forward(indicators: DataFrame) -> DataFrame:
@@ -129,8 +130,8 @@ def walk_forward(indicators: DataFrame) -> DataFrame:
     Each quarter is merged into a running summary, so a row is read once rather than once per refit.
     """
 
-    def refit_quarterly(series: pa.Table) -> dict | None:
-        starts, first_rows = np.unique(series["quarter_start"].to_numpy(), return_index=True)
+    def refit_quarterly(series: SymbolRows) -> dict | None:
+        starts, first_rows = np.unique(series["quarter_start"], return_index=True)
         quarters = np.split(to_matrix(series, VARIABLES), first_rows[1:])
         past, scores = summarise(quarters[0]), []
         for start, rows in zip(starts[1:].tolist(), quarters[1:]):

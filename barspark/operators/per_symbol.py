@@ -1,36 +1,69 @@
-"""Running a numeric step on each symbol's daily series inside the executors."""
+"""Running a numeric step on each symbol's daily series inside the executors.
 
-from collections.abc import Callable, Mapping, Sequence
+A grouped map would open one Arrow stream per symbol, which costs more than fitting a few hundred
+rows does. Here a sorted partition crosses to Python as one stream and is cut into symbols there.
+"""
+
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from itertools import batched, groupby, pairwise
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+# One symbol's rows in date order, by column. Null numbers are NaN.
+SymbolRows = Mapping[str, np.ndarray]
+
+_SYMBOLS_PER_BATCH = 64
+
 
 def per_symbol(
-    bars: DataFrame, step: Callable[[pa.Table], Mapping[str, Sequence] | None], columns: str
+    bars: DataFrame, step: Callable[[SymbolRows], Mapping[str, Sequence] | None], columns: str
 ) -> DataFrame:
-    """Apply ``step`` to each symbol's rows in date order, and put the symbol before its result.
+    """Apply ``step`` to each symbol's rows, and put the symbol before its result.
 
-    ``step`` returns the values of the ``columns`` declared in DDL, or None for no rows. The input
-    must have one row per symbol and date, so that the calendar bounds each group. It is not
-    shuffled again if it comes straight from the indicator windows.
+    ``step`` returns the values of the ``columns`` declared in DDL, with NaN for null, or None for
+    no rows. The input must have one row per symbol and date, so that the calendar bounds what a
+    task holds at a time. Rows that come from the indicator windows are not shuffled again.
     """
     schema = StructType.fromDDL(f"symbol string, {columns}")
     arrow_schema = to_arrow_schema(schema)
 
-    def apply(series: pa.Table) -> pa.Table:
-        result = step(series.sort_by("trade_date"))
-        if result is None:
-            return arrow_schema.empty_table()
-        symbols = pa.repeat(series["symbol"][0], len(next(iter(result.values()))))
-        return pa.table({"symbol": symbols, **result}, schema=arrow_schema)
+    def encode(symbol: str, result: Mapping[str, Sequence]) -> pa.RecordBatch:
+        _, *fields = arrow_schema
+        values = [pa.array(result[field.name], field.type, from_pandas=True) for field in fields]
+        return pa.record_batch([pa.repeat(symbol, len(values[0])), *values], schema=arrow_schema)
+
+    def apply(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        results = ((symbol, step(rows)) for symbol, rows in _whole_series(batches))
+        encoded = (encode(symbol, result) for symbol, result in results if result is not None)
+        for several in batched(encoded, _SYMBOLS_PER_BATCH):
+            yield pa.concat_batches(several)
 
-    return bars.groupBy("symbol").applyInArrow(apply, schema)
+    in_order = bars.repartition("symbol").sortWithinPartitions("symbol", "trade_date")
+    return in_order.mapInArrow(apply, schema)
 
 
-def to_matrix(rows: pa.Table | pa.RecordBatch, names: Sequence[str]) -> np.ndarray:
+def to_matrix(rows: SymbolRows | pa.RecordBatch, names: Sequence[str]) -> np.ndarray:
     """The named columns as a matrix of floats, in which nulls are NaN."""
-    return np.array([rows[name].to_numpy(zero_copy_only=False) for name in names], dtype=float).T
+    return np.array([np.asarray(rows[name]) for name in names], dtype=float).T
+
+
+def _whole_series(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[str, SymbolRows]]:
+    """Each symbol with all its rows, also where they lie in several batches."""
+    runs = (run for batch in batches for run in _runs_of_one_symbol(batch))
+    for symbol, own_runs in groupby(runs, key=itemgetter(0)):
+        parts = [rows for _, rows in own_runs]
+        yield symbol, {name: np.concatenate([part[name] for part in parts]) for name in parts[0]}
+
+
+def _runs_of_one_symbol(batch: pa.RecordBatch) -> Iterator[tuple[str, SymbolRows]]:
+    runs = pc.run_end_encode(batch["symbol"])
+    columns = {name: np.asarray(batch[name]) for name in batch.schema.names if name != "symbol"}
+    bounds = pairwise([0, *runs.run_ends.to_pylist()])
+    for symbol, (start, end) in zip(runs.values.to_pylist(), bounds, strict=True):
+        yield symbol, {name: values[start:end] for name, values in columns.items()}

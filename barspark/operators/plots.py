@@ -1,13 +1,12 @@
 """Plot-ready tables and figures for judging a forecast by eye."""
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from barspark.functions.figure import analysis_figure
 from barspark.operators.bars import BAR_KEY
 from barspark.operators.metrics import prediction_error
-from barspark.operators.per_symbol import per_symbol, to_matrix
+from barspark.operators.per_symbol import SymbolRows, per_symbol
 
 OVERLAYS = ("moving_avg_20", "moving_avg_100", "upper_bb", "lower_bb")
 GRID_CELLS = 10
@@ -66,16 +65,15 @@ def scatter_grid(forecasts: DataFrame, cells: int = GRID_CELLS) -> DataFrame:
 
 def figures(rows: DataFrame) -> DataFrame:
     """One row per symbol of ``plot_rows``, with its four-panel figure as SVG in ``content``."""
-    drawn = ("day", "close_price", "prediction", "prediction_error", *OVERLAYS)
 
-    def draw(series: pa.Table) -> dict:
-        columns = dict(zip(drawn, to_matrix(series, drawn).T))
+    def draw(series: SymbolRows) -> dict:
+        dates = series["trade_date"]
         return {
-            "first_date": series["trade_date"][:1],
-            "last_date": series["trade_date"][-1:],
-            "n_points": [len(series)],
-            "content": [analysis_figure(series["symbol"][0].as_py(), columns)],
+            "first_date": dates[:1],
+            "last_date": dates[-1:],
+            "n_points": [len(dates)],
+            "content": [analysis_figure(series["title"][0], series)],
         }
 
-    dated = rows.withColumn("day", F.unix_date("trade_date"))
-    return per_symbol(dated, draw, "first_date date, last_date date, n_points bigint, content string")
+    columns = "first_date date, last_date date, n_points bigint, content string"
+    return per_symbol(rows.withColumn("title", F.col("symbol")), draw, columns)

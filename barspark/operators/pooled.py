@@ -9,7 +9,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barspark.functions.least_squares import Summary, merge, summarise
+from barspark.functions.least_squares import Summary, merge, solve, summarise
 from barspark.operators.features import FEATURES, feature_assembler
 from barspark.operators.per_symbol import to_matrix
 from barspark.operators.regression import MODEL_COLUMNS, can_fit, model_row, model_value
@@ -78,7 +78,7 @@ def _merge_summaries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
 def _solve_summaries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     parts = _decode(batches)
     if parts and can_fit(summary := merge(parts)):
-        yield pa.record_batch(model_row(summary))
+        yield pa.record_batch(model_row(solve(summary), summary))
 
 
 def _encode_merged(parts: list[Summary]) -> Iterator[pa.RecordBatch]:

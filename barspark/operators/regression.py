@@ -7,14 +7,13 @@ trains on its other rows that have a label, and gets no model if they are too fe
 from collections.abc import Sequence
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from barspark.functions.least_squares import Summary, solve, summarise
+from barspark.functions.least_squares import LinearModel, Summary, solve, summarise
 from barspark.functions.values import exceeds
 from barspark.operators.features import FEATURES
-from barspark.operators.per_symbol import per_symbol, to_matrix
+from barspark.operators.per_symbol import SymbolRows, per_symbol, to_matrix
 
 # One row more than there are features, so that the intercept is determined too.
 MIN_TRAIN_ROWS = len(FEATURES) + 1
@@ -32,10 +31,9 @@ def model_inputs(examples: DataFrame, *others: str) -> DataFrame:
     return examples.select(*dict.fromkeys(("symbol", "trade_date", "is_test", *FEATURES, *others)))
 
 
-def split_rows(series: pa.Table, label: str = "close_price") -> tuple[np.ndarray, np.ndarray]:
+def split_rows(series: SymbolRows, label: str = "close_price") -> tuple[np.ndarray, np.ndarray]:
     """A symbol's training rows and test rows, as matrices of the features and then the label."""
-    rows = to_matrix(series, (*FEATURES, label))
-    is_test = series["is_test"].to_numpy()
+    rows, is_test = to_matrix(series, (*FEATURES, label)), series["is_test"]
     return rows[~is_test & ~np.isnan(rows[:, -1])], rows[is_test]
 
 
@@ -50,9 +48,8 @@ def training_summary(train: np.ndarray) -> Summary | None:
     return summary if summary and can_fit(summary) else None
 
 
-def model_row(summary: Summary) -> dict:
-    """The fitted model as one row of ``MODEL_COLUMNS``."""
-    model = solve(summary)
+def model_row(model: LinearModel, summary: Summary) -> dict:
+    """A model and the size and spread of its training rows, as one row of ``MODEL_COLUMNS``."""
     return {
         "n_train": [summary.n_rows],
         "intercept": [model.intercept],
@@ -61,44 +58,51 @@ def model_row(summary: Summary) -> dict:
     }
 
 
-def fit_models(examples: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
-    """One row per modelled symbol. ``carry`` names columns to keep that are constant per symbol."""
+def fit_models(
+    examples: DataFrame, label: str = "close_price", carry: Sequence[str] = ()
+) -> DataFrame:
+    """One row per modelled symbol: its model, its ``feature_means`` and its test ``forecasts``.
 
-    def fit(series: pa.Table) -> dict | None:
-        summary = training_summary(split_rows(series)[0])
-        if summary is None:
-            return None
-        return {**model_row(summary), **{name: series[name][:1] for name in carry}}
-
-    columns = ", ".join([MODEL_COLUMNS, *_declarations(examples, carry)])
-    return per_symbol(model_inputs(examples, "close_price", *carry), fit, columns)
-
-
-def forecast(examples: DataFrame, label: str = "close_price", carry: Sequence[str] = ()) -> DataFrame:
-    """Fit each symbol and predict its test rows in the same pass, keeping the ``carry`` columns."""
+    Fitting and predicting share one pass, so the features are neither stored nor computed twice.
+    A forecast holds its date, the label, the numbers named in ``carry`` and the ``prediction``.
+    """
     kept = ("trade_date", label, *carry)
 
-    def fit_and_predict(series: pa.Table) -> dict | None:
+    def fit(series: SymbolRows) -> dict | None:
         train, test = split_rows(series, label)
         summary = training_summary(train)
         if summary is None:
             return None
-        test_columns = {name: series[name].filter(series["is_test"]) for name in kept}
-        return {**test_columns, "prediction": solve(summary).predict(test[:, :-1])}
+        model = solve(summary)
+        return {
+            **model_row(model, summary),
+            "feature_means": [to_matrix(series, FEATURES).mean(axis=0)],
+            **{name: [series[name][series["is_test"]].tolist()] for name in kept},
+            "prediction": [model.predict(test[:, :-1])],
+        }
 
-    columns = ", ".join([*_declarations(examples, kept), "prediction double"])
-    return per_symbol(model_inputs(examples, label, *carry), fit_and_predict, columns)
+    numbers = ", ".join(f"{name} array<double>" for name in (label, *carry, "prediction"))
+    columns = f"{MODEL_COLUMNS}, feature_means array<double>, trade_date array<date>, {numbers}"
+    fits = per_symbol(model_inputs(examples, label, *carry), fit, columns)
+    return fits.withColumn("forecasts", F.arrays_zip(*kept, "prediction")).drop(*kept, "prediction")
 
 
-def model_value() -> Column:
-    """The prediction for a row that holds the features and a model's columns."""
-    terms = (F.col("coefficients")[at] * F.col(name) for at, name in enumerate(FEATURES))
-    return sum(terms, start=F.col("intercept"))
+def forecasts_of(models: DataFrame) -> DataFrame:
+    """One row per symbol and test date from the result of ``fit_models``."""
+    return models.select("symbol", F.inline("forecasts"))
+
 
+def forecast(
+    examples: DataFrame, label: str = "close_price", carry: Sequence[str] = ()
+) -> DataFrame:
+    """Each modelled symbol's test rows with their ``prediction``."""
+    return forecasts_of(fit_models(examples, label, carry))
 
-def predict(rows: DataFrame, models: DataFrame) -> DataFrame:
-    """The rows of the modelled symbols, each with its ``prediction``."""
-    return rows.join(models, "symbol").select(*rows.columns, model_value().alias("prediction"))
+
+def model_value() -> Column:
+    """The prediction for a row that holds the features and a model's columns."""
+    terms = (f"coefficients[{at}] * {name}" for at, name in enumerate(FEATURES))
+    return F.expr(" + ".join(["intercept", *terms]))
 
 
 def coefficient_table(models: DataFrame) -> DataFrame:
@@ -139,9 +143,5 @@ def with_trend(split_bars: DataFrame) -> DataFrame:
         "slope": F.regr_slope(training_close, day).over(whole_series),
         "intercept": F.regr_intercept(training_close, day).over(whole_series),
     }
-    return split_bars.withColumns(line).withColumn("trend", F.col("intercept") + F.col("slope") * day)
-
-
-def _declarations(rows: DataFrame, names: Sequence[str]) -> list[str]:
-    types = dict(rows.dtypes)
-    return [f"{name} {types[name]}" for name in names]
+    trend = F.col("intercept") + F.col("slope") * day
+    return split_bars.withColumns(line).withColumn("trend", trend)

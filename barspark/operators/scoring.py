@@ -3,24 +3,28 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barspark.functions.formulas import LOOKBACK
 from barspark.operators.features import FEATURES, fill_gaps, with_filled_features
-from barspark.operators.indicators import newest_rows
+from barspark.operators.indicators import STANDARD, newest_rows
 from barspark.operators.regression import fit_models, model_value
 
 
 def fit_on_history(history: DataFrame) -> DataFrame:
-    """One model per symbol from all of its bars, with the ``fill_means`` that it was trained with."""
+    """One model per symbol from all of its bars.
+
+    Filling gaps with a mean does not move that mean, so a model's ``feature_means`` are also the
+    values that its gaps were filled with.
+    """
     examples = with_filled_features(history).dropna(subset=FEATURES)
-    return fit_models(examples.withColumn("is_test", F.lit(False)), carry=["fill_means"])
+    return fit_models(examples.withColumn("is_test", F.lit(False))).drop("forecasts")
 
 
 def history_tail(history: DataFrame) -> DataFrame:
     """The last bars of each symbol: all that the windows of later bars can reach."""
-    return newest_rows(history, LOOKBACK).select(*history.columns)
+    return newest_rows(history, STANDARD.lookback).select(*history.columns)
 
 
 def score(indicators: DataFrame, models: DataFrame) -> DataFrame:
-    """The rows of the modelled symbols, gaps filled with the model's means, and their prediction."""
-    filled = fill_gaps(indicators.join(models, "symbol"))
+    """The modelled symbols' rows, gaps filled with the model's means, and their prediction."""
+    means = [F.get("feature_means", at) for at in range(len(FEATURES))]
+    filled = fill_gaps(indicators.join(models, "symbol"), means)
     return filled.select(*indicators.columns, model_value().alias("prediction"))

@@ -2,11 +2,10 @@
 
 import numpy as np
 import pandas as pd
-import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from barspark.functions.formulas import LONG_BARS, RSI_BARS, SHORT_BARS
-from barspark.operators.per_symbol import per_symbol
+from barspark.operators.per_symbol import SymbolRows, per_symbol
 
 
 def smoothed(bars: DataFrame) -> DataFrame:
@@ -16,16 +15,15 @@ def smoothed(bars: DataFrame) -> DataFrame:
     return per_symbol(closes, _smooth, columns)
 
 
-def _smooth(series: pa.Table) -> dict:
-    closes = series["close_price"].to_numpy()
+def _smooth(series: SymbolRows) -> dict:
+    closes = series["close_price"]
     changes = np.diff(closes)
     gains, losses = _wilder_mean(np.maximum(changes, 0)), _wilder_mean(np.maximum(-changes, 0))
-    index = np.divide(100 * gains, gains + losses, out=np.zeros(len(closes)), where=losses > 0)
     return {
         "trade_date": series["trade_date"],
         "ema_20": _exponential_mean(closes, 2 / (SHORT_BARS + 1)),
         "ema_100": _exponential_mean(closes, 2 / (LONG_BARS + 1)),
-        "smoothed_rsi": pa.array(index, mask=losses == 0),
+        "smoothed_rsi": 100 * gains / np.where(losses > 0, gains + losses, np.nan),
     }
 
 

@@ -3,10 +3,10 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from barspark.functions.formulas import LOOKBACK, band_side
+from barspark.functions.formulas import band_side
 from barspark.functions.values import finite, normal_symbol
 from barspark.operators.bars import BAR_KEY
-from barspark.operators.indicators import DAILY, Series, with_price_indicators
+from barspark.operators.indicators import DAILY, STANDARD, Periods, Series, with_price_indicators
 from barspark.operators.skew import BLOCK_ROWS, frequent_keys, in_blocks, salted_join
 
 TRADE_ORDER = ("traded_at", "trade_id")
@@ -38,14 +38,17 @@ def bars_from_trades(trades: DataFrame, period: Column) -> DataFrame:
     )
 
 
-def indicators_per_trade(ticks: DataFrame, block_rows: int = BLOCK_ROWS) -> DataFrame:
+def indicators_per_trade(
+    ticks: DataFrame, block_rows: int = BLOCK_ROWS, periods: Periods = STANDARD
+) -> DataFrame:
     """The price indicators of every trade, over windows that count trades.
 
     Unlike a daily series, a series of trades has no bound, so long ones are cut into blocks.
     """
     reports = valid_reports(ticks).drop("shares")
-    blocks = in_blocks(reports, ["symbol"], TRADE_ORDER, LOOKBACK, block_rows)
-    computed = with_price_indicators(blocks, Series(("symbol", "block"), TRADE_ORDER, "price"))
+    blocks = in_blocks(reports, ["symbol"], TRADE_ORDER, periods.lookback, block_rows)
+    series = Series(("symbol", "block"), TRADE_ORDER, "price")
+    computed = with_price_indicators(blocks, series, periods)
     return computed.where(~F.col("is_context")).drop("block", "is_context")
 
 

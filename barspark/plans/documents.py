@@ -5,16 +5,15 @@ from pyspark.sql import DataFrame, SparkSession
 from barspark.jobs import analysis, ingest
 from barspark.operators import documents
 from barspark.operators.bars import BAR_KEY, CALENDAR_FIELDS, OHLCV
-from barspark.plans.inputs import landed_responses, store_copy
+from barspark.plans.inputs import landed_responses, landing_and_store
 from barspark.sources.tables import read_table
 from barspark.sources.workspace import new_folder
 
 
 def daily_analysis_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole daily run. Per symbol: its bars, its model's scores and how many bars were new."""
-    store, output = store_copy(spark, data_dir), new_folder(spark, "daily-run")
-    with landed_responses(spark, data_dir) as landing:
-        return analysis.run_daily_analysis(spark, landing, store, output)
+    with landing_and_store(spark, data_dir) as (landing, store):
+        return analysis.run_daily_analysis(spark, landing, store, new_folder(spark, "daily-run"))
 
 
 def ingest_documents(spark: SparkSession, data_dir: str) -> DataFrame:

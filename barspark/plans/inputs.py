@@ -1,16 +1,18 @@
 """The starting points that many queries share."""
 
-from contextlib import AbstractContextManager
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from barspark.concurrency import concurrently
 from barspark.operators.bars import compact_history, current_bars
 from barspark.operators.features import close_examples
 from barspark.operators.indicators import with_indicators
 from barspark.sources.bar_store import ParquetBarStore
-from barspark.sources.landing import landed
+from barspark.sources.landing import land
 from barspark.sources.tables import read_table
-from barspark.sources.workspace import new_folder
+from barspark.sources.workspace import new_folder, transient_folder
 
 
 def feed_bars(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,13 +35,27 @@ def stored_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return compact_history(read_table(spark, data_dir, "stored_bars"))
 
 
-def landed_responses(spark: SparkSession, data_dir: str) -> AbstractContextManager[str]:
-    """A landing folder with all responses, for the length of a ``with`` block."""
-    return landed(read_table(spark, data_dir, "quote_responses"))
-
-
 def store_copy(spark: SparkSession, data_dir: str) -> ParquetBarStore:
     """A new bar store that holds every row of the stored table, unchanged."""
     store = ParquetBarStore(spark, new_folder(spark, "store"))
     store.append(read_table(spark, data_dir, "stored_bars"))
     return store
+
+
+@contextmanager
+def landed_responses(spark: SparkSession, data_dir: str) -> Iterator[str]:
+    """A landing folder with all responses, for the length of a ``with`` block."""
+    with transient_folder(spark, "landing") as landing:
+        land(read_table(spark, data_dir, "quote_responses"), landing)
+        yield landing
+
+
+@contextmanager
+def landing_and_store(spark: SparkSession, data_dir: str) -> Iterator[tuple[str, ParquetBarStore]]:
+    """Both ``landed_responses`` and a ``store_copy``, written side by side."""
+    responses = read_table(spark, data_dir, "quote_responses")
+    with transient_folder(spark, "landing") as landing:
+        _, store = concurrently(
+            spark, lambda: land(responses, landing), lambda: store_copy(spark, data_dir)
+        )
+        yield landing, store

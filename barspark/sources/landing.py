@@ -1,12 +1,8 @@
 """The landing folder: raw responses as JSON Lines, with each body kept exactly as it came."""
 
-from collections.abc import Iterator
-from contextlib import contextmanager
-
 from pyspark.sql import DataFrame, SparkSession
 
 from barspark.sources.tables import SCHEMAS
-from barspark.sources.workspace import transient_folder
 
 # Spark's default format would cut timestamps to milliseconds.
 _OPTIONS = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]"}
@@ -26,11 +22,3 @@ def watch_landing(spark: SparkSession, folder: str, files_per_batch: int = 1_000
     """The responses in a landing folder as a stream, which takes each file once."""
     reader = spark.readStream.schema(SCHEMAS["quote_responses"])
     return reader.options(**_OPTIONS, maxFilesPerTrigger=files_per_batch).json(folder)
-
-
-@contextmanager
-def landed(responses: DataFrame) -> Iterator[str]:
-    """A landing folder that holds the responses for as long as the ``with`` block lasts."""
-    with transient_folder(responses.sparkSession, "landing") as folder:
-        land(responses, folder)
-        yield folder

@@ -8,15 +8,14 @@ are left to the storage's retention rules.
 
 import json
 from collections.abc import Mapping, Sequence
-from concurrent.futures import ThreadPoolExecutor
-from functools import reduce
+from functools import partial, reduce
 from typing import NamedTuple
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from barspark.concurrency import concurrently
 from barspark.operators.keys import greatest_per_key
 from barspark.sources import files
 from barspark.sources.layouts import AS_IS, Layout
@@ -49,14 +48,9 @@ def publish_all(
     tables: Mapping[str, DataFrame], folder: str, layout: Layout = AS_IS
 ) -> dict[str, DataFrame]:
     """Publish several tables under their names in ``folder``, as concurrent Spark jobs."""
-    with ThreadPoolExecutor(len(tables)) as pool:
-        writes = {
-            name: pool.submit(
-                inheritable_thread_target(rows.sparkSession)(publish), rows, f"{folder}/{name}", layout
-            )
-            for name, rows in tables.items()
-        }
-    return {name: write.result() for name, write in writes.items()}
+    spark = next(iter(tables.values())).sparkSession
+    writes = (partial(publish, rows, f"{folder}/{name}", layout) for name, rows in tables.items())
+    return dict(zip(tables, concurrently(spark, *writes), strict=True))
 
 
 def upsert(
@@ -95,13 +89,16 @@ def read_published(spark: SparkSession, path: str, matching: DataFrame | None =
     versions = _live_versions(spark, path)
     if not versions:
         raise FileNotFoundError(f"no table has been published at {path}")
-    parts = (version.read(spark).withColumn("_age", F.lit(age)) for age, version in enumerate(versions))
+    parts = (
+        version.read(spark).withColumn("_write", F.lit(number))
+        for number, version in enumerate(reversed(versions))
+    )
     rows = reduce(DataFrame.unionByName, parts)
     if matching is not None:
         rows = rows.join(matching, matching.columns, "left_semi")
     newest = versions[0]
     if len(versions) > 1:
-        rows = greatest_per_key(rows, newest.key, [*newest.precedence, -F.col("_age")])
+        rows = greatest_per_key(rows, newest.key, [*newest.precedence, "_write"])
     return rows.select(*StructType.fromJson(newest.schema).names)
 
 

@@ -80,10 +80,11 @@ def start_scoring(
     def update(batch: DataFrame) -> None:
         symbols = _symbols(batch)
         known = read_published(batch.sparkSession, path, matching=symbols).drop("prediction")
-        candidates = known.withColumn("is_changed", F.lit(False)).unionByName(
-            batch.withColumn("is_changed", F.lit(True))
+        candidates = known.withColumn("is_known", F.lit(True)).unionByName(
+            batch.withColumn("is_known", F.lit(False))
         )
-        bars = greatest_per_key(candidates, BAR_KEY, [*FRESHNESS, ~F.col("is_changed")])
+        winners = greatest_per_key(candidates, BAR_KEY, [*FRESHNESS, "is_known"])
+        bars = winners.withColumn("is_changed", ~F.col("is_known"))
         series = extend_history(tail.join(symbols, "symbol", "left_semi"), bars)
         scored = scoring.score(indicators_reached_by(series, "is_changed"), models)
         upsert(scored.select(*batch.columns, "prediction"), path, BAR_KEY)

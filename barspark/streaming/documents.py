@@ -12,6 +12,7 @@ from barspark.sources.append_only import append_missing
 from barspark.sources.bar_store import ParquetBarStore
 from barspark.sources.layouts import BY_MONTH
 from barspark.sources.published import is_published, publish, read_published
+from barspark.streaming.repeats import once_each
 from barspark.streaming.runner import start, start_per_batch, start_upserting
 
 
@@ -24,7 +25,7 @@ def start_ingest(
     parsed once and both are committed together. The state is one id per response.
     """
     status = F.when(F.col("reason").isNull(), "accepted").otherwise("quarantined")
-    rows = documents.sift(documents.distinct_responses(responses)).withColumn("status", status)
+    rows = documents.sift(once_each(responses, "response_id")).withColumn("status", status)
     writer = rows.writeStream.format("parquet").partitionBy("status").option("path", path)
     return start(responses.sparkSession, writer, checkpoint, every)
 
@@ -67,7 +68,7 @@ def start_fetch_health(
     hour = interval_start("fetched_at", 60).alias("hour_start")
     outcomes = documents.outcomes(responses).select("response_id", hour, "outcome")
     counts = (
-        documents.distinct_responses(outcomes)
+        once_each(outcomes, "response_id")
         .groupBy("hour_start", "outcome")
         .agg(F.count("*").alias("n_responses"))
     )

@@ -9,6 +9,7 @@ from barspark.functions.dates import interval_start
 from barspark.operators import trades
 from barspark.sources.append_only import append_missing, read_appended
 from barspark.sources.layouts import BY_DAY
+from barspark.streaming.repeats import once_each
 from barspark.streaming.runner import start_per_batch, start_upserting
 
 _ALERT_SCHEMA = (
@@ -25,8 +26,8 @@ def start_trade_bars(
     There is no watermark, because it would drop late trades. The state on disk is one id per trade
     and one row per bar, and a batch touches only the entries of its own trades.
     """
-    once_each = trades.valid_reports(ticks).dropDuplicates(["trade_id"])
-    bars = trades.bars_from_trades(once_each, interval_start("traded_at", minutes).alias("bar_start"))
+    valid = once_each(trades.valid_reports(ticks), "trade_id")
+    bars = trades.bars_from_trades(valid, interval_start("traded_at", minutes).alias("bar_start"))
     return start_upserting(bars, path, ("symbol", "bar_start"), checkpoint, every)
 
 
