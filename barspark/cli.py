@@ -14,6 +14,7 @@ from barspark.session import build_session
 from barspark.sources import quote_service
 from barspark.sources.bar_store import BarStore, ParquetBarStore
 from barspark.sources.landing import land, watch_landing
+from barspark.sources.published import read_published
 from barspark.sources.sql_store import SqlBarStore
 from barspark.streaming.documents import start_load
 
@@ -43,6 +44,11 @@ def _query(options: argparse.Namespace) -> None:
         result.show(truncate=False)
 
 
+def _show(options: argparse.Namespace) -> None:
+    """Preview a published table."""
+    read_published(build_session(), options.table).show(options.rows, truncate=False)
+
+
 def _fetch(options: argparse.Namespace) -> None:
     """Poll the quote service and land its answers."""
     rows = [(symbol, options.size) for symbol in options.symbols]
@@ -101,7 +107,11 @@ def _parser() -> argparse.ArgumentParser:
     add("list", _list)
     query = add("query", _query, "data")
     query.add_argument("name", choices=named_queries(), metavar="NAME")
-    query.add_argument("--output", help="a new folder for the whole result; else a preview is shown")
+    query.add_argument("--output", help="a new folder for the result; else a preview is shown")
+
+    show = add("show", _show)
+    show.add_argument("table", metavar="FOLDER")
+    show.add_argument("--rows", type=int, default=20)
 
     fetch = add("fetch", _fetch, "landing")
     fetch.add_argument("--endpoint", required=True, help="the URL of the quote service")
