@@ -1,6 +1,5 @@
 """Cleaning, parsing and comparing single values. Bad input gives null, never an ANSI error."""
 
-import math
 from collections.abc import Callable
 
 from pyspark.sql import Column
@@ -20,13 +19,16 @@ def normal_symbol(text: Column | str) -> Column:
 
 
 def finite(number: Column) -> Column:
-    """The number, or null for NaN and the infinities. Spark orders NaN above infinity."""
-    return F.when(F.abs(number) < math.inf, number)
+    """The number, or null for NaN and the infinities, which give NaN when multiplied by zero.
+
+    With a condition instead, Spark would compute a costly ``number`` once to test and once to use.
+    """
+    return F.nanvl(number + number * 0, F.lit(None))
 
 
 def parse_number(text: Column) -> Column:
     """A finite decimal number, with optional sign, exponent and outer spaces, as a double."""
-    return F.when(text.rlike(_DECIMAL_CHARACTERS), finite(text.try_cast("double")))
+    return finite(F.when(text.rlike(_DECIMAL_CHARACTERS), text).try_cast("double"))
 
 
 def parse_date(text: Column) -> Column:

@@ -48,7 +48,7 @@ def forecast_with_spark_ml(bars: DataFrame, output: str) -> DataFrame:
 
 
 def train_on_history(stored: DataFrame, model_dir: str) -> None:
-    """Publish each symbol's model with its fill means, and the history that scoring looks back on."""
+    """Publish each symbol's model with its fill means, and the bars that scoring looks back on."""
     with staged(compact_history(stored)) as history:
         tables = {
             "models": scoring.fit_on_history(history),
@@ -59,14 +59,14 @@ def train_on_history(stored: DataFrame, model_dir: str) -> None:
 
 def read_trained(spark: SparkSession, model_dir: str) -> tuple[DataFrame, DataFrame]:
     """The models and the history tail that ``train_on_history`` saved."""
-    models, tail = (read_published(spark, f"{model_dir}/{name}") for name in ("models", "history_tail"))
-    return models, tail
+    models = read_published(spark, f"{model_dir}/models")
+    return models, read_published(spark, f"{model_dir}/history_tail")
 
 
 def score_bars(bars: DataFrame, model_dir: str, path: str) -> DataFrame:
     """Publish the saved models' predictions for the bars after their training history."""
     models, tail = read_trained(bars.sparkSession, model_dir)
-    scored = scoring.score(new_indicators(tail, bars), models)
+    scored = scoring.score(new_indicators(tail, scoring.after_training(bars, models)), models)
     return publish(scored.select(*FORECAST_COLUMNS), path)
 
 

@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from barspark.functions.values import normal_symbol
-from barspark.operators.bars import BAR_KEY, STORED_VALUES
+from barspark.operators.bars import BAR_KEY, FRESHNESS, STORED_VALUES
 from barspark.operators.indicators import DAILY, STANDARD, with_indicators
-from barspark.operators.keys import least_per_key
+from barspark.operators.keys import greatest_per_key, least_per_key
+from barspark.operators.partitioning import gather_by
 
 # The order in which responses count as having arrived.
 ARRIVAL = ("fetched_at", "response_id")
@@ -48,8 +49,8 @@ def first_appends(deliveries: DataFrame) -> DataFrame:
     not be played one by one: a bar's first delivery counts unless a later date came before it.
     """
     run = F.struct(*ARRIVAL)
-    this_date_or_later = DAILY.newest_first.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    reached = first_deliveries(deliveries).withColumn("reached_by", F.min(run).over(this_date_or_later))
+    from_this_date = DAILY.newest_first.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    reached = first_deliveries(deliveries).withColumn("reached_by", F.min(run).over(from_this_date))
     return reached.where(F.col("reached_by") == run).drop("reached_by")
 
 
@@ -96,12 +97,26 @@ def extend_history(history: DataFrame, bars: DataFrame) -> DataFrame:
     )
     stored_date = F.when(~F.col("is_new"), F.col("trade_date"))
     return (
-        series.withColumn("watermark", F.max(stored_date).over(Window.partitionBy("symbol")))
+        gather_by(series, DAILY.keys)
+        .withColumn("watermark", F.max(stored_date).over(Window.partitionBy("symbol")))
         .where("NOT is_new OR watermark IS NULL OR trade_date > watermark")
         .drop("watermark")
     )
 
 
+def with_fresher_bars(known: DataFrame, arrived: DataFrame) -> DataFrame:
+    """The fresher of both sides' bars for each date; arrived ones that won are ``is_changed``.
+
+    Each side has one row per symbol and date, so one shuffle by symbol serves this step and the
+    windows after it.
+    """
+    candidates = known.withColumn("is_known", F.lit(True)).unionByName(
+        arrived.withColumn("is_known", F.lit(False))
+    )
+    winners = greatest_per_key(gather_by(candidates, DAILY.keys), BAR_KEY, [*FRESHNESS, "is_known"])
+    return winners.withColumn("is_changed", ~F.col("is_known")).drop("is_known")
+
+
 def indicators_reached_by(series: DataFrame, changed: str) -> DataFrame:
     """The indicators of just those bars whose windows hold a bar that is marked ``changed``.
 
@@ -115,7 +130,8 @@ def indicators_reached_by(series: DataFrame, changed: str) -> DataFrame:
         "n_ahead": F.lead("n_changes", lookback).over(window),
     }
     nearby = (
-        series.withColumn("n_changes", F.count_if(changed).over(so_far))
+        gather_by(series, DAILY.keys)
+        .withColumn("n_changes", F.count_if(changed).over(so_far))
         .withColumns(counts)
         .where("n_ahead IS NULL OR n_ahead > n_behind")
     )

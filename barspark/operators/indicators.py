@@ -2,16 +2,19 @@
 
 Windows count rows, not days, and are simply shorter at the start of a series. A null price holds
 its place in a window but is not averaged. All windows share one partitioning and one sort, and
-Spark computes only those whose columns are selected.
+Spark computes only those whose columns are selected. The expressions are built once and kept, since
+streams apply them to every batch.
 """
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cache
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from barspark.functions import formulas
+from barspark.operators.partitioning import gather_by
 
 # The indicators that need nothing but the price, as the standard periods name them.
 PRICE_INDICATORS = ("moving_avg_20", "moving_avg_100", "upper_bb", "lower_bb", "momentum_14", "rsi")
@@ -21,8 +24,8 @@ PRICE_INDICATORS = ("moving_avg_20", "moving_avg_100", "upper_bb", "lower_bb", "
 class Series:
     """Which rows form a series, in which order, and which column is their price."""
 
-    keys: Sequence[str] = ("symbol",)
-    order: Sequence[str] = ("trade_date",)
+    keys: tuple[str, ...] = ("symbol",)
+    order: tuple[str, ...] = ("trade_date",)
     price: str = "close_price"
 
     @property
@@ -79,28 +82,7 @@ def with_price_indicators(
     rows: DataFrame, series: Series = DAILY, periods: Periods = STANDARD
 ) -> DataFrame:
     """Add the price indicators and the steps that lead to them to every row."""
-    price, change = F.col(series.price), F.col("price_change")
-    short_window, rsi_window = series.trailing(periods.short), series.trailing(periods.rsi)
-    first_pass = {
-        "short_sum": F.sum(price).over(short_window),
-        "short_count": F.count(price).over(short_window),
-        f"stddev_{periods.short}": F.stddev_samp(price).over(short_window),
-        "prev_close": series.earlier_price(1),
-        "momentum_base": series.earlier_price(periods.momentum),
-    }
-    second_pass = {
-        f"moving_avg_{periods.short}": F.try_divide("short_sum", "short_count"),
-        f"moving_avg_{periods.long}": _long_average(series, periods),
-        "avg_gain": F.avg(formulas.gain(change)).over(rsi_window),
-        "avg_loss": F.avg(formulas.loss(change)).over(rsi_window),
-    }
-    statistics = (
-        rows.withColumns(first_pass)
-        .withColumn("price_change", price - F.col("prev_close"))
-        .withColumns(second_pass)
-        .drop("short_sum", "short_count")
-    )
-    return _with_derived(statistics, price, periods)
+    return _slide_windows(gather_by(rows, series.keys), series, periods)
 
 
 def with_indicators(bars: DataFrame, periods: Periods = STANDARD) -> DataFrame:
@@ -109,7 +91,7 @@ def with_indicators(bars: DataFrame, periods: Periods = STANDARD) -> DataFrame:
         "prev_volume": F.lag("volume").over(DAILY.window),
         "days_since_epoch": F.unix_date("trade_date"),
     }
-    return with_price_indicators(bars.withColumns(daily), DAILY, periods)
+    return _slide_windows(gather_by(bars, DAILY.keys).withColumns(daily), DAILY, periods)
 
 
 def newest_rows(rows: DataFrame, count: int, series: Series = DAILY) -> DataFrame:
@@ -129,29 +111,48 @@ def latest_indicators(
     Aggregates the last bars once instead of sliding a window over all of them. ``also`` lists
     further aggregates over those bars.
     """
-    series = Series(keys)
-    close, change, recency = F.col("close_price"), F.col("price_change"), F.col("recency")
-
-    def last(length: int, value: Column) -> Column:
-        return F.when(recency <= length, value)
-
-    statistics = (
+    series, close = Series(tuple(keys)), F.col("close_price")
+    return (
         newest_rows(bars, periods.lookback + 1, series)
         .withColumn("price_change", close - F.lead(close).over(series.newest_first))
         .groupBy(*keys)
-        .agg(
-            F.max("trade_date").alias("trade_date"),
-            F.max(last(1, close)).alias("close_price"),
-            F.avg(last(periods.short, close)).alias(f"moving_avg_{periods.short}"),
-            F.avg(last(periods.long, close)).alias(f"moving_avg_{periods.long}"),
-            F.stddev_samp(last(periods.short, close)).alias(f"stddev_{periods.short}"),
-            F.max(F.when(recency == periods.momentum + 1, close)).alias("momentum_base"),
-            F.avg(last(periods.rsi, formulas.gain(change))).alias("avg_gain"),
-            F.avg(last(periods.rsi, formulas.loss(change))).alias("avg_loss"),
-            *also,
-        )
+        .agg(*_over_newest_bars(periods), *also)
+        .withColumns(_from_statistics(series.price, periods))
+        .drop("momentum_base")
     )
-    return _with_derived(statistics, close, periods)
+
+
+def _slide_windows(rows: DataFrame, series: Series, periods: Periods) -> DataFrame:
+    return (
+        rows.withColumns(_over_prices(series, periods))
+        .withColumn("price_change", F.col(series.price) - F.col("prev_close"))
+        .withColumns(_over_sums_and_changes(series, periods))
+        .withColumns(_from_statistics(series.price, periods))
+        .drop("short_sum", "short_count", "momentum_base")
+    )
+
+
+@cache
+def _over_prices(series: Series, periods: Periods) -> dict[str, Column]:
+    short_window = series.trailing(periods.short)
+    return {
+        "short_sum": F.sum(series.price).over(short_window),
+        "short_count": F.count(series.price).over(short_window),
+        f"stddev_{periods.short}": F.stddev_samp(series.price).over(short_window),
+        "prev_close": series.earlier_price(1),
+        "momentum_base": series.earlier_price(periods.momentum),
+    }
+
+
+@cache
+def _over_sums_and_changes(series: Series, periods: Periods) -> dict[str, Column]:
+    change, rsi_window = F.col("price_change"), series.trailing(periods.rsi)
+    return {
+        f"moving_avg_{periods.short}": F.try_divide("short_sum", "short_count"),
+        f"moving_avg_{periods.long}": _long_average(series, periods),
+        "avg_gain": F.avg(formulas.gain(change)).over(rsi_window),
+        "avg_loss": F.avg(formulas.loss(change)).over(rsi_window),
+    }
 
 
 def _long_average(series: Series, periods: Periods) -> Column:
@@ -171,11 +172,31 @@ def _long_average(series: Series, periods: Periods) -> Column:
     return F.try_divide(total("short_sum"), total("short_count"))
 
 
-def _with_derived(statistics: DataFrame, price: Column, periods: Periods) -> DataFrame:
+@cache
+def _over_newest_bars(periods: Periods) -> tuple[Column, ...]:
+    close, change, recency = F.col("close_price"), F.col("price_change"), F.col("recency")
+
+    def last(length: int, value: Column) -> Column:
+        return F.when(recency <= length, value)
+
+    return (
+        F.max("trade_date").alias("trade_date"),
+        F.max(last(1, close)).alias("close_price"),
+        F.avg(last(periods.short, close)).alias(f"moving_avg_{periods.short}"),
+        F.avg(last(periods.long, close)).alias(f"moving_avg_{periods.long}"),
+        F.stddev_samp(last(periods.short, close)).alias(f"stddev_{periods.short}"),
+        F.max(F.when(recency == periods.momentum + 1, close)).alias("momentum_base"),
+        F.avg(last(periods.rsi, formulas.gain(change))).alias("avg_gain"),
+        F.avg(last(periods.rsi, formulas.loss(change))).alias("avg_loss"),
+    )
+
+
+@cache
+def _from_statistics(price: str, periods: Periods) -> dict[str, Column]:
     mean, deviation = F.col(f"moving_avg_{periods.short}"), F.col(f"stddev_{periods.short}")
-    derived = {
+    momentum = formulas.rate_of_change(F.col(price), F.col("momentum_base"))
+    return {
         **formulas.bands(mean, deviation, periods.band_width),
-        f"momentum_{periods.momentum}": formulas.rate_of_change(price, F.col("momentum_base")),
+        f"momentum_{periods.momentum}": momentum,
         **formulas.relative_strength(F.col("avg_gain"), F.col("avg_loss")),
     }
-    return statistics.withColumns(derived).drop("momentum_base")

@@ -15,6 +15,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from barspark.operators.partitioning import gather_by
+
 # One symbol's rows in date order, by column. Null numbers are NaN.
 SymbolRows = Mapping[str, np.ndarray]
 
@@ -44,7 +46,7 @@ def per_symbol(
         for several in batched(encoded, _SYMBOLS_PER_BATCH):
             yield pa.concat_batches(several)
 
-    in_order = bars.repartition("symbol").sortWithinPartitions("symbol", "trade_date")
+    in_order = gather_by(bars, ["symbol"]).sortWithinPartitions("symbol", "trade_date")
     return in_order.mapInArrow(apply, schema)
 
 

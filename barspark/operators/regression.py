@@ -63,8 +63,9 @@ def fit_models(
 ) -> DataFrame:
     """One row per modelled symbol: its model, its ``feature_means`` and its test ``forecasts``.
 
-    Fitting and predicting share one pass, so the features are neither stored nor computed twice.
-    A forecast holds its date, the label, the numbers named in ``carry`` and the ``prediction``.
+    ``trained_through`` is the symbol's last date before the test period. A forecast holds its date,
+    the label, the numbers named in ``carry`` and the ``prediction``. Fitting and predicting share
+    one pass, so the features are neither stored nor computed twice.
     """
     kept = ("trade_date", label, *carry)
 
@@ -76,13 +77,15 @@ def fit_models(
         model = solve(summary)
         return {
             **model_row(model, summary),
+            "trained_through": series["trade_date"][~series["is_test"]][-1:],
             "feature_means": [to_matrix(series, FEATURES).mean(axis=0)],
             **{name: [series[name][series["is_test"]].tolist()] for name in kept},
             "prediction": [model.predict(test[:, :-1])],
         }
 
-    numbers = ", ".join(f"{name} array<double>" for name in (label, *carry, "prediction"))
-    columns = f"{MODEL_COLUMNS}, feature_means array<double>, trade_date array<date>, {numbers}"
+    lists = ("feature_means", label, *carry, "prediction")
+    numbers = ", ".join(f"{name} array<double>" for name in lists)
+    columns = f"{MODEL_COLUMNS}, trained_through date, trade_date array<date>, {numbers}"
     fits = per_symbol(model_inputs(examples, label, *carry), fit, columns)
     return fits.withColumn("forecasts", F.arrays_zip(*kept, "prediction")).drop(*kept, "prediction")
 

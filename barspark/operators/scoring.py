@@ -23,6 +23,12 @@ def history_tail(history: DataFrame) -> DataFrame:
     return newest_rows(history, STANDARD.lookback).select(*history.columns)
 
 
+def after_training(bars: DataFrame, models: DataFrame) -> DataFrame:
+    """The bars of modelled symbols that are dated after the history their model was fitted on."""
+    dated = bars.join(models.select("symbol", "trained_through"), "symbol")
+    return dated.where(F.col("trade_date") > F.col("trained_through")).select(*bars.columns)
+
+
 def score(indicators: DataFrame, models: DataFrame) -> DataFrame:
     """The modelled symbols' rows, gaps filled with the model's means, and their prediction."""
     means = [F.get("feature_means", at) for at in range(len(FEATURES))]

@@ -31,7 +31,9 @@ def with_problems(feed: DataFrame, sessions: DataFrame) -> DataFrame:
         "bad_sign": (lowest <= 0) | (value["volume"] < 0),
         "bad_range": (value["high_price"] < highest) | (value["low_price"] > lowest),
     }
-    problems = F.array_compact(F.array(*(F.when(found, name) for name, found in checks.items())))
+    # Removing nulls with array_compact would take the whole projection out of generated code.
+    findings = (F.when(found, name).otherwise("") for name, found in checks.items())
+    problems = F.array_remove(F.array(*findings), "")
     closes = sessions.select(F.col("session_date").alias("trade_date"), "closes_at")
     entries = feed.distinct().join(F.broadcast(closes), "trade_date", "left")
     return entries.select(*feed.columns, problems.alias("problems"))

@@ -9,16 +9,18 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from barspark.operators.partitioning import gather_by
 from barspark.sources.workspace import stage
 
-# A key is cut into blocks of this many rows once it has enough for two of them.
-BLOCK_ROWS = 10_000
+# A key is cut into blocks of this many rows once it has enough for two of them. A block and its
+# context fit the 4,096 rows that a Spark window holds without its slower, spillable buffer.
+BLOCK_ROWS = 3_900
 
 # Bounds the broadcast. A key that misses the list has under a 50,000th of all rows.
 MAX_FREQUENT_KEYS = 50_000
 
 # Key sizes are estimated from about this many rows per block.
-_PROBES_PER_BLOCK = 100
+_PROBES_PER_BLOCK = 40
 
 
 def frequent_keys(rows: DataFrame, keys: Sequence[str], block_rows: int) -> DataFrame | None:
@@ -94,7 +96,7 @@ def in_blocks(
     whole = {"block": F.lit(None).cast("long"), "is_context": F.lit(False)}
     frequent = frequent_keys(rows, keys, block_rows)
     if frequent is None:
-        return rows.repartition(*keys).distinct().withColumns(whole)
+        return gather_by(rows, keys).distinct().withColumns(whole)
 
     short = rows.join(frequent, list(keys), "left_anti").withColumns(whole)
     long = with_position(rows.join(frequent, list(keys), "left_semi").distinct(), [*keys, *order])
@@ -105,7 +107,7 @@ def in_blocks(
         .withColumn("is_context", F.col("block") != own_block)
         .drop("position")
     )
-    return short.unionByName(blocks).repartition(*keys, "block").distinct()
+    return gather_by(short.unionByName(blocks), [*keys, "block"]).distinct()
 
 
 def number_across_blocks(

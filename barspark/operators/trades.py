@@ -1,5 +1,7 @@
 """Single trades: bars built from them, their own indicators, and their place in the daily bands."""
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -7,6 +9,7 @@ from barspark.functions.formulas import band_side
 from barspark.functions.values import finite, normal_symbol
 from barspark.operators.bars import BAR_KEY
 from barspark.operators.indicators import DAILY, STANDARD, Periods, Series, with_price_indicators
+from barspark.operators.partitioning import gather_by
 from barspark.operators.skew import BLOCK_ROWS, frequent_keys, in_blocks, salted_join
 
 TRADE_ORDER = ("traded_at", "trade_id")
@@ -52,14 +55,32 @@ def indicators_per_trade(
     return computed.where(~F.col("is_context")).drop("block", "is_context")
 
 
-def daily_bands(bars: DataFrame) -> DataFrame:
-    """Every bar's Bollinger bands. They hold after ``band_date``, through ``valid_through``."""
-    return with_price_indicators(bars).select(
-        "symbol",
-        F.col("trade_date").alias("band_date"),
-        F.lead("trade_date").over(DAILY.window).alias("valid_through"),
-        "upper_bb",
-        "lower_bb",
+def traded_span(ticks: DataFrame) -> tuple[date | None, date | None]:
+    """The first and the last day with a trade; both None without trades."""
+    day = F.col("traded_at").cast("date")
+    first, last = ticks.agg(F.min(day), F.max(day)).first()
+    return first, last
+
+
+def daily_bands(bars: DataFrame, since: date | None = None) -> DataFrame:
+    """Every bar's Bollinger bands. They hold after ``band_date``, through ``valid_through``.
+
+    With ``since``, only the bands that hold on that day or later are computed.
+    """
+
+    def date_ahead(steps: int) -> Column:
+        return F.lead("trade_date", steps).over(DAILY.window)
+
+    def lasts(until: str) -> Column:
+        return F.coalesce(F.col(until) >= F.lit(since), F.lit(True))
+
+    spans = {"valid_through": date_ahead(1), "needed_through": date_ahead(STANDARD.short)}
+    needed = gather_by(bars, DAILY.keys).withColumns(spans).where(lasts("needed_through"))
+    return (
+        with_price_indicators(needed)
+        .where(lasts("valid_through"))
+        .withColumnRenamed("trade_date", "band_date")
+        .select("symbol", "band_date", "valid_through", "upper_bb", "lower_bb")
     )
 
 

@@ -39,6 +39,7 @@ def indicator_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def trades_against_bands(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per symbol and day, the trades outside the latest daily bands from before that day."""
-    bands = trades.daily_bands(feed_bars(spark, data_dir))
-    sided = trades.with_band_side(read_table(spark, data_dir, "trade_ticks"), bands)
-    return trades.count_outside_bands(sided)
+    ticks = read_table(spark, data_dir, "trade_ticks")
+    first_day, _ = trades.traded_span(ticks)
+    bands = trades.daily_bands(feed_bars(spark, data_dir), since=first_day)
+    return trades.count_outside_bands(trades.with_band_side(ticks, bands))

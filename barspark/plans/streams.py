@@ -1,9 +1,11 @@
 """Queries that replay a table through a streaming job and return the table that the job leaves."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from barspark.jobs.models import FORECAST_COLUMNS, train_on_history
-from barspark.operators.bars import BAR_KEY, OHLCV
+from barspark.operators.bars import BAR_KEY, FRESHNESS, OHLCV, STORED_VALUES
 from barspark.operators.trades import daily_bands
 from barspark.plans.inputs import feed_bars, store_copy
 from barspark.sources.published import publish, read_published
@@ -41,7 +43,7 @@ def stream_fetch_health(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_latest_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest version of every bar, kept up to date as deliveries and corrections arrive."""
     table, checkpoint = _new_stream_folders(spark)
-    with replayed(read_table(spark, data_dir, "bar_feed")) as feed:
+    with replayed(_deliveries(spark, data_dir, OHLCV)) as feed:
         bars.start_latest_bars(feed, table, checkpoint).awaitTermination()
     return read_published(spark, table).select(*BAR_KEY, "entry_id", *OHLCV)
 
@@ -49,7 +51,7 @@ def stream_latest_bars(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_indicator_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every symbol's current indicators, kept up to date as new, late and corrected bars arrive."""
     table, checkpoint = _new_stream_folders(spark)
-    with replayed(read_table(spark, data_dir, "bar_feed")) as feed:
+    with replayed(_deliveries(spark, data_dir, ["close_price"])) as feed:
         bars.start_indicator_snapshot(feed, table, checkpoint).awaitTermination()
     return read_published(spark, table).drop("recent_bars")
 
@@ -59,7 +61,7 @@ def stream_forecast_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     table, checkpoint = _new_stream_folders(spark)
     model_dir = new_folder(spark, "models")
     train_on_history(read_table(spark, data_dir, "stored_bars"), model_dir)
-    with replayed(read_table(spark, data_dir, "bar_feed")) as feed:
+    with replayed(_deliveries(spark, data_dir, STORED_VALUES)) as feed:
         bars.start_scoring(feed, model_dir, table, checkpoint).awaitTermination()
     return read_published(spark, table).select(*FORECAST_COLUMNS)
 
@@ -81,6 +83,10 @@ def stream_band_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     return trades.read_alerts(spark, table).drop("trade_date")
 
 
+def _deliveries(spark: SparkSession, data_dir: str, numbers: Sequence[str]) -> DataFrame:
+    return read_table(spark, data_dir, "bar_feed").select(*BAR_KEY, *FRESHNESS, *numbers)
+
+
 def _new_stream_folders(spark: SparkSession) -> tuple[str, str]:
     folder = new_folder(spark, "stream")
     return f"{folder}/table", f"{folder}/checkpoint"

@@ -11,6 +11,8 @@ SETTINGS = {
     # Parsing, windows and fits cost much per byte, so even small inputs are worth several tasks.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
     "spark.sql.files.openCostInBytes": "512k",
+    # A job generates more than the default 100 classes, and each batch of a stream reuses them.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the call site of every column expression triples the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

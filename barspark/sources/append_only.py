@@ -32,9 +32,6 @@ def append_missing(rows: DataFrame, path: str, key: Sequence[str], layout: Layou
         layout.write(rows, path, mode="append")
         return
     with staged(rows) as candidates:
-        periods = candidates.agg(*(F.collect_set(name) for name in layout.folders)).first()
-        present = read_appended(spark, path, rows.schema)
-        for name, values in zip(layout.folders, periods):
-            present = present.where(F.col(name).isin(values))
+        present = layout.in_folders_of(candidates, read_appended(spark, path, rows.schema))
         missing = candidates.join(present, list(key), "left_anti").select(*rows.columns)
         layout.write(missing, path, mode="append")

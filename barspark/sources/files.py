@@ -26,6 +26,12 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(name for name in names if not name.startswith(("_", ".")))
 
 
+def total_bytes(spark: SparkSession, folder: str) -> int:
+    """The size of all files under a folder."""
+    file_system, location = locate(spark, folder)
+    return file_system.getContentSummary(location).getLength()
+
+
 def numbered_folders(spark: SparkSession, parent: str) -> list[str]:
     """The paths of the numbered folders in ``parent``, oldest first."""
     return [f"{parent}/{name}" for name in child_names(spark, parent) if name.isdigit()]

@@ -16,9 +16,19 @@ class Layout(NamedTuple):
     arrange: Callable[[DataFrame], DataFrame] | None = None
 
     def write(self, rows: DataFrame, path: str, mode: str = "errorifexists") -> None:
+        """Write rows as Parquet in this layout."""
         arranged = self.arrange(rows) if self.arrange else rows
         arranged.write.mode(mode).partitionBy(*self.folders).parquet(path)
 
+    def in_folders_of(self, rows: DataFrame, table: DataFrame) -> DataFrame:
+        """The part of a table in this layout that shares its folders with ``rows``.
+
+        The folders' names are fetched first, so that Spark opens no file in any other folder.
+        """
+        folder = F.concat_ws("/", *self.folders)
+        names = rows.select(*self.folders).distinct().select(folder).collect()
+        return table.where(folder.isin([name for (name,) in names]))
+
 
 def newest_first(bars: DataFrame) -> DataFrame:
     """Sort each partition by month and, within a month, from the newest date to the oldest."""
@@ -30,11 +40,15 @@ def _gather_months(bars: DataFrame) -> DataFrame:
     return newest_first(bars.hint("rebalance", *MONTH))
 
 
+def _gather_days(rows: DataFrame) -> DataFrame:
+    return rows.hint("rebalance", "trade_date")
+
+
 def _gather_symbols(bars: DataFrame) -> DataFrame:
     return bars.repartition("symbol").sortWithinPartitions("symbol", "trade_date")
 
 
 AS_IS = Layout()
 BY_MONTH = Layout(MONTH, _gather_months)
-BY_DAY = Layout(("trade_date",))
+BY_DAY = Layout(("trade_date",), _gather_days)
 BY_SYMBOL = Layout(arrange=_gather_symbols)

@@ -1,15 +1,17 @@
 """Result tables that are replaced or updated without changing any file that is already there.
 
-Every write goes to a new numbered folder under the table's path, and counts once its marker file
-exists. A reader therefore never sees half a write, and a job that dies leaves the table as it was.
-A table has one writer at a time. Folders before the latest complete copy are no longer read, and
-are left to the storage's retention rules.
+Every write goes to a new numbered folder of Parquet files under the table's path. It ends with a
+small manifest that lists the folders, or *parts*, that now make up the table. A reader therefore
+never sees half a write, and a job that dies leaves the table as it was. A table has one writer at
+a time.
 """
 
 import json
+import logging
 from collections.abc import Mapping, Sequence
+from dataclasses import asdict, dataclass, replace
 from functools import partial, reduce
-from typing import NamedTuple
+from posixpath import basename
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,29 +21,29 @@ from barspark.concurrency import concurrently
 from barspark.operators.keys import greatest_per_key
 from barspark.sources import files
 from barspark.sources.layouts import AS_IS, Layout
+from barspark.sources.tables import no_rows
 
-# After this many upserts the table is written out whole, which bounds the folders that a read opens.
-UPSERTS_PER_COPY = 50
+# A table with more parts than this has its small ones merged, which bounds the work of a read.
+MAX_PARTS = 12
 
-_MARKER = "_PUBLISHED"
+_MANIFEST = "_PUBLISHED"
 
+_log = logging.getLogger(__name__)
 
-class _Version(NamedTuple):
-    """One finished write: a complete copy if it has no ``key``, else a set of changed rows."""
 
-    folder: str
+@dataclass(frozen=True)
+class _Manifest:
+    """A table's columns, its parts from the oldest on, and how rows of several parts compete."""
+
     schema: dict
+    parts: Sequence[str] = ()
     key: Sequence[str] = ()
     precedence: Sequence[str] = ()
 
-    def read(self, spark: SparkSession) -> DataFrame:
-        schema = StructType.fromJson(self.schema)
-        return spark.read.schema(schema).parquet(self.folder).select(*schema.names)
-
 
 def publish(rows: DataFrame, path: str, layout: Layout = AS_IS) -> DataFrame:
     """Make ``rows`` the whole content of the table, and return them as written."""
-    return _write_version(rows, path, layout)
+    return _add_part(rows, path, layout, _Manifest(rows.schema.jsonValue()))
 
 
 def publish_all(
@@ -59,72 +61,103 @@ def upsert(
     key: Sequence[str],
     precedence: Sequence[str] = (),
     layout: Layout = AS_IS,
-    upserts_per_copy: int = UPSERTS_PER_COPY,
+    max_parts: int = MAX_PARTS,
 ) -> DataFrame:
     """Add or replace rows by ``key``, writing only those rows, and return them as written.
 
     ``changes`` has one row per key. A row replaces the table's unless it is less by the
-    ``precedence`` columns. Repeating an upsert leaves the table's content the same.
+    ``precedence`` columns. Repeating an upsert leaves the table's content the same. The layout's
+    folder columns must follow from the key; a reader's filter on them then skips whole folders.
     """
     spark = changes.sparkSession
-    written = _write_version(changes, path, AS_IS, key, precedence)
-    if len(_live_versions(spark, path)) > upserts_per_copy:
-        publish(read_published(spark, path), path, layout)
+    current = _find_manifest(spark, path)
+    parts = current.parts if current else ()
+    whole_key = [*dict.fromkeys((*key, *layout.folders))]
+    manifest = _Manifest(changes.schema.jsonValue(), parts, whole_key, precedence)
+    written = _add_part(changes, path, AS_IS, manifest)
+    if len(parts) >= max_parts:
+        _merge_small_parts(spark, path, layout)
     return written
 
 
 def create_if_absent(spark: SparkSession, path: str, schema: StructType) -> None:
     """Publish an empty table, unless the table exists."""
     if not is_published(spark, path):
-        _mark(spark, _Version(files.next_numbered_folder(spark, path), schema.jsonValue()))
+        _commit(spark, files.next_numbered_folder(spark, path), _Manifest(schema.jsonValue()))
 
 
 def is_published(spark: SparkSession, path: str) -> bool:
     """Whether any write to the table has finished."""
-    return bool(_live_versions(spark, path))
+    return _find_manifest(spark, path) is not None
 
 
 def read_published(spark: SparkSession, path: str, matching: DataFrame | None = None) -> DataFrame:
     """The table as it is now, or only its rows that agree with ``matching`` on some key columns."""
-    versions = _live_versions(spark, path)
-    if not versions:
-        raise FileNotFoundError(f"no table has been published at {path}")
+    return _read_parts(spark, path, _require_manifest(spark, path), matching)
+
+
+def superseded_folders(spark: SparkSession, path: str) -> list[str]:
+    """The folders that the table no longer reads. They can go once running readers have ended."""
+    in_use = {f"{path}/{name}" for name in _require_manifest(spark, path).parts}
+    newest = max(in_use, default="")
+    folders = files.numbered_folders(spark, path)
+    return [folder for folder in folders if folder < newest and folder not in in_use]
+
+
+def _add_part(rows: DataFrame, path: str, layout: Layout, manifest: _Manifest) -> DataFrame:
+    spark = rows.sparkSession
+    folder = files.next_numbered_folder(spark, path)
+    layout.write(rows, folder)
+    _commit(spark, folder, replace(manifest, parts=[*manifest.parts, basename(folder)]))
+    return _read_parts(spark, path, replace(manifest, parts=[basename(folder)]))
+
+
+def _merge_small_parts(spark: SparkSession, path: str, layout: Layout) -> None:
+    """Rewrite the newest parts as one, back to a part of over twice their joint size.
+
+    A large history is thus rewritten only when the changes to it have grown comparably large.
+    """
+    manifest = _require_manifest(spark, path)
+    sizes = [files.total_bytes(spark, f"{path}/{name}") for name in manifest.parts]
+    kept = len(sizes) - 2
+    while kept > 0 and sizes[kept - 1] <= 2 * sum(sizes[kept:]):
+        kept -= 1
+    merged = _read_parts(spark, path, replace(manifest, parts=manifest.parts[kept:]))
+    _add_part(merged, path, layout, replace(manifest, parts=manifest.parts[:kept]))
+
+
+def _read_parts(
+    spark: SparkSession, path: str, manifest: _Manifest, matching: DataFrame | None = None
+) -> DataFrame:
+    schema = StructType.fromJson(manifest.schema)
+    if not manifest.parts:
+        return no_rows(spark, schema)
     parts = (
-        version.read(spark).withColumn("_write", F.lit(number))
-        for number, version in enumerate(reversed(versions))
+        spark.read.schema(schema).parquet(f"{path}/{name}").withColumn("_part", F.lit(number))
+        for number, name in enumerate(manifest.parts)
     )
     rows = reduce(DataFrame.unionByName, parts)
     if matching is not None:
         rows = rows.join(matching, matching.columns, "left_semi")
-    newest = versions[0]
-    if len(versions) > 1:
-        rows = greatest_per_key(rows, newest.key, [*newest.precedence, "_write"])
-    return rows.select(*StructType.fromJson(newest.schema).names)
+    if len(manifest.parts) > 1:
+        rows = greatest_per_key(rows, manifest.key, [*manifest.precedence, "_part"])
+    return rows.select(*schema.names)
 
 
-def _write_version(
-    rows: DataFrame, path: str, layout: Layout, key: Sequence[str] = (), precedence: Sequence[str] = ()
-) -> DataFrame:
-    spark = rows.sparkSession
-    version = _Version(files.next_numbered_folder(spark, path), rows.schema.jsonValue(), key, precedence)
-    layout.write(rows, version.folder)
-    _mark(spark, version)
-    return version.read(spark)
+def _commit(spark: SparkSession, folder: str, manifest: _Manifest) -> None:
+    files.create_text(spark, f"{folder}/{_MANIFEST}", json.dumps(asdict(manifest)))
+    _log.info("published %s", folder)
 
 
-def _mark(spark: SparkSession, version: _Version) -> None:
-    facts = version._asdict()
-    folder = facts.pop("folder")
-    files.create_text(spark, f"{folder}/{_MARKER}", json.dumps(facts))
+def _find_manifest(spark: SparkSession, path: str) -> _Manifest | None:
+    for folder in reversed(files.numbered_folders(spark, path)):
+        if files.exists(spark, f"{folder}/{_MANIFEST}"):
+            return _Manifest(**json.loads(files.read_text(spark, f"{folder}/{_MANIFEST}")))
+    return None
 
 
-def _live_versions(spark: SparkSession, path: str) -> list[_Version]:
-    """The finished writes from the newest back to the latest complete copy."""
-    versions = []
-    for folder in reversed(files.numbered_folders(spark, path)):
-        marker = f"{folder}/{_MARKER}"
-        if files.exists(spark, marker):
-            versions.append(_Version(folder, **json.loads(files.read_text(spark, marker))))
-            if not versions[-1].key:
-                break
-    return versions
+def _require_manifest(spark: SparkSession, path: str) -> _Manifest:
+    manifest = _find_manifest(spark, path)
+    if manifest is None:
+        raise FileNotFoundError(f"no table has been published at {path}")
+    return manifest

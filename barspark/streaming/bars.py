@@ -20,7 +20,7 @@ from barspark.operators.bars import (
     keyed_rows,
     with_calendar_fields,
 )
-from barspark.operators.incremental import extend_history, indicators_reached_by
+from barspark.operators.incremental import indicators_reached_by, with_fresher_bars
 from barspark.operators.indicators import PRICE_INDICATORS, latest_indicators
 from barspark.operators.keys import greatest_per_key
 from barspark.sources.layouts import BY_MONTH
@@ -54,14 +54,15 @@ def start_indicator_snapshot(
     deliveries = keyed_rows(feed, ["close_price"], FRESHNESS)
     recent_bars = F.collect_list(F.struct(*deliveries.drop("symbol").columns)).alias("recent_bars")
 
-    def snapshot(rows: DataFrame) -> DataFrame:
-        latest = latest_indicators(greatest_per_key(rows, BAR_KEY, FRESHNESS), also=[recent_bars])
+    def snapshot(bars: DataFrame) -> DataFrame:
+        latest = latest_indicators(bars, also=[recent_bars])
         return latest.select(*BAR_KEY, "close_price", *PRICE_INDICATORS, "recent_bars")
 
     def update(batch: DataFrame) -> None:
-        known = read_published(batch.sparkSession, path, matching=_symbols(batch))
-        rows = batch.unionByName(known.select("symbol", F.inline("recent_bars")))
-        upsert(snapshot(rows), path, ["symbol"])
+        snapshots = read_published(batch.sparkSession, path, matching=_symbols(batch))
+        known = snapshots.select("symbol", F.inline("recent_bars"))
+        arrived = greatest_per_key(batch, BAR_KEY, FRESHNESS)
+        upsert(snapshot(with_fresher_bars(known, arrived)), path, ["symbol"])
 
     create_if_absent(feed.sparkSession, path, snapshot(deliveries).schema)
     return start_per_batch(deliveries, update, checkpoint, every)
@@ -79,13 +80,12 @@ def start_scoring(
 
     def update(batch: DataFrame) -> None:
         symbols = _symbols(batch)
-        known = read_published(batch.sparkSession, path, matching=symbols).drop("prediction")
-        candidates = known.withColumn("is_known", F.lit(True)).unionByName(
-            batch.withColumn("is_known", F.lit(False))
+        scored_before = read_published(batch.sparkSession, path, matching=symbols)
+        known = tail.join(symbols, "symbol", "left_semi").unionByName(
+            scored_before.drop("prediction"), allowMissingColumns=True
         )
-        winners = greatest_per_key(candidates, BAR_KEY, [*FRESHNESS, "is_known"])
-        bars = winners.withColumn("is_changed", ~F.col("is_known"))
-        series = extend_history(tail.join(symbols, "symbol", "left_semi"), bars)
+        arrived = scoring.after_training(greatest_per_key(batch, BAR_KEY, FRESHNESS), models)
+        series = with_fresher_bars(known, arrived)
         scored = scoring.score(indicators_reached_by(series, "is_changed"), models)
         upsert(scored.select(*batch.columns, "prediction"), path, BAR_KEY)
 

@@ -6,8 +6,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from barspark.functions.dates import interval_start
 from barspark.operators import documents
-from barspark.operators.bars import BAR_KEY, STORED_COLUMNS, with_calendar_fields
-from barspark.operators.incremental import first_deliveries, newer_than
+from barspark.operators.bars import BAR_KEY, STORED_COLUMNS, STORED_VALUES, with_calendar_fields
+from barspark.operators.incremental import ARRIVAL, first_deliveries, newer_than
 from barspark.sources.append_only import append_missing
 from barspark.sources.bar_store import ParquetBarStore
 from barspark.sources.layouts import BY_MONTH
@@ -54,11 +54,12 @@ def start_load(
     watermarks = read_published(spark, saved)
 
     def append(batch: DataFrame) -> None:
-        new = newer_than(first_deliveries(documents.delivered_bars(batch)), watermarks)
+        new = newer_than(first_deliveries(batch), watermarks)
         rows = with_calendar_fields(new).select(*STORED_COLUMNS, "response_id")
         append_missing(rows, store.path, BAR_KEY, BY_MONTH)
 
-    return start_per_batch(responses, append, checkpoint, every)
+    deliveries = documents.delivered_bars(responses).select(*BAR_KEY, *STORED_VALUES, *ARRIVAL)
+    return start_per_batch(deliveries, append, checkpoint, every)
 
 
 def start_fetch_health(

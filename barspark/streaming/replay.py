@@ -1,10 +1,10 @@
-"""Feeding an existing table to a streaming job in several batches, for backfills and rehearsals."""
+"""Feeding an existing table to a streaming job in several batches, to backfill or rehearse it."""
 
 from collections.abc import Iterator
 from contextlib import contextmanager
 from math import ceil
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from barspark.sources import files
 from barspark.sources.landing import land, watch_landing
@@ -12,25 +12,33 @@ from barspark.sources.workspace import transient_folder
 
 BATCHES = 3
 
+# A batch comes as one Parquet file per core, unless that would make the files smaller than this.
+_MIN_FILE_ROWS = 25_000
+
 
 @contextmanager
 def replayed(table: DataFrame, batches: int = BATCHES) -> Iterator[DataFrame]:
     """All rows of a table as a stream of Parquet files."""
-    with transient_folder(table.sparkSession, "replay") as folder:
-        table.write.option("maxRecordsPerFile", _share(table.count(), batches)).parquet(folder)
-        files_per_batch = _share(len(files.child_names(table.sparkSession, folder)), batches)
-        reader = table.sparkSession.readStream.schema(table.schema)
-        yield reader.option("maxFilesPerTrigger", files_per_batch).parquet(folder)
+    spark, batch_rows = table.sparkSession, _share(table.count(), batches)
+    batch_files = min(spark.sparkContext.defaultParallelism, max(1, batch_rows // _MIN_FILE_ROWS))
+    with transient_folder(spark, "replay") as folder:
+        table.write.option("maxRecordsPerFile", _share(batch_rows, batch_files)).parquet(folder)
+        pace = {"maxFilesPerTrigger": _files_per_batch(spark, folder, batches)}
+        yield spark.readStream.schema(table.schema).options(**pace).parquet(folder)
 
 
 @contextmanager
 def replayed_landing(responses: DataFrame, batches: int = BATCHES) -> Iterator[DataFrame]:
     """All responses as the stream of a landing folder."""
-    with transient_folder(responses.sparkSession, "landing") as folder:
-        land(responses, folder, _share(responses.count(), batches))
-        files_per_batch = _share(len(files.child_names(responses.sparkSession, folder)), batches)
-        yield watch_landing(responses.sparkSession, folder, files_per_batch)
+    spark = responses.sparkSession
+    with transient_folder(spark, "landing") as folder:
+        land(responses, folder, rows_per_file=_share(responses.count(), batches))
+        yield watch_landing(spark, folder, _files_per_batch(spark, folder, batches))
+
+
+def _files_per_batch(spark: SparkSession, folder: str, batches: int) -> int:
+    return _share(len(files.child_names(spark, folder)), batches)
 
 
-def _share(total: int, batches: int) -> int:
-    return max(1, ceil(total / batches))
+def _share(total: int, parts: int) -> int:
+    return max(1, ceil(total / parts))

@@ -41,8 +41,7 @@ def start_band_alerts(
     """
 
     def append(batch: DataFrame) -> None:
-        day = F.col("traded_at").cast("date")
-        first, last = batch.agg(F.min(day), F.max(day)).first()
+        first, last = trades.traded_span(batch)
         still_valid = F.col("valid_through").isNull() | (F.col("valid_through") >= F.lit(first))
         in_force = bands.where(still_valid & (F.col("band_date") < F.lit(last)))
         alerts = trades.band_alerts(trades.with_band_side(batch, in_force))

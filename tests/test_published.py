@@ -56,11 +56,11 @@ def test_the_latest_upsert_wins(spark, tmp_path):
     assert_same_rows(read_published(spark, path, matching=wanted), [("b", 0, None)])
 
 
-def test_precedence_holds_across_complete_copies(spark, tmp_path):
+def test_precedence_holds_across_merged_parts(spark, tmp_path):
     path = str(tmp_path)
     for at, rank in enumerate([3, 7, None, 5, 7, 1, 2]):
         changes = rows(spark, ("a", rank, f"write {at}"))
-        upsert(changes, path, ["key"], precedence=["rank"], upserts_per_copy=2)
+        upsert(changes, path, ["key"], precedence=["rank"], max_parts=2)
     table = read_published(spark, path)
     assert_same_rows(table, [("a", 7, "write 4")])
     assert len({Path(name).parent for name in table.inputFiles()}) <= 2
