@@ -2,130 +2,224 @@
 
 import argparse
 import inspect
+import logging
 import os
-from collections.abc import Sequence
+from argparse import Namespace
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import SparkSession
 
-from barspark.jobs import analysis
+from barspark.jobs import analysis, maintenance, models, polling
 from barspark.jobs.ingest import landed_bars
 from barspark.plans.catalog import named_queries
 from barspark.session import build_session
-from barspark.sources import quote_service
 from barspark.sources.bar_store import BarStore, ParquetBarStore
-from barspark.sources.landing import land, watch_landing
-from barspark.sources.published import read_published
+from barspark.sources.landing import watch_landing
+from barspark.sources.published import read_published, superseded_folders
+from barspark.sources.quote_service import QuoteService
 from barspark.sources.sql_store import SqlBarStore
+from barspark.sources.tables import read_table
 from barspark.streaming.documents import start_load
 
 # Secrets come from the environment, so that they appear in no shell history or process list.
 API_KEY_VARIABLE = "BARSPARK_API_KEY"
 LOGIN_VARIABLES = {"user": "BARSPARK_SQL_USER", "password": "BARSPARK_SQL_PASSWORD"}
 
+_FOLDERS = {
+    "checkpoint": "where the stream keeps its progress",
+    "data": "the input tables",
+    "history": "the published history that takes corrections",
+    "landing": "the raw responses of the quote service",
+    "models": "the saved models",
+    "output": "where the results are published",
+    "store": "the Parquet bar store",
+}
+
 
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run the command that the arguments name."""
     options = _parser().parse_args(arguments)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
+    logging.getLogger("barspark").setLevel(logging.INFO)
     options.command(options)
 
 
-def _list(_: argparse.Namespace) -> None:
-    """List the named queries."""
-    for name, query in named_queries().items():
-        print(f"{name:26}{inspect.getdoc(query).splitlines()[0]}")
-
-
-def _query(options: argparse.Namespace) -> None:
-    """Run a named query over a folder of input tables."""
-    result = named_queries()[options.name](build_session(), options.data)
-    if options.output:
-        result.write.parquet(options.output)
-    else:
-        result.show(truncate=False)
+def _fetch(options: Namespace) -> None:
+    """Ask the quote service for some symbols and land its answers."""
+    service = _open_service(options)
+    polling.poll_symbols(build_session(), service, options.symbols, options.size, options.landing)
 
 
-def _show(options: argparse.Namespace) -> None:
-    """Preview a published table."""
-    read_published(build_session(), options.table).show(options.rows, truncate=False)
-
-
-def _fetch(options: argparse.Namespace) -> None:
-    """Poll the quote service and land its answers."""
-    rows = [(symbol, options.size) for symbol in options.symbols]
-    requests = build_session().createDataFrame(rows, "symbol string, request_size string")
-    responses = quote_service.fetch(
-        requests, options.endpoint, os.environ[API_KEY_VARIABLE], market_zone=options.market_zone
-    )
-    land(responses, options.landing)
+def _poll(options: Namespace) -> None:
+    """Ask the quote service for every watched symbol that the store is behind on."""
+    service, spark = _open_service(options), build_session()
+    watchlist = read_table(spark, options.data, "watchlist")
+    sessions = read_table(spark, options.data, "market_sessions")
+    store = _open_store(spark, options)
+    polling.poll_watchlist(service, watchlist, sessions, store, options.landing)
 
 
-def _daily(options: argparse.Namespace) -> None:
+def _daily(options: Namespace) -> None:
     """Ingest a landing folder, append its new bars, and publish models, reports and plot data."""
     spark = build_session()
-    store = _open_store(spark, options)
-    summary = analysis.run_daily_analysis(spark, options.landing, store, options.output, options.symbols)
+    summary = analysis.run_daily_analysis(
+        spark, options.landing, _open_store(spark, options), options.output, options.symbols
+    )
     summary.orderBy("symbol").show(truncate=False)
 
 
-def _load(options: argparse.Namespace) -> None:
+def _charts(options: Namespace) -> None:
+    """Draw the analysis figure of every modelled symbol in a landing folder."""
+    analysis.draw_charts(build_session(), options.landing, options.output).show(truncate=False)
+
+
+def _load(options: Namespace) -> None:
     """Append a landing folder's new bars to the store."""
     spark = build_session()
     appended = _open_store(spark, options).load(landed_bars(spark, options.landing))
     print(f"appended {appended.count()} bars")
 
 
-def _charts(options: argparse.Namespace) -> None:
-    """Draw the analysis figure of every modelled symbol in a landing folder."""
-    analysis.draw_charts(build_session(), options.landing, options.output).show(truncate=False)
-
-
-def _watch(options: argparse.Namespace) -> None:
+def _watch(options: Namespace) -> None:
     """Append new bars to a Parquet store as their documents land."""
     spark = build_session()
     responses, store = watch_landing(spark, options.landing), ParquetBarStore(spark, options.store)
     start_load(responses, store, options.checkpoint, options.every).awaitTermination()
 
 
-def _open_store(spark: SparkSession, options: argparse.Namespace) -> BarStore:
+def _compact(options: Namespace) -> None:
+    """Publish a Parquet store's bars once each, and set aside rows without a symbol or date."""
+    stored = ParquetBarStore(build_session(), options.store).read()
+    print(f"kept {maintenance.compact_store(stored, options.output).count()} bars")
+
+
+def _merge(options: Namespace) -> None:
+    """Merge landed bars, corrections included, into a history that starts as a copy of the store."""
+    spark = build_session()
+    maintenance.start_history(ParquetBarStore(spark, options.store).read(), options.history)
+    history = maintenance.merge_bars(landed_bars(spark, options.landing), options.history)
+    history.groupBy("merge_action").count().show()
+
+
+def _train(options: Namespace) -> None:
+    """Fit and save one model per symbol of a Parquet store."""
+    models.train_on_history(ParquetBarStore(build_session(), options.store).read(), options.models)
+
+
+def _score(options: Namespace) -> None:
+    """Publish the saved models' predictions for the landed bars that came after their training."""
+    bars = landed_bars(build_session(), options.landing)
+    print(f"scored {models.score_bars(bars, options.models, options.output).count()} bars")
+
+
+def _show(options: Namespace) -> None:
+    """Preview a published table."""
+    read_published(build_session(), options.table).show(options.rows, truncate=False)
+
+
+def _superseded(options: Namespace) -> None:
+    """List the folders that a published table no longer reads."""
+    for folder in superseded_folders(build_session(), options.table):
+        print(folder)
+
+
+def _list(_: Namespace) -> None:
+    """List the named queries."""
+    for name, query in named_queries().items():
+        print(f"{name:27}{inspect.getdoc(query).splitlines()[0]}")
+
+
+def _query(options: Namespace) -> None:
+    """Run a named query over a folder of input tables."""
+    result = named_queries()[options.name](build_session(), options.data)
+    if options.output:
+        result.write.parquet(options.output)
+    else:
+        result.show(truncate=False)
+
+
+def _open_service(options: Namespace) -> QuoteService:
+    if API_KEY_VARIABLE not in os.environ:
+        raise SystemExit(f"set {API_KEY_VARIABLE} to the key of the quote service")
+    return QuoteService(
+        options.endpoint,
+        os.environ[API_KEY_VARIABLE],
+        connections=options.connections,
+        pause_seconds=options.pause,
+        retry_seconds=tuple(options.retry_after),
+        market_zone=options.market_zone,
+    )
+
+
+def _open_store(spark: SparkSession, options: Namespace) -> BarStore:
     if not options.store.startswith("jdbc:"):
         return ParquetBarStore(spark, options.store)
     login = {key: os.environ[name] for key, name in LOGIN_VARIABLES.items() if name in os.environ}
-    return SqlBarStore(spark, options.store, options.table, login)
+    properties = dict(options.jdbc_option) | login
+    return SqlBarStore(spark, options.store, options.table, properties, options.writers)
 
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="barspark", description="Daily price bars on Spark.")
-    commands = parser.add_subparsers(required=True)
+    commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
-    def add(name: str, command, *folders: str) -> argparse.ArgumentParser:
+    def add(name: str, command: Callable, *folders: str) -> argparse.ArgumentParser:
         subparser = commands.add_parser(name, help=command.__doc__, description=command.__doc__)
         subparser.set_defaults(command=command)
-        for folder in folders:
-            subparser.add_argument(f"--{folder}", required=True, metavar="FOLDER")
+        for key in folders:
+            subparser.add_argument(f"--{key}", required=True, metavar="FOLDER", help=_FOLDERS[key])
         return subparser
 
+    fetch = _with_service(add("fetch", _fetch, "landing"))
+    fetch.add_argument("--symbols", nargs="+", required=True)
+    fetch.add_argument("--size", choices=("compact", "full"), default="compact")
+    _with_service(_with_any_store(add("poll", _poll, "data", "landing")))
+
+    daily = _with_any_store(add("daily", _daily, "landing", "output"))
+    daily.add_argument("--symbols", nargs="+", help="restrict the run to these symbols")
+    add("charts", _charts, "landing", "output")
+    _with_any_store(add("load", _load, "landing"))
+    watch = add("watch", _watch, "landing", "store", "checkpoint")
+    watch.add_argument("--every", help='such as "1 minute"; without it, catch up and stop')
+
+    add("compact", _compact, "store", "output")
+    add("merge", _merge, "landing", "store", "history")
+    add("train", _train, "store", "models")
+    add("score", _score, "landing", "models", "output")
+
+    show = add("show", _show)
+    show.add_argument("table", metavar="FOLDER")
+    show.add_argument("--rows", type=int, default=20)
+    add("superseded", _superseded).add_argument("table", metavar="FOLDER")
+
     add("list", _list)
     query = add("query", _query, "data")
     query.add_argument("name", choices=named_queries(), metavar="NAME")
     query.add_argument("--output", help="a new folder for the result; else a preview is shown")
+    return parser
 
-    show = add("show", _show)
-    show.add_argument("table", metavar="FOLDER")
-    show.add_argument("--rows", type=int, default=20)
 
-    fetch = add("fetch", _fetch, "landing")
-    fetch.add_argument("--endpoint", required=True, help="the URL of the quote service")
-    fetch.add_argument("--symbols", nargs="+", required=True)
-    fetch.add_argument("--size", choices=("compact", "full"), default="compact")
-    fetch.add_argument("--market-zone", default="UTC", help="the time zone of the market's clock")
+def _with_service(parser: argparse.ArgumentParser) -> argparse.ArgumentParser:
+    parser.add_argument("--endpoint", required=True, help="the URL of the quote service")
+    parser.add_argument("--connections", type=int, default=1, help="requests made at a time")
+    parser.add_argument("--pause", type=float, default=0.0, help="seconds to wait after a request")
+    parser.add_argument(
+        "--retry-after",
+        nargs="*",
+        type=float,
+        default=QuoteService.retry_seconds,
+        metavar="SECONDS",
+        help="the waits before each further try of a request that met passing trouble",
+    )
+    parser.add_argument("--market-zone", default="UTC", help="the time zone of the market's clock")
+    return parser
 
-    daily = add("daily", _daily, "landing", "output")
-    daily.add_argument("--symbols", nargs="+", help="restrict the run to these symbols")
-    for loading in (daily, add("load", _load, "landing")):
-        loading.add_argument("--store", required=True, help="a Parquet folder or a JDBC URL")
-        loading.add_argument("--table", default="stored_bars", help="the table behind a JDBC URL")
 
-    add("charts", _charts, "landing", "output")
-    watch = add("watch", _watch, "landing", "store", "checkpoint")
-    watch.add_argument("--every", help='such as "1 minute"; without it, catch up and stop')
+def _with_any_store(parser: argparse.ArgumentParser) -> argparse.ArgumentParser:
+    parser.add_argument("--store", required=True, help="a Parquet folder or a JDBC URL")
+    parser.add_argument("--table", default="stored_bars", help="the table behind a JDBC URL")
+    parser.add_argument("--writers", type=int, default=SqlBarStore.writers, help="JDBC connections")
+    parser.add_argument(
+        "--jdbc-option", nargs=2, action="append", default=[], metavar=("NAME", "VALUE")
+    )
     return parser

@@ -1,5 +1,6 @@
 """Cleaning, parsing and comparing single values. Bad input gives null, never an ANSI error."""
 
+import math
 from collections.abc import Callable
 
 from pyspark.sql import Column
@@ -31,6 +32,12 @@ def parse_number(text: Column) -> Column:
     return finite(F.when(text.rlike(_DECIMAL_CHARACTERS), text).try_cast("double"))
 
 
+def is_number(text: Column) -> Column:
+    """Whether ``parse_number`` can read the text."""
+    size = F.coalesce(F.abs(text.try_cast("double")), F.lit(math.inf))
+    return text.rlike(_DECIMAL_CHARACTERS) & (size < math.inf)
+
+
 def parse_date(text: Column) -> Column:
     """A real date written exactly as yyyy-MM-dd."""
     return F.when(text.rlike(_ISO_DATE), text.try_cast("date"))

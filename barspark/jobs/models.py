@@ -19,10 +19,14 @@ FORECAST_COLUMNS = (*BAR_KEY, "close_price", "prediction")
 
 def write_training_sets(bars: DataFrame, path: str) -> DataFrame:
     """Publish Spark ML feature vectors and closes, in one folder per ``split_name``."""
+
+    def newest_first(rows: DataFrame) -> DataFrame:
+        return rows.sortWithinPartitions("split_name", "symbol", F.desc("trade_date"))
+
     split_name = F.when(F.col("is_test"), "test").otherwise("train").alias("split_name")
     vectors = feature_assembler().transform(close_examples(bars))
     rows = vectors.select(*BAR_KEY, split_name, "features", "close_price")
-    return publish(rows, path, Layout(folders=("split_name",)))
+    return publish(rows, path, Layout(("split_name",), newest_first))
 
 
 def forecast_pooled(bars: DataFrame, output: str) -> DataFrame:

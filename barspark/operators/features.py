@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from barspark.functions.dates import split_cutoff
+from barspark.functions.values import exceeds
 from barspark.operators.indicators import DAILY, with_indicators
 
 # The model's inputs, in the order of every feature vector and list of coefficients.
@@ -98,13 +99,39 @@ def split_summary(bars: DataFrame, train_percent: int = TRAIN_PERCENT) -> DataFr
     )
 
 
-def close_examples(bars: DataFrame, train_percent: int = TRAIN_PERCENT) -> DataFrame:
+def drift_after_split(examples: DataFrame) -> DataFrame:
+    """Per symbol with a test period and per feature, how far its mean has moved since training.
+
+    ``shift`` counts standard deviations of the training values, and is null if these never vary.
+    """
+
+    def drift(name: str) -> Column:
+        train, test = F.when(~F.col("is_test"), F.col(name)), F.when(F.col("is_test"), F.col(name))
+        shift = F.try_divide(F.avg(test) - F.avg(train), F.stddev_samp(train))
+        return F.struct(
+            F.lit(name).alias("feature"),
+            F.avg(train).alias("train_mean"),
+            F.avg(test).alias("test_mean"),
+            F.when(exceeds(F.max(train), F.min(train)), shift).alias("shift"),
+        )
+
+    per_symbol = examples.groupBy("symbol").agg(
+        F.bool_or("is_test").alias("is_tested"), F.array(*map(drift, FEATURES)).alias("drifts")
+    )
+    return per_symbol.where("is_tested").select("symbol", F.inline("drifts"))
+
+
+def close_examples(
+    bars: DataFrame, train_percent: int = TRAIN_PERCENT, fill_from_training: bool = False
+) -> DataFrame:
     """The rows for modelling a bar's close from its own filled features, marked ``is_test``.
 
-    Several features contain that very close, and the fill sees the test period. For a forecast
-    without such look-ahead use ``next_close_examples``.
+    Several features contain that very close, and the fill sees the test period unless
+    ``fill_from_training`` is set. For a forecast without look-ahead use ``next_close_examples``.
     """
-    return with_split(with_filled_features(bars), train_percent).dropna(subset=FEATURES)
+    means = symbol_means(among=~F.col("is_test") if fill_from_training else None)
+    rows = with_split(with_indicators(bars), train_percent)
+    return fill_gaps(rows, means).dropna(subset=FEATURES)
 
 
 def next_close_examples(bars: DataFrame, train_percent: int = TRAIN_PERCENT) -> DataFrame:

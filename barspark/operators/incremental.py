@@ -124,14 +124,13 @@ def indicators_reached_by(series: DataFrame, changed: str) -> DataFrame:
     A stretch of bars holds a change if the running count of changes rises across it.
     """
     window, lookback = DAILY.window, STANDARD.lookback
-    so_far = window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     counts = {
         "n_behind": F.lag("n_changes", lookback + 1, default=0).over(window),
         "n_ahead": F.lead("n_changes", lookback).over(window),
     }
     nearby = (
         gather_by(series, DAILY.keys)
-        .withColumn("n_changes", F.count_if(changed).over(so_far))
+        .withColumn("n_changes", F.count_if(changed).over(DAILY.so_far))
         .withColumns(counts)
         .where("n_ahead IS NULL OR n_ahead > n_behind")
     )

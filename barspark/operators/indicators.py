@@ -38,6 +38,11 @@ class Series:
         """Each series from its last row to its first."""
         return Window.partitionBy(*self.keys).orderBy(*(F.desc(name) for name in self.order))
 
+    @property
+    def so_far(self) -> WindowSpec:
+        """This row and all rows of its series before it."""
+        return self.window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+
     def trailing(self, length: int) -> WindowSpec:
         """The ``length`` rows that end at this one."""
         return self.window.rowsBetween(1 - length, Window.currentRow)

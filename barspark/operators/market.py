@@ -10,17 +10,20 @@ from barspark.operators.quantiles import approximate_percentiles
 
 SCREEN_PERCENTILES = (5, 25, 50, 75, 95)
 
+# Momentum is ranked to this many decimals, so that floating-point error breaks no tie.
+_RANKED_DECIMALS = 9
+
 # Sketches of 2^14 registers estimate distinct counts with a standard error of 0.8%.
 _SKETCH_BITS = 14
 
 
 def momentum_extremes(indicators: DataFrame, places: int = 10) -> DataFrame:
     """Each day's strongest and weakest symbols; ties go to the first symbol in text order."""
-    momentum = F.round("momentum_14", 9)
     ranking = Window.partitionBy("trade_date", "side").orderBy("distance", "symbol")
-    sides = F.create_map(F.lit("top"), -momentum, F.lit("bottom"), momentum)
+    sides = F.create_map(F.lit("top"), -F.col("rounded"), F.lit("bottom"), F.col("rounded"))
     return (
         indicators.dropna(subset="momentum_14")
+        .withColumn("rounded", F.round("momentum_14", _RANKED_DECIMALS))
         .select(*BAR_KEY, "momentum_14", F.explode(sides).alias("side", "distance"))
         .withColumn("place", F.row_number().over(ranking))
         .where(F.col("place") <= places)

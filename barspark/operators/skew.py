@@ -87,16 +87,17 @@ def in_blocks(
 ) -> DataFrame:
     """Prepare series of any length for a window that looks ``lookback`` rows back.
 
-    Identical rows count once. A long series is cut into numbered ``block``s, each preceded by
-    copies of the rows before it that are marked ``is_context``; a short one stays whole, with a
-    null ``block``. Partition the window by the keys and ``block``, then drop the context rows.
+    The last column of ``order`` is an id, and its repeats, being identical rows, count once. A long
+    series is cut into numbered ``block``s, each preceded by copies of the rows before it that are
+    marked ``is_context``; a short one stays whole, with a null ``block``. Partition the window by
+    the keys and ``block``, then drop the context rows.
     """
     if lookback > block_rows:
         raise ValueError("a block must be at least as long as the lookback")
     whole = {"block": F.lit(None).cast("long"), "is_context": F.lit(False)}
     frequent = frequent_keys(rows, keys, block_rows)
     if frequent is None:
-        return gather_by(rows, keys).distinct().withColumns(whole)
+        return _without_copies(gather_by(rows, keys).withColumns(whole), keys, order)
 
     short = rows.join(frequent, list(keys), "left_anti").withColumns(whole)
     long = with_position(rows.join(frequent, list(keys), "left_semi").distinct(), [*keys, *order])
@@ -107,7 +108,7 @@ def in_blocks(
         .withColumn("is_context", F.col("block") != own_block)
         .drop("position")
     )
-    return gather_by(short.unionByName(blocks), [*keys, "block"]).distinct()
+    return _without_copies(gather_by(short.unionByName(blocks), [*keys, "block"]), keys, order)
 
 
 def number_across_blocks(
@@ -128,3 +129,10 @@ def number_across_blocks(
         .withColumn(name, F.col(name) + F.coalesce("offset", F.lit(0)))
         .drop("offset")
     )
+
+
+def _without_copies(blocks: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Copies are neighbours in the sort that the windows need anyway, which saves an aggregate."""
+    in_order = Window.partitionBy(*keys, "block").orderBy(*order)
+    is_copy = F.col(order[-1]).eqNullSafe(F.lag(order[-1]).over(in_order))
+    return blocks.withColumn("is_copy", is_copy).where(~F.col("is_copy")).drop("is_copy")

@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barspark.jobs.ingest import validate_feed
-from barspark.operators import bars, market, sessions, trades
+from barspark.operators import adjustments, bars, market, sessions, trades
 from barspark.operators.bars import BAR_KEY, OHLCV
+from barspark.plans.inputs import feed_bars
 from barspark.sources.tables import read_table
 from barspark.sources.workspace import new_folder
 
@@ -35,6 +36,11 @@ def missing_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     return sessions.gaps(delivered, read_table(spark, data_dir, "market_sessions"))
 
 
+def price_jumps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The closes that leap from the one before, sorted into bad values, splits and real moves."""
+    return adjustments.jumps(feed_bars(spark, data_dir))
+
+
 def feed_overlap_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows against distinct symbols and bars per month, to show how much polling is repetition."""
     return market.monthly_overlap(read_table(spark, data_dir, "bar_feed"))

@@ -15,6 +15,30 @@ FROM (SELECT *, row_number() OVER bar AS delivery, lag(close_price) OVER bar AS
 WHERE delivery > 1
   AND (close_price IS DISTINCT FROM old_close OR volume IS DISTINCT FROM old_volume)"""
 
+PRICE_JUMPS = f"""
+WITH neighbours AS (
+    SELECT symbol, trade_date, close_price, lag(close_price) OVER series AS earlier,
+           lead(close_price) OVER series AS later
+    FROM ({FEED_BARS}) WHERE close_price > 0
+    WINDOW series AS (PARTITION BY symbol ORDER BY trade_date)),
+marked AS (
+    SELECT *, greatest(close_price / later, later / close_price) > 1.4 AS jumps_again,
+           coalesce(jumps_again AND greatest(close_price / earlier, earlier / close_price) > 1.4
+                    AND greatest(earlier / later, later / earlier) <= 1.4, false) AS is_spike
+    FROM neighbours),
+steps AS (
+    SELECT bar.*, sound.close_price AS close_before,
+           greatest(bar.close_price / close_before, close_before / bar.close_price) AS factor
+    FROM marked bar ASOF JOIN (FROM marked WHERE NOT is_spike) sound
+      ON bar.symbol = sound.symbol AND bar.trade_date > sound.trade_date)
+SELECT symbol, trade_date,
+       CASE WHEN is_spike THEN 'spike' WHEN later IS NULL THEN 'unconfirmed'
+            WHEN abs(factor / round(factor) - 1) <= 0.1 AND NOT jumps_again THEN 'split'
+            ELSE 'move' END AS jump,
+       close_before, close_price,
+       if(jump = 'split', pow(round(factor), sign(close_before - close_price)), NULL) AS split_ratio
+FROM steps WHERE is_spike OR factor > 1.4"""
+
 BAR_VALIDATION = f"""
 WITH entries AS (
     SELECT DISTINCT entry_id, symbol, trade_date, fetched_at, {finite(OHLCV.split(", "))}

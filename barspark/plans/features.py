@@ -41,6 +41,11 @@ def train_test_sets(spark: SparkSession, data_dir: str) -> DataFrame:
     return sets.withColumn("features", vector_to_array("features"))
 
 
+def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each feature moves from training to testing, to show where a model extrapolates."""
+    return features.drift_after_split(feed_examples(spark, data_dir))
+
+
 def feature_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per symbol, how the features and the close correlate in training, to show redundant ones."""
     return correlations(feed_examples(spark, data_dir))

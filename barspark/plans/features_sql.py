@@ -40,6 +40,17 @@ SELECT symbol, trade_date, if(trade_date <= cutoff_date, 'train', 'test') AS spl
        [{FEATURES}] AS features, close_price
 FROM ({FILLED_FEATURES}) JOIN ({TIME_SPLIT}) USING (symbol) WHERE list_count(features) = 9"""
 
+FEATURE_DRIFT = f"""
+SELECT symbol, feature, avg(train) AS train_mean, avg(test) AS test_mean,
+       if({exceeds("max(train)", "min(train)")},
+          (test_mean - train_mean) / stddev_samp(train), NULL) AS shift
+FROM (SELECT *, if(split_name = 'train', value, NULL) AS train,
+             if(split_name = 'test', value, NULL) AS test
+      FROM (SELECT symbol, split_name, unnest({list(FEATURE_NAMES)}) AS feature,
+                   unnest(features) AS value
+            FROM ({TRAIN_TEST_SETS})))
+GROUP BY 1, 2 HAVING count(test) > 0"""
+
 FEATURE_CORRELATIONS = f"""
 WITH cells AS (
     SELECT symbol, trade_date, unnest(range(10)) AS place,

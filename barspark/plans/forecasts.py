@@ -5,9 +5,16 @@ from pyspark.sql import functions as F
 
 from barspark.jobs import models
 from barspark.operators import metrics, model_studies, plots, regression, robust
+from barspark.operators.backtest import hold_on_forecast_rises
 from barspark.operators.bars import BAR_KEY
 from barspark.operators.features import next_close_examples, with_split
-from barspark.plans.inputs import feed_bars, feed_examples, feed_indicators
+from barspark.plans.inputs import (
+    close_indicators,
+    feed_bars,
+    feed_closes,
+    feed_examples,
+    feed_indicators,
+)
 from barspark.sources.published import publish
 from barspark.sources.tables import read_table
 from barspark.sources.workspace import new_folder
@@ -41,13 +48,13 @@ def pooled_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def spark_ml_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per symbol, the test scores of the pooled regression saved and loaded as a Spark ML model."""
-    output = new_folder(spark, "spark-ml")
-    return metrics.regression_metrics(models.forecast_with_spark_ml(feed_bars(spark, data_dir), output))
+    bars, output = feed_bars(spark, data_dir), new_folder(spark, "spark-ml")
+    return metrics.regression_metrics(models.forecast_with_spark_ml(bars, output))
 
 
 def trend_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The straight line through each symbol's training closes, extended over its test period."""
-    rows = regression.with_trend(with_split(feed_bars(spark, data_dir)))
+    rows = regression.with_trend(with_split(feed_closes(spark, data_dir)))
     return rows.where("is_test AND trend IS NOT NULL").select(
         *BAR_KEY, "close_price", F.col("trend").alias("prediction"), "slope", "intercept"
     )
@@ -66,6 +73,13 @@ def next_close_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
     return regression.forecast(next_close_examples(feed_bars(spark, data_dir)), label="next_close")
 
 
+def forecast_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether following the next-close forecasts through the test period beats just holding."""
+    examples = next_close_examples(feed_bars(spark, data_dir))
+    forecasts = regression.forecast(examples, label="next_close", carry=["close_price"])
+    return hold_on_forecast_rises(forecasts)
+
+
 def walk_forward_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each symbol's error per quarter when its model is refitted on everything before it."""
     return model_studies.walk_forward(feed_indicators(spark, data_dir))
@@ -90,7 +104,7 @@ def sparse_feature_selection(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def robust_pooled_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """One market-wide model of the next return, under a loss that outliers cannot dominate."""
-    return robust.fit_huber(robust.return_examples(feed_indicators(spark, data_dir)))
+    return robust.fit_huber(robust.return_examples(close_indicators(spark, data_dir)))
 
 
 def feature_ablation(spark: SparkSession, data_dir: str) -> DataFrame:

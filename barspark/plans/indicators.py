@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from barspark.functions.dates import interval_start
 from barspark.operators import trades
+from barspark.operators.adjustments import adjusted
 from barspark.operators.bars import BAR_KEY
 from barspark.operators.indicators import (
     PRICE_INDICATORS,
@@ -14,7 +15,7 @@ from barspark.operators.indicators import (
 from barspark.operators.point_in_time import indicators_by_fetch_month
 from barspark.operators.sessions import watched_symbols
 from barspark.operators.smoothing import smoothed
-from barspark.plans.inputs import feed_bars, feed_indicators
+from barspark.plans.inputs import close_indicators, feed_bars, feed_closes, feed_indicators
 from barspark.sources.tables import read_table
 
 
@@ -40,13 +41,13 @@ def technical_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
 def moving_averages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mean close over the last 20 and the last 100 bars."""
     columns = ("close_price", "moving_avg_20", "moving_avg_100")
-    return feed_indicators(spark, data_dir).select(*BAR_KEY, *columns)
+    return close_indicators(spark, data_dir).select(*BAR_KEY, *columns)
 
 
 def bollinger_bands(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bands of two sample standard deviations about the 20-bar mean close."""
     columns = ("close_price", "moving_avg_20", "stddev_20", "upper_bb", "lower_bb")
-    return feed_indicators(spark, data_dir).select(*BAR_KEY, *columns)
+    return close_indicators(spark, data_dir).select(*BAR_KEY, *columns)
 
 
 def lags_and_momentum(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,12 +59,18 @@ def lags_and_momentum(spark: SparkSession, data_dir: str) -> DataFrame:
 def rsi_14(spark: SparkSession, data_dir: str) -> DataFrame:
     """The relative strength index from plain 14-bar means; null where these hold no loss."""
     columns = ("price_change", "avg_gain", "avg_loss", "rs", "rsi")
-    return feed_indicators(spark, data_dir).select(*BAR_KEY, *columns)
+    return close_indicators(spark, data_dir).select(*BAR_KEY, *columns)
 
 
 def smoothed_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exponential averages over 20 and 100 bars and Wilder's RSI, which remember the whole series."""
-    return smoothed(feed_bars(spark, data_dir))
+    return smoothed(feed_closes(spark, data_dir))
+
+
+def split_adjusted_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The price indicators over closes freed of splits and spikes, which would fake signals."""
+    rows = with_price_indicators(adjusted(feed_bars(spark, data_dir)))
+    return rows.select(*BAR_KEY, "split_factor", "close_price", "volume", *PRICE_INDICATORS)
 
 
 def tick_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,5 +96,5 @@ def point_in_time_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
 def watchlist_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """A screening table: each watched symbol's latest close and indicators, or nulls without bars."""
     watched = watched_symbols(read_table(spark, data_dir, "watchlist"))
-    rows = watched.join(latest_indicators(feed_bars(spark, data_dir)), "symbol", "left")
+    rows = watched.join(latest_indicators(feed_closes(spark, data_dir)), "symbol", "left")
     return rows.select(*BAR_KEY, "close_price", *PRICE_INDICATORS)

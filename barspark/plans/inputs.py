@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from barspark.concurrency import concurrently
 from barspark.operators.bars import compact_history, current_bars
 from barspark.operators.features import close_examples
-from barspark.operators.indicators import with_indicators
+from barspark.operators.indicators import with_indicators, with_price_indicators
 from barspark.sources.bar_store import ParquetBarStore
 from barspark.sources.landing import land
 from barspark.sources.tables import read_table
@@ -20,6 +20,16 @@ def feed_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     return current_bars(read_table(spark, data_dir, "bar_feed"))
 
 
+def feed_closes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Just the closes. A delivery wins whole, so Spark cannot drop its volume afterwards."""
+    return current_bars(read_table(spark, data_dir, "bar_feed"), ["close_price"])
+
+
+def close_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The feed's closes with the indicators that need nothing else."""
+    return with_price_indicators(feed_closes(spark, data_dir))
+
+
 def feed_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feed's bars with all indicators, unfilled."""
     return with_indicators(feed_bars(spark, data_dir))

@@ -3,43 +3,43 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from barspark.operators import market, signals, trades
-from barspark.plans.inputs import feed_bars, feed_indicators
+from barspark.plans.inputs import close_indicators, feed_closes
 from barspark.sources.tables import read_table
 
 
 def average_crossovers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The days on which a symbol's 20-bar average crosses its 100-bar average."""
-    return signals.crossovers(feed_indicators(spark, data_dir))
+    return signals.crossovers(close_indicators(spark, data_dir))
 
 
 def band_breakouts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each stretch of bars in which a symbol closes outside its Bollinger bands."""
-    return signals.breakouts(feed_indicators(spark, data_dir))
+    return signals.breakouts(close_indicators(spark, data_dir))
 
 
 def rsi_zone_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     """The returns that followed oversold, neutral and overbought readings, per year."""
-    return signals.returns_by_rsi_zone(feed_indicators(spark, data_dir))
+    return signals.returns_by_rsi_zone(close_indicators(spark, data_dir))
 
 
 def momentum_leaders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's ten strongest and ten weakest symbols by 14-bar momentum."""
-    return market.momentum_extremes(feed_indicators(spark, data_dir))
+    return market.momentum_extremes(close_indicators(spark, data_dir))
 
 
 def market_breadth(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per day, how many symbols rose and fell, with the running advance-decline line."""
-    return market.breadth(feed_indicators(spark, data_dir))
+    return market.breadth(close_indicators(spark, data_dir))
 
 
 def indicator_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's approximate spread of RSI and momentum, as thresholds for screens."""
-    return market.daily_percentiles(feed_indicators(spark, data_dir))
+    return market.daily_percentiles(close_indicators(spark, data_dir))
 
 
 def trades_against_bands(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per symbol and day, the trades outside the latest daily bands from before that day."""
     ticks = read_table(spark, data_dir, "trade_ticks")
     first_day, _ = trades.traded_span(ticks)
-    bands = trades.daily_bands(feed_bars(spark, data_dir), since=first_day)
+    bands = trades.daily_bands(feed_closes(spark, data_dir), since=first_day)
     return trades.count_outside_bands(trades.with_band_side(ticks, bands))

@@ -1,5 +1,6 @@
 """The append-only table of stored bars, as Parquet folders by year and month."""
 
+import logging
 from dataclasses import dataclass
 from typing import Protocol
 
@@ -14,6 +15,8 @@ from barspark.sources.layouts import BY_MONTH, MONTH
 from barspark.sources.tables import SCHEMAS
 from barspark.sources.workspace import stage
 
+_log = logging.getLogger(__name__)
+
 
 class BarStore(Protocol):
     """A target that the load jobs can append bars to."""
@@ -56,6 +59,7 @@ class ParquetBarStore:
         rows = self.begin_load(bars)
         self.append(rows.select(*STORED_COLUMNS))
         files.create_text(self.spark, f"{self._latest_load()}/_APPENDED")
+        _log.info("finished a load into %s", self.path)
         return rows
 
     def begin_load(self, bars: DataFrame) -> DataFrame:
@@ -72,6 +76,7 @@ class ParquetBarStore:
         folder = self._latest_load()
         begun = folder is not None and files.exists(self.spark, f"{folder}/_BEGUN")
         if begun and not files.exists(self.spark, f"{folder}/_APPENDED"):
+            _log.warning("completing the interrupted load %s", folder)
             rows = self.spark.read.schema(SCHEMAS["stored_bars"]).parquet(folder)
             append_missing(rows, self.path, BAR_KEY, BY_MONTH)
             files.create_text(self.spark, f"{folder}/_APPENDED")

@@ -2,6 +2,8 @@
 
 import time
 from collections.abc import Callable, Iterator
+from dataclasses import dataclass, field
+from http import HTTPStatus
 from http.client import HTTPException
 from urllib.error import HTTPError
 from urllib.parse import urlencode
@@ -10,12 +12,18 @@ from urllib.request import urlopen
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 # A response's id is its arrival time in microseconds times this, plus its connection's number.
 MAX_CONNECTIONS = 1_000
 
 _TIMEOUT_SECONDS = 30
 
+_ANSWER_COLUMNS = (
+    "symbol string, request_size string, arrival bigint, status_code int, payload string"
+)
+
 Answer = tuple[int | None, str | None]
 
 
@@ -30,49 +38,73 @@ def http_get(url: str) -> Answer:
         return None, None
 
 
-def fetch(
-    requests: DataFrame,
-    endpoint: str,
-    api_key: str,
-    connections: int = 1,
-    pause_seconds: float = 0.0,
-    market_zone: str = "UTC",
-    get: Callable[[str], Answer] = http_get,
-) -> DataFrame:
-    """One raw response per ``symbol`` whose ``request_size`` is compact or full.
-
-    Requests go out each time the result is computed, so pass it straight to ``land``. A failed
-    request becomes a row like any other, and is quarantined when the landing folder is ingested.
-    ``connections`` and ``pause_seconds`` keep the polling within the service's allowance.
+@dataclass(frozen=True)
+class QuoteService:
+    """Where the service is and how fast it may be asked.
+
+    Each of the ``connections`` waits ``pause_seconds`` after a request. A request that times out,
+    is throttled or meets a server error is sent again after each of the ``retry_seconds``.
     """
-    if not 0 < connections <= MAX_CONNECTIONS:
-        raise ValueError(f"connections must be from 1 to {MAX_CONNECTIONS}")
-    answers = pa.schema([("arrival", pa.int64()), ("status_code", pa.int32()), ("payload", pa.string())])
-
-    def poll(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for request in batch.to_pylist():
-                # The service's parameters for a daily series.
-                parameters = {
-                    "function": "TIME_SERIES_DAILY",
-                    "symbol": request["symbol"],
-                    "outputsize": request["request_size"],
-                    "apikey": api_key,
-                }
-                status, body = get(f"{endpoint}?{urlencode(parameters)}")
-                answer = {"arrival": time.time_ns() // 1_000, "status_code": status, "payload": body}
-                yield pa.RecordBatch.from_pylist([request | answer], pa.schema([*batch.schema, *answers]))
-                time.sleep(pause_seconds)
-
-    due = requests.where(F.col("request_size") != "none").select("symbol", "request_size")
-    polled = due.repartition(connections, "symbol").mapInArrow(
-        poll, "symbol string, request_size string, arrival bigint, status_code int, payload string"
-    )
-    return polled.select(
-        (F.col("arrival") * MAX_CONNECTIONS + F.spark_partition_id()).alias("response_id"),
-        F.col("symbol").alias("requested_symbol"),
-        F.col("request_size").alias("output_size"),
-        F.convert_timezone(None, F.lit(market_zone), F.timestamp_micros("arrival")).alias("fetched_at"),
-        "status_code",
-        "payload",
+
+    endpoint: str
+    api_key: str = field(repr=False)
+    connections: int = 1
+    pause_seconds: float = 0.0
+    retry_seconds: tuple[float, ...] = (2.0, 10.0)
+    market_zone: str = "UTC"
+    get: Callable[[str], Answer] = http_get
+
+    def __post_init__(self) -> None:
+        if not 0 < self.connections <= MAX_CONNECTIONS:
+            raise ValueError(f"connections must be from 1 to {MAX_CONNECTIONS}")
+
+    def fetch(self, requests: DataFrame) -> DataFrame:
+        """One raw response per ``symbol`` whose ``request_size`` is compact or full.
+
+        Requests go out each time the result is computed, so pass it straight to ``land``. A failed
+        request becomes a row like any other, and is quarantined when it is ingested.
+        """
+        schema = StructType.fromDDL(_ANSWER_COLUMNS)
+        arrow_schema = to_arrow_schema(schema)
+
+        def poll(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for request in (row for batch in batches for row in batch.to_pylist()):
+                status, body = self._ask(request["symbol"], request["request_size"])
+                arrival = time.time_ns() // 1_000
+                row = request | {"arrival": arrival, "status_code": status, "payload": body}
+                yield pa.RecordBatch.from_pylist([row], arrow_schema)
+                time.sleep(self.pause_seconds)
+
+        due = requests.where(F.col("request_size") != "none").select("symbol", "request_size")
+        polled = due.repartition(self.connections, "symbol").mapInArrow(poll, schema)
+        arrived_at = F.timestamp_micros("arrival")
+        return polled.select(
+            (F.col("arrival") * MAX_CONNECTIONS + F.spark_partition_id()).alias("response_id"),
+            F.col("symbol").alias("requested_symbol"),
+            F.col("request_size").alias("output_size"),
+            F.convert_timezone(None, F.lit(self.market_zone), arrived_at).alias("fetched_at"),
+            "status_code",
+            "payload",
+        )
+
+    def _ask(self, symbol: str, size: str) -> Answer:
+        # The service's parameters for a daily series.
+        parameters = {
+            "function": "TIME_SERIES_DAILY",
+            "symbol": symbol,
+            "outputsize": size,
+            "apikey": self.api_key,
+        }
+        url = f"{self.endpoint}?{urlencode(parameters)}"
+        for wait in self.retry_seconds:
+            status, body = self.get(url)
+            if not _is_passing_trouble(status):
+                return status, body
+            time.sleep(wait)
+        return self.get(url)
+
+
+def _is_passing_trouble(status: int | None) -> bool:
+    return (
+        status in (None, HTTPStatus.TOO_MANY_REQUESTS) or status >= HTTPStatus.INTERNAL_SERVER_ERROR
     )

@@ -20,11 +20,29 @@ def spark(tmp_path_factory):
         # A zone with daylight saving, so that anything that depends on the zone fails.
         "spark.sql.session.timeZone": "America/New_York",
     }
-    session = build_session("local[*]", settings)
+    # As on a cluster, a task that fails is tried again.
+    session = build_session("local[*,2]", settings)
     session.sparkContext.setLogLevel("ERROR")
     return session
 
 
+@pytest.fixture
+def set_conf(spark):
+    """Change settings of the session for the length of one test."""
+    before = {}
+
+    def change(name, value):
+        before.setdefault(name, spark.conf.get(name, None))
+        spark.conf.set(name, value)
+
+    yield change
+    for name, value in before.items():
+        if value is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, value)
+
+
 @pytest.fixture(scope="session")
 def market_dir():
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")

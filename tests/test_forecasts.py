@@ -45,10 +45,28 @@ def pooled_predicted(examples):
     return test.assign(prediction=plain.predict(model, test))
 
 
+@pytest.fixture(scope="module")
+def next_predicted(data_dir):
+    predictions = []
+    for _, series in plain.rows_of(inputs_sql.FEED_INDICATORS, data_dir).groupby("symbol"):
+        rows = series.assign(next_close=series.close_price.shift(-1))
+        rows = rows.fillna(rows[~rows.is_test][FEATURES].mean()).dropna(subset=FEATURES)
+        train, test = rows[~rows.is_test][:-1].dropna(subset="next_close"), rows[rows.is_test]
+        if len(train) >= 10:
+            model = plain.fit(train, label="next_close")
+            predictions.append(test.assign(prediction=plain.predict(model, test)))
+    return pd.concat(predictions)
+
+
 def test_close_forecasts(spark, data_dir, predicted):
     assert_same_rows(forecasts.close_forecasts(spark, data_dir), predicted[FORECAST], TOLERANCE)
 
 
+def test_a_series_may_span_many_arrow_batches(spark, data_dir, predicted, set_conf):
+    set_conf("spark.sql.execution.arrow.maxRecordsPerBatch", 37)
+    assert_same_rows(forecasts.close_forecasts(spark, data_dir), predicted[FORECAST], TOLERANCE)
+
+
 def test_forecast_metrics(spark, data_dir, predicted):
     expected = [(symbol, *score) for symbol, score in plain.scores(predicted).items()]
     assert_same_rows(forecasts.forecast_metrics(spark, data_dir), expected, TOLERANCE)
@@ -112,17 +130,23 @@ def test_baseline_comparison(spark, data_dir, predicted):
     assert_same_rows(forecasts.baseline_comparison(spark, data_dir), expected, TOLERANCE)
 
 
-def test_next_close_forecasts(spark, data_dir):
-    expected = []
-    for _, series in plain.rows_of(inputs_sql.FEED_INDICATORS, data_dir).groupby("symbol"):
-        rows = series.assign(next_close=series.close_price.shift(-1))
-        rows = rows.fillna(rows[~rows.is_test][FEATURES].mean()).dropna(subset=FEATURES)
-        train, test = rows[~rows.is_test][:-1].dropna(subset="next_close"), rows[rows.is_test]
-        if len(train) >= 10:
-            model = plain.fit(train, label="next_close")
-            expected.append(test.assign(prediction=plain.predict(model, test)))
+def test_next_close_forecasts(spark, data_dir, next_predicted):
     result = forecasts.next_close_forecasts(spark, data_dir)
-    assert_same_rows(result, pd.concat(expected)[result.columns], TOLERANCE)
+    assert_same_rows(result, next_predicted[result.columns], TOLERANCE)
+
+
+def test_forecast_backtest(spark, data_dir, next_predicted):
+    expected = []
+    for symbol, days in next_predicted.query("close_price > 0 and next_close > 0").groupby("symbol"):
+        is_held, growth = days.prediction > days.close_price, days.next_close / days.close_price
+        wealth, peak, drawdown = 1.0, 1.0, 0.0
+        for factor in growth[is_held]:
+            wealth *= factor
+            peak = max(peak, wealth)
+            drawdown = max(drawdown, 1 - wealth / peak)
+        counts = (len(days), is_held.sum(), (is_held == (growth > 1)).mean())
+        expected.append((symbol, *counts, wealth - 1, growth.prod() - 1, drawdown))
+    assert_same_rows(forecasts.forecast_backtest(spark, data_dir), expected, TOLERANCE)
 
 
 def test_next_close_forecasts_ignore_later_bars(spark):

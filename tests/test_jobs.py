@@ -3,19 +3,16 @@
 import math
 from collections import Counter
 from pathlib import Path
-from urllib.parse import parse_qs, urlsplit
 from xml.etree import ElementTree
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.ml.linalg import VectorUDT
 
-from barspark import cli
 from barspark.jobs import analysis, ingest, maintenance, models
 from barspark.operators import incremental
 from barspark.plans import documents_sql, inputs_sql
 from barspark.plans.inputs import feed_bars, store_copy, stored_history
-from barspark.sources import quote_service
 from barspark.sources.bar_store import ParquetBarStore
 from barspark.sources.landing import land
 from barspark.sources.published import read_published
@@ -124,6 +121,9 @@ def test_training_and_test_sets_are_separate_tables_of_vectors(spark, awkward_di
     folders = sorted(tmp_path.glob("*/split_name=*"))
     assert [folder.name for folder in folders] == ["split_name=test", "split_name=train"]
     assert spark.read.parquet(str(folders[0])).schema["features"].dataType == VectorUDT()
+    for file in tmp_path.glob("*/split_name=*/*.parquet"):
+        dates = pq.ParquetFile(file).read(["symbol", "trade_date"]).to_pandas().groupby("symbol")
+        assert dates.trade_date.is_monotonic_decreasing.all()
 
 
 def test_a_backlog_leaves_what_one_run_per_response_would(spark, awkward_dir):
@@ -173,35 +173,3 @@ def test_a_restated_table_equals_one_built_afresh(spark, data_dir, tmp_path):
     afresh = maintenance.build_indicators(incremental.merge(history, bars), f"{tmp_path}/afresh")
     assert 0 < restated.count() < afresh.count() / 2
     assert_same_rows(read_published(spark, f"{tmp_path}/kept"), afresh)
-
-
-def test_fetched_answers_can_be_landed_and_ingested(spark, tmp_path):
-    good = document(None, {"2024-01-02": entry("3")})
-
-    def answer(url):
-        asked = parse_qs(urlsplit(url).query)
-        is_right = asked["symbol"] == ["A&B"] and asked["outputsize"] == ["full"] and asked["apikey"] == ["k"]
-        return (200, good) if is_right else (None, None)
-
-    plan = [("A&B", "full"), ("DOWN", "compact"), ("DONE", "none")]
-    requests = spark.createDataFrame(plan, "symbol string, request_size string")
-    # The address and the key are made up, and no request leaves the test.
-    land(quote_service.fetch(requests, "https://quotes.invalid", "k", 2, get=answer), f"{tmp_path}/in")
-    bars = ingest.ingest(spark, f"{tmp_path}/in", str(tmp_path))
-    assert_same_rows(bars.select("symbol", "close_price"), [("A&B", 3.0)])
-    (failure,) = read_published(spark, f"{tmp_path}/quarantine").collect()
-    assert (failure.symbol, failure.reason) == ("DOWN", "http_error")
-    assert failure.fetched_at is not None
-
-
-def test_command_line(spark, landing, awkward_dir, tmp_path, capsys):
-    store = ["--landing", landing, "--store", f"{tmp_path}/store"]
-    cli.main(["daily", *store, "--output", f"{tmp_path}/output", "--symbols", "aaa"])
-    cli.main(["load", *store])
-    cli.main(["watch", *store, "--checkpoint", f"{tmp_path}/checkpoint"])
-    cli.main(["list"])
-    cli.main(["query", "time_split", "--data", awkward_dir, "--output", f"{tmp_path}/split"])
-    printed = capsys.readouterr().out
-    assert all(text in printed for text in ("|AAA", "appended 61 bars", "bollinger_bands"))
-    assert spark.read.parquet(f"{tmp_path}/store").count() == 161
-    assert spark.read.parquet(f"{tmp_path}/split").count() == 12

@@ -1,6 +1,7 @@
 """Published tables, append-only tables and working folders."""
 
 from pathlib import Path
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import functions as F
@@ -8,7 +9,13 @@ from pyspark.sql import functions as F
 from barspark.sources import workspace
 from barspark.sources.append_only import append_missing, read_appended
 from barspark.sources.layouts import BY_DAY, Layout
-from barspark.sources.published import is_published, publish, read_published, upsert
+from barspark.sources.published import (
+    is_published,
+    publish,
+    read_published,
+    superseded_folders,
+    upsert,
+)
 from tests.builders import bars
 from tests.compare import assert_same_rows
 
@@ -66,6 +73,24 @@ def test_precedence_holds_across_merged_parts(spark, tmp_path):
     assert len({Path(name).parent for name in table.inputFiles()}) <= 2
 
 
+def test_small_changes_never_rewrite_a_large_table(spark, tmp_path):
+    def numbers(count, version):
+        return spark.range(count).select("id", F.lit(version).alias("version")).coalesce(1)
+
+    path = str(tmp_path)
+    base = publish(numbers(50_000, 0), path)
+    for version in range(1, 6):
+        upsert(numbers(6 - version, version), path, ["id"], max_parts=3)
+    table = read_published(spark, path)
+    assert_same_rows(table.where("version > 0"), [(at, 5 - at) for at in range(5)])
+    assert table.count() == 50_000
+    assert set(base.inputFiles()) <= set(table.inputFiles())
+    read = {Path(name).parent.name for name in table.inputFiles()}
+    superseded = {Path(folder).name for folder in superseded_folders(spark, path)}
+    assert len(read) <= 3
+    assert superseded == {folder.name for folder in tmp_path.iterdir()} - read
+
+
 def test_append_missing_adds_each_key_once(spark, tmp_path):
     path, key = str(tmp_path / "table"), ["symbol", "trade_date"]
     whole = bars(spark, {"A": [1.0, 2.0, 3.0], "B": [4.0]})
@@ -80,3 +105,11 @@ def test_staging_uses_the_shared_folder_and_cleans_up_after_itself(spark):
         assert file.is_relative_to(spark.conf.get("spark.checkpoint.dir"))
         assert staged.count() == 3
     assert not file.parent.exists()
+
+
+def test_a_cluster_never_falls_back_on_a_local_folder():
+    cluster = Mock()
+    cluster.conf.get.return_value = cluster.sparkContext.getCheckpointDir.return_value = None
+    cluster.sparkContext.master = "yarn"
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        workspace.shared_root(cluster)

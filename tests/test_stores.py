@@ -44,6 +44,10 @@ def test_the_first_load_creates_the_table_and_a_second_adds_nothing(store, weekl
     assert_same_rows(store.read(), with_calendar_fields(weekly))
 
 
+def test_an_absent_table_has_no_watermarks(store):
+    assert store.watermarks().select("symbol", "watermark").isEmpty()
+
+
 def test_an_empty_table_takes_the_whole_history(store, weekly):
     assert store.load(weekly.limit(0)).count() == 0
     assert store.load(weekly).count() == 19
@@ -90,17 +94,14 @@ def test_a_stopped_load_is_completed_even_by_a_load_of_other_bars(parquet_store,
     assert_same_rows(parquet_store.read(), with_calendar_fields(weekly))
 
 
-def test_a_damaged_store_stops_the_load(spark, parquet_store, weekly):
+def test_a_damaged_store_stops_the_load(parquet_store, weekly, set_conf):
     parquet_store.load(weekly.where("symbol = 'A'"))
     # Made-up damage: a file that is not Parquet at all.
     (data_files(parquet_store)[-1].parent / "damaged.parquet").write_text("not a table")
     count = len(data_files(parquet_store))
-    spark.conf.set("spark.sql.files.ignoreCorruptFiles", "true")
-    try:
-        with pytest.raises(Exception, match="damaged.parquet"):
-            parquet_store.load(weekly)
-    finally:
-        spark.conf.unset("spark.sql.files.ignoreCorruptFiles")
+    set_conf("spark.sql.files.ignoreCorruptFiles", "true")
+    with pytest.raises(Exception, match="damaged.parquet"):
+        parquet_store.load(weekly)
     assert len(data_files(parquet_store)) == count
 
 
