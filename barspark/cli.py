@@ -7,10 +7,10 @@ import os
 from argparse import Namespace
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from barspark.jobs import analysis, maintenance, models, polling
-from barspark.jobs.ingest import landed_bars
+from barspark.jobs.ingest import import_documents, landed_bars
 from barspark.plans.catalog import named_queries
 from barspark.session import build_session
 from barspark.sources.bar_store import BarStore, ParquetBarStore
@@ -28,6 +28,7 @@ LOGIN_VARIABLES = {"user": "BARSPARK_SQL_USER", "password": "BARSPARK_SQL_PASSWO
 _FOLDERS = {
     "checkpoint": "where the stream keeps its progress",
     "data": "the input tables",
+    "documents": "the saved documents",
     "history": "the published history that takes corrections",
     "landing": "the raw responses of the quote service",
     "models": "the saved models",
@@ -59,6 +60,11 @@ def _poll(options: Namespace) -> None:
     polling.poll_watchlist(service, watchlist, sessions, store, options.landing)
 
 
+def _import(options: Namespace) -> None:
+    """Land documents that were saved as one JSON file each."""
+    import_documents(build_session(), options.documents, options.landing)
+
+
 def _daily(options: Namespace) -> None:
     """Ingest a landing folder, append its new bars, and publish models, reports and plot data."""
     spark = build_session()
@@ -89,21 +95,21 @@ def _watch(options: Namespace) -> None:
 
 def _compact(options: Namespace) -> None:
     """Publish a Parquet store's bars once each, and set aside rows without a symbol or date."""
-    stored = ParquetBarStore(build_session(), options.store).read()
+    stored = _read_store(build_session(), options.store)
     print(f"kept {maintenance.compact_store(stored, options.output).count()} bars")
 
 
 def _merge(options: Namespace) -> None:
-    """Merge landed bars, corrections included, into a history that starts as a copy of the store."""
+    """Merge landed bars and corrections into a history that starts as a copy of the store."""
     spark = build_session()
-    maintenance.start_history(ParquetBarStore(spark, options.store).read(), options.history)
+    maintenance.start_history(_read_store(spark, options.store), options.history)
     history = maintenance.merge_bars(landed_bars(spark, options.landing), options.history)
     history.groupBy("merge_action").count().show()
 
 
 def _train(options: Namespace) -> None:
     """Fit and save one model per symbol of a Parquet store."""
-    models.train_on_history(ParquetBarStore(build_session(), options.store).read(), options.models)
+    models.train_on_history(_read_store(build_session(), options.store), options.models)
 
 
 def _score(options: Namespace) -> None:
@@ -159,6 +165,13 @@ def _open_store(spark: SparkSession, options: Namespace) -> BarStore:
     return SqlBarStore(spark, options.store, options.table, properties, options.writers)
 
 
+def _read_store(spark: SparkSession, path: str) -> DataFrame:
+    store = ParquetBarStore(spark, path)
+    if not store.exists():
+        raise SystemExit(f"there is no bar store at {path}")
+    return store.read()
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="barspark", description="Daily price bars on Spark.")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
@@ -174,6 +187,7 @@ def _parser() -> argparse.ArgumentParser:
     fetch.add_argument("--symbols", nargs="+", required=True)
     fetch.add_argument("--size", choices=("compact", "full"), default="compact")
     _with_service(_with_any_store(add("poll", _poll, "data", "landing")))
+    add("import", _import, "documents", "landing")
 
     daily = _with_any_store(add("daily", _daily, "landing", "output"))
     daily.add_argument("--symbols", nargs="+", help="restrict the run to these symbols")

@@ -19,14 +19,18 @@ class _Panel:
         self._legend_rows = 0
         for share in np.linspace(0, 1, _TICKS):
             across, down = share * _WIDTH, (1 - share) * _HEIGHT
-            x_value, y_value = (np.interp(share, (0, 1), ends) for ends in (self._x_range, self._y_range))
+            x_value, y_value = (
+                np.interp(share, (0, 1), ends) for ends in (self._x_range, self._y_range)
+            )
             self._parts += [
                 f'<path d="M{across:.0f} 0V{_HEIGHT}M0 {down:.0f}H{_WIDTH}" stroke="#ddd"/>',
                 _text(across, _HEIGHT + 18, x_text(x_value), 'text-anchor="middle"'),
                 _text(-8, down + 4, _number(y_value), 'text-anchor="end"'),
             ]
 
-    def line(self, x: np.ndarray, y: np.ndarray, label: str, colour: str, dashed: bool = False) -> None:
+    def line(
+        self, x: np.ndarray, y: np.ndarray, label: str, colour: str, dashed: bool = False
+    ) -> None:
         dashes = "6 4" if dashed else "none"
         style = f'fill="none" stroke="{colour}" stroke-width="1.5" stroke-dasharray="{dashes}"'
         self._legend_rows += 1

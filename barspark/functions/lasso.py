@@ -19,7 +19,9 @@ def solve_lasso(correlations: np.ndarray, penalty: float) -> tuple[np.ndarray, n
     weights, ahead, streak = np.zeros_like(target), np.zeros_like(target), np.zeros_like(step)
     pending = np.arange(len(gram))
     for _ in range(_MAX_CHECKS):
-        objective, gap = _objective_and_gap(gram[pending], target[pending], weights[pending], penalty)
+        objective, gap = _objective_and_gap(
+            gram[pending], target[pending], weights[pending], penalty
+        )
         pending = pending[gap > RELATIVE_GAP * objective]
         if not pending.size:
             break

@@ -9,12 +9,32 @@ from barspark.functions.values import normal_symbol
 from barspark.operators import documents
 from barspark.operators.bars import BAR_KEY, STORED_VALUES
 from barspark.operators.sessions import with_problems
-from barspark.sources.landing import read_landing
+from barspark.operators.skew import with_position
+from barspark.sources.landing import land, read_document_files, read_landing
 from barspark.sources.layouts import Layout
 from barspark.sources.published import publish, publish_all
+from barspark.sources.quote_service import MAX_CONNECTIONS
 from barspark.sources.workspace import staged
 
 
+def import_documents(spark: SparkSession, folder: str, landing: str) -> None:
+    """Land documents that were saved as one file each, as if fetched when they were saved.
+
+    A file's name stands in for a symbol that its header lacks. As in polling, ids rise with time,
+    so the later of two documents with the same refresh date wins.
+    """
+    saved = with_position(read_document_files(spark, folder), ["saved_at", "path"])
+    responses = saved.select(
+        (F.unix_micros("saved_at") * MAX_CONNECTIONS + F.col("position")).alias("response_id"),
+        F.col("name").alias("requested_symbol"),
+        F.lit("unknown").alias("output_size"),
+        F.col("saved_at").cast("timestamp_ntz").alias("fetched_at"),
+        F.lit(documents.HTTP_OK).alias("status_code"),
+        F.col("text").alias("payload"),
+    )
+    land(responses, landing)
+
+
 def landed_bars(spark: SparkSession, landing: str) -> DataFrame:
     """The close and volume of every symbol and date in a landing folder."""
     deliveries = documents.delivered_bars(read_landing(spark, landing))
@@ -40,7 +60,7 @@ def ingest(
 
 
 def triage_responses(responses: DataFrame, output: str) -> DataFrame:
-    """Publish the ``outcomes`` of all responses, which it returns, and a ``quarantine`` of failures."""
+    """Publish all responses' ``outcomes``, which it returns, and a ``quarantine`` of failures."""
     with staged(documents.outcomes(responses).distinct()) as outcomes:
         failed = outcomes.where(F.col("outcome") != "ok")
         tables = {
@@ -51,7 +71,7 @@ def triage_responses(responses: DataFrame, output: str) -> DataFrame:
 
 
 def validate_feed(feed: DataFrame, sessions: DataFrame, path: str) -> DataFrame:
-    """Publish every entry of the feed in one of two folders, by ``status``: clean or quarantined."""
+    """Publish each of the feed's entries in a folder by its ``status``: clean or quarantined."""
     status = F.when(F.size("problems") == 0, "clean").otherwise("quarantined")
     entries = with_problems(feed, sessions).withColumn("status", status)
     return publish(entries, path, Layout(folders=("status",)))

@@ -22,6 +22,6 @@ def poll_symbols(
 def poll_watchlist(
     service: QuoteService, watchlist: DataFrame, sessions: DataFrame, store: BarStore, landing: str
 ) -> None:
-    """Land, for each watched symbol that the store is behind on, the smallest document that helps."""
+    """Land, for each watched symbol, the smallest document that brings the store up to date."""
     requests = request_sizes(watched_symbols(watchlist), store.watermarks(), sessions)
     land(service.fetch(requests), landing)

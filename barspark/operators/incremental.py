@@ -55,7 +55,7 @@ def first_appends(deliveries: DataFrame) -> DataFrame:
 
 
 def compare(history: DataFrame, bars: DataFrame) -> DataFrame:
-    """Both sides of every symbol and date, as the structs ``stored`` and ``feed``; null if absent."""
+    """Each symbol and date with the structs ``stored`` and ``feed``; an absent side is null."""
     values = F.struct(*STORED_VALUES)
     return history.select(*BAR_KEY, values.alias("stored")).join(
         bars.select(*BAR_KEY, values.alias("feed")), list(BAR_KEY), "full"

@@ -48,7 +48,9 @@ def breadth(indicators: DataFrame) -> DataFrame:
 
 def daily_percentiles(indicators: DataFrame) -> DataFrame:
     """Each day's approximate percentiles of RSI and momentum."""
-    values = indicators.unpivot("trade_date", ["rsi", "momentum_14"], "indicator_name", "quantile_value")
+    values = indicators.unpivot(
+        "trade_date", ["rsi", "momentum_14"], "indicator_name", "quantile_value"
+    )
     percentiles = approximate_percentiles(
         values.dropna(), ["trade_date", "indicator_name"], "quantile_value", SCREEN_PERCENTILES
     )
@@ -58,7 +60,7 @@ def daily_percentiles(indicators: DataFrame) -> DataFrame:
 def monthly_overlap(feed: DataFrame) -> DataFrame:
     """Per month of fetching: the rows delivered, and estimates of the distinct symbols and bars."""
 
-    def estimate(sketch: Column) -> Column:
+    def estimate(sketch: str) -> Column:
         # A sketch that was never merged estimates from the order of its input; a merged one cannot.
         return F.hll_sketch_estimate(F.hll_union(sketch, sketch))
 
@@ -76,5 +78,7 @@ def monthly_overlap(feed: DataFrame) -> DataFrame:
     return months.withColumn("bars_to_date", to_date).select(
         "month_start",
         "n_rows",
-        *(estimate(F.col(name)).alias(f"approx_{name}") for name in ("symbols", "bars", "bars_to_date")),
+        estimate("symbols").alias("approx_symbols"),
+        estimate("bars").alias("approx_bars"),
+        estimate("bars_to_date").alias("approx_bars_to_date"),
     )

@@ -25,7 +25,8 @@ _MERGE_TASKS = 16
 
 def training_rows(examples: DataFrame) -> DataFrame:
     """The features and the close of the examples that train a model."""
-    return examples.where("NOT is_test AND close_price IS NOT NULL").select(*FEATURES, "close_price")
+    labelled = examples.where("NOT is_test AND close_price IS NOT NULL")
+    return labelled.select(*FEATURES, "close_price")
 
 
 def fit_pooled(examples: DataFrame) -> DataFrame:
@@ -84,7 +85,9 @@ def _solve_summaries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
 def _encode_merged(parts: list[Summary]) -> Iterator[pa.RecordBatch]:
     if parts:
         fields = merge(parts)._asdict()
-        yield pa.record_batch({name: [np.asarray(value).tolist()] for name, value in fields.items()})
+        yield pa.record_batch(
+            {name: [np.asarray(value).tolist()] for name, value in fields.items()}
+        )
 
 
 def _decode(batches: Iterator[pa.RecordBatch]) -> list[Summary]:

@@ -138,7 +138,7 @@ def feature_ranking(models: DataFrame) -> DataFrame:
 
 
 def with_trend(split_bars: DataFrame) -> DataFrame:
-    """Add the straight line through the symbol's training closes: slope, intercept and ``trend``."""
+    """Add the line through the symbol's training closes: slope, intercept and ``trend``."""
     day = F.unix_date("trade_date")
     training_close = F.when(~F.col("is_test"), F.col("close_price"))
     whole_series = Window.partitionBy("symbol")

@@ -50,7 +50,7 @@ def numbered_sessions(sessions: DataFrame) -> DataFrame:
 
 
 def with_session_counts(rows: DataFrame, date: str, sessions: DataFrame) -> DataFrame:
-    """Place any date in the calendar: add ``is_session``, ``sessions_through``, ``sessions_after``."""
+    """Add ``is_session`` for a date, the ``sessions_through`` and ``sessions_after`` it."""
     n_sessions, last_session = sessions.agg(F.count("*"), F.max("session_date")).first()
     days_until_next = F.sequence(
         "session_date", F.coalesce(F.date_sub("next_date", 1), "session_date")

@@ -66,7 +66,9 @@ def with_position(rows: DataFrame, order: Sequence[str]) -> DataFrame:
     ranged = stage(
         rows.repartitionByRange(*order)
         .sortWithinPartitions(*order)
-        .withColumns({"range_id": F.spark_partition_id(), "serial": F.monotonically_increasing_id()})
+        .withColumns(
+            {"range_id": F.spark_partition_id(), "serial": F.monotonically_increasing_id()}
+        )
     )
     sizes = ranged.groupBy("range_id").agg(
         F.count("*").alias("n_rows"), F.min("serial").alias("first_serial")

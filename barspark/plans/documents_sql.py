@@ -13,7 +13,7 @@ _HEADER_FIELDS = [
 
 
 def _date(text: str) -> str:
-    return f"if(regexp_full_match({text}, '\\d{{4}}-\\d\\d-\\d\\d'), try_cast({text} AS DATE), NULL)"
+    return rf"if(regexp_full_match({text}, '\d{{4}}-\d\d-\d\d'), try_cast({text} AS DATE), NULL)"
 
 
 def _number(text: str) -> str:
@@ -65,7 +65,8 @@ DOCUMENT_BARS = f"SELECT response_id, symbol, trade_date, {OHLCV} FROM ({DELIVER
 INGEST_DOCUMENTS = f"""
 SELECT symbol, trade_date, {OHLCV}, {CALENDAR}, last_refreshed, response_id FROM ({DELIVERED_BARS})
 QUALIFY row_number() OVER (
-    PARTITION BY symbol, trade_date ORDER BY last_refreshed DESC NULLS LAST, response_id DESC) = 1"""
+    PARTITION BY symbol, trade_date ORDER BY last_refreshed DESC NULLS LAST, response_id DESC
+) = 1"""
 
 DOCUMENTS_TO_FEATURES = f"""
 SELECT symbol, trade_date, close_price, volume, {FEATURES}

@@ -11,5 +11,6 @@ lines AS (
     SELECT symbol, regr_slope(close_price, epoch_day) AS slope,
            regr_intercept(close_price, epoch_day) AS intercept
     FROM bars WHERE trade_date <= cutoff_date GROUP BY symbol HAVING count(close_price) >= 2)
-SELECT symbol, trade_date, close_price, intercept + slope * epoch_day AS prediction, slope, intercept
+SELECT symbol, trade_date, close_price, intercept + slope * epoch_day AS prediction,
+       slope, intercept
 FROM bars JOIN lines USING (symbol) WHERE trade_date > cutoff_date"""

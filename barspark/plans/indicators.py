@@ -63,7 +63,7 @@ def rsi_14(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def smoothed_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Exponential averages over 20 and 100 bars and Wilder's RSI, which remember the whole series."""
+    """Exponential 20- and 100-bar averages and Wilder's RSI, which remember the whole series."""
     return smoothed(feed_closes(spark, data_dir))
 
 
@@ -88,13 +88,13 @@ def hourly_bar_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def point_in_time_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The indicators that a run at each month's end saw, for backtests free of later corrections."""
+    """The indicators as known at each month's end, for backtests free of later corrections."""
     rows = indicators_by_fetch_month(read_table(spark, data_dir, "bar_feed"))
     return rows.select("symbol", "month_start", "trade_date", "close_price", *PRICE_INDICATORS)
 
 
 def watchlist_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A screening table: each watched symbol's latest close and indicators, or nulls without bars."""
+    """A screening table: each watched symbol's latest close and indicators, null without bars."""
     watched = watched_symbols(read_table(spark, data_dir, "watchlist"))
     rows = watched.join(latest_indicators(feed_closes(spark, data_dir)), "symbol", "left")
     return rows.select(*BAR_KEY, "close_price", *PRICE_INDICATORS)

@@ -74,7 +74,8 @@ WHERE finding IS NOT NULL AND trade_date <= watermark"""
 
 _EXTENDED_HISTORY = f"""
 SELECT symbol, trade_date, close_price, volume, false AS is_new FROM ({STORED_HISTORY})
-UNION ALL SELECT symbol, trade_date, close_price, volume, true FROM ({after_watermarks(FEED_BARS)})"""
+UNION ALL SELECT symbol, trade_date, close_price, volume, true
+FROM ({after_watermarks(FEED_BARS)})"""
 
 INDICATOR_REFRESH = f"""
 SELECT symbol, trade_date, close_price, {FEATURES}

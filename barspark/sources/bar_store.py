@@ -40,6 +40,11 @@ class ParquetBarStore:
     spark: SparkSession
     path: str
 
+    def exists(self) -> bool:
+        """Whether the store has been created. Raises if the path holds anything but bars."""
+        self._check_content()
+        return files.exists(self.spark, self.path)
+
     def read(self, extra_columns: str | None = None) -> DataFrame:
         """All stored rows. ``extra_columns`` declares, in DDL, columns that only some rows have."""
         declared = ", ".join(filter(None, (SCHEMAS["stored_bars"], extra_columns)))
@@ -63,7 +68,7 @@ class ParquetBarStore:
         return rows
 
     def begin_load(self, bars: DataFrame) -> DataFrame:
-        """Save the rows that a load of ``bars`` appends. From here on, ``recover`` can finish it."""
+        """Save the rows that a load of ``bars`` appends, so that ``recover`` can finish it."""
         self.recover()
         new = incremental.newer_than(bars, self.watermarks())
         folder = files.next_numbered_folder(self.spark, f"{self.path}/_loads")

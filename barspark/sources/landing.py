@@ -1,6 +1,7 @@
 """The landing folder: raw responses as JSON Lines, with each body kept exactly as it came."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from barspark.sources.tables import SCHEMAS
 
@@ -22,3 +23,16 @@ def watch_landing(spark: SparkSession, folder: str, files_per_batch: int = 1_000
     """The responses in a landing folder as a stream, which takes each file once."""
     reader = spark.readStream.schema(SCHEMAS["quote_responses"])
     return reader.options(**_OPTIONS, maxFilesPerTrigger=files_per_batch).json(folder)
+
+
+def read_document_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Each JSON file anywhere under a folder: its ``path``, ``name``, ``saved_at`` and ``text``."""
+    texts = spark.read.text(
+        folder, wholetext=True, pathGlobFilter="*.json", recursiveFileLookup=True
+    )
+    return texts.select(
+        F.col("_metadata.file_path").alias("path"),
+        F.regexp_replace("_metadata.file_name", r"\.json$", "").alias("name"),
+        F.col("_metadata.file_modification_time").alias("saved_at"),
+        F.col("value").alias("text"),
+    )

@@ -1,5 +1,6 @@
 """How rows are arranged in the Parquet files of a table."""
 
+import secrets
 from collections.abc import Callable
 from typing import NamedTuple
 
@@ -8,6 +9,10 @@ from pyspark.sql import functions as F
 
 MONTH = ("bar_year", "bar_month")
 
+# Hadoop commits all task output that it finds under a job's attempt number, and Spark leaves that
+# number at 0. Without one of its own, an append would also commit what a killed one left behind.
+_ATTEMPT_NUMBER = "mapreduce.job.application.attempt.id"
+
 
 class Layout(NamedTuple):
     """The columns that name a table's folders, and a step that groups and sorts its rows."""
@@ -18,7 +23,8 @@ class Layout(NamedTuple):
     def write(self, rows: DataFrame, path: str, mode: str = "errorifexists") -> None:
         """Write rows as Parquet in this layout."""
         arranged = self.arrange(rows) if self.arrange else rows
-        arranged.write.mode(mode).partitionBy(*self.folders).parquet(path)
+        writer = arranged.write.option(_ATTEMPT_NUMBER, secrets.randbits(31))
+        writer.mode(mode).partitionBy(*self.folders).parquet(path)
 
     def in_folders_of(self, rows: DataFrame, table: DataFrame) -> DataFrame:
         """The part of a table in this layout that shares its folders with ``rows``.

@@ -50,4 +50,6 @@ def start_upserting(
 ) -> StreamingQuery:
     """Keep a published table equal to a streaming aggregation, writing only the changed groups."""
     create_if_absent(aggregates.sparkSession, path, aggregates.schema)
-    return start_per_batch(aggregates, lambda changed: upsert(changed, path, key), checkpoint, every)
+    return start_per_batch(
+        aggregates, lambda changed: upsert(changed, path, key), checkpoint, every
+    )

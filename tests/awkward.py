@@ -8,8 +8,12 @@ from tests.builders import bar, day, document, entry, response, trade
 
 DAYS = 330
 NOT_NUMBERS = (None, math.nan, math.inf, -math.inf)
-ODD_TEXTS = (None, "", "n/a", "NaN", "-Infinity", "1,200", "1d", "0x1p3", " 7.5 ", "+1e1", ".5", 12, 3.25)
-ODD_KEYS = ("", "soon", "2024-02-30", "2024-1-05", "2024-01-05 ", "2024-01-05\n", "2024-01-05T00:00")
+ODD_TEXTS = (
+    None, "", "n/a", "NaN", "-Infinity", "1,200", "1d", "0x1p3", " 7.5 ", "+1e1", ".5", 12, 3.25
+)
+ODD_KEYS = (
+    "", "soon", "2024-02-30", "2024-1-05", "2024-01-05 ", "2024-01-05\n", "2024-01-05T00:00"
+)
 
 
 def tables(seed: int = 11) -> dict[str, list[dict]]:
@@ -33,7 +37,9 @@ def _closes(rng: random.Random) -> dict[str, dict[int, float | None]]:
     return {
         "WALK": walk(range(DAYS)),
         "GAPS": walk(sorted(rng.sample(range(DAYS), 150))),
-        "SPLIT": {number: close / (1 if number < 90 else 5) for number, close in walk(range(220)).items()},
+        "SPLIT": {
+            number: close / (1 if number < 90 else 5) for number, close in walk(range(220)).items()
+        },
         "A/B&É": walk(range(40, 120)),
         "SHORT": walk(range(19)),
         "TOOSHORT": walk(range(9)),
@@ -109,7 +115,9 @@ def _responses(rng: random.Random, closes: dict) -> list[dict]:
     for symbol, series in closes.items():
         for _ in range(4):
             last = rng.choice(list(series))
-            window = {str(day(n)): odd_entry(c, n) for n, c in series.items() if last - 100 < n <= last}
+            window = {
+                str(day(n)): odd_entry(c, n) for n, c in series.items() if last - 100 < n <= last
+            }
             refreshed = rng.choice([str(day(last)), f"{day(last)} 16:00:01", None, "today"])
             entries = window | {rng.choice(ODD_KEYS): entry("1")}
             payloads.append(document(_spelling(rng, symbol), entries, refreshed))
@@ -139,11 +147,15 @@ def _trades(rng: random.Random, closes: dict) -> list[dict]:
         symbol = rng.choice(["WALK"] * 5 + ["GAPS", "FLAT", "ONE", "UNKNOWN"])
         # Day 69 is 10 March 2024, when New York's clocks skip from 02:00 to 03:00.
         number = rng.choice([0, 1, 50, 51, 69, 200, DAYS + 30])
-        moment = datetime.combine(day(number), time(2)) + timedelta(seconds=rng.choice(range(0, 9000, 150)))
+        moment = datetime.combine(day(number), time(2)) + timedelta(
+            seconds=rng.choice(range(0, 9000, 150))
+        )
         price = (closes.get(symbol, {}).get(number) or 50.0) * rng.choice([1, 1, 0.8, 1.01, 1.3])
         odd_price = rng.choice([*NOT_NUMBERS, 0.0, -2.0]) if rng.random() < 0.05 else price
         name = rng.choice([None, "", " "]) if rng.random() < 0.02 else _spelling(rng, symbol)
-        rows.append(trade(trade_id, name, moment, odd_price, rng.choice([None, 0, -5, *range(1, 60)])))
+        rows.append(
+            trade(trade_id, name, moment, odd_price, rng.choice([None, 0, -5, *range(1, 60)]))
+        )
     return rows
 
 

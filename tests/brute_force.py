@@ -84,5 +84,6 @@ def scores(rows: pd.DataFrame, column="prediction") -> dict[str, tuple]:
 def percentile_bounds(values: pd.Series, pct: int, slack: float) -> tuple[float, float]:
     """The values whose ranks lie ``slack`` percent of the count below and above a percentile."""
     ordered = np.sort(values)
-    low, high = np.floor(len(values) * (pct - slack) / 100), np.ceil(len(values) * (pct + slack) / 100)
+    low = np.floor(len(values) * (pct - slack) / 100)
+    high = np.ceil(len(values) * (pct + slack) / 100)
     return ordered[max(int(low), 1) - 1], ordered[int(high) - 1]

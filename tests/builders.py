@@ -46,7 +46,9 @@ def write_tables(folder: Path, tables: dict[str, list[dict]]) -> str:
 def bar(symbol: str, when: date | None, close: float | None, volume: float | None = 100.0) -> dict:
     """A stored bar; with ``entry_id`` and the like added, a delivery."""
     calendar = {"bar_year": when.year, "bar_month": when.month, "bar_day": when.day} if when else {}
-    return {"symbol": symbol, "trade_date": when, "close_price": close, "volume": volume, **calendar}
+    return {
+        "symbol": symbol, "trade_date": when, "close_price": close, "volume": volume, **calendar
+    }
 
 
 def bars(spark: SparkSession, closes: dict[str, list], step: int = 1) -> DataFrame:
@@ -74,7 +76,9 @@ def document(symbol: str | None, series, refreshed: str | None = "2024-12-31") -
     return json.dumps({"Meta Data": header, "Time Series (Daily)": series})
 
 
-def response(response_id: int, payload: str | None, status: int | None = 200, asked: str = "ASKED") -> dict:
+def response(
+    response_id: int, payload: str | None, status: int | None = 200, asked: str = "ASKED"
+) -> dict:
     return {
         "response_id": response_id,
         "requested_symbol": asked,
@@ -85,7 +89,9 @@ def response(response_id: int, payload: str | None, status: int | None = 200, as
     }
 
 
-def quote(response_id: int, symbol: str, closes: dict[int, float], refreshed: str = "2024-12-31") -> dict:
+def quote(
+    response_id: int, symbol: str, closes: dict[int, float], refreshed: str = "2024-12-31"
+) -> dict:
     """A good response with the closes of the given day numbers."""
     series = {str(day(number)): entry(str(close)) for number, close in closes.items()}
     return response(response_id, document(symbol, series, refreshed))

@@ -18,7 +18,7 @@ def run_sql(statement: str, data_dir: str) -> pa.Table:
 
 
 def assert_same_rows(actual, expected, tolerance: float = 1e-9) -> None:
-    """Same columns, types and rows in any order; null equals only null, floats may differ a little."""
+    """Same columns, types and rows in any order; null equals only null, floats are close."""
     actual = _as_arrow(actual)
     if isinstance(expected, list):
         expected = pa.Table.from_pylist(

@@ -1,13 +1,15 @@
 """The commands, run in the order in which a team would use them."""
 
 import math
+import os
 
 import pytest
 
 from barspark import cli
 from barspark.sources.landing import land, read_landing
 from barspark.sources.sql_store import embedded_database
-from tests.builders import frame, quote
+from tests.builders import document, entry, frame, quote
+from tests.compare import assert_same_rows
 
 
 @pytest.fixture
@@ -57,10 +59,29 @@ def test_training_scoring_and_repairing(run, deliver, tmp_path):
     assert run("superseded {}/compact/bars") == f"{tmp_path}/compact/bars/0000000001\n"
 
 
+def test_a_mistyped_store_is_not_taken_for_an_empty_one(run):
+    with pytest.raises(SystemExit, match="no bar store"):
+        run("train --store {}/absent --models {}/models")
+
+
+def test_importing_saved_documents(spark, run, tmp_path):
+    saved = {"z.json": ("A", "1"), "a.json": ("A", "2"), "b.c.json": (None, "3"), "x": ("X", "4")}
+    folder = tmp_path / "saved" / "january"
+    folder.mkdir(parents=True)
+    for second, (name, (symbol, close)) in enumerate(saved.items(), start=1_700_000_000):
+        text = document(symbol, {"2024-01-02": entry(close)})
+        (folder / name).write_text(text.replace("{", "{\n"))
+        os.utime(folder / name, (second, second))
+    run("import --documents {}/saved --landing {}/landing")
+    run("load --landing {}/landing --store {}/store")
+    stored = spark.read.parquet(f"{tmp_path}/store")
+    assert_same_rows(stored.select("symbol", "close_price"), [("A", 2.0), ("B.C", 3.0)])
+
+
 def test_loading_a_database(spark, run, deliver):
     deliver(1, "AAA", range(5))
     with embedded_database(spark) as url:
-        line = f"load --landing {{}}/landing --store {url} --writers 2 --jdbc-option queryTimeout 60"
+        line = f"load --landing {{}}/landing --store {url} --writers 2 --jdbc-option queryTimeout 0"
         assert [run(line), run(line)] == ["appended 5 bars\n", "appended 0 bars\n"]
 
 

@@ -14,7 +14,9 @@ GOOD = document("abc ", {"2024-01-02": entry("1.5"), "2024-01-03": entry("2.5")}
 
 
 def responses(spark, *payloads):
-    return frame(spark, "quote_responses", [response(*numbered) for numbered in enumerate(payloads)])
+    return frame(
+        spark, "quote_responses", [response(*numbered) for numbered in enumerate(payloads)]
+    )
 
 
 def closes(spark, payload):
@@ -27,7 +29,9 @@ def test_outcomes(spark):
         "ok": [GOOD, f" \n{GOOD}\n", document("A", {"not a date": 1})],
         "malformed": [None, "", "null", "[]", f"[{GOOD}]", GOOD[:-1], GOOD + "}", GOOD + GOOD]
         + [f"{GOOD},{GOOD}", GOOD + "]", GOOD + "]}", "{'a': 1}", '{"a": NaN}', '{"a": 1,}'],
-        "no_series": ["{}", '{"mismatch": 1}', *(document("A", series) for series in (None, [], "{}", 3))],
+        "no_series": [
+            "{}", '{"mismatch": 1}', *(document("A", series) for series in (None, [], "{}", 3))
+        ],
         "empty_series": [document("A", {})],
     }
     expected = [(outcome, payload) for outcome, payloads in cases.items() for payload in payloads]
@@ -39,12 +43,16 @@ def test_outcomes(spark):
 def test_a_good_body_does_not_make_up_for_the_status(spark, status):
     refused = frame(spark, "quote_responses", [response(1, GOOD, status)])
     (row,) = documents.outcomes(refused).collect()
-    assert (row.outcome, row.n_entries, row.header_symbol, row.payload) == ("http_error", 0, None, GOOD)
+    assert (row.outcome, row.n_entries, row.header_symbol, row.payload) == (
+        "http_error", 0, None, GOOD
+    )
 
 
 def test_numbers(spark):
     readable = {" 7.5 ": 7.5, "+1e2": 100, "-.5": -0.5, "3.": 3, 12: 12, 0.25: 0.25, "1E-2": 0.01}
-    unreadable = ["", " ", "NaN", "Infinity", "1e999", "1,200", "1d", "0x1p3", "1 2", "\t1", "e", True, None]
+    unreadable = [
+        "", " ", "NaN", "Infinity", "1e999", "1,200", "1d", "0x1p3", "1 2", "\t1", "e", True, None
+    ]
     texts = [*readable, *unreadable]
     series = {f"2024-01-{number:02}": entry(text) for number, text in enumerate(texts, start=1)}
     values = [value for _, value in closes(spark, document("A", series))]
@@ -65,10 +73,14 @@ def test_an_entry_that_is_no_object_spoils_nothing_else(spark, odd):
 
 
 def test_the_freshest_document_wins_whole(spark):
-    rows = [quote(1, "A", {0: "n/a"}, "2024-03-01 16:00"), quote(2, "a", {0: 2, 1: 2}, "2024-02-01")]
+    rows = [
+        quote(1, "A", {0: "n/a"}, "2024-03-01 16:00"), quote(2, "a", {0: 2, 1: 2}, "2024-02-01")
+    ]
     rows += [quote(3, " A", {1: 3, 2: 3}, "2024-02-01"), quote(4, "A", {2: 4}, None)]
     bars = documents.freshest_bars(documents.delivered_bars(frame(spark, "quote_responses", rows)))
-    expected = [("A", date(2024, 1, at), *won) for at, won in enumerate([(None, 1), (3, 3), (3, 3)], 1)]
+    expected = [
+        ("A", date(2024, 1, at), *won) for at, won in enumerate([(None, 1), (3, 3), (3, 3)], 1)
+    ]
     assert_same_rows(bars.select("symbol", "trade_date", "close_price", "response_id"), expected)
 
 

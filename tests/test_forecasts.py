@@ -11,7 +11,15 @@ from pyspark.ml.evaluation import RegressionEvaluator
 
 from barspark.operators import metrics, pooled, regression
 from barspark.operators.features import next_close_examples
-from barspark.plans import documents, documents_sql, forecasts, forecasts_sql, inputs_sql, loads_sql, streams
+from barspark.plans import (
+    documents,
+    documents_sql,
+    forecasts,
+    forecasts_sql,
+    inputs_sql,
+    loads_sql,
+    streams,
+)
 from barspark.plans.inputs import feed_examples
 from tests import brute_force as plain
 from tests.brute_force import FEATURES
@@ -96,12 +104,16 @@ def test_feature_importance(spark, data_dir, examples):
 
 
 def test_pooled_forecasts(spark, data_dir, pooled_predicted):
-    assert_same_rows(forecasts.pooled_forecasts(spark, data_dir), pooled_predicted[FORECAST], TOLERANCE)
+    assert_same_rows(
+        forecasts.pooled_forecasts(spark, data_dir), pooled_predicted[FORECAST], TOLERANCE
+    )
 
 
 def test_pooled_model_does_not_depend_on_partitioning(spark, awkward_dir):
     examples = feed_examples(spark, awkward_dir)
-    assert_same_rows(pooled.fit_pooled(examples.repartition(40)), pooled.fit_pooled(examples.coalesce(1)))
+    assert_same_rows(
+        pooled.fit_pooled(examples.repartition(40)), pooled.fit_pooled(examples.coalesce(1))
+    )
 
 
 def test_spark_ml_metrics(spark, data_dir, pooled_predicted):
@@ -121,7 +133,9 @@ def test_one_symbol_scores_as_with_spark_ml(spark, awkward_dir):
 def test_baseline_comparison(spark, data_dir, predicted):
     trend = run_sql(forecasts_sql.TREND_FORECASTS, data_dir).to_pandas()
     rows = predicted.merge(trend, on=["symbol", "trade_date"], suffixes=("", "_trend"))
-    columns = {"regression": "prediction", "trend": "prediction_trend", "previous_close": "prev_close"}
+    columns = {
+        "regression": "prediction", "trend": "prediction_trend", "previous_close": "prev_close"
+    }
     expected = [
         (symbol, forecaster, *score)
         for forecaster, column in columns.items()
@@ -137,7 +151,8 @@ def test_next_close_forecasts(spark, data_dir, next_predicted):
 
 def test_forecast_backtest(spark, data_dir, next_predicted):
     expected = []
-    for symbol, days in next_predicted.query("close_price > 0 and next_close > 0").groupby("symbol"):
+    traded = next_predicted.query("close_price > 0 and next_close > 0")
+    for symbol, days in traded.groupby("symbol"):
         is_held, growth = days.prediction > days.close_price, days.next_close / days.close_price
         wealth, peak, drawdown = 1.0, 1.0, 0.0
         for factor in growth[is_held]:
@@ -160,7 +175,9 @@ def test_next_close_forecasts_ignore_later_bars(spark):
 
 
 def test_walk_forward_metrics(spark, data_dir):
-    rows = plain.rows_of(inputs_sql.FEED_INDICATORS, data_dir).dropna(subset=[*FEATURES, "close_price"])
+    rows = plain.rows_of(inputs_sql.FEED_INDICATORS, data_dir).dropna(
+        subset=[*FEATURES, "close_price"]
+    )
     quarters = pd.to_datetime(rows.trade_date).dt.to_period("Q").dt.start_time.dt.date
     expected = [
         (symbol, start, len(train), len(test), plain.rmse(plain.fit(train), test))
@@ -189,7 +206,9 @@ def test_ridge_selection(spark, data_dir, examples):
     expected = []
     for symbol, train, _ in plain.splits(examples, min_rows=30):
         fitting, validation = train[: len(train) * 4 // 5], train[len(train) * 4 // 5 :]
-        errors = {e: plain.rmse(plain.fit(fitting, penalty=10.0**e), validation) for e in range(-4, 1)}
+        errors = {
+            e: plain.rmse(plain.fit(fitting, penalty=10.0**e), validation) for e in range(-4, 1)
+        }
         best = max(e for e, error in errors.items() if error <= min(errors.values()) * (1 + 1e-6))
         expected += [(symbol, e, error, e == best) for e, error in errors.items()]
     assert_same_rows(forecasts.ridge_selection(spark, data_dir), expected, TOLERANCE)
@@ -205,7 +224,12 @@ def test_feature_ablation(spark, data_dir, examples):
         "time": ["days_since_epoch"],
     }
     expected = [
-        (symbol, group, plain.rmse(plain.fit(train, rest), test), plain.rmse(plain.fit(train), test))
+        (
+            symbol,
+            group,
+            plain.rmse(plain.fit(train, rest), test),
+            plain.rmse(plain.fit(train), test),
+        )
         for symbol, train, test in plain.splits(examples)
         for group, dropped in groups.items()
         for rest in [[name for name in FEATURES if name not in dropped]]
@@ -215,8 +239,14 @@ def test_feature_ablation(spark, data_dir, examples):
 
 
 def test_sparse_weights_meet_the_conditions_of_a_minimum(spark, data_dir, examples):
-    found = {row.symbol: row for row in forecasts.sparse_feature_selection(spark, data_dir).collect()}
-    trains = {symbol: train for symbol, train, _ in plain.splits(examples) if train.close_price.nunique() > 1}
+    found = {
+        row.symbol: row for row in forecasts.sparse_feature_selection(spark, data_dir).collect()
+    }
+    trains = {
+        symbol: train
+        for symbol, train, _ in plain.splits(examples)
+        if train.close_price.nunique() > 1
+    }
     assert found.keys() == trains.keys()
     for symbol, train in trains.items():
         row, weights = found[symbol], np.array(found[symbol].weights)
@@ -257,7 +287,9 @@ def test_robust_fit_is_as_good_as_many_reweighting_steps(spark, data_dir):
 def test_forecast_error_quantiles(spark, data_dir, relative):
     months = relative.error.abs().groupby(relative.trade_date.map(lambda when: when.replace(day=1)))
     found = forecasts.forecast_error_quantiles(spark, data_dir).collect()
-    assert sorted(row[:2] for row in found) == [(m, pct) for m in months.groups for pct in (50, 90, 99)]
+    assert sorted(row[:2] for row in found) == [
+        (m, pct) for m in months.groups for pct in (50, 90, 99)
+    ]
     for month, pct, count, value in found:
         low, high = plain.percentile_bounds(months.get_group(month), pct, slack=0.5)
         assert count == len(months.get_group(month))
@@ -296,7 +328,13 @@ def test_daily_analysis_run(spark, data_dir):
     scores = plain.scores(plain.forecasts(plain.examples(data_dir, landed)))
     appended = Counter(run_sql(inputs_sql.after_watermarks(landed), data_dir)["symbol"].to_pylist())
     expected = [
-        (symbol, len(rows), rows.cutoff_date.iloc[0], *scores.get(symbol, (0, None, None)), appended[symbol])
+        (
+            symbol,
+            len(rows),
+            rows.cutoff_date.iloc[0],
+            *scores.get(symbol, (0, None, None)),
+            appended[symbol],
+        )
         for symbol, rows in plain.rows_of(landed, data_dir).groupby("symbol")
     ]
     assert_same_rows(documents.daily_analysis_run(spark, data_dir), expected, TOLERANCE)

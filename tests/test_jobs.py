@@ -30,8 +30,12 @@ def landing(spark, tmp_path_factory):
         return {at: 50 + 9 * math.sin(at * pace) + at * 7 % 5 for at in range(length)}
 
     # Three good documents, and made-up failures of each kind.
-    rows = [quote(1, "AAA", wave(100, 0.3)), quote(2, "b/<b>", wave(60, 0.7)), quote(3, "TINY", {0: 1})]
-    rows += [response(4, None, 500), response(4, None, 500), response(5, '{"Meta'), response(6, "{}")]
+    rows = [
+        quote(1, "AAA", wave(100, 0.3)), quote(2, "b/<b>", wave(60, 0.7)), quote(3, "TINY", {0: 1})
+    ]
+    rows += [
+        response(4, None, 500), response(4, None, 500), response(5, '{"Meta'), response(6, "{}")
+    ]
     rows += [response(7, document("AAA", {})), response(8, document("AAA", {"soon": entry("1")}))]
     rows += [response(9, document(None, {"2024-01-01": entry("1")}), asked=" ")]
     folder = str(tmp_path_factory.mktemp("landing"))
@@ -59,11 +63,14 @@ def test_the_daily_run_publishes_its_reports_and_a_rerun_appends_nothing(spark,
     assert_same_rows(second.drop("n_appended"), first.drop("n_appended"))
     assert second.where("n_appended > 0").isEmpty()
     assert store.read().count() == 161
-    sizes = {"metrics": 2, "coefficients": 20, "feature_ranking": 18} | {f"plots/{name}": 32 for name in PLOTS}
+    sizes = {"metrics": 2, "coefficients": 20, "feature_ranking": 18}
+    sizes |= {f"plots/{name}": 32 for name in PLOTS}
     assert {name: read_published(spark, f"{output}/{name}").count() for name in sizes} == sizes
 
     with embedded_database(spark) as url:
-        alone = analysis.run_daily_analysis(spark, landing, SqlBarStore(spark, url, "bars"), output, [" aaa"])
+        alone = analysis.run_daily_analysis(
+            spark, landing, SqlBarStore(spark, url, "bars"), output, [" aaa"]
+        )
     assert_same_rows(alone, first.where("symbol = 'AAA'"))
 
 
@@ -108,9 +115,13 @@ def test_triage_keeps_the_payloads_of_failures(spark, awkward_dir, tmp_path):
 
 
 def test_validation_puts_every_entry_in_exactly_one_place(spark, awkward_dir, tmp_path):
-    feed, sessions = (read_table(spark, awkward_dir, name) for name in ("bar_feed", "market_sessions"))
+    feed, sessions = (
+        read_table(spark, awkward_dir, name) for name in ("bar_feed", "market_sessions")
+    )
     ingest.validate_feed(feed, sessions, str(tmp_path))
-    clean, quarantined = (spark.read.parquet(str(folder)) for folder in sorted(tmp_path.glob("*/status=*")))
+    clean, quarantined = (
+        spark.read.parquet(str(folder)) for folder in sorted(tmp_path.glob("*/status=*"))
+    )
     assert_same_rows(clean.union(quarantined).select(feed.columns), feed.distinct())
     assert clean.where("size(problems) > 0").isEmpty()
     assert quarantined.where("size(problems) = 0").isEmpty()
@@ -130,11 +141,17 @@ def test_a_backlog_leaves_what_one_run_per_response_would(spark, awkward_dir):
     stored = run_sql(inputs_sql.WATERMARKS, awkward_dir).to_pylist()
     watermarks, expected = {row["symbol"]: row["watermark"] for row in stored}, []
     deliveries = run_sql(documents_sql.DELIVERED_BARS, awkward_dir).to_pandas()
-    for (_, response_id, symbol), run in deliveries.groupby(["fetched_at", "response_id", "symbol"]):
-        new = [when for when in run.trade_date if not watermarks.get(symbol) or when > watermarks[symbol]]
+    runs = deliveries.groupby(["fetched_at", "response_id", "symbol"])
+    for (_, response_id, symbol), run in runs:
+        new = [
+            when
+            for when in run.trade_date
+            if not watermarks.get(symbol) or when > watermarks[symbol]
+        ]
         expected += [(symbol, when, response_id) for when in new]
         watermarks[symbol] = max(new, default=watermarks.get(symbol))
-    responses, store = read_table(spark, awkward_dir, "quote_responses"), store_copy(spark, awkward_dir)
+    responses = read_table(spark, awkward_dir, "quote_responses")
+    store = store_copy(spark, awkward_dir)
     count = store.read().count()
     appended = maintenance.replay_backlog(responses, store)
     assert_same_rows(appended.select("symbol", "trade_date", "response_id"), expected)

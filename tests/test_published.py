@@ -58,7 +58,9 @@ def test_the_latest_upsert_wins(spark, tmp_path):
     publish(rows(spark, ("a", 1, "base"), ("b", 1, "base")), path)
     upsert(rows(spark, ("b", 9, "first"), ("c", 1, "first")), path, ["key"])
     upsert(rows(spark, ("b", 0, None)), path, ["key"])
-    assert_same_rows(read_published(spark, path), [("a", 1, "base"), ("b", 0, None), ("c", 1, "first")])
+    assert_same_rows(
+        read_published(spark, path), [("a", 1, "base"), ("b", 0, None), ("c", 1, "first")]
+    )
     wanted = spark.createDataFrame([("b",)], "key string")
     assert_same_rows(read_published(spark, path, matching=wanted), [("b", 0, None)])
 

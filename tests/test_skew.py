@@ -51,10 +51,14 @@ def test_no_block_grows_with_its_key_even_when_all_times_tie(spark):
 def test_keys_beyond_the_broadcast_bound_keep_their_rows(spark, market_dir, monkeypatch):
     monkeypatch.setattr(skew, "MAX_FREQUENT_KEYS", 1)
     expected = run_sql(indicators_sql.TICK_INDICATORS, market_dir)
-    found = trades.indicators_per_trade(read_table(spark, market_dir, "trade_ticks"), block_rows=100)
+    found = trades.indicators_per_trade(
+        read_table(spark, market_dir, "trade_ticks"), block_rows=100
+    )
     assert_same_rows(found.select(expected.column_names), expected)
 
 
 def test_positions_follow_the_order_across_partitions(spark):
-    rows = spark.range(400_000).select(((F.col("id") * 7919) % 400_000).alias("rank"), F.sha1(F.bin("id")).alias("pad"))
+    rows = spark.range(400_000).select(
+        ((F.col("id") * 7919) % 400_000).alias("rank"), F.sha1(F.bin("id")).alias("pad")
+    )
     assert skew.with_position(rows, ["rank"]).where("position != rank").isEmpty()

@@ -8,6 +8,7 @@ from py4j.protocol import Py4JJavaError
 
 from barspark.operators.bars import with_calendar_fields
 from barspark.sources.bar_store import ParquetBarStore
+from barspark.sources.layouts import BY_MONTH
 from barspark.sources.sql_store import SqlBarStore, embedded_database
 from tests.builders import bar, bars, day, frame
 from tests.compare import assert_same_rows
@@ -54,7 +55,9 @@ def test_an_empty_table_takes_the_whole_history(store, weekly):
 
 
 def test_only_bars_after_the_watermark_are_appended(spark, store):
-    stored = [bar(" a", day(1), 9.0), bar(" a", day(1), 9.0), bar("B", None, 9.0), bar("C", day(5), 9.0)]
+    stored = [
+        bar(" a", day(1), 9.0), bar(" a", day(1), 9.0), bar("B", None, 9.0), bar("C", day(5), 9.0)
+    ]
     store.append(frame(spark, "stored_bars", stored))
     appended = store.load(bars(spark, {"A": [1.0, 2.0, 3.0], "B": [4.0], "C": [5.0], "D": [6.0]}))
     assert_same_rows(appended.select("symbol", "close_price"), [("A", 3), ("B", 4), ("D", 6)])
@@ -78,7 +81,9 @@ def test_a_load_leaves_stored_files_alone_and_the_table_plain(spark, parquet_sto
     assert spark.read.parquet(parquet_store.path).count() == 19
 
 
-@pytest.mark.parametrize("written", ["false", "bar_month = 3", "bar_day > 10", "symbol = 'B'", "true"])
+@pytest.mark.parametrize(
+    "written", ["false", "bar_month = 3", "bar_day > 10", "symbol = 'B'", "true"]
+)
 def test_a_stopped_load_is_completed_wherever_it_stopped(spark, parquet_store, weekly, written):
     parquet_store.load(weekly.where(weekly.trade_date < day(10)))
     parquet_store.append(parquet_store.begin_load(weekly).where(written))
@@ -88,8 +93,18 @@ def test_a_stopped_load_is_completed_wherever_it_stopped(spark, parquet_store, w
         assert_same_rows(restarted.read(), with_calendar_fields(weekly))
 
 
+def test_the_task_output_of_a_killed_load_is_not_stored_as_well(parquet_store, weekly):
+    # This is where Spark keeps the files of finished tasks until their whole job commits.
+    pending = f"{parquet_store.path}/_temporary/0/task_20240101000000_0001_m_000000"
+    BY_MONTH.write(parquet_store.begin_load(weekly).where("bar_month = 3"), pending)
+    parquet_store.load(weekly)
+    assert_same_rows(parquet_store.read(), with_calendar_fields(weekly))
+
+
 def test_a_stopped_load_is_completed_even_by_a_load_of_other_bars(parquet_store, weekly):
-    parquet_store.append(parquet_store.begin_load(weekly.where("symbol = 'A'")).where("bar_month = 3"))
+    parquet_store.append(
+        parquet_store.begin_load(weekly.where("symbol = 'A'")).where("bar_month = 3")
+    )
     parquet_store.load(weekly.where("symbol = 'B'"))
     assert_same_rows(parquet_store.read(), with_calendar_fields(weekly))
 

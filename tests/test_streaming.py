@@ -53,7 +53,9 @@ def assert_equals_sql(rows, statement, data_dir):
 
 
 def test_document_ingest(spark, run_roughly, path, awkward_dir):
-    run_roughly("quote_responses", lambda stream, saved: documents.start_ingest(stream, path, saved))
+    run_roughly(
+        "quote_responses", lambda stream, saved: documents.start_ingest(stream, path, saved)
+    )
     deliveries, quarantine = documents.read_ingested(spark, path)
     assert_equals_sql(deliveries, streams_sql.STREAM_DOCUMENT_INGEST, awkward_dir)
     failures = quarantine.where("reason NOT IN ('bad_date', 'no_symbol')")
@@ -77,13 +79,19 @@ def test_replayed_incremental_load(spark, market_dir):
 def assert_gained_each_new_bar_once(gained, data_dir):
     columns = "symbol, trade_date, close_price, volume, response_id"
     offered = f"FROM ({inputs_sql.after_watermarks(documents_sql.DELIVERED_BARS)})"
-    assert_equals_sql(gained, f"SELECT DISTINCT symbol, trade_date, {inputs_sql.CALENDAR} {offered}", data_dir)
-    deliveries = {tuple(row.values()) for row in run_sql(f"SELECT {columns} {offered}", data_dir).to_pylist()}
+    assert_equals_sql(
+        gained, f"SELECT DISTINCT symbol, trade_date, {inputs_sql.CALENDAR} {offered}", data_dir
+    )
+    deliveries = {
+        tuple(row.values()) for row in run_sql(f"SELECT {columns} {offered}", data_dir).to_pylist()
+    }
     assert set(map(tuple, gained.select(columns.split(", ")).collect())) <= deliveries
 
 
 def test_fetch_health(spark, run_roughly, path, awkward_dir):
-    run_roughly("quote_responses", lambda stream, saved: documents.start_fetch_health(stream, path, saved))
+    run_roughly(
+        "quote_responses", lambda stream, saved: documents.start_fetch_health(stream, path, saved)
+    )
     assert_equals_sql(read_published(spark, path), streams_sql.STREAM_FETCH_HEALTH, awkward_dir)
 
 
@@ -93,7 +101,9 @@ def test_latest_bars(spark, run_roughly, path, awkward_dir):
 
 
 def test_indicator_snapshot(spark, run_roughly, path, awkward_dir):
-    run_roughly("bar_feed", lambda stream, saved: bars.start_indicator_snapshot(stream, path, saved))
+    run_roughly(
+        "bar_feed", lambda stream, saved: bars.start_indicator_snapshot(stream, path, saved)
+    )
     snapshot = read_published(spark, path)
     assert_equals_sql(snapshot, streams_sql.STREAM_INDICATOR_SNAPSHOT, awkward_dir)
     assert snapshot.agg(F.max(F.size("recent_bars"))).first()[0] == 100
@@ -102,7 +112,9 @@ def test_indicator_snapshot(spark, run_roughly, path, awkward_dir):
 def test_scoring(spark, run_roughly, path, awkward_dir, tmp_path):
     model_dir = f"{tmp_path}/models"
     train_on_history(read_table(spark, awkward_dir, "stored_bars"), model_dir)
-    run_roughly("bar_feed", lambda stream, saved: bars.start_scoring(stream, model_dir, path, saved))
+    run_roughly(
+        "bar_feed", lambda stream, saved: bars.start_scoring(stream, model_dir, path, saved)
+    )
     at_once = score_bars(feed_bars(spark, awkward_dir), model_dir, f"{tmp_path}/at_once")
     assert_same_rows(read_published(spark, path).select(*FORECAST_COLUMNS), at_once)
 
@@ -114,14 +126,18 @@ def test_trade_bars(spark, run_roughly, path, awkward_dir):
 
 def test_band_alerts(spark, run_roughly, path, awkward_dir, tmp_path):
     bands = publish(daily_bands(feed_bars(spark, awkward_dir)), f"{tmp_path}/bands")
-    run_roughly("trade_ticks", lambda stream, saved: trades.start_band_alerts(stream, bands, path, saved))
+    run_roughly(
+        "trade_ticks", lambda stream, saved: trades.start_band_alerts(stream, bands, path, saved)
+    )
     assert_equals_sql(trades.read_alerts(spark, path), streams_sql.STREAM_BAND_ALERTS, awkward_dir)
 
 
-def test_a_replay_delivers_every_row_in_several_batches_and_leaves_the_session_alone(spark, tmp_path):
+def test_a_replay_delivers_every_row_in_batches_and_leaves_the_session_alone(spark, tmp_path):
     sizes, settings = [], spark.conf.getAll
     with replayed(spark.range(0, 100, numPartitions=1)) as stream:
-        query = start_per_batch(stream, lambda batch: sizes.append(batch.count()), str(tmp_path), None)
+        query = start_per_batch(
+            stream, lambda batch: sizes.append(batch.count()), str(tmp_path), None
+        )
         query.awaitTermination()
     assert sorted(sizes) == [32, 34, 34]
     assert spark.conf.getAll == settings
