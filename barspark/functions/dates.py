@@ -1,9 +1,16 @@
 """Calendar expressions. None depends on the session's time zone."""
 
+import datetime
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def date_literal(day: datetime.date | None) -> Column:
+    """A constant date. ``lit`` fails on years before 1000, which placeholder values often have."""
+    return F.lit(day and day.isoformat()).cast("date")
+
+
 def calendar_fields(date: str = "trade_date") -> dict[str, Column]:
     """Year, month and day of a date, under the names that stored tables use."""
     return {"bar_year": F.year(date), "bar_month": F.month(date), "bar_day": F.day(date)}

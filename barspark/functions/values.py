@@ -1,7 +1,9 @@
 """Cleaning, parsing and comparing single values. Bad input gives null, never an ANSI error."""
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -9,6 +11,9 @@ from pyspark.sql import functions as F
 # Computed prices closer than this share of their size differ only by floating-point error.
 RELATIVE_TOLERANCE = 1e-9
 
+# Beyond this size, a sum of squares may overflow.
+_LARGEST_SQUARABLE = 1e145
+
 # Spark's casts are more lenient than these forms: they also accept "1d", "0x1p3" and "2024-1".
 _DECIMAL_CHARACTERS = r"\A[0-9.eE+\- ]+\z"
 _ISO_DATE = r"\A(?!0000)\d{4}-\d\d-\d\d\z"
@@ -27,6 +32,11 @@ def finite(number: Column) -> Column:
     return F.nanvl(number + number * 0, F.lit(None))
 
 
+def all_squarable(names: Iterable[str]) -> Column:
+    """Whether all these columns hold a number, and one that is small enough for a fit."""
+    return reduce(and_, (F.abs(name) < _LARGEST_SQUARABLE for name in names))
+
+
 def parse_number(text: Column) -> Column:
     """A finite decimal number, with optional sign, exponent and outer spaces, as a double."""
     return finite(F.when(text.rlike(_DECIMAL_CHARACTERS), text).try_cast("double"))

@@ -21,7 +21,7 @@ from barspark.sources import files
 from barspark.sources.bar_store import BarStore
 from barspark.sources.layouts import BY_SYMBOL
 from barspark.sources.published import publish, publish_all
-from barspark.sources.text_files import with_files_written
+from barspark.sources.text_files import file_name_for, with_files_written
 from barspark.sources.workspace import staged
 
 
@@ -42,7 +42,7 @@ def draw_charts(spark: SparkSession, landing: str, output: str) -> DataFrame:
     """Write each modelled symbol's figure to a new folder, and publish their ``chart_index``."""
     folder = files.next_numbered_folder(spark, f"{output}/charts")
     named = plots.figures(_landed_plot_rows(spark, landing)).withColumns(
-        {"folder": F.lit(folder), "file_name": F.concat(F.url_encode("symbol"), F.lit(".svg"))}
+        {"folder": F.lit(folder), "file_name": file_name_for("symbol", ".svg")}
     )
     return publish(with_files_written(named, folder), f"{output}/chart_index")
 

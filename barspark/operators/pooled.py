@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barspark.functions.least_squares import Summary, merge, solve, summarise
+from barspark.functions.values import all_squarable
 from barspark.operators.features import FEATURES, feature_assembler
 from barspark.operators.per_symbol import to_matrix
 from barspark.operators.regression import MODEL_COLUMNS, can_fit, model_row, model_value
@@ -24,9 +25,12 @@ _MERGE_TASKS = 16
 
 
 def training_rows(examples: DataFrame) -> DataFrame:
-    """The features and the close of the examples that train a model."""
-    labelled = examples.where("NOT is_test AND close_price IS NOT NULL")
-    return labelled.select(*FEATURES, "close_price")
+    """The features and the close of the examples that train a model.
+
+    A value that would overflow counts as missing, so that one symbol cannot void the whole fit.
+    """
+    rows = examples.where(~F.col("is_test")).select(*FEATURES, "close_price")
+    return rows.where(all_squarable(rows.columns))
 
 
 def fit_pooled(examples: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barspark.functions.formulas import rate_of_change
-from barspark.functions.values import finite
+from barspark.functions.values import all_squarable
 from barspark.operators.indicators import DAILY
 from barspark.sources.workspace import stage
 
@@ -51,7 +51,7 @@ def return_examples(indicators: DataFrame) -> DataFrame:
         "next_return": rate_of_change(F.col("next_close"), close),
     }
     labelled = indicators.withColumn("next_close", DAILY.later_price(1))
-    return labelled.select(*(finite(value).alias(name) for name, value in values.items())).dropna()
+    return labelled.withColumns(values).select(*values).where(all_squarable(values))
 
 
 def fit_huber(examples: DataFrame, threshold: float = HUBER_THRESHOLD) -> DataFrame:

@@ -10,6 +10,7 @@ from operator import or_
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from barspark.functions.dates import date_literal
 from barspark.functions.values import finite, normal_symbol
 from barspark.operators.bars import OHLCV, PRICES
 from barspark.operators.indicators import DAILY
@@ -58,7 +59,7 @@ def with_session_counts(rows: DataFrame, date: str, sessions: DataFrame) -> Data
     days = numbered_sessions(sessions).select(
         F.explode(days_until_next).alias(date), "session_date", "number"
     )
-    outside_calendar = F.when(F.col(date) > F.lit(last_session), n_sessions).when(
+    outside_calendar = F.when(F.col(date) > date_literal(last_session), n_sessions).when(
         F.col(date).isNotNull(), 0
     )
     through = F.coalesce("number", outside_calendar)

@@ -5,6 +5,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from barspark.functions.dates import date_literal
 from barspark.functions.formulas import band_side
 from barspark.functions.values import finite, normal_symbol
 from barspark.operators.bars import BAR_KEY
@@ -71,19 +72,21 @@ def daily_bands(bars: DataFrame, since: date | None = None) -> DataFrame:
     def date_ahead(steps: int) -> Column:
         return F.lead("trade_date", steps).over(DAILY.window)
 
-    def lasts(until: str) -> Column:
-        return F.coalesce(F.col(until) >= F.lit(since), F.lit(True))
-
     spans = {"valid_through": date_ahead(1), "needed_through": date_ahead(STANDARD.short)}
-    needed = gather_by(bars, DAILY.keys).withColumns(spans).where(lasts("needed_through"))
+    needed = gather_by(bars, DAILY.keys).withColumns(spans).where(_lasts("needed_through", since))
     return (
         with_price_indicators(needed)
-        .where(lasts("valid_through"))
+        .where(_lasts("valid_through", since))
         .withColumnRenamed("trade_date", "band_date")
         .select("symbol", "band_date", "valid_through", "upper_bb", "lower_bb")
     )
 
 
+def bands_between(bands: DataFrame, first: date | None, last: date | None) -> DataFrame:
+    """The ``daily_bands`` that hold on some day from ``first`` to ``last``."""
+    return bands.where(_lasts("valid_through", first) & (F.col("band_date") < date_literal(last)))
+
+
 def bands_in_force(days: DataFrame, bands: DataFrame) -> DataFrame:
     """For each symbol and ``trade_date``, the symbol's latest bands from before that day.
 
@@ -132,3 +135,8 @@ def band_alerts(sided: DataFrame) -> DataFrame:
     passed = F.when(F.col("side") == "above", F.col("upper_bb")).otherwise(F.col("lower_bb"))
     outside = sided.where(F.col("side").isNotNull())
     return outside.withColumn("band_value", passed).drop("upper_bb", "lower_bb")
+
+
+def _lasts(end: str, day: date | None) -> Column:
+    """Whether a span reaches the day. It does if it has no ``end``, or if no day is given."""
+    return F.coalesce(F.col(end) >= date_literal(day), F.lit(True))

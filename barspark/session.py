@@ -13,6 +13,10 @@ SETTINGS = {
     "spark.sql.files.openCostInBytes": "512k",
     # A job generates more than the default 100 classes, and each batch of a stream reuses them.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Every stream would otherwise get a class loader of its own and compile those classes again.
+    "spark.sql.artifact.isolation.enabled": "false",
+    # Adaptive execution describes the plan anew after every stage.
+    "spark.sql.ui.explainMode": "simple",
     # Recording the call site of every column expression triples the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

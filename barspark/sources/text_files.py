@@ -5,11 +5,21 @@ from uuid import uuid4
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barspark.sources import files
 
+# File systems commonly allow 255 bytes for a name.
+_LONGEST_STEM = 200
+
+
+def file_name_for(text: str, extension: str) -> Column:
+    """A safe file name of its own for each value of a column: URL-encoded, or hashed if need be."""
+    encoded = F.url_encode(text)
+    is_usable = (F.length(encoded) <= _LONGEST_STEM) & ~encoded.rlike(r"\A[._]")
+    return F.concat(F.when(is_usable, encoded).otherwise(F.sha2(text, 256)), F.lit(extension))
+
 
 def with_files_written(rows: DataFrame, folder: str) -> DataFrame:
     """Write each row's ``content`` to ``folder``/``file_name`` when the result is computed.

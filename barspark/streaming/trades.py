@@ -1,7 +1,6 @@
 """Streaming jobs over single trades, which may come late and more than once."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
@@ -41,9 +40,7 @@ def start_band_alerts(
     """
 
     def append(batch: DataFrame) -> None:
-        first, last = trades.traded_span(batch)
-        still_valid = F.col("valid_through").isNull() | (F.col("valid_through") >= F.lit(first))
-        in_force = bands.where(still_valid & (F.col("band_date") < F.lit(last)))
+        in_force = trades.bands_between(bands, *trades.traded_span(batch))
         alerts = trades.band_alerts(trades.with_band_side(batch, in_force))
         append_missing(alerts, path, ["trade_id"], BY_DAY)
 
