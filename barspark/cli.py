@@ -75,8 +75,9 @@ def _daily(options: Namespace) -> None:
 
 
 def _charts(options: Namespace) -> None:
-    """Draw the analysis figure of every modelled symbol in a landing folder."""
-    analysis.draw_charts(build_session(), options.landing, options.output).show(truncate=False)
+    """Draw the analysis figure of every symbol that the last daily run modelled."""
+    forecasts = read_published(build_session(), f"{options.output}/forecasts")
+    analysis.chart_forecasts(forecasts, options.output).show(truncate=False)
 
 
 def _load(options: Namespace) -> None:
@@ -191,7 +192,7 @@ def _parser() -> argparse.ArgumentParser:
 
     daily = _with_any_store(add("daily", _daily, "landing", "output"))
     daily.add_argument("--symbols", nargs="+", help="restrict the run to these symbols")
-    add("charts", _charts, "landing", "output")
+    add("charts", _charts, "output")
     _with_any_store(add("load", _load, "landing"))
     watch = add("watch", _watch, "landing", "store", "checkpoint")
     watch.add_argument("--every", help='such as "1 minute"; without it, catch up and stop')

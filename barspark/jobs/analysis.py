@@ -5,7 +5,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barspark.concurrency import concurrently
 from barspark.functions.dates import split_cutoff
 from barspark.jobs.ingest import ingest, landed_bars
 from barspark.operators import plots, regression
@@ -17,12 +16,13 @@ from barspark.operators.features import (
     with_filled_features,
 )
 from barspark.operators.metrics import regression_metrics
-from barspark.sources import files
+from barspark.runtime import files
+from barspark.runtime.concurrency import concurrently
+from barspark.runtime.workspace import staged
 from barspark.sources.bar_store import BarStore
 from barspark.sources.layouts import BY_SYMBOL
 from barspark.sources.published import publish, publish_all
 from barspark.sources.text_files import file_name_for, with_files_written
-from barspark.sources.workspace import staged
 
 
 def build_features(spark: SparkSession, landing: str, path: str) -> DataFrame:
@@ -39,9 +39,14 @@ def export_plots(spark: SparkSession, landing: str, output: str) -> DataFrame:
 
 
 def draw_charts(spark: SparkSession, landing: str, output: str) -> DataFrame:
-    """Write each modelled symbol's figure to a new folder, and publish their ``chart_index``."""
-    folder = files.next_numbered_folder(spark, f"{output}/charts")
-    named = plots.figures(_landed_plot_rows(spark, landing)).withColumns(
+    """Model the landed bars and ``chart_forecasts`` for every symbol that gets a model."""
+    return chart_forecasts(_landed_plot_rows(spark, landing), output)
+
+
+def chart_forecasts(forecasts: DataFrame, output: str) -> DataFrame:
+    """Write each symbol's figure to a new folder, and publish their ``chart_index``."""
+    folder = files.next_numbered_folder(forecasts.sparkSession, f"{output}/charts")
+    named = plots.figures(forecasts).withColumns(
         {"folder": F.lit(folder), "file_name": file_name_for("symbol", ".svg")}
     )
     return publish(with_files_written(named, folder), f"{output}/chart_index")

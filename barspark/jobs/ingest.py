@@ -10,11 +10,11 @@ from barspark.operators import documents
 from barspark.operators.bars import BAR_KEY, STORED_VALUES
 from barspark.operators.sessions import with_problems
 from barspark.operators.skew import with_position
+from barspark.runtime.workspace import staged
 from barspark.sources.landing import land, read_document_files, read_landing
 from barspark.sources.layouts import Layout
 from barspark.sources.published import publish, publish_all
 from barspark.sources.quote_service import MAX_CONNECTIONS
-from barspark.sources.workspace import staged
 
 
 def import_documents(spark: SparkSession, folder: str, landing: str) -> None:

@@ -9,10 +9,10 @@ from barspark.operators.bars import BAR_KEY, compact_history
 from barspark.operators.features import close_examples, feature_assembler
 from barspark.operators.incremental import new_indicators
 from barspark.operators.regression import model_inputs
-from barspark.sources import files
+from barspark.runtime import files
+from barspark.runtime.workspace import staged
 from barspark.sources.layouts import Layout
 from barspark.sources.published import publish, publish_all, read_published
-from barspark.sources.workspace import staged
 
 FORECAST_COLUMNS = (*BAR_KEY, "close_price", "prediction")
 

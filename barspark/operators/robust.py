@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from barspark.functions.formulas import rate_of_change
 from barspark.functions.values import all_squarable
 from barspark.operators.indicators import DAILY
-from barspark.sources.workspace import stage
+from barspark.runtime.workspace import stage
 
 SIGNALS = ("above_avg_20", "above_avg_100", "momentum_14", "rsi_share")
 

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from barspark.operators.partitioning import gather_by
-from barspark.sources.workspace import stage
+from barspark.runtime.workspace import stage
 
 # A key is cut into blocks of this many rows once it has enough for two of them. A block and its
 # context fit the 4,096 rows that a Spark window holds without its slower, spillable buffer.
@@ -19,22 +19,39 @@ BLOCK_ROWS = 3_900
 # Bounds the broadcast. A key that misses the list has under a 50,000th of all rows.
 MAX_FREQUENT_KEYS = 50_000
 
+# A key with rows for more blocks than this gets longer ones, which bounds its table of offsets
+# and the copies of a row that it is joined to.
+MAX_BLOCKS_PER_KEY = 100_000
+
 # Key sizes are estimated from about this many rows per block.
 _PROBES_PER_BLOCK = 40
 
 
 def frequent_keys(rows: DataFrame, keys: Sequence[str], block_rows: int) -> DataFrame | None:
-    """The most frequent keys with their estimated ``n_blocks``, marked for broadcast, or None."""
+    """The most frequent keys, marked for broadcast, or None if no key fills two blocks.
+
+    Each comes with an estimate of its size, as ``n_blocks`` of ``block_rows`` rows.
+    """
     share = min(1.0, _PROBES_PER_BLOCK / block_rows)
     sizes = (
         rows.select(*keys)
         .sample(share, seed=0)
         .groupBy(*keys)
-        .agg(F.floor(F.count("*") / (share * block_rows)).alias("n_blocks"))
+        .agg(F.floor(F.count("*") / (share * block_rows)).alias("size"))
+    )
+    stretch = F.ceil(F.col("size") / MAX_BLOCKS_PER_KEY)
+    largest = (
+        sizes.where("size > 1")
+        .orderBy(F.desc("size"))
+        .limit(MAX_FREQUENT_KEYS)
+        .select(
+            *keys,
+            F.ceil(F.col("size") / stretch).alias("n_blocks"),
+            (stretch * block_rows).alias("block_rows"),
+        )
+        .toArrow()
     )
-    largest = sizes.where("n_blocks > 1").orderBy(F.desc("n_blocks")).limit(MAX_FREQUENT_KEYS)
-    fixed = largest.toArrow()
-    return F.broadcast(rows.sparkSession.createDataFrame(fixed)) if fixed.num_rows else None
+    return F.broadcast(rows.sparkSession.createDataFrame(largest)) if largest.num_rows else None
 
 
 def salted_join(
@@ -54,7 +71,7 @@ def salted_join(
     repeated = lookup.join(frequent, list(keys), "left").withColumn(
         "salt", F.explode(F.sequence(F.lit(0), n_salts - 1))
     )
-    return spread.join(repeated, [*keys, "salt"]).drop("salt", "n_blocks")
+    return spread.join(repeated, [*keys, "salt"]).drop("salt", "n_blocks", "block_rows")
 
 
 def with_position(rows: DataFrame, order: Sequence[str]) -> DataFrame:
@@ -102,13 +119,13 @@ def in_blocks(
         return _without_copies(gather_by(rows, keys).withColumns(whole), keys, order)
 
     short = rows.join(frequent, list(keys), "left_anti").withColumns(whole)
-    long = with_position(rows.join(frequent, list(keys), "left_semi").distinct(), [*keys, *order])
-    own_block = F.floor(F.col("position") / block_rows)
-    last_block = F.floor((F.col("position") + lookback) / block_rows)
+    long = with_position(rows.join(frequent, list(keys)).distinct(), [*keys, *order])
+    own_block = F.floor(F.col("position") / F.col("block_rows"))
+    last_block = F.floor((F.col("position") + lookback) / F.col("block_rows"))
     blocks = (
         long.withColumn("block", F.explode(F.sequence(own_block, last_block)))
         .withColumn("is_context", F.col("block") != own_block)
-        .drop("position")
+        .select(*short.columns)
     )
     return _without_copies(gather_by(short.unionByName(blocks), [*keys, "block"]), keys, order)
 

@@ -7,8 +7,8 @@ from barspark.jobs.ingest import validate_feed
 from barspark.operators import adjustments, bars, market, sessions, trades
 from barspark.operators.bars import BAR_KEY, OHLCV
 from barspark.plans.inputs import feed_bars
+from barspark.runtime.workspace import new_folder
 from barspark.sources.tables import read_table
-from barspark.sources.workspace import new_folder
 
 
 def latest_bars(spark: SparkSession, data_dir: str) -> DataFrame:

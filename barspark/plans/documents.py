@@ -6,8 +6,8 @@ from barspark.jobs import analysis, ingest
 from barspark.operators import documents
 from barspark.operators.bars import BAR_KEY, CALENDAR_FIELDS, OHLCV
 from barspark.plans.inputs import landed_responses, landing_and_store
+from barspark.runtime.workspace import new_folder
 from barspark.sources.tables import read_table
-from barspark.sources.workspace import new_folder
 
 
 def daily_analysis_run(spark: SparkSession, data_dir: str) -> DataFrame:

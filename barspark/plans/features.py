@@ -9,8 +9,8 @@ from barspark.operators.bars import BAR_KEY, keyed_rows
 from barspark.operators.features import FEATURES
 from barspark.operators.model_studies import correlations
 from barspark.plans.inputs import feed_bars, feed_examples, feed_indicators
+from barspark.runtime.workspace import new_folder
 from barspark.sources.tables import read_table
-from barspark.sources.workspace import new_folder
 
 
 def feature_means(spark: SparkSession, data_dir: str) -> DataFrame:

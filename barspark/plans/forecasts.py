@@ -15,9 +15,9 @@ from barspark.plans.inputs import (
     feed_examples,
     feed_indicators,
 )
+from barspark.runtime.workspace import new_folder
 from barspark.sources.published import publish
 from barspark.sources.tables import read_table
-from barspark.sources.workspace import new_folder
 
 
 def close_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,14 +5,14 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from barspark.concurrency import concurrently
 from barspark.operators.bars import compact_history, current_bars
 from barspark.operators.features import close_examples
 from barspark.operators.indicators import with_indicators, with_price_indicators
+from barspark.runtime.concurrency import concurrently
+from barspark.runtime.workspace import new_folder, transient_folder
 from barspark.sources.bar_store import ParquetBarStore
 from barspark.sources.landing import land
 from barspark.sources.tables import read_table
-from barspark.sources.workspace import new_folder, transient_folder
 
 
 def feed_bars(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,9 +8,9 @@ from barspark.jobs.models import FORECAST_COLUMNS, train_on_history
 from barspark.operators.bars import BAR_KEY, FRESHNESS, OHLCV, STORED_VALUES
 from barspark.operators.trades import daily_bands
 from barspark.plans.inputs import feed_closes, store_copy
+from barspark.runtime.workspace import new_folder
 from barspark.sources.published import publish, read_published
 from barspark.sources.tables import read_table
-from barspark.sources.workspace import new_folder
 from barspark.streaming import bars, documents, trades
 from barspark.streaming.replay import replayed, replayed_landing
 

@@ -26,6 +26,12 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(name for name in names if not name.startswith(("_", ".")))
 
 
+def count_data_files(spark: SparkSession, folder: str) -> int:
+    """How many files of rows Spark has written directly into a folder."""
+    file_system, location = locate(spark, folder)
+    return len(file_system.globStatus(location.suffix("/part-*")) or ())
+
+
 def total_bytes(spark: SparkSession, folder: str) -> int:
     """The size of all files under a folder."""
     file_system, location = locate(spark, folder)

@@ -7,7 +7,7 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from barspark.sources import files
+from barspark.runtime import files
 
 
 def shared_root(spark: SparkSession) -> str:

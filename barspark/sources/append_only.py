@@ -5,10 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from barspark.sources import files
+from barspark.runtime import files
+from barspark.runtime.workspace import staged
 from barspark.sources.layouts import Layout
 from barspark.sources.tables import no_rows
-from barspark.sources.workspace import staged
 
 # A table that cannot be read must never pass for a smaller one, whatever the session allows.
 STRICT_READ = {"ignoreCorruptFiles": "false", "ignoreMissingFiles": "false"}

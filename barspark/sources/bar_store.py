@@ -9,11 +9,11 @@ from pyspark.sql.types import StructType
 
 from barspark.operators import incremental
 from barspark.operators.bars import BAR_KEY, STORED_COLUMNS, with_calendar_fields
-from barspark.sources import files
+from barspark.runtime import files
+from barspark.runtime.workspace import stage
 from barspark.sources.append_only import STRICT_READ, append_missing, read_appended
 from barspark.sources.layouts import BY_MONTH, MONTH
 from barspark.sources.tables import SCHEMAS
-from barspark.sources.workspace import stage
 
 _log = logging.getLogger(__name__)
 

@@ -17,9 +17,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from barspark.concurrency import concurrently
 from barspark.operators.keys import greatest_per_key
-from barspark.sources import files
+from barspark.runtime import files
+from barspark.runtime.concurrency import concurrently
 from barspark.sources.layouts import AS_IS, Layout
 from barspark.sources.tables import no_rows
 

@@ -8,7 +8,7 @@ from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from barspark.sources import files
+from barspark.runtime import files
 
 # File systems commonly allow 255 bytes for a name.
 _LONGEST_STEM = 200

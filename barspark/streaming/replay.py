@@ -6,9 +6,9 @@ from math import ceil
 
 from pyspark.sql import DataFrame, SparkSession
 
-from barspark.sources import files
+from barspark.runtime import files
+from barspark.runtime.workspace import transient_folder
 from barspark.sources.landing import land, watch_landing
-from barspark.sources.workspace import transient_folder
 
 BATCHES = 3
 
@@ -37,7 +37,7 @@ def replayed_landing(responses: DataFrame, batches: int = BATCHES) -> Iterator[D
 
 
 def _files_per_batch(spark: SparkSession, folder: str, batches: int) -> int:
-    return _share(len(files.child_names(spark, folder)), batches)
+    return _share(files.count_data_files(spark, folder), batches)
 
 
 def _share(total: int, parts: int) -> int:

@@ -39,6 +39,7 @@ def test_analysing_and_loading(spark, run, deliver, tmp_path):
     deliver(2, "BBB", range(61))
     assert "|AAA" in run(f"daily {folders} --output {{}}/run --symbols aaa")
     assert "prev_close" in run("show {}/run/feature_ranking")
+    assert "AAA.svg" in run("charts --output {}/run")
     assert run(f"load {folders}") == "appended 61 bars\n"
     deliver(3, "BBB", range(58, 65))
     run(f"watch {folders} --checkpoint {{}}/checkpoint")

@@ -6,7 +6,7 @@ from unittest.mock import Mock
 import pytest
 from pyspark.sql import functions as F
 
-from barspark.sources import workspace
+from barspark.runtime import workspace
 from barspark.sources.append_only import append_missing, read_appended
 from barspark.sources.layouts import BY_DAY, Layout
 from barspark.sources.published import (

@@ -57,6 +57,17 @@ def test_keys_beyond_the_broadcast_bound_keep_their_rows(spark, market_dir, monk
     assert_same_rows(found.select(expected.column_names), expected)
 
 
+def test_a_huge_key_gets_longer_blocks_and_the_same_results(spark, awkward_dir, monkeypatch):
+    monkeypatch.setattr(skew, "MAX_BLOCKS_PER_KEY", 2)
+    ticks = read_table(spark, awkward_dir, "trade_ticks")
+    (huge,) = skew.frequent_keys(trades.valid_reports(ticks), ["symbol"], 100).collect()
+    assert huge.n_blocks == 2
+    assert huge.block_rows > 100
+    expected = run_sql(indicators_sql.TICK_INDICATORS, awkward_dir)
+    found = trades.indicators_per_trade(ticks, block_rows=100)
+    assert_same_rows(found.select(expected.column_names), expected)
+
+
 def test_positions_follow_the_order_across_partitions(spark):
     rows = spark.range(400_000).select(
         ((F.col("id") * 7919) % 400_000).alias("rank"), F.sha1(F.bin("id")).alias("pad")
