@@ -6,10 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from barspark.jobs.models import FORECAST_COLUMNS, train_on_history
 from barspark.operators.bars import BAR_KEY, FRESHNESS, OHLCV, STORED_VALUES
-from barspark.operators.trades import daily_bands
 from barspark.plans.inputs import feed_closes, store_copy
 from barspark.runtime.workspace import new_folder
-from barspark.sources.published import publish, read_published
+from barspark.sources.published import read_published
 from barspark.sources.tables import read_table
 from barspark.streaming import bars, documents, trades
 from barspark.streaming.replay import replayed, replayed_landing
@@ -77,7 +76,7 @@ def stream_trade_bars(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_band_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """One alert for each streamed trade outside the latest daily bands from before its day."""
     table, checkpoint = _new_stream_folders(spark)
-    bands = publish(daily_bands(feed_closes(spark, data_dir)), new_folder(spark, "bands"))
+    bands = trades.publish_bands(feed_closes(spark, data_dir), new_folder(spark, "bands"))
     with replayed(read_table(spark, data_dir, "trade_ticks")) as ticks:
         trades.start_band_alerts(ticks, bands, table, checkpoint).awaitTermination()
     return trades.read_alerts(spark, table).drop("trade_date")

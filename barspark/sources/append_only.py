@@ -24,13 +24,15 @@ def read_appended(spark: SparkSession, path: str, schema: StructType) -> DataFra
 def append_missing(rows: DataFrame, path: str, key: Sequence[str], layout: Layout) -> None:
     """Append the rows whose key the table lacks, so repeating it after a failure doubles nothing.
 
-    Only the calendar folders that the rows fall into are read.
+    Only the calendar folders that the rows fall into are read. They are first cut down to the keys
+    in question, since an anti join alone would shuffle them whole even for a handful of rows.
     """
     spark = rows.sparkSession
     if not files.child_names(spark, path):
         layout.write(rows, path, mode="append")
         return
     with staged(rows) as candidates:
-        present = layout.in_folders_of(candidates, read_appended(spark, path, rows.schema))
+        nearby = layout.in_folders_of(candidates, read_appended(spark, path, rows.schema))
+        present = nearby.join(candidates, list(key), "left_semi")
         missing = candidates.join(present, list(key), "left_anti").select(*rows.columns)
         layout.write(missing, path, mode="append")

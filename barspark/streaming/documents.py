@@ -17,15 +17,21 @@ from barspark.streaming.runner import start, start_per_batch, start_upserting
 
 
 def start_ingest(
-    responses: DataFrame, path: str, checkpoint: str, every: str | None = None
+    responses: DataFrame,
+    path: str,
+    checkpoint: str,
+    every: str | None = None,
+    remember: str | None = None,
 ) -> StreamingQuery:
     """Append each response's bars, or the reason why it has none, to a table exactly once.
 
     Bars and quarantined rows go to the two ``status`` folders of one file sink, so a document is
-    parsed once and both are committed together. The state is one id per response.
+    parsed once and both are committed together. The state is one id per response, kept for good
+    or for as long as ``remember`` says.
     """
     status = F.when(F.col("reason").isNull(), "accepted").otherwise("quarantined")
-    rows = documents.sift(once_each(responses, "response_id")).withColumn("status", status)
+    distinct = once_each(responses, "response_id", remember)
+    rows = documents.sift(distinct).withColumn("status", status)
     writer = rows.writeStream.format("parquet").partitionBy("status").option("path", path)
     return start(responses.sparkSession, writer, checkpoint, every)
 
@@ -63,13 +69,17 @@ def start_load(
 
 
 def start_fetch_health(
-    responses: DataFrame, path: str, checkpoint: str, every: str | None = None
+    responses: DataFrame,
+    path: str,
+    checkpoint: str,
+    every: str | None = None,
+    remember: str | None = None,
 ) -> StreamingQuery:
     """Keep a published table of how many responses had each outcome in each hour."""
     hour = interval_start("fetched_at", 60).alias("hour_start")
     outcomes = documents.outcomes(responses).select("response_id", hour, "outcome")
     counts = (
-        once_each(outcomes, "response_id")
+        once_each(outcomes, "response_id", remember)
         .groupBy("hour_start", "outcome")
         .agg(F.count("*").alias("n_responses"))
     )

@@ -5,11 +5,15 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 
-def once_each(stream: DataFrame, id_column: str) -> DataFrame:
+def once_each(stream: DataFrame, id_column: str, remember: str | None = None) -> DataFrame:
     """The first row with each id, however long after it a copy comes. The state is the ids seen.
 
+    ``remember``, such as "7 days", bounds that state for a source whose copies come within so long.
+    It counts from an id's arrival, so a row that is merely late is still never dropped.
+
     Streaming deduplication sends every copy to the one task that holds the id's state. So each
     task first drops the copies among its own rows, in case a source floods the stream with one.
     """
@@ -19,4 +23,12 @@ def once_each(stream: DataFrame, id_column: str) -> DataFrame:
             _, first_rows = np.unique(batch[id_column], return_index=True)
             yield batch.take(first_rows)
 
-    return stream.mapInArrow(drop_nearby_copies, stream.schema).dropDuplicates([id_column])
+    thinned = stream.mapInArrow(drop_nearby_copies, stream.schema)
+    if remember is None:
+        return thinned.dropDuplicates([id_column])
+    return (
+        thinned.withColumn("seen_at", F.current_timestamp())
+        .withWatermark("seen_at", remember)
+        .dropDuplicatesWithinWatermark([id_column])
+        .drop("seen_at")
+    )

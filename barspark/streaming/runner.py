@@ -1,6 +1,8 @@
 """Starting a streaming job."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -17,6 +19,8 @@ _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+_starting = Lock()
+
 
 def start(
     spark: SparkSession, writer: DataStreamWriter, checkpoint: str, every: str | None
@@ -27,14 +31,8 @@ def start(
     settings as it starts, so they are put back straight away.
     """
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    unset = [name for name in _STATE_ON_DISK if spark.conf.get(name, None) is None]
-    try:
-        for name in unset:
-            spark.conf.set(name, _STATE_ON_DISK[name])
+    with _starting, _defaults(spark, _STATE_ON_DISK):
         return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
-    finally:
-        for name in unset:
-            spark.conf.unset(name)
 
 
 def start_per_batch(
@@ -53,3 +51,15 @@ def start_upserting(
     return start_per_batch(
         aggregates, lambda changed: upsert(changed, path, key), checkpoint, every
     )
+
+
+@contextmanager
+def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    unset = [name for name in settings if spark.conf.get(name, None) is None]
+    try:
+        for name in unset:
+            spark.conf.set(name, settings[name])
+        yield
+    finally:
+        for name in unset:
+            spark.conf.unset(name)

@@ -7,7 +7,8 @@ from pyspark.sql.types import StructType
 from barspark.functions.dates import interval_start
 from barspark.operators import trades
 from barspark.sources.append_only import append_missing, read_appended
-from barspark.sources.layouts import BY_DAY
+from barspark.sources.layouts import BY_DAY, Layout
+from barspark.sources.published import publish
 from barspark.streaming.repeats import once_each
 from barspark.streaming.runner import start_per_batch, start_upserting
 
@@ -18,25 +19,36 @@ _ALERT_SCHEMA = (
 
 
 def start_trade_bars(
-    ticks: DataFrame, path: str, checkpoint: str, every: str | None = None, minutes: int = 5
+    ticks: DataFrame,
+    path: str,
+    checkpoint: str,
+    every: str | None = None,
+    minutes: int = 5,
+    remember: str | None = None,
 ) -> StreamingQuery:
     """Keep a published table of bars of ``minutes`` each, in which every trade counts once.
 
-    There is no watermark, because it would drop late trades. The state on disk is one id per trade
-    and one row per bar, and a batch touches only the entries of its own trades.
+    A bar never closes, because that would drop late trades. The state on disk is one row per bar
+    and one id per trade, which ``remember`` can expire; a batch touches only its own entries.
     """
-    valid = once_each(trades.valid_reports(ticks), "trade_id")
+    valid = once_each(trades.valid_reports(ticks), "trade_id", remember)
     bars = trades.bars_from_trades(valid, interval_start("traded_at", minutes).alias("bar_start"))
     return start_upserting(bars, path, ("symbol", "bar_start"), checkpoint, every)
 
 
+def publish_bands(bars: DataFrame, path: str) -> DataFrame:
+    """Publish all daily bands, sorted by their end so that a read of recent days skips the rest."""
+    by_end = Layout(arrange=lambda bands: bands.sortWithinPartitions("valid_through"))
+    return publish(trades.daily_bands(bars), path, by_end)
+
+
 def start_band_alerts(
     ticks: DataFrame, bands: DataFrame, path: str, checkpoint: str, every: str | None = None
 ) -> StreamingQuery:
     """Append one alert for each trade outside the daily bands in force.
 
-    ``bands`` should be a written table of ``daily_bands``: a batch reads only the rows that are in
-    force on its days. Repeats are found in the alert table's folders for those days, not in state.
+    ``bands`` comes from ``publish_bands``, and a batch reads only the rows that are in force on its
+    days. Repeats are found in the alert table's folders for those days, not in state.
     """
 
     def append(batch: DataFrame) -> None:

@@ -1,5 +1,6 @@
 """Every named query: against its SQL where it has one, and on tables without rows."""
 
+from concurrent.futures import ThreadPoolExecutor
 from importlib import import_module
 
 import pytest
@@ -15,13 +16,36 @@ STATEMENTS = {
 }
 
 
+def run_ahead(request, spark, folder):
+    """Start the queries of the selected tests, a few at a time, as one leaves most cores idle."""
+    tests = (item for item in request.session.items if request.fixturename in item.fixturenames)
+    names = dict.fromkeys(test.callspec.params["name"] for test in tests)
+    pool = ThreadPoolExecutor(4)
+
+    def run(name):
+        return QUERIES[name](spark, folder).toArrow()
+
+    yield {name: pool.submit(run, name) for name in names}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.fixture(scope="module")
+def query_runs(request, spark, data_dir):
+    yield from run_ahead(request, spark, data_dir)
+
+
+@pytest.fixture(scope="module")
+def empty_runs(request, spark, empty_dir):
+    yield from run_ahead(request, spark, empty_dir)
+
+
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_query_equals_its_sql(spark, data_dir, name):
+def test_query_equals_its_sql(query_runs, data_dir, name):
     expected = run_sql(STATEMENTS[name], data_dir)
     assert len(expected) > 0
-    assert_same_rows(QUERIES[name](spark, data_dir), expected)
+    assert_same_rows(query_runs[name].result(), expected)
 
 
 @pytest.mark.parametrize("name", QUERIES)
-def test_empty_tables_give_no_rows(spark, empty_dir, name):
-    assert QUERIES[name](spark, empty_dir).collect() == []
+def test_empty_tables_give_no_rows(empty_runs, name):
+    assert len(empty_runs[name].result()) == 0

@@ -1,18 +1,20 @@
 """The streaming jobs give the same tables through stops, repeated batches and late arrivals."""
 
+from datetime import datetime
+
 import pytest
 from pyspark.sql import functions as F
 
 from barspark.jobs.models import FORECAST_COLUMNS, score_bars, train_on_history
-from barspark.operators.trades import daily_bands
 from barspark.plans import documents_sql, inputs_sql, streams, streams_sql
 from barspark.plans.inputs import feed_bars, store_copy
 from barspark.sources.landing import land, watch_landing
-from barspark.sources.published import publish, read_published
+from barspark.sources.published import read_published
 from barspark.sources.tables import read_table
 from barspark.streaming import bars, documents, trades
 from barspark.streaming.replay import replayed
 from barspark.streaming.runner import start_per_batch
+from tests.builders import frame, trade
 from tests.compare import assert_same_rows, run_sql
 
 
@@ -124,8 +126,21 @@ def test_trade_bars(spark, run_roughly, path, awkward_dir):
     assert_equals_sql(read_published(spark, path), streams_sql.STREAM_TRADE_BARS, awkward_dir)
 
 
+@pytest.mark.parametrize(("remember", "counted"), [("1 day", 1), ("0 seconds", 2)])
+def test_ids_can_be_forgotten_without_losing_late_trades(spark, path, tmp_path, remember, counted):
+    current, late = (trade(year, "A", datetime(year, 1, 2), float(year)) for year in (2024, 2001))
+    arrivals, checkpoint = f"{tmp_path}/arrivals", f"{tmp_path}/checkpoint"
+    for rows in ([current], [current, late]):
+        ticks = frame(spark, "trade_ticks", rows)
+        ticks.write.parquet(arrivals, mode="append")
+        stream = spark.readStream.schema(ticks.schema).parquet(arrivals)
+        trades.start_trade_bars(stream, path, checkpoint, remember=remember).awaitTermination()
+    found = read_published(spark, path).select("close_price", "n_trades")
+    assert_same_rows(found, [(2024.0, counted), (2001.0, 1)])
+
+
 def test_band_alerts(spark, run_roughly, path, awkward_dir, tmp_path):
-    bands = publish(daily_bands(feed_bars(spark, awkward_dir)), f"{tmp_path}/bands")
+    bands = trades.publish_bands(feed_bars(spark, awkward_dir), f"{tmp_path}/bands")
     run_roughly(
         "trade_ticks", lambda stream, saved: trades.start_band_alerts(stream, bands, path, saved)
     )
