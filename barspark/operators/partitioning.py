@@ -1,21 +1,25 @@
-"""Partitioning for the steps that cost much per byte: parsing, sliding windows and fits."""
+"""Partitioning for the steps that cost much per byte: sliding windows and fits."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """How many partitions a shuffle has before adaptive execution merges any."""
+    return int(
+        spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+        or spark.conf.get("spark.sql.shuffle.partitions")
+    )
 
 
 def gather_by(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Bring each key's rows into one partition. Rows that are gathered already stay where they are.
+    """Bring each key's rows into one partition. Rows that are there already are not shuffled again.
 
     Adaptive execution merges partitions by their bytes. Where the session has a core for each of
     them, that could only leave cores idle, so their number is then fixed.
     """
-    spark = rows.sparkSession
-    count = int(
-        spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
-        or spark.conf.get("spark.sql.shuffle.partitions")
-    )
-    if count <= spark.sparkContext.defaultParallelism:
+    count = shuffle_partitions(rows.sparkSession)
+    if count <= rows.sparkSession.sparkContext.defaultParallelism:
         return rows.repartition(count, *keys)
     return rows.repartition(*keys)

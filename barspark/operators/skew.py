@@ -6,14 +6,16 @@ any choice, and no row is left out.
 
 from collections.abc import Sequence
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from barspark.operators.partitioning import gather_by
+from barspark.operators.partitioning import gather_by, shuffle_partitions
 from barspark.runtime.workspace import stage
 
-# A key is cut into blocks of this many rows once it has enough for two of them. A block and its
-# context fit the 4,096 rows that a Spark window holds without its slower, spillable buffer.
+# A frequent key is cut into blocks of this many rows. A block and its context fit the 4,096 rows
+# that a Spark window holds without its slower, spillable buffer.
 BLOCK_ROWS = 3_900
 
 # Bounds the broadcast. A key that misses the list has under a 50,000th of all rows.
@@ -28,30 +30,22 @@ _PROBES_PER_BLOCK = 40
 
 
 def frequent_keys(rows: DataFrame, keys: Sequence[str], block_rows: int) -> DataFrame | None:
-    """The most frequent keys, marked for broadcast, or None if no key fills two blocks.
+    """The keys that are worth splitting, marked for broadcast, or None if there are none.
 
-    Each comes with an estimate of its size, as ``n_blocks`` of ``block_rows`` rows.
+    Such a key fills two blocks, and has more rows than an average shuffle partition. Each comes
+    with an estimate of its size, as ``n_blocks`` of ``block_rows`` rows.
     """
-    share = min(1.0, _PROBES_PER_BLOCK / block_rows)
-    sizes = (
-        rows.select(*keys)
-        .sample(share, seed=0)
-        .groupBy(*keys)
-        .agg(F.floor(F.count("*") / (share * block_rows)).alias("size"))
-    )
-    stretch = F.ceil(F.col("size") / MAX_BLOCKS_PER_KEY)
-    largest = (
-        sizes.where("size > 1")
-        .orderBy(F.desc("size"))
-        .limit(MAX_FREQUENT_KEYS)
-        .select(
-            *keys,
-            F.ceil(F.col("size") / stretch).alias("n_blocks"),
-            (stretch * block_rows).alias("block_rows"),
-        )
-        .toArrow()
-    )
-    return F.broadcast(rows.sparkSession.createDataFrame(largest)) if largest.num_rows else None
+    spark, sizes = rows.sparkSession, _largest_sizes(rows, keys, block_rows)
+    if not sizes.num_rows:
+        return None
+    per_partition = sizes["size"][0].as_py() / shuffle_partitions(spark)
+    frequent = sizes[1:].filter(pc.field("size") > per_partition)
+    if not frequent.num_rows:
+        return None
+    size = F.floor("size")
+    stretch = F.ceil(size / MAX_BLOCKS_PER_KEY)
+    blocks = (F.ceil(size / stretch).alias("n_blocks"), (stretch * block_rows).alias("block_rows"))
+    return F.broadcast(spark.createDataFrame(frequent).select(*keys, *blocks))
 
 
 def salted_join(
@@ -150,6 +144,21 @@ def number_across_blocks(
     )
 
 
+def _largest_sizes(rows: DataFrame, keys: Sequence[str], block_rows: int) -> pa.Table:
+    """The estimated ``size`` in blocks of all the rows, followed by that of the largest keys."""
+    share = min(1.0, _PROBES_PER_BLOCK / block_rows)
+    return (
+        rows.select(*keys)
+        .sample(share, seed=0)
+        .groupingSets([keys, []], *keys)
+        .agg(F.grouping_id().alias("level"), (F.count("*") / (share * block_rows)).alias("size"))
+        .where("size >= 2")
+        .orderBy(F.desc("level"), F.desc("size"))
+        .limit(1 + MAX_FREQUENT_KEYS)
+        .toArrow()
+    )
+
+
 def _without_copies(blocks: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Copies are neighbours in the sort that the windows need anyway, which saves an aggregate."""
     in_order = Window.partitionBy(*keys, "block").orderBy(*order)

@@ -11,6 +11,20 @@ from tests.builders import FETCHED_AT, bar, day, write_tables
 from tests.compare import assert_same_rows, run_sql
 
 
+@pytest.fixture(autouse=True)
+def large_cluster(monkeypatch):
+    """With this many partitions, every key that fills two blocks is split."""
+    monkeypatch.setattr(skew, "shuffle_partitions", lambda _: 1_000_000)
+
+
+def test_only_keys_larger_than_an_average_partition_are_split(spark, monkeypatch):
+    rows = spark.range(1_000).select(F.greatest(F.floor(F.col("id") / 100), F.lit(2)).alias("key"))
+    assert skew.frequent_keys(rows, ["key"], block_rows=10).count() == 8
+    monkeypatch.setattr(skew, "shuffle_partitions", lambda _: 8)
+    assert_same_rows(skew.frequent_keys(rows, ["key"], block_rows=10), [(2, 30, 10)])
+    assert skew.frequent_keys(rows, ["key"], block_rows=1_000) is None
+
+
 @pytest.mark.parametrize("block_rows", [99, 150])
 def test_tick_indicators_across_blocks(spark, data_dir, block_rows):
     expected = run_sql(indicators_sql.TICK_INDICATORS, data_dir)
