@@ -33,6 +33,6 @@ def append_missing(rows: DataFrame, path: str, key: Sequence[str], layout: Layou
         return
     with staged(rows) as candidates:
         nearby = layout.in_folders_of(candidates, read_appended(spark, path, rows.schema))
-        present = nearby.join(candidates, list(key), "left_semi")
+        present = nearby.select(*key).distinct().join(candidates, list(key), "left_semi")
         missing = candidates.join(present, list(key), "left_anti").select(*rows.columns)
         layout.write(missing, path, mode="append")

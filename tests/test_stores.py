@@ -5,6 +5,7 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 from py4j.protocol import Py4JJavaError
+from pyspark.sql import functions as F
 
 from barspark.operators.bars import with_calendar_fields
 from barspark.sources.bar_store import ParquetBarStore
@@ -73,6 +74,14 @@ def test_files_hold_one_month_with_the_newest_date_first(parquet_store, weekly):
         assert {f"bar_month={when.month}" for when in dates} == {file.parent.name}
 
 
+def test_a_large_month_is_written_by_several_tasks(spark, parquet_store, set_conf):
+    set_conf("spark.sql.adaptive.advisoryPartitionSizeInBytes", "1k")
+    one_bar = (F.lit(value).alias(name) for name, value in bar("A", day(0), 1.0).items())
+    parquet_store.append(spark.range(0, 40_000, numPartitions=4).select(*one_bar))
+    assert len(data_files(parquet_store)) == 4
+    assert parquet_store.read().count() == 40_000
+
+
 def test_a_load_leaves_stored_files_alone_and_the_table_plain(spark, parquet_store, weekly):
     parquet_store.load(weekly.where(weekly.trade_date < day(40)))
     before = {file: file.read_bytes() for file in data_files(parquet_store)}
