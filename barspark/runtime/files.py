@@ -17,6 +17,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def create_folder(spark: SparkSession, folder: str) -> None:
+    """Create a folder with its parents, unless it exists."""
+    file_system, location = locate(spark, folder)
+    file_system.mkdirs(location)
+
+
 def child_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder, without those that Spark hides; none if it is absent."""
     file_system, location = locate(spark, folder)

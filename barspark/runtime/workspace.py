@@ -1,27 +1,58 @@
 """Working folders on the cluster's shared storage, and ways to reuse a computed DataFrame."""
 
+import os
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from functools import cache
 from uuid import uuid4
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from barspark.runtime import files
+from barspark.runtime.settings import enabled
+
+# Writes rows to shared storage and returns them as read from there.
+Stage = Callable[[DataFrame], DataFrame]
+
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The session's checkpoint folder. Only a local session may fall back on a temporary one."""
+    """The session's checkpoint folder. Only a local session may fall back on a temporary one.
+
+    On a cluster a ``file:`` folder is refused, unless the executors show that it is a shared mount.
+    """
     context = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if not context.master.startswith("local") and not (configured and is_shared(spark, configured)):
+        raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
     if configured:
         return configured.rstrip("/")
-    if not context.master.startswith("local"):
-        raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="barspark-"))
     return context.getCheckpointDir()
 
 
+@cache
+def is_shared(spark: SparkSession, folder: str) -> bool:
+    """Whether a folder is on remote storage, or tasks on all cores see what is put into it here."""
+    file_system, probe = files.locate(spark, f"{folder}/barspark-probe-{uuid4().hex}")
+    if file_system.getUri().getScheme() != "file":
+        return True
+    path = file_system.makeQualified(probe).toUri().getPath()
+
+    def look(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (batch for batch in batches if not os.path.isdir(path))
+
+    file_system.mkdirs(probe)
+    try:
+        tasks = spark.range(spark.sparkContext.defaultParallelism)
+        return tasks.mapInArrow(look, tasks.schema).count() == 0
+    finally:
+        file_system.delete(probe, True)
+
+
 def new_folder(spark: SparkSession, label: str) -> str:
     """The path of an unused folder on shared storage."""
     return f"{shared_root(spark)}/barspark-{label}-{uuid4().hex}"
@@ -39,15 +70,26 @@ def transient_folder(spark: SparkSession, label: str) -> Iterator[str]:
 
 
 def stage(rows: DataFrame, folder: str | None = None) -> DataFrame:
-    """Write rows to shared storage and read them back, which cuts their lineage for good."""
+    """Write rows to shared storage and read them back, which cuts their lineage for good.
+
+    Nothing can need the shuffle files behind the rows after that, so they are released at once.
+    """
     spark = rows.sparkSession
     folder = folder or new_folder(spark, "staged")
-    rows.write.parquet(folder)
+    with enabled(spark, _SHUFFLE_CLEANUP):
+        rows.write.parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+@contextmanager
+def staging(spark: SparkSession) -> Iterator[Stage]:
+    """A function that stages tables which last only as long as the ``with`` block."""
+    with transient_folder(spark, "staged") as folder:
+        yield lambda rows: stage(rows, f"{folder}/{uuid4().hex}")
+
+
 @contextmanager
 def staged(rows: DataFrame) -> Iterator[DataFrame]:
     """Stage rows that several writes inside the ``with`` block read."""
-    with transient_folder(rows.sparkSession, "staged") as folder:
-        yield stage(rows, folder)
+    with staging(rows.sparkSession) as hold:
+        yield hold(rows)

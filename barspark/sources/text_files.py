@@ -4,11 +4,11 @@ from collections.abc import Iterator
 from uuid import uuid4
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barspark.runtime import files
+from barspark.runtime.task_files import task_folder
 
 # File systems commonly allow 255 bytes for a name.
 _LONGEST_STEM = 200
@@ -27,18 +27,17 @@ def with_files_written(rows: DataFrame, folder: str) -> DataFrame:
     The rows come back with the file's ``n_bytes`` in place of its content. A file appears whole
     or not at all, and a task that is run again writes the same files again.
     """
-    file_system, location = files.locate(rows.sparkSession, folder)
-    file_system.mkdirs(location)
-    uri = file_system.makeQualified(location).toUri().toString().replace("s3a://", "s3://", 1)
+    files.create_folder(rows.sparkSession, folder)
+    target = task_folder(rows.sparkSession, folder)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        storage, root = FileSystem.from_uri(uri)
+        storage = target.open()
         for batch in batches:
             for name, content in zip(batch["file_name"], batch["content"]):
-                draft = f"{root}/.{uuid4().hex}"
+                draft = f".{uuid4().hex}"
                 with storage.open_output_stream(draft) as stream:
                     stream.write(content.as_buffer())
-                storage.move(draft, f"{root}/{name}")
+                storage.move(draft, name.as_py())
             yield batch.drop_columns("content")
 
     sized = rows.withColumn("n_bytes", F.octet_length("content").cast("long"))
