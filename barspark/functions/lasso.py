@@ -2,7 +2,7 @@
 
 The method is accelerated proximal gradient descent (Beck and Teboulle, 2009) with adaptive
 restarts (O'Donoghue and Candes, 2015). A problem leaves the batch when its duality gap proves that
-it is solved.
+it is solved, and weights without that proof are never returned.
 """
 
 import numpy as np
@@ -24,10 +24,10 @@ def solve_lasso(correlations: np.ndarray, penalty: float) -> tuple[np.ndarray, n
         )
         pending = pending[gap > RELATIVE_GAP * objective]
         if not pending.size:
-            break
+            return weights, _objective_and_gap(gram, target, weights, penalty)[0]
         state = (part[pending] for part in (gram, target, step, weights, ahead, streak))
         weights[pending], ahead[pending], streak[pending] = _descend(*state, penalty)
-    return weights, _objective_and_gap(gram, target, weights, penalty)[0]
+    raise ArithmeticError(f"the lasso did not converge in {_MAX_CHECKS * _STEPS_PER_CHECK} steps")
 
 
 def _descend(gram, target, step, weights, ahead, streak, penalty):

@@ -33,8 +33,9 @@ class Summary(NamedTuple):
 
     @property
     def spread(self) -> np.ndarray:
-        """Per column, the root of its summed squared deviations."""
-        return np.linalg.norm(self.root, axis=0)
+        """Per column, the root of its summed squared deviations, scaled so that none overflows."""
+        unit = np.maximum(np.abs(self.root).max(axis=0), np.finfo(float).tiny)
+        return np.linalg.norm(self.root / unit, axis=0) * unit
 
     @property
     def correlations(self) -> np.ndarray:
@@ -54,7 +55,8 @@ class LinearModel(NamedTuple):
 
     def rmse(self, rows: np.ndarray) -> float:
         """The root mean squared error on rows whose last column is the label."""
-        return float(np.sqrt(np.mean((rows[:, -1] - self.predict(rows[:, :-1])) ** 2)))
+        errors = rows[:, -1] - self.predict(rows[:, :-1])
+        return float(np.hypot.reduce(errors, initial=0) / np.sqrt(len(errors)))
 
 
 def summarise(rows: np.ndarray) -> Summary:
@@ -87,4 +89,12 @@ def solve(summary: Summary, penalty: float = 0.0, without: Sequence[int] = ()) -
         kept = singular > RELATIVE_TOLERANCE * singular[0]
         shrunk = singular[kept] / (singular[kept] ** 2 + penalty)
         coefficients[used] = (summary.root[:, -1] @ left[:, kept] * shrunk) @ right[kept] / spread
-    return LinearModel(coefficients, float(summary.mean[-1] - summary.mean[:-1] @ coefficients))
+    intercept = float(summary.mean[-1] - summary.mean[:-1] @ coefficients)
+    require_finite([intercept, *coefficients])
+    return LinearModel(coefficients, intercept)
+
+
+def require_finite(numbers: Sequence[float]) -> None:
+    """Stop a fit whose inputs or results lie beyond the range of doubles."""
+    if not np.isfinite(numbers).all():
+        raise OverflowError("the fit is not finite: some price or indicator overflows a double")

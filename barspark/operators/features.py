@@ -23,6 +23,9 @@ FEATURES = (
     "days_since_epoch",
 )
 
+# Unlike ``dropna``, this keeps a NaN from an overflow, so that the fit reports it.
+HAS_FEATURES = " AND ".join(f"{name} IS NOT NULL" for name in FEATURES)
+
 # The share of each symbol's calendar span that trains its model.
 TRAIN_PERCENT = 80
 
@@ -131,7 +134,7 @@ def close_examples(
     """
     means = symbol_means(among=~F.col("is_test") if fill_from_training else None)
     rows = with_split(with_indicators(bars), train_percent)
-    return fill_gaps(rows, means).dropna(subset=FEATURES)
+    return fill_gaps(rows, means).where(HAS_FEATURES)
 
 
 def next_close_examples(bars: DataFrame, train_percent: int = TRAIN_PERCENT) -> DataFrame:
@@ -141,7 +144,7 @@ def next_close_examples(bars: DataFrame, train_percent: int = TRAIN_PERCENT) ->
     labelled = rows.withColumn(
         "next_close", F.when(F.col("is_test") == next_is_test, DAILY.later_price(1))
     )
-    return fill_gaps(labelled, symbol_means(among=~F.col("is_test"))).dropna(subset=FEATURES)
+    return fill_gaps(labelled, symbol_means(among=~F.col("is_test"))).where(HAS_FEATURES)
 
 
 def feature_assembler() -> VectorAssembler:

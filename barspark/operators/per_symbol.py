@@ -40,8 +40,14 @@ def per_symbol(
         values = [pa.array(result[field.name], field.type, from_pandas=True) for field in fields]
         return pa.record_batch([pa.repeat(symbol, len(values[0])), *values], schema=arrow_schema)
 
+    def run(symbol: str, rows: SymbolRows) -> Mapping[str, Sequence] | None:
+        try:
+            return step(rows)
+        except ArithmeticError as error:
+            raise ArithmeticError(f"symbol {symbol}: {error}") from error
+
     def apply(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        results = ((symbol, step(rows)) for symbol, rows in _whole_series(batches))
+        results = ((symbol, run(symbol, rows)) for symbol, rows in _whole_series(batches))
         encoded = (encode(symbol, result) for symbol, result in results if result is not None)
         for several in batched(encoded, _SYMBOLS_PER_BATCH):
             yield pa.concat_batches(several)

@@ -5,12 +5,12 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.feature import MaxAbsScaler
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barspark.functions.least_squares import Summary, merge, solve, summarise
-from barspark.functions.values import all_squarable
+from barspark.functions.least_squares import Summary, merge, require_finite, solve, summarise
 from barspark.operators.features import FEATURES, feature_assembler
 from barspark.operators.per_symbol import to_matrix
 from barspark.operators.regression import MODEL_COLUMNS, can_fit, model_row, model_value
@@ -25,12 +25,9 @@ _MERGE_TASKS = 16
 
 
 def training_rows(examples: DataFrame) -> DataFrame:
-    """The features and the close of the examples that train a model.
-
-    A value that would overflow counts as missing, so that one symbol cannot void the whole fit.
-    """
-    rows = examples.where(~F.col("is_test")).select(*FEATURES, "close_price")
-    return rows.where(all_squarable(rows.columns))
+    """The features and the close of the examples that train a model."""
+    has_label = ~F.col("is_test") & F.col("close_price").isNotNull()
+    return examples.where(has_label).select(*FEATURES, "close_price")
 
 
 def fit_pooled(examples: DataFrame) -> DataFrame:
@@ -66,9 +63,16 @@ def fit_spark_ml(examples: DataFrame) -> PipelineModel:
     """The pooled regression as a Spark ML model, for tools that tune or serve that format.
 
     It equals ``fit_pooled`` wherever the best fit is unique, but settles ties in its own way.
+    The features are scaled first, as the solver squares them.
     """
-    stages = [feature_assembler(), LinearRegression(labelCol="close_price")]
-    return Pipeline(stages=stages).fit(training_rows(examples))
+    stages = [
+        feature_assembler(),
+        MaxAbsScaler(inputCol="features", outputCol="scaled_features"),
+        LinearRegression(featuresCol="scaled_features", labelCol="close_price"),
+    ]
+    model = Pipeline(stages=stages).fit(training_rows(examples))
+    require_finite([model.stages[-1].intercept, *model.stages[-1].coefficients])
+    return model
 
 
 def _summarise_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -10,7 +10,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from barspark.functions.least_squares import LinearModel, Summary, solve, summarise
+from barspark.functions.least_squares import LinearModel, Summary, require_finite, solve, summarise
 from barspark.functions.values import exceeds
 from barspark.operators.features import FEATURES
 from barspark.operators.per_symbol import SymbolRows, per_symbol, to_matrix
@@ -38,8 +38,11 @@ def split_rows(series: SymbolRows, label: str = "close_price") -> tuple[np.ndarr
 
 
 def can_fit(summary: Summary, min_rows: int = MIN_TRAIN_ROWS) -> bool:
-    """Whether there are enough rows, and none so large that its square overflows."""
-    return summary.n_rows >= min_rows and bool(np.isfinite(summary.spread).all())
+    """Whether there are enough rows for a model. Raises if there are, but they overflow."""
+    if summary.n_rows < min_rows:
+        return False
+    require_finite(summary.spread)
+    return True
 
 
 def training_summary(train: np.ndarray) -> Summary | None:

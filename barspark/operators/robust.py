@@ -11,9 +11,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barspark.functions.formulas import rate_of_change
-from barspark.functions.values import all_squarable
+from barspark.functions.least_squares import require_finite
 from barspark.operators.indicators import DAILY
-from barspark.runtime.workspace import stage
+from barspark.runtime.workspace import staged
 
 SIGNALS = ("above_avg_20", "above_avg_100", "momentum_14", "rsi_share")
 
@@ -51,30 +51,36 @@ def return_examples(indicators: DataFrame) -> DataFrame:
         "next_return": rate_of_change(F.col("next_close"), close),
     }
     labelled = indicators.withColumn("next_close", DAILY.later_price(1))
-    return labelled.withColumns(values).select(*values).where(all_squarable(values))
+    is_complete = " AND ".join(f"{name} IS NOT NULL" for name in values)
+    return labelled.withColumns(values).select(*values).where(is_complete)
 
 
 def fit_huber(examples: DataFrame, threshold: float = HUBER_THRESHOLD) -> DataFrame:
-    """The model of least mean Huber loss as one row, or no row without examples."""
-    rows = stage(examples)
-    weights = _minimise(rows, threshold)
-    return (
-        rows.withColumn("error", _error(weights))
-        .agg(F.count("*").alias("n_rows"), F.avg(_loss(threshold)).alias("mean_loss"))
-        .where("n_rows > 0")
-        .withColumns({"intercept": F.lit(weights[0]), "coefficients": F.lit(weights[1:].tolist())})
-    )
-
-
-def _minimise(rows: DataFrame, threshold: float) -> np.ndarray:
+    """The model of least mean Huber loss as one row, or no row without examples.
+
+    The signals are divided by their largest size while it is fitted, so that no product overflows.
+    """
+    models = []
+    with staged(examples) as rows:
+        sizes = (F.greatest(F.max(F.abs(name)), F.lit(1.0)) for name in SIGNALS)
+        n_rows, *units = rows.agg(F.count("*"), *sizes).first()
+        if n_rows:
+            require_finite(units)
+            scaled = {name: F.col(name) / unit for name, unit in zip(SIGNALS, units)}
+            weights, loss = _minimise(rows.withColumns(scaled), threshold)
+            models.append((n_rows, loss, float(weights[0]), (weights[1:] / units).tolist()))
+    columns = "n_rows bigint, mean_loss double, intercept double, coefficients array<double>"
+    return examples.sparkSession.createDataFrame(models, columns)
+
+
+def _minimise(rows: DataFrame, threshold: float) -> tuple[np.ndarray, float]:
     aggregates = _slope_aggregates(threshold)
     weights, damping = np.zeros(len(SIGNALS) + 1), 0.1
     here = _measure(rows, weights, aggregates)
-    if here is None:
-        return weights
+    require_finite([here.loss])
     for _ in range(_MAX_PASSES):
         if here.descent @ here.step(damping=1e-4) <= _RELATIVE_GAIN * here.loss:
-            return weights
+            return weights, here.loss
         candidate = weights + here.step(damping)
         there = _measure(rows, candidate, aggregates)
         if there.loss < here.loss:
@@ -82,7 +88,7 @@ def _minimise(rows: DataFrame, threshold: float) -> np.ndarray:
         elif damping < 1:
             damping = min(1.0, damping * 10)
         else:
-            return weights
+            return weights, here.loss
     raise ArithmeticError(f"the Huber fit did not converge in {_MAX_PASSES} passes")
 
 
@@ -109,10 +115,8 @@ def _slope_aggregates(threshold: float) -> list[Column]:
     return [F.avg(_loss(threshold)), *means]
 
 
-def _measure(rows: DataFrame, weights: np.ndarray, aggregates: list[Column]) -> _Slope | None:
+def _measure(rows: DataFrame, weights: np.ndarray, aggregates: list[Column]) -> _Slope:
     loss, descent, *triangles = rows.withColumn("error", _error(weights)).agg(*aggregates).first()
-    if loss is None:
-        return None
     curvatures = np.zeros((len(triangles), len(weights), len(weights)))
     row, column = np.triu_indices(len(weights))
     curvatures[:, row, column] = curvatures[:, column, row] = triangles

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barspark.operators.features import FEATURES, fill_gaps, with_filled_features
+from barspark.operators.features import FEATURES, HAS_FEATURES, fill_gaps, with_filled_features
 from barspark.operators.indicators import STANDARD, newest_rows
 from barspark.operators.regression import fit_models, model_value
 
@@ -14,7 +14,7 @@ def fit_on_history(history: DataFrame) -> DataFrame:
     Filling gaps with a mean does not move that mean, so a model's ``feature_means`` are also the
     values that its gaps were filled with.
     """
-    examples = with_filled_features(history).dropna(subset=FEATURES)
+    examples = with_filled_features(history).where(HAS_FEATURES)
     return fit_models(examples.withColumn("is_test", F.lit(False))).drop("forecasts")
 
 

@@ -1,11 +1,13 @@
-"""Values at the limits of their types, made up for the tests, stop no job and spoil no symbol."""
+"""Values at the limits of their types, made up for the tests, are never dropped in silence."""
 
 import math
 from datetime import datetime
 
 import pytest
 
+from barspark.operators import pooled
 from barspark.plans import documents, forecasts, signals, signals_sql
+from barspark.plans.inputs import feed_examples
 from tests.builders import FETCHED_AT, bar, day, quote, trade, write_tables
 from tests.compare import assert_same_rows, run_sql
 
@@ -13,19 +15,26 @@ WAVE = {at: 50 + 9 * math.sin(at * 0.3) + at * 7 % 5 for at in range(60)}
 NAMES = ("SOUND", "L" * 300, ".hidden", "é" * 100)
 
 
-@pytest.fixture(scope="module")
-def extreme_dir(tmp_path_factory):
-    closes = {"SOUND": WAVE.values(), "HUGE": [1e-200, 1e300, 1e308, 2.0] * 15}
+def feed(**closes):
     deliveries = [
         bar(symbol, day(at), close)
         for symbol, series in closes.items()
         for at, close in enumerate(series)
     ]
+    return [row | {"entry_id": at, "fetched_at": FETCHED_AT} for at, row in enumerate(deliveries)]
+
+
+@pytest.fixture(scope="module", params=[1e-150, 1e-250])
+def tiny_close_dir(tmp_path_factory, request):
+    tables = {"bar_feed": feed(TINY=(WAVE | {20: request.param}).values())}
+    return write_tables(tmp_path_factory.mktemp("tiny"), tables)
+
+
+@pytest.fixture(scope="module")
+def extreme_dir(tmp_path_factory):
     moments = (datetime.min, datetime(2024, 2, 1, 10), datetime.max)
     tables = {
-        "bar_feed": [
-            row | {"entry_id": at, "fetched_at": FETCHED_AT} for at, row in enumerate(deliveries)
-        ],
+        "bar_feed": feed(SOUND=WAVE.values(), HUGE=[1e-200, 1e300, 1e308, 2.0] * 15),
         "trade_ticks": [trade(at, "SOUND", when, 1e3) for at, when in enumerate(moments)],
         "quote_responses": [quote(at, name, WAVE) for at, name in enumerate(NAMES)],
     }
@@ -43,13 +52,29 @@ def test_every_symbol_gets_a_visible_file_of_its_own(spark, extreme_dir):
     assert not any(name.startswith(".") for name in names)
 
 
-@pytest.mark.parametrize("query", [forecasts.close_forecasts, forecasts.pooled_forecasts])
-def test_an_overflowing_symbol_leaves_the_others_their_forecasts(spark, extreme_dir, query):
-    rows = query(spark, extreme_dir).where("symbol = 'SOUND'").collect()
-    assert len(rows) == 12
-    assert all(abs(row.prediction - row.close_price) < 20 for row in rows)
+def test_the_robust_fit_uses_the_rows_around_a_tiny_close(spark, tiny_close_dir):
+    (fit,) = forecasts.robust_pooled_fit(spark, tiny_close_dir).collect()
+    assert fit.n_rows == 45
+    assert all(map(math.isfinite, [fit.mean_loss, fit.intercept, *fit.coefficients]))
+
 
+def test_the_regressions_use_the_rows_around_a_tiny_close(spark, tiny_close_dir):
+    examples = feed_examples(spark, tiny_close_dir)
+    assert pooled.fit_pooled(examples).first().n_train == 48
+    assert pooled.fit_spark_ml(examples).stages[-1].summary.numInstances == 48
+    own = forecasts.close_forecasts(spark, tiny_close_dir)
+    assert own.where("abs(prediction - close_price) < 100").count() == 12
+    assert_same_rows(forecasts.pooled_forecasts(spark, tiny_close_dir), own, 1e-6)
 
-def test_the_robust_fit_stays_finite(spark, extreme_dir):
-    (fit,) = forecasts.robust_pooled_fit(spark, extreme_dir).collect()
-    assert all(map(math.isfinite, [fit.mean_loss, fit.intercept, *fit.coefficients]))
+
+@pytest.mark.parametrize(
+    ("query", "message"),
+    [
+        (forecasts.close_forecasts, "symbol HUGE: the fit is not finite"),
+        (forecasts.pooled_forecasts, "the fit is not finite"),
+        (forecasts.robust_pooled_fit, "the fit is not finite"),
+    ],
+)
+def test_indicators_that_overflow_stop_the_fit(spark, extreme_dir, query, message):
+    with pytest.raises(Exception, match=message):
+        query(spark, extreme_dir).collect()

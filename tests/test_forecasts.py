@@ -9,6 +9,7 @@ import pandas as pd
 import pytest
 from pyspark.ml.evaluation import RegressionEvaluator
 
+from barspark.functions import lasso
 from barspark.operators import metrics, pooled, regression
 from barspark.operators.features import next_close_examples
 from barspark.plans import (
@@ -259,6 +260,12 @@ def test_sparse_weights_meet_the_conditions_of_a_minimum(spark, data_dir, exampl
         assert pull @ weights == pytest.approx(0.01 * np.abs(weights).sum(), abs=1e-6)
 
 
+def test_the_lasso_returns_no_unproven_weights(monkeypatch):
+    monkeypatch.setattr(lasso, "_MAX_CHECKS", 1)
+    with pytest.raises(ArithmeticError, match="did not converge"):
+        lasso.solve_lasso(np.array([[[1, 0.99, 0.9], [0.99, 1, 0.85], [0.9, 0.85, 1]]]), 0.01)
+
+
 def test_robust_fit_is_as_good_as_many_reweighting_steps(spark, data_dir):
     rows = plain.rows_of(inputs_sql.FEED_INDICATORS, data_dir)
     close = rows.close_price
