@@ -28,6 +28,12 @@ class _Panel:
                 _text(-8, down + 4, _number(y_value), 'text-anchor="end"'),
             ]
 
+    def name_axes(self, across: str, up: str) -> None:
+        self._parts += [
+            _text(_WIDTH / 2, _HEIGHT + 38, across, 'text-anchor="middle"'),
+            _text(-_HEIGHT / 2, 16 - _LEFT, up, 'text-anchor="middle" transform="rotate(-90)"'),
+        ]
+
     def line(
         self, x: np.ndarray, y: np.ndarray, label: str, colour: str, dashed: bool = False
     ) -> None:
@@ -73,19 +79,23 @@ def analysis_figure(symbol: str, series: Mapping[str, np.ndarray]) -> str:
     diagonal = np.array([np.nanmin(both), np.nanmax(both)])
 
     fit = _Panel("Actual and predicted close", day, both, _date)
+    fit.name_axes("Date", "Close")
     fit.line(day, close, "Actual", actual_colour)
     fit.line(day, prediction, "Predicted", model_colour)
 
     errors = _Panel("Error: actual minus predicted", day, np.append(error, 0), _date)
+    errors.name_axes("Date", "Error in the close")
     errors.line(day, error, "Error", model_colour)
     errors.line(day[[0, -1]], np.zeros(2), "No error", guide_colour, dashed=True)
 
-    scatter = _Panel("Predicted (up) against actual (across)", both, both, _number)
+    scatter = _Panel("Predicted against actual close", both, both, _number)
+    scatter.name_axes("Actual close", "Predicted close")
     scatter.points(close, prediction, actual_colour)
     scatter.line(diagonal, diagonal, "No error", guide_colour, dashed=True)
 
     shown = np.concatenate([close, upper, lower, series["moving_avg_100"]])
     prices = _Panel("Close, moving averages and Bollinger bands", day, shown, _date)
+    prices.name_axes("Date", "Price")
     prices.area(day, upper, lower, band_colour)
     prices.line(day, close, "Close", actual_colour)
     prices.line(day, series["moving_avg_20"], "20-bar average", "#e69f00")

@@ -104,6 +104,8 @@ def test_each_modelled_symbol_gets_a_figure_of_four_panels(spark, landing, tmp_p
         for panel in figure.findall("{*}g"):
             commands = [Counter(path.get("d")) for path in panel.findall("{*}path")]
             assert row.n_points in {count["M"] + count["L"] for count in commands}
+            assert {"Date", "Actual close"} & {text.text for text in panel.findall("{*}text")}
+            assert len(panel.findall("{*}text[@transform]")) == 1
 
 
 def test_triage_keeps_the_payloads_of_failures(spark, awkward_dir, tmp_path):
