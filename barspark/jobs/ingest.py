@@ -10,7 +10,7 @@ from barspark.operators import documents
 from barspark.operators.bars import BAR_KEY, STORED_VALUES
 from barspark.operators.sessions import with_problems
 from barspark.operators.skew import with_position
-from barspark.runtime.workspace import staged
+from barspark.runtime.workspace import staged, staging
 from barspark.sources.landing import land, read_document_files, read_landing
 from barspark.sources.layouts import Layout
 from barspark.sources.published import publish, publish_all
@@ -23,16 +23,17 @@ def import_documents(spark: SparkSession, folder: str, landing: str) -> None:
     A file's name stands in for a symbol that its header lacks. As in polling, ids rise with time,
     so the later of two documents with the same refresh date wins.
     """
-    saved = with_position(read_document_files(spark, folder), ["saved_at", "path"])
-    responses = saved.select(
-        (F.unix_micros("saved_at") * MAX_CONNECTIONS + F.col("position")).alias("response_id"),
-        F.col("name").alias("requested_symbol"),
-        F.lit("unknown").alias("output_size"),
-        F.col("saved_at").cast("timestamp_ntz").alias("fetched_at"),
-        F.lit(documents.HTTP_OK).alias("status_code"),
-        F.col("text").alias("payload"),
-    )
-    land(responses, landing)
+    with staging(spark) as hold:
+        saved = with_position(read_document_files(spark, folder), ["saved_at", "path"], hold)
+        responses = saved.select(
+            (F.unix_micros("saved_at") * MAX_CONNECTIONS + F.col("position")).alias("response_id"),
+            F.col("name").alias("requested_symbol"),
+            F.lit("unknown").alias("output_size"),
+            F.col("saved_at").cast("timestamp_ntz").alias("fetched_at"),
+            F.lit(documents.HTTP_OK).alias("status_code"),
+            F.col("text").alias("payload"),
+        )
+        land(responses, landing)
 
 
 def landed_bars(spark: SparkSession, landing: str) -> DataFrame:

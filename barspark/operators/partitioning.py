@@ -14,12 +14,5 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 
 def gather_by(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Bring each key's rows into one partition. Rows that are there already are not shuffled again.
-
-    Adaptive execution merges partitions by their bytes. Where the session has a core for each of
-    them, that could only leave cores idle, so their number is then fixed.
-    """
-    count = shuffle_partitions(rows.sparkSession)
-    if count <= rows.sparkSession.sparkContext.defaultParallelism:
-        return rows.repartition(count, *keys)
+    """Bring each key's rows into one partition; rows that are there already are not moved."""
     return rows.repartition(*keys)

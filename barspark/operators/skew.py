@@ -6,58 +6,46 @@ any choice, and no row is left out.
 
 from collections.abc import Sequence
 
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from barspark.operators.partitioning import gather_by, shuffle_partitions
-from barspark.runtime.workspace import stage
+from barspark.operators.partitioning import gather_by
+from barspark.runtime.workspace import Stage
 
-# A frequent key is cut into blocks of this many rows. A block and its context fit the 4,096 rows
-# that a Spark window holds without its slower, spillable buffer.
-BLOCK_ROWS = 3_900
+# A frequent key is cut into blocks of about this many rows. A block and its context then fit the
+# 4,096 rows that a Spark window holds without its slower, spillable buffer.
+BLOCK_ROWS = 3_000
 
 # Bounds the broadcast. A key that misses the list has under a 50,000th of all rows.
 MAX_FREQUENT_KEYS = 50_000
 
-# A key with rows for more blocks than this gets longer ones, which bounds its table of offsets
-# and the copies of a row that it is joined to.
+# Bounds the copies of a row that a frequent key is joined to.
 MAX_BLOCKS_PER_KEY = 100_000
 
-# Key sizes are estimated from about this many rows per block.
+# Bounds the sample from which series are cut, and so the broadcast of their cuts. On a table that
+# would give a larger one, blocks grow to at most about a 10,000th of its rows.
+MAX_SAMPLE_ROWS = 4_000_000
+
+# Sizes are estimated from at least about this many rows per block.
 _PROBES_PER_BLOCK = 40
 
+# A block is at least this many times as long as its context.
+_BLOCK_TO_CONTEXT = 4
 
-def frequent_keys(rows: DataFrame, keys: Sequence[str], block_rows: int) -> DataFrame | None:
-    """The keys that are worth splitting, marked for broadcast, or None if there are none.
 
-    Such a key fills two blocks, and has more rows than an average shuffle partition. Each comes
-    with an estimate of its size, as ``n_blocks`` of ``block_rows`` rows.
-    """
-    spark, sizes = rows.sparkSession, _largest_sizes(rows, keys, block_rows)
-    if not sizes.num_rows:
-        return None
-    per_partition = sizes["size"][0].as_py() / shuffle_partitions(spark)
-    frequent = sizes[1:].filter(pc.field("size") > per_partition)
-    if not frequent.num_rows:
-        return None
-    size = F.floor("size")
-    stretch = F.ceil(size / MAX_BLOCKS_PER_KEY)
-    blocks = (F.ceil(size / stretch).alias("n_blocks"), (stretch * block_rows).alias("block_rows"))
-    return F.broadcast(spark.createDataFrame(frequent).select(*keys, *blocks))
+def frequent_keys(rows: DataFrame, keys: Sequence[str], block_rows: int) -> DataFrame:
+    """The keys that fill two blocks, with their estimated ``n_blocks``, marked for broadcast."""
+    share = min(1.0, _PROBES_PER_BLOCK / block_rows)
+    n_blocks = F.least(F.floor(F.count("*") / (share * block_rows)), F.lit(MAX_BLOCKS_PER_KEY))
+    sizes = rows.select(*keys).sample(share, seed=0).groupBy(*keys).agg(n_blocks.alias("n_blocks"))
+    largest = sizes.where("n_blocks >= 2").orderBy(F.desc("n_blocks")).limit(MAX_FREQUENT_KEYS)
+    return F.broadcast(_fixed(largest))
 
 
 def salted_join(
-    facts: DataFrame,
-    lookup: DataFrame,
-    keys: Sequence[str],
-    frequent: DataFrame | None,
-    spread_by: str,
+    facts: DataFrame, lookup: DataFrame, keys: Sequence[str], frequent: DataFrame, spread_by: str
 ) -> DataFrame:
     """Inner join in which the facts of each ``frequent`` key are spread by a hash of a column."""
-    if frequent is None:
-        return facts.join(lookup, list(keys))
     n_salts = F.coalesce("n_blocks", F.lit(1))
     spread = facts.join(frequent, list(keys), "left").withColumn(
         "salt", F.pmod(F.xxhash64(spread_by), n_salts)
@@ -65,16 +53,16 @@ def salted_join(
     repeated = lookup.join(frequent, list(keys), "left").withColumn(
         "salt", F.explode(F.sequence(F.lit(0), n_salts - 1))
     )
-    return spread.join(repeated, [*keys, "salt"]).drop("salt", "n_blocks", "block_rows")
+    return spread.join(repeated, [*keys, "salt"]).drop("salt", "n_blocks")
 
 
-def with_position(rows: DataFrame, order: Sequence[str]) -> DataFrame:
+def with_position(rows: DataFrame, order: Sequence[str], hold: Stage) -> DataFrame:
     """Number all rows from 0 in the given order, without bringing them into one task.
 
     The rows are range-sorted and staged, so their numbers survive the loss of an executor. Only
     the table of range sizes, one row per shuffle partition, is summed in one task and broadcast.
     """
-    ranged = stage(
+    ranged = hold(
         rows.repartitionByRange(*order)
         .sortWithinPartitions(*order)
         .withColumns(
@@ -104,24 +92,23 @@ def in_blocks(
     series is cut into numbered ``block``s, each preceded by copies of the rows before it that are
     marked ``is_context``; a short one stays whole, with a null ``block``. Partition the window by
     the keys and ``block``, then drop the context rows.
+
+    Cuts are rows of a sample, so a row finds its block by itself and is shuffled just once. The
+    context starts ``lookback`` sampled rows before a cut, which is at least as many real ones.
     """
-    if lookback > block_rows:
-        raise ValueError("a block must be at least as long as the lookback")
-    whole = {"block": F.lit(None).cast("long"), "is_context": F.lit(False)}
-    frequent = frequent_keys(rows, keys, block_rows)
-    if frequent is None:
-        return _without_copies(gather_by(rows, keys).withColumns(whole), keys, order)
-
-    short = rows.join(frequent, list(keys), "left_anti").withColumns(whole)
-    long = with_position(rows.join(frequent, list(keys)).distinct(), [*keys, *order])
-    own_block = F.floor(F.col("position") / F.col("block_rows"))
-    last_block = F.floor((F.col("position") + lookback) / F.col("block_rows"))
+    if lookback < 1:
+        raise ValueError("a window that needs blocks looks at least one row back")
+    landmarks = _landmarks(rows, keys, order, lookback, block_rows)
+    floods = landmarks.select(F.inline("floods"))
+    thinned = rows.join(F.broadcast(floods.select(order[-1])), order[-1], "left_anti")
+    located = _with_edges_passed(thinned.unionByName(floods), landmarks, keys, order)
+    own_block, last_block = F.floor(F.col("passed") / 2), F.ceil(F.col("passed") / 2)
     blocks = (
-        long.withColumn("block", F.explode(F.sequence(own_block, last_block)))
-        .withColumn("is_context", F.col("block") != own_block)
-        .select(*short.columns)
+        located.withColumn("block", F.explode_outer(F.sequence(own_block, last_block)))
+        .withColumn("is_context", ~F.col("block").eqNullSafe(own_block))
+        .select(*rows.columns, "block", "is_context")
     )
-    return _without_copies(gather_by(short.unionByName(blocks), [*keys, "block"]), keys, order)
+    return _without_copies(gather_by(blocks, [*keys, "block"]), keys, order)
 
 
 def number_across_blocks(
@@ -144,19 +131,45 @@ def number_across_blocks(
     )
 
 
-def _largest_sizes(rows: DataFrame, keys: Sequence[str], block_rows: int) -> pa.Table:
-    """The estimated ``size`` in blocks of all the rows, followed by that of the largest keys."""
-    share = min(1.0, _PROBES_PER_BLOCK / block_rows)
-    return (
-        rows.select(*keys)
-        .sample(share, seed=0)
-        .groupingSets([keys, []], *keys)
-        .agg(F.grouping_id().alias("level"), (F.count("*") / (share * block_rows)).alias("size"))
-        .where("size >= 2")
-        .orderBy(F.desc("level"), F.desc("size"))
-        .limit(1 + MAX_FREQUENT_KEYS)
-        .toArrow()
-    )
+def _landmarks(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], lookback: int, block_rows: int
+) -> DataFrame:
+    """Per key that has any, its ``edges`` and ``floods`` as a sample shows them.
+
+    The edges are, in turn, the start of a context and the cut that it leads to. A flood is a row
+    with so many copies that they should not all travel to one block.
+    """
+    probes = max(_PROBES_PER_BLOCK, _BLOCK_TO_CONTEXT * lookback)
+    share = min(1.0, probes / block_rows, MAX_SAMPLE_ROWS / max(rows.count(), 1))
+    place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order)) % probes
+    marks = {
+        "edge": F.when(place.isin(probes - lookback, 0), F.struct(*order)),
+        "flood": F.when(F.col("count") >= _PROBES_PER_BLOCK, F.struct(*rows.columns)),
+    }
+    sample = gather_by(rows.sample(share, seed=0), keys).groupBy(*rows.columns).count()
+    marked = sample.withColumns(marks).where("edge IS NOT NULL OR flood IS NOT NULL")
+    edges, floods = F.sort_array(F.collect_list("edge")), F.collect_list("flood")
+    return _fixed(marked.groupBy(*keys).agg(edges.alias("edges"), floods.alias("floods")))
+
+
+def _with_edges_passed(
+    rows: DataFrame, landmarks: DataFrame, keys: Sequence[str], order: Sequence[str]
+) -> DataFrame:
+    """Count by binary search how many of its key's edges each row has ``passed``; null if none."""
+    edges = landmarks.select(*keys, "edges").where("size(edges) > 0")
+    located = rows.join(F.broadcast(edges), list(keys), "left")
+    located = located.withColumn("passed", F.when(F.col("edges").isNotNull(), 0))
+    most = max((size for (size,) in edges.select(F.size("edges")).collect()), default=0)
+    for bit in reversed(range(most.bit_length())):
+        further = F.col("passed") + (1 << bit)
+        is_passed = F.get("edges", further - 1) <= F.struct(*order)
+        located = located.withColumn("passed", F.when(is_passed, further).otherwise(F.col("passed")))
+    return located
+
+
+def _fixed(few_rows: DataFrame) -> DataFrame:
+    """A bounded result as a constant table, so that every use and retry sees the same sample."""
+    return few_rows.sparkSession.createDataFrame(few_rows.toArrow(), few_rows.schema)
 
 
 def _without_copies(blocks: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:

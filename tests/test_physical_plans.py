@@ -1,16 +1,19 @@
 """The properties of Spark's plans that the jobs rely on at scale."""
 
 import io
+import os
 import re
 from contextlib import redirect_stdout
 
 import pytest
 
+from barspark.operators import trades
 from barspark.operators.bars import BAR_KEY, with_calendar_fields
-from barspark.operators.partitioning import gather_by
+from barspark.operators.skew import in_blocks
 from barspark.plans.catalog import named_queries
 from barspark.sources.layouts import BY_MONTH
 from barspark.sources.published import publish, read_published, upsert
+from barspark.sources.tables import read_table
 from tests.builders import bars
 
 QUERIES = named_queries()
@@ -97,13 +100,15 @@ def test_no_table_that_grows_is_broadcast_by_force(spark, market_dir, set_conf,
     assert not {"BroadcastExchange", "CartesianProduct"} & set(found)
 
 
-def test_the_number_of_partitions_is_fixed_only_while_each_has_a_core(spark, set_conf):
-    cores = spark.sparkContext.defaultParallelism
-    rows = spark.range(10).selectExpr("id % 3 AS key")
-    set_conf("spark.sql.shuffle.partitions", cores)
-    assert "REPARTITION_BY_NUM" in plan_of(gather_by(rows, ["key"]))
-    set_conf("spark.sql.adaptive.coalescePartitions.initialPartitionNum", cores + 1)
-    assert "REPARTITION_BY_COL" in plan_of(gather_by(rows, ["key"]))
+@pytest.mark.parametrize("partitions", [8, 200])
+def test_trades_are_gathered_once_and_the_busiest_symbol_in_blocks(spark, set_conf, partitions):
+    set_conf("spark.sql.shuffle.partitions", partitions)
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    found = operators(QUERIES["tick_indicators"](spark, folder))
+    assert (found.count("Scan"), found.count("Exchange")) == (1, 1)
+    reports = trades.valid_reports(read_table(spark, folder, "trade_ticks"))
+    blocks = in_blocks(reports, ["symbol"], trades.TRADE_ORDER, lookback=99)
+    assert blocks.where("symbol = 'QZINDX'").select("block").distinct().count() >= 4
 
 
 def test_a_filter_on_months_skips_folders_of_an_updated_table(spark, tmp_path):

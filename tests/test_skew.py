@@ -6,23 +6,16 @@ from pyspark.sql import functions as F
 from barspark.operators import bars, skew, trades
 from barspark.plans import bars_sql, indicators_sql, signals_sql
 from barspark.plans.inputs import feed_bars
+from barspark.runtime.workspace import stage
 from barspark.sources.tables import read_table
 from tests.builders import FETCHED_AT, bar, day, write_tables
 from tests.compare import assert_same_rows, run_sql
 
 
-@pytest.fixture(autouse=True)
-def large_cluster(monkeypatch):
-    """With this many partitions, every key that fills two blocks is split."""
-    monkeypatch.setattr(skew, "shuffle_partitions", lambda _: 1_000_000)
-
-
-def test_only_keys_larger_than_an_average_partition_are_split(spark, monkeypatch):
-    rows = spark.range(1_000).select(F.greatest(F.floor(F.col("id") / 100), F.lit(2)).alias("key"))
-    assert skew.frequent_keys(rows, ["key"], block_rows=10).count() == 8
-    monkeypatch.setattr(skew, "shuffle_partitions", lambda _: 8)
-    assert_same_rows(skew.frequent_keys(rows, ["key"], block_rows=10), [(2, 30, 10)])
-    assert skew.frequent_keys(rows, ["key"], block_rows=1_000) is None
+def test_only_keys_that_fill_two_blocks_are_frequent(spark):
+    rows = spark.range(100).select(F.greatest(F.floor(F.col("id") / 10), F.lit(2)).alias("key"))
+    assert_same_rows(skew.frequent_keys(rows, ["key"], block_rows=10), [(2, 3)])
+    assert skew.frequent_keys(rows, ["key"], block_rows=1_000).isEmpty()
 
 
 @pytest.mark.parametrize("block_rows", [99, 150])
@@ -54,36 +47,37 @@ def test_salted_join_to_the_bands(spark, data_dir):
     assert_same_rows(trades.count_outside_bands(sided), expected)
 
 
-def test_no_block_grows_with_its_key_even_when_all_times_tie(spark):
-    key = F.when(F.col("id") < 60_000, -1).otherwise(F.col("id") % 500).alias("key")
-    rows = spark.range(90_000).select(key, F.lit(0).alias("time"), "id")
-    blocks = skew.in_blocks(rows, ["key"], ["time", "id"], lookback=99, block_rows=1_000)
-    assert blocks.groupBy("key", "block").count().agg(F.max("count")).first()[0] == 1_099
+def test_no_block_grows_with_its_key_even_when_all_times_tie_and_one_row_floods(spark):
+    number = F.greatest("id", F.lit(0))
+    key = F.when(number < 60_000, -1).otherwise(number % 500).alias("key")
+    rows = spark.range(-45_000, 90_000).select(key, F.lit(0).alias("time"), number.alias("id"))
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(skew, "_without_copies", lambda shuffled, *_: shuffled)
+        blocks = skew.in_blocks(rows, ["key"], ["time", "id"], lookback=99, block_rows=1_000)
+    assert blocks.groupBy("key", "block").count().agg(F.max("count")).first()[0] < 1_400
     assert blocks.where("NOT is_context").count() == 90_000
 
 
 def test_keys_beyond_the_broadcast_bound_keep_their_rows(spark, market_dir, monkeypatch):
     monkeypatch.setattr(skew, "MAX_FREQUENT_KEYS", 1)
-    expected = run_sql(indicators_sql.TICK_INDICATORS, market_dir)
-    found = trades.indicators_per_trade(
-        read_table(spark, market_dir, "trade_ticks"), block_rows=100
-    )
-    assert_same_rows(found.select(expected.column_names), expected)
+    test_salted_join_to_the_bands(spark, market_dir)
 
 
-def test_a_huge_key_gets_longer_blocks_and_the_same_results(spark, awkward_dir, monkeypatch):
-    monkeypatch.setattr(skew, "MAX_BLOCKS_PER_KEY", 2)
-    ticks = read_table(spark, awkward_dir, "trade_ticks")
-    (huge,) = skew.frequent_keys(trades.valid_reports(ticks), ["symbol"], 100).collect()
-    assert huge.n_blocks == 2
-    assert huge.block_rows > 100
-    expected = run_sql(indicators_sql.TICK_INDICATORS, awkward_dir)
-    found = trades.indicators_per_trade(ticks, block_rows=100)
-    assert_same_rows(found.select(expected.column_names), expected)
+def test_a_bounded_sample_gives_longer_blocks_and_the_same_results(spark, market_dir, monkeypatch):
+    ticks = read_table(spark, market_dir, "trade_ticks")
+
+    def n_blocks():
+        blocks = skew.in_blocks(trades.valid_reports(ticks), ["symbol"], trades.TRADE_ORDER, 99, 100)
+        return blocks.select("block").distinct().count()
+
+    unbounded = n_blocks()
+    monkeypatch.setattr(skew, "MAX_SAMPLE_ROWS", ticks.count() // 2)
+    assert 2 < n_blocks() < unbounded
+    test_tick_indicators_across_blocks(spark, market_dir, block_rows=100)
 
 
 def test_positions_follow_the_order_across_partitions(spark):
     rows = spark.range(400_000).select(
         ((F.col("id") * 7919) % 400_000).alias("rank"), F.sha1(F.bin("id")).alias("pad")
     )
-    assert skew.with_position(rows, ["rank"]).where("position != rank").isEmpty()
+    assert skew.with_position(rows, ["rank"], stage).where("position != rank").isEmpty()
