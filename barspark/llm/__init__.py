@@ -2,4 +2,8 @@
 
 Operators take and return DataFrames. Documents are rows of ``doc_id`` (an integer) and ``text``.
 Nothing else in barspark imports this package.
+
+Wherever rows are joined with an aggregate of their own keys, that aggregate is staged first. Spark
+then knows its size, and adaptive execution can split a frequent key's rows over many tasks, which
+it cannot do while the join shares the aggregate's partitions.
 """

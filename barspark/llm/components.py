@@ -19,19 +19,19 @@ def least_reachable(links: DataFrame, hold: Stage) -> DataFrame:
     high, low = F.greatest("one", "other"), F.least("one", "other")
     edges = hold(ends.select(high.alias("high"), low.alias("low")).distinct())
     while not _are_stars(edges):
-        edges = hold(_small_star(_large_star(edges)))
+        edges = hold(_small_star(hold(_large_star(edges, hold)), hold))
     return edges.toDF("node", "component")
 
 
-def _large_star(edges: DataFrame) -> DataFrame:
+def _large_star(edges: DataFrame, hold: Stage) -> DataFrame:
     """Tie each node's larger neighbours to its least one."""
-    least = edges.groupBy("high").agg(F.min("low")).toDF("low", "least")
+    least = hold(edges.groupBy("high").agg(F.min("low")).toDF("low", "least"))
     return edges.join(least, "low", "left").select("high", F.coalesce("least", "low").alias("low"))
 
 
-def _small_star(edges: DataFrame) -> DataFrame:
+def _small_star(edges: DataFrame, hold: Stage) -> DataFrame:
     """Tie each node and its smaller neighbours to the least of them."""
-    least = edges.groupBy("high").agg(F.min("low").alias("least"))
+    least = hold(edges.groupBy("high").agg(F.min("low").alias("least")))
     tied = F.when(F.col("low") == F.col("least"), F.col("high")).otherwise(F.col("low"))
     return edges.join(least, "high").select(tied, "least").toDF("high", "low").distinct()
 

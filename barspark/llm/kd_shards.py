@@ -71,7 +71,7 @@ def assign_shards(
             raise ValueError(f"{n_shards} shards are not between 1 and {MAX_SHARDS}")
 
         scaled = items.withColumn("point", F.array(*map(_scaled, coordinates, extents)))
-        items = hold(_loosen_groups(scaled, max(largest, _GROUP_SHARE * total / n_shards)))
+        items = hold(_loosen_groups(scaled, max(largest, _GROUP_SHARE * total / n_shards), hold))
         leaves = _grow_tree(items, len(dimensions), n_shards, total / n_shards, hold)
         placed = items.join(leaves, "unit").select("doc_id", "size", "shard", "carried")
         slots = with_offset(placed, ["doc_id"], F.lit(1), hold, within=["shard"])
@@ -85,11 +85,11 @@ def _scaled(value: Column, extent: Sequence[float | None]) -> Column:
     return F.zeroifnull(F.try_divide(value / 2 - least, F.lit(most - least)))
 
 
-def _loosen_groups(items: DataFrame, heaviest: float) -> DataFrame:
+def _loosen_groups(items: DataFrame, heaviest: float, hold: Stage) -> DataFrame:
     """Make each row of a group that is heavier than ``heaviest`` a ``unit`` of its own."""
     weights = items.groupBy("unit").agg(F.sum("size").alias("weight"))
     own_unit = F.when(F.col("weight").isNotNull(), F.xxhash64("unit", "doc_id"))
-    marked = items.join(weights.where(F.col("weight") > heaviest), "unit", "left")
+    marked = items.join(hold(weights.where(F.col("weight") > heaviest)), "unit", "left")
     return marked.withColumn("unit", F.coalesce(own_unit, "unit")).drop("weight")
 
 

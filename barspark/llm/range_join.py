@@ -62,7 +62,10 @@ def vector_classes(
     n_pivots = min(max_pivots, rows.count() // cell_rows + 1)
     with staging(vectors.sparkSession) as hold:
         placed = hold(_placed(usable, _sample_pivots(usable, n_pivots, radius), radius))
-        linked = hold(_core_links(placed).union(_tile_links(_tiles(placed, tile_rows), threshold)))
+        members = _members(placed)
+        cells = hold(_cell_sizes(members))
+        tiles = _tiles(members, cells, tile_rows)
+        linked = hold(_core_links(placed, cells).union(_tile_links(tiles, threshold)))
         components = least_reachable(linked.select("vec_id", "reaches"), hold)
         component = F.coalesce("component", "vec_id")
         return stage(
@@ -128,30 +131,37 @@ def _placed(usable: DataFrame, pivots: dict[str, np.ndarray], radius: float) ->
     return map_batches(usable, place, f"{columns}, cell int, visits array<int>")
 
 
-def _core_links(placed: DataFrame) -> DataFrame:
-    """The links within each core, which are all the pairs of its vectors."""
-    members = placed.where("cell % 2 = 0")
-    cores = members.groupBy("space", "cell").agg(
-        (F.count("*") - 1).alias("n_links"), F.min("vec_id").alias("reaches")
-    )
-    return members.join(cores, ["space", "cell"]).select("vec_id", "n_links", "reaches")
-
-
-def _tiles(placed: DataFrame, tile_rows: int) -> DataFrame:
-    """Cut each cell's hosts and visitors into blocks, and copy each block to meet all the others."""
-    is_host = F.col("place") == 0
+def _members(placed: DataFrame) -> DataFrame:
+    """Each vector once as a host in its ``home``, and once for each ``cell`` that it visits."""
     cells = F.posexplode(F.array_prepend("visits", F.col("home"))).alias("place", "cell")
     members = placed.withColumnRenamed("cell", "home").select("*", cells)
-    blocks = members.groupBy("space", "cell").agg(
-        F.ceil(F.count_if(is_host) / tile_rows).alias("host_blocks"),
-        F.ceil(F.count_if(~is_host) / tile_rows).alias("visitor_blocks"),
+    return members.withColumn("is_host", F.col("place") == 0).drop("visits", "place")
+
+
+def _cell_sizes(members: DataFrame) -> DataFrame:
+    is_host = F.col("is_host")
+    return members.groupBy("space", "cell").agg(
+        F.count_if(is_host).alias("n_hosts"),
+        F.count_if(~is_host).alias("n_visitors"),
+        F.min(F.when(is_host, F.col("vec_id"))).alias("reaches"),
     )
-    n_own = F.when(is_host, F.col("host_blocks")).otherwise(F.col("visitor_blocks"))
-    n_other = F.col("host_blocks") + F.col("visitor_blocks") - n_own
+
+
+def _core_links(placed: DataFrame, cells: DataFrame) -> DataFrame:
+    """The links within each core, which are all the pairs of its vectors."""
+    in_cores = placed.where("cell % 2 = 0").join(cells, ["space", "cell"])
+    return in_cores.select("vec_id", (F.col("n_hosts") - 1).alias("n_links"), "reaches")
+
+
+def _tiles(members: DataFrame, cells: DataFrame, tile_rows: int) -> DataFrame:
+    """Cut each cell's hosts and visitors into blocks, and copy each block to meet the others."""
+    is_host = F.col("is_host")
+    hosts, visitors = (F.ceil(F.col(count) / tile_rows) for count in ("n_hosts", "n_visitors"))
+    n_own = F.when(is_host, hosts).otherwise(visitors)
+    n_other = hosts + visitors - n_own
     own, other = F.pmod(F.xxhash64("vec_id"), n_own), F.col("other")
     return (
-        members.drop("visits")
-        .join(blocks.where("host_blocks > 0 AND visitor_blocks > 0"), ["space", "cell"])
+        members.join(cells.where("n_hosts > 0 AND n_visitors > 0"), ["space", "cell"])
         .withColumn("other", F.explode(F.sequence(F.lit(0), n_other - 1)))
         .select(
             "space",

@@ -72,7 +72,7 @@ def likeness(one: Column, other: Column) -> Column:
 
 
 def close_pairs(
-    prints: DataFrame, radius: int = 3, blocks: int = 6, tile_rows: int = 2048
+    prints: DataFrame, hold: Stage, radius: int = 3, blocks: int = 6, tile_rows: int = 2048
 ) -> DataFrame:
     """Every pair of distinct fingerprints within ``radius`` bits: ``low``, ``high``, ``distance``.
 
@@ -87,7 +87,7 @@ def close_pairs(
     value = F.col("fingerprint")
     keys = F.posexplode(F.array(*(value.bitwiseAND(mask) for mask in masks))).alias("table", "key")
     entries = prints.select(value).dropna().distinct().select(value, keys)
-    shared = entries.groupBy("table", "key").count().where("count > 1")
+    shared = hold(entries.groupBy("table", "key").count().where("count > 1"))
     n_parts = F.ceil(F.col("count") / tile_rows)
     spread = entries.join(shared, ["table", "key"]).select(
         "table",
@@ -125,7 +125,7 @@ def hamming_classes(prints: DataFrame, radius: int = 3, blocks: int = 6) -> Data
             .agg(F.min("doc_id").alias("node"), F.count("*").alias("copies"))
         )
         pairs = hold(
-            close_pairs(distinct, radius, blocks)
+            close_pairs(distinct, hold, radius, blocks)
             .join(distinct.toDF("low", "low_node", "low_copies"), "low")
             .join(distinct.toDF("high", "high_node", "high_copies"), "high")
         )
