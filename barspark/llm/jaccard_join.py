@@ -20,7 +20,7 @@ from barspark.llm.batches import Step, flat_bytes, map_batches, map_texts, whole
 from barspark.llm.components import least_reachable
 from barspark.llm.minhash import JaccardSearch
 from barspark.llm.rows import identified, texts_of
-from barspark.runtime.workspace import stage, staging
+from barspark.runtime.workspace import Stage, stage, staging
 
 _TILE = ("bucket", "band", "low_block", "high_block")
 _PAIRS_AT_ONCE = 1 << 14
@@ -45,7 +45,7 @@ def jaccard_classes(docs: DataFrame, search: JaccardSearch = JaccardSearch()) ->
                 F.min("doc_id").alias("doc_id"), F.count("*").alias("copies")
             )
         )
-        plausible = hold(_pruned(_tiles(originals, search), search))
+        plausible = hold(_pruned(_tiles(originals, search, hold), search))
         fetched = plausible.join(originals.join(texts, "doc_id"), "doc_id")
         linked = hold(_verified(fetched.select("*", F.inline("tiles")).drop("tiles"), search))
         components = least_reachable(linked.select("doc_id", "reaches"), hold)
@@ -76,7 +76,7 @@ def _sketches(texts: DataFrame, search: JaccardSearch) -> DataFrame:
     return map_texts(texts, sketch, "doc_id long, n_shingles long, digest binary, signature binary")
 
 
-def _tiles(originals: DataFrame, search: JaccardSearch) -> DataFrame:
+def _tiles(originals: DataFrame, search: JaccardSearch, hold: Stage) -> DataFrame:
     """Each signature once for every tile that it is in, of the buckets that hold several."""
     width = 2 * search.band_rows
     bands = (F.substring("signature", band * width + 1, width) for band in range(search.bands))
@@ -84,7 +84,7 @@ def _tiles(originals: DataFrame, search: JaccardSearch) -> DataFrame:
     members = originals.select("doc_id", "n_shingles", buckets)
     size = F.count("*")
     load = F.greatest(size / search.block_texts, F.sum("n_shingles") / search.block_shingles)
-    shared = (
+    shared = hold(
         members.groupBy("bucket", "band")
         .agg(size.alias("size"), F.least(F.ceil(load), size).alias("n_blocks"))
         .where("size > 1")
