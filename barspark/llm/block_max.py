@@ -78,13 +78,15 @@ def _search(index: BlockMaxIndex, queries: Sparse, k: int) -> tuple[np.ndarray,
         searching = searching[(ceiling > 0) & (ceiling >= scores[searching, -1])]
         if not len(searching):
             break
-        blocks = next_block[searching]
-        numbers = blocks[:, None] * index.block_size + np.arange(index.block_size)
-        rivals = np.hstack((examples[searching], numbers))
-        products = np.hstack((scores[searching], _block_scores(index, queries.take(searching), blocks)))
+        products = _block_scores(index, queries.take(searching), next_block[searching])
+        competes = products.max(axis=1) >= scores[searching, -1]
+        rows = searching[competes]
+        numbers = next_block[rows, None] * index.block_size + np.arange(index.block_size)
+        rivals = np.hstack((examples[rows], numbers))
+        products = np.hstack((scores[rows], products[competes]))
         best = np.lexsort((rivals, -products))[:, :k]
-        examples[searching] = np.take_along_axis(rivals, best, axis=1)
-        scores[searching] = np.take_along_axis(products, best, axis=1)
+        examples[rows] = np.take_along_axis(rivals, best, axis=1)
+        scores[rows] = np.take_along_axis(products, best, axis=1)
     return examples, scores
 
 

@@ -2,14 +2,16 @@
 
 A few words decide whether a text is toxic, and over all its words a text's nearest neighbours would
 only share its topic. Texts are therefore compared on the terms that the labels show to mark toxic
-ones (Yang and Pedersen, 1997), by the exact cosine of their TF-IDF vectors. Clean examples that use
-such terms vote as well.
+ones (Yang and Pedersen, 1997), by the exact cosine of their TF-IDF vectors. One further dimension
+stands for all the rest of a text, so that a stray term in a long text is far from the same term in
+a tirade. Clean examples that use such terms vote as well.
 """
 
 import string
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -17,7 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from barspark.llm.arrays import offsets_of
+from barspark.llm.arrays import offsets_of, run_bounds
 from barspark.llm.batches import byte_set, map_batches, map_texts, nested, split_words
 from barspark.llm.block_max import BlockMaxIndex, Sparse, build_index, nearest
 from barspark.llm.rows import identified, texts_of
@@ -29,8 +31,11 @@ _WORD_BYTES = byte_set((string.digits + string.ascii_lowercase).encode() + bytes
 # Punctuation outside ASCII that clings to words.
 _OUTER_MARKS = "“”„‘’«»…–—¡¿"
 
-# A longer word also counts as its first letters, which joins its inflections in any language.
-_STEM_LETTERS = 4
+# A word also counts as its beginnings of these lengths, which joins inflections in any language.
+_STEM_LETTERS = range(4, 9)
+
+# The rest of a vector counts like one term that every word is, with this IDF.
+_REST_WEIGHT = 0.5
 
 # The base rate votes with this weight, so that a few distant neighbours decide little.
 _PRIOR_WEIGHT = 0.5
@@ -42,13 +47,15 @@ class ToxicitySettings:
 
     ``max_examples`` labelled rows are sampled by a hash of their id, and indexed as far as
     ``max_postings`` allows. At most ``max_terms`` terms are used, each with a likelihood-ratio
-    statistic of at least ``min_association``; the default is significant at 1 in 100,000.
+    statistic of at least ``min_association`` (the default is significant at 1 in 100,000) and at
+    least ``min_lift`` times as common among toxic examples as among clean ones.
     """
 
     max_examples: int = 50_000
     max_postings: int = 2_000_000
     max_terms: int = 4096
     min_association: float = 19.5
+    min_lift: float = 3.0
     neighbours: int = 15
 
 
@@ -138,35 +145,53 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
 
 def tf_idf(texts: pa.Array, vocabulary: pa.Array, idf: np.ndarray) -> Sparse:
-    """Unit vectors of ``(1 + ln tf) * idf`` over the vocabulary."""
-    text, term, frequency = _counted(*_known_terms(texts, vocabulary))
-    weights = (1 + np.log(frequency)) * idf[term]
+    """Unit vectors of ``sqrt(tf) * idf``, and then the rest; empty without any known term."""
+    found = _terms(texts)
+    text, term, frequency = _counted(*found.occurrences(pc.index_in(found.terms, vocabulary)))
+    ends, marked = run_bounds(text)[1:], np.unique(text)
+    rest = _REST_WEIGHT * np.sqrt(np.bincount(found.text)[marked])
+    weights = np.insert(np.sqrt(frequency) * idf[term], ends, rest)
+    text, term = np.insert(text, ends, marked), np.insert(term, ends, len(vocabulary))
     weights /= np.sqrt(np.bincount(text, weights**2))[text]
     return Sparse(np.searchsorted(text, np.arange(len(texts) + 1)), term, weights)
 
 
-def _terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, pa.Array, pa.Array]:
-    """Each word's text and spelling by number, and each spelling's term and stem, if it has one."""
+class _Terms(NamedTuple):
+    """Each word's ``text`` and ``spelling`` by number, and the spellings' terms.
+
+    ``terms`` holds all the spellings whole, and then their stems of each length, or null.
+    """
+
+    text: np.ndarray
+    spelling: np.ndarray
+    terms: pa.Array
+
+    def occurrences(self, numbers: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The text and the number of each occurrence of those ``terms`` that have a number."""
+        by_spelling = numbers.fill_null(-1).to_numpy().reshape(1 + len(_STEM_LETTERS), -1)
+        words = np.flatnonzero((by_spelling >= 0).any(axis=0)[self.spelling])
+        found = by_spelling.take(self.spelling[words], axis=1)
+        return self.text[words][(found >= 0).nonzero()[1]], found[found >= 0]
+
+
+def _terms(texts: pa.Array) -> _Terms:
     words = split_words(pc.utf8_lower(texts), _WORD_BYTES)
     spellings = words.values.dictionary_encode()
     whole = pc.utf8_trim(spellings.dictionary, _OUTER_MARKS)
-    stems = pc.binary_join_element_wise(pc.utf8_slice_codeunits(whole, 0, _STEM_LETTERS), "", "*")
-    stems = pc.if_else(pc.greater(pc.utf8_length(whole), _STEM_LETTERS), stems, None)
-    text = np.repeat(np.arange(len(texts)), np.diff(words.bounds))
-    return text, spellings.indices.to_numpy(), whole, stems
+    n_letters = pc.utf8_length(whole)
 
+    def stems(length: int) -> pa.Array:
+        longer = pc.if_else(pc.greater(n_letters, length), whole, None)
+        return pc.binary_join_element_wise(pc.utf8_slice_codeunits(longer, 0, length), "", "*")
 
-def _occurrences(
-    text: np.ndarray, spelling: np.ndarray, numbers: pa.Array
-) -> tuple[np.ndarray, np.ndarray]:
-    """The text and number of each term; ``numbers`` are the spellings' and then their stems'."""
-    terms = numbers.fill_null(-1).to_numpy().reshape(2, -1).take(spelling, axis=1)
-    return text[(terms >= 0).nonzero()[1]], terms[terms >= 0]
+    text = np.repeat(np.arange(len(texts)), np.diff(words.bounds))
+    terms = pa.concat_arrays([whole, *map(stems, _STEM_LETTERS)])
+    return _Terms(text, spellings.indices.to_numpy(), terms)
 
 
 def _known_terms(texts: pa.Array, vocabulary: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    text, spelling, *terms = _terms(texts)
-    return _occurrences(text, spelling, pc.index_in(pa.concat_arrays(terms), vocabulary))
+    found = _terms(texts)
+    return found.occurrences(pc.index_in(found.terms, vocabulary))
 
 
 def _counted(text: np.ndarray, term: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -180,9 +205,9 @@ def _marking_terms(examples: DataFrame, settings: ToxicitySettings) -> pa.Array:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         for batch in batches:
-            text, spelling, *terms = _terms(batch["text"])
-            distinct = pa.concat_arrays(terms).dictionary_encode()
-            text, term, _ = _counted(*_occurrences(text, spelling, distinct.indices))
+            found = _terms(batch["text"])
+            distinct = found.terms.dictionary_encode()
+            text, term, _ = _counted(*found.occurrences(distinct.indices))
             in_toxic = np.bincount(term, batch["toxic"].to_numpy()[text]).astype(np.int64)
             yield distinct.dictionary, np.bincount(term), in_toxic
 
@@ -191,9 +216,10 @@ def _marking_terms(examples: DataFrame, settings: ToxicitySettings) -> pa.Array:
     n, toxic = F.sum("n"), F.sum("toxic")
     apart = _log_likelihood(toxic, n) + _log_likelihood(n_toxic - toxic, n_all - n)
     statistic = 2 * (apart - _log_likelihood(F.lit(n_toxic), F.lit(n_all)))
+    is_lifted = toxic * (n_all - n_toxic) >= settings.min_lift * (n - toxic) * n_toxic
     strongest = (
         counts.groupBy("term")
-        .agg(F.when(toxic * n_all > n * n_toxic, statistic).alias("association"))
+        .agg(F.when(is_lifted, statistic).alias("association"))
         .where(F.col("association") >= settings.min_association)
         .orderBy(F.desc("association"), "term")
         .limit(settings.max_terms)
@@ -229,12 +255,13 @@ def _sparse(vectors: pa.ListArray) -> Sparse:
 
 
 def _indexed(examples: pa.Table, vocabulary: pa.Array, idf: np.ndarray, k: int) -> ToxicityModel:
-    """Examples with the same heaviest term share blocks, which lets searches skip the others."""
+    """Examples are ordered by their heaviest term and their rest, so that blocks are uniform."""
     vectors = _sparse(examples["vector"].combine_chunks())
-    by_weight = np.lexsort((-vectors.weights, vectors.owners()))
-    heaviest = np.append(vectors.terms[by_weight], 0)[vectors.bounds[:-1]]
+    by_weight = np.lexsort((-vectors.weights, vectors.terms == len(vocabulary), vectors.owners()))
     has_terms = np.diff(vectors.bounds) > 0
-    order = np.lexsort((examples["luck"].to_numpy(), heaviest * has_terms, ~has_terms))
+    heaviest = np.append(vectors.terms[by_weight], 0)[vectors.bounds[:-1]] * has_terms
+    rest = np.append(0, vectors.weights)[vectors.bounds[1:]] * has_terms
+    order = np.lexsort((examples["luck"].to_numpy(), rest, heaviest, ~has_terms))
     doc_ids, toxic = (examples[name].to_numpy()[order] for name in ("doc_id", "toxic"))
     index = build_index(vectors.take(order[: has_terms.sum()]))
     return ToxicityModel(vocabulary, idf, index, doc_ids, toxic, k)
