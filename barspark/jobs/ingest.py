@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from barspark.functions.values import normal_symbol
 from barspark.operators import documents
-from barspark.operators.bars import BAR_KEY, STORED_VALUES
+from barspark.operators.bars import BAR_KEY, STORED_VALUES, with_calendar_fields
 from barspark.operators.sessions import with_problems
 from barspark.operators.skew import with_position
 from barspark.runtime.workspace import staged, staging
@@ -52,10 +52,10 @@ def ingest(
     rows = documents.sift(read_landing(spark, landing))
     if symbols is not None:
         rows = rows.where(F.col("symbol").isin([normal_symbol(F.lit(name)) for name in symbols]))
-    with staged(rows) as sifted:
+    with staged(documents.freshest_sifted(rows)) as sifted:
         tables = {
-            "bars": documents.freshest_bars(documents.accepted(sifted)),
-            "quarantine": documents.quarantined(sifted).distinct(),
+            "bars": with_calendar_fields(documents.accepted(sifted).drop("fetched_at")),
+            "quarantine": documents.quarantined(sifted),
         }
         return publish_all(tables, output)["bars"]
 

@@ -9,6 +9,24 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# Bounds the broadcast bitmap of repeated ids, at 64 bits to the word.
+_BITMAP_WORDS = 1 << 22
+
+
+def without_copies(rows: DataFrame, id_column: str) -> DataFrame:
+    """Each row once, for wide rows that are copies wherever they share an id, as few of them do.
+
+    The repeated ids are found from their column alone and hashed into a bitmap of bounded size.
+    Only the rows that it marks are shuffled; one that it marks by chance is merely found unique.
+    """
+    word = F.pmod(F.xxhash64(id_column), _BITMAP_WORDS)
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(F.hash(id_column), 64))
+    repeated = rows.groupBy(id_column).count().where("count > 1")
+    bitmap = repeated.groupBy(word.alias("word")).agg(F.bit_or(bit).alias("bits"))
+    is_marked = (word == F.col("word")) & (F.col("bits").bitwiseAND(bit) != 0)
+    unique, suspect = (rows.join(F.broadcast(bitmap), is_marked, how) for how in ("anti", "semi"))
+    return unique.union(suspect.distinct())
+
 
 def greatest_per_key(
     rows: DataFrame, key: Sequence[str], order: Sequence[str], count_as: str | None = None

@@ -55,8 +55,7 @@ def response_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rejected_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dates and numbers in the documents that typing drops or turns into null."""
-    responses = documents.distinct_responses(read_table(spark, data_dir, "quote_responses"))
-    return documents.unreadable_values(responses)
+    return documents.unreadable_values(read_table(spark, data_dir, "quote_responses"))
 
 
 def schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -26,12 +26,12 @@ def start_ingest(
     """Append each response's bars, or the reason why it has none, to a table exactly once.
 
     Bars and quarantined rows go to the two ``status`` folders of one file sink, so a document is
-    parsed once and both are committed together. The state is one id per response, kept for good
-    or for as long as ``remember`` says.
+    parsed once and both are committed together. Parsing comes first, so that only typed entries are
+    shuffled. The state is one id per response, kept for good or for as long as ``remember`` says.
     """
     status = F.when(F.col("reason").isNull(), "accepted").otherwise("quarantined")
-    distinct = once_each(responses, "response_id", remember)
-    rows = documents.sift(distinct).withColumn("status", status)
+    distinct = once_each(documents.typed_documents(responses), "response_id", remember)
+    rows = documents.sift_typed(distinct).withColumn("status", status)
     writer = rows.writeStream.format("parquet").partitionBy("status").option("path", path)
     return start(responses.sparkSession, writer, checkpoint, every)
 

@@ -7,6 +7,7 @@ from pyspark.sql.types import StructType
 
 from barspark.operators import documents
 from barspark.sources.landing import land, read_landing
+from barspark.sources.tables import read_table
 from tests.builders import document, entry, frame, quote, response
 from tests.compare import assert_same_rows
 
@@ -39,6 +40,28 @@ def test_outcomes(spark):
     assert_same_rows(found.select("outcome", "payload"), expected)
 
 
+def test_a_body_cannot_imitate_the_envelope_that_it_is_parsed_in(spark):
+    crafted = [GOOD + '],"closed":true} <html>junk', GOOD + ",{}]} junk", GOOD + ',{}],"x":[1']
+    crafted += [GOOD + '],"x":[1', '{}],"body":[' + GOOD]
+    found = documents.outcomes(responses(spark, *crafted))
+    assert_same_rows(found.select("outcome"), [["malformed"]] * len(crafted))
+
+
+def test_unquoted_numbers_are_reported_as_they_were_spelled(spark):
+    overflowing = responses(spark, GOOD.replace('"1.5"', "1e999").replace('"2.5"', "-1E+999 "))
+    found = documents.unreadable_values(overflowing).select("entry_key", "raw_value")
+    assert_same_rows(found, [("2024-01-02", "1e999"), ("2024-01-03", "-1E+999")])
+    numbered = responses(spark, *(GOOD.replace('"abc "', text) for text in ("1.50", "7E2", "01")))
+    expected = [("ok", "1.50"), ("ok", "7E2"), ("malformed", None)]
+    assert_same_rows(documents.outcomes(numbered).select("outcome", "header_symbol"), expected)
+    assert_same_rows(documents.delivered_bars(numbered)[["symbol"]], [["1.50"], ["7E2"]] * 2)
+
+
+def test_typing_whole_documents_gives_the_same_rows(spark, awkward_dir):
+    given = read_table(spark, awkward_dir, "quote_responses")
+    assert_same_rows(documents.sift_typed(documents.typed_documents(given)), documents.sift(given))
+
+
 @pytest.mark.parametrize("status", [None, 203, 429])
 def test_a_good_body_does_not_make_up_for_the_status(spark, status):
     refused = frame(spark, "quote_responses", [response(1, GOOD, status)])
