@@ -29,6 +29,7 @@ _FOLDERS = {
     "checkpoint": "where the stream keeps its progress",
     "data": "the input tables",
     "documents": "the saved documents",
+    "flat": "the bar table that another program wrote",
     "history": "the published history that takes corrections",
     "landing": "the raw responses of the quote service",
     "models": "the saved models",
@@ -94,6 +95,12 @@ def _watch(options: Namespace) -> None:
     start_load(responses, store, options.checkpoint, options.every).awaitTermination()
 
 
+def _take_over(options: Namespace) -> None:
+    """Start a Parquet store from a flat bar table that another program wrote."""
+    rows = ParquetBarStore(build_session(), options.store).take_over(options.flat)
+    print(f"took over {rows.count()} rows")
+
+
 def _compact(options: Namespace) -> None:
     """Publish a Parquet store's bars once each, and set aside rows without a symbol or date."""
     stored = _read_store(build_session(), options.store)
@@ -197,6 +204,7 @@ def _parser() -> argparse.ArgumentParser:
     watch = add("watch", _watch, "landing", "store", "checkpoint")
     watch.add_argument("--every", help='such as "1 minute"; without it, catch up and stop')
 
+    add("take-over", _take_over, "flat", "store")
     add("compact", _compact, "store", "output")
     add("merge", _merge, "landing", "store", "history")
     add("train", _train, "store", "models")

@@ -3,15 +3,25 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from barspark.functions.values import normal_symbol
-from barspark.operators.bars import BAR_KEY, FRESHNESS, STORED_VALUES
-from barspark.operators.indicators import DAILY, STANDARD, with_indicators
+from barspark.functions.dates import month_start
+from barspark.functions.values import finite, normal_symbol
+from barspark.operators.bars import (
+    BAR_KEY,
+    FRESHNESS,
+    STORED_VALUES,
+    compact_history,
+    current_bars,
+    keyed_rows,
+)
+from barspark.operators.indicators import DAILY, STANDARD, newest_rows, with_indicators
 from barspark.operators.keys import greatest_per_key, least_per_key
 from barspark.operators.partitioning import gather_by
 
 # The order in which responses count as having arrived.
 ARRIVAL = ("fetched_at", "response_id")
 
+MAX_BROADCAST_MARKS = 1_000_000
+
 
 def watermarks_with_counts(stored: DataFrame) -> DataFrame:
     """Per symbol of a stored table: its latest date, and how many rows and dates it has."""
@@ -28,6 +38,17 @@ def watermarks(stored: DataFrame) -> DataFrame:
     return watermarks_with_counts(stored).select("symbol", "watermark")
 
 
+def period_totals(stored: DataFrame) -> DataFrame:
+    """Per month of a stored table, or ``undated``: its rows, symbols and sums of finite values."""
+    month = F.substring_index(F.col("trade_date").cast("string"), "-", 2)
+    return stored.groupBy(F.coalesce(month, F.lit("undated")).alias("period")).agg(
+        F.count("*").alias("n_rows"),
+        F.count_distinct(F.nullif(normal_symbol("symbol"), F.lit(""))).alias("n_symbols"),
+        F.sum(finite(F.col("close_price"))).alias("close_sum"),
+        F.sum(finite(F.col("volume"))).alias("volume_sum"),
+    )
+
+
 def newer_than(bars: DataFrame, marks: DataFrame) -> DataFrame:
     """The bars dated after their symbol's watermark; all of a symbol's bars if it has none.
 
@@ -37,6 +58,15 @@ def newer_than(bars: DataFrame, marks: DataFrame) -> DataFrame:
     return bars.join(marks, "symbol", "left").where(is_new).select(*bars.columns)
 
 
+def skip_old_early(rows: DataFrame, marks: DataFrame) -> DataFrame:
+    """Drop rows up to their symbol's watermark where they are read, before any shuffle.
+
+    Only a bounded number of watermarks is broadcast, and the rows of all other symbols pass. So
+    this saves work, and an exact step must still follow it.
+    """
+    return newer_than(rows, F.broadcast(marks.limit(MAX_BROADCAST_MARKS)))
+
+
 def first_deliveries(deliveries: DataFrame) -> DataFrame:
     """Each symbol and date as the earliest response to bring it had it."""
     return least_per_key(deliveries.select(*BAR_KEY, *STORED_VALUES, *ARRIVAL), BAR_KEY, ARRIVAL)
@@ -142,6 +172,35 @@ def new_indicators(history: DataFrame, bars: DataFrame) -> DataFrame:
     return indicators_reached_by(extend_history(history, bars), "is_new")
 
 
+def history_ends(stored: DataFrame) -> DataFrame:
+    """Per symbol: its ``watermark``, and a date ``out_of_reach`` of every later bar's windows.
+
+    A month's dates are counted as a bit set, so each task sends on one row per symbol and month.
+    """
+    day = F.call_function("shiftleft", F.lit(1).cast("long"), F.day("trade_date"))
+    months = keyed_rows(stored).groupBy("symbol", month_start("trade_date").alias("month"))
+    counted = months.agg(F.max("trade_date").alias("last"), F.bit_count(F.bit_or(day)).alias("n"))
+    n_later = F.sum("n").over(Window.partitionBy("symbol").orderBy(F.desc("month"))) - F.col("n")
+    is_out_of_reach = F.col("n_later") >= STANDARD.lookback
+    return counted.withColumn("n_later", n_later).groupBy("symbol").agg(
+        F.max("last").alias("watermark"),
+        F.max(F.when(is_out_of_reach, F.col("last"))).alias("out_of_reach"),
+    )
+
+
+def new_bars_and_context(
+    stored: DataFrame, feed: DataFrame, ends: DataFrame
+) -> tuple[DataFrame, DataFrame]:
+    """The feed's bars after the ``history_ends``, and the stored bars that their windows reach."""
+    marks = ends.select("symbol", "watermark")
+    deliveries = skip_old_early(keyed_rows(feed, STORED_VALUES, FRESHNESS), marks)
+    new = newer_than(current_bars(deliveries), marks)
+    horizons = ends.select("symbol", F.col("out_of_reach").alias("watermark"))
+    recent = compact_history(skip_old_early(keyed_rows(stored, STORED_VALUES), horizons))
+    needed = recent.join(new.select("symbol").distinct(), "symbol", "left_semi")
+    return new, newest_rows(needed, STANDARD.lookback).drop("recency")
+
+
 def restated_indicators(merged: DataFrame) -> DataFrame:
     """The indicators that the inserted and updated bars of a merged history reach."""
     marked = merged.withColumn("is_changed", F.col("merge_action") != "kept")

@@ -32,6 +32,17 @@ FROM ({after_watermarks(INGEST_DOCUMENTS)})"""
 
 INCREMENTAL_LOAD = f"SELECT * FROM stored_bars UNION ALL {_APPENDED}"
 
+STORE_TAKEOVER = f"""
+SELECT coalesce(strftime(trade_date, '%Y-%m'), 'undated') AS period,
+       count(*) FILTER (NOT is_new) AS n_before, count(*) AS n_after,
+       count(DISTINCT nullif(upper(trim(symbol, ' ')), '')) AS n_symbols,
+       sum(close_price) FILTER (isfinite(close_price)) AS close_sum,
+       sum(volume) FILTER (isfinite(volume)) AS volume_sum
+FROM (SELECT symbol, trade_date, close_price, volume, false AS is_new FROM stored_bars
+      UNION ALL SELECT symbol, trade_date, close_price, volume, true
+      FROM ({after_watermarks(FEED_BARS)}))
+GROUP BY period"""
+
 POLLING_REPLAY = f"""
 WITH bars AS ({after_watermarks(DELIVERED_BARS)}),
 runs AS (

@@ -52,7 +52,7 @@ def stream_indicator_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     table, checkpoint = _new_stream_folders(spark)
     with replayed(_deliveries(spark, data_dir, ["close_price"])) as feed:
         bars.start_indicator_snapshot(feed, table, checkpoint).awaitTermination()
-    return read_published(spark, table).drop("recent_bars")
+    return read_published(spark, table).drop("recent_bars", "symbol_bucket")
 
 
 def stream_forecast_scoring(spark: SparkSession, data_dir: str) -> DataFrame:

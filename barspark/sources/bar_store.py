@@ -1,10 +1,12 @@
 """The append-only table of stored bars, as Parquet folders by year and month."""
 
 import logging
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from barspark.operators import incremental
@@ -15,6 +17,8 @@ from barspark.sources.append_only import STRICT_READ, append_missing, read_appen
 from barspark.sources.layouts import BY_MONTH, MONTH
 from barspark.sources.tables import SCHEMAS
 
+_TAKEOVER_MARKERS = ("_TAKEOVER_BEGUN", "_TAKEOVER_VERIFIED")
+
 _log = logging.getLogger(__name__)
 
 
@@ -51,9 +55,38 @@ class ParquetBarStore:
         return read_appended(self.spark, self.path, StructType.fromDDL(declared))
 
     def append(self, rows: DataFrame) -> None:
-        """Append rows just as they are, such as those of a table that this store takes over."""
+        """Append rows just as they are."""
         BY_MONTH.write(rows, self.path, mode="append")
 
+    def take_over(self, flat_table: str) -> DataFrame:
+        """Fill this new store with every row of a table that another program wrote; return them.
+
+        Only the calendar fields are derived afresh, and that table is never changed. The store
+        refuses loads until it is proved to hold exactly those rows. A takeover that stopped can be
+        run again, and one that has finished does nothing more.
+        """
+        found = self.spark.read.options(**STRICT_READ, mergeSchema=True).parquet(flat_table)
+        if set(found.dtypes) != set(self.read().dtypes):
+            raise ValueError(f"{flat_table} does not have the columns {SCHEMAS['stored_bars']}")
+        rows = with_calendar_fields(found).select(*STORED_COLUMNS)
+        begun, verified = (f"{self.path}/{name}" for name in _TAKEOVER_MARKERS)
+        if not files.exists(self.spark, begun):
+            if files.child_names(self.spark, self.path):
+                raise ValueError(f"a takeover needs a new store, and {self.path} is not empty")
+            files.create_text(self.spark, begun, flat_table)
+            self.append(rows)
+        elif files.read_text(self.spark, begun) != flat_table:
+            raise ValueError(f"{self.path} has taken over another table")
+        elif files.exists(self.spark, verified):
+            return rows
+        else:
+            self.append(rows.exceptAll(self.read()))
+        sides = rows.withColumn("n", F.lit(1)).union(self.read().withColumn("n", F.lit(-1)))
+        if sides.groupBy(*STORED_COLUMNS).agg(F.sum("n").alias("n")).where("n != 0").count():
+            raise ValueError(f"{self.path} does not hold exactly the rows of {flat_table}")
+        files.create_text(self.spark, verified)
+        return rows
+
     def watermarks(self) -> DataFrame:
         """Each stored symbol with its latest date. Raises if the path holds anything but bars."""
         self._check_content()
@@ -91,15 +124,26 @@ class ParquetBarStore:
 
     def _check_content(self) -> None:
         """A declared schema would read a foreign table as all nulls, and so as an empty store."""
+        markers = (f"{self.path}/{name}" for name in _TAKEOVER_MARKERS)
+        begun, verified = (files.exists(self.spark, marker) for marker in markers)
+        if begun and not verified:
+            raise ValueError(f"the takeover into {self.path} has not finished; run it again")
         folder = self.path
         for column in MONTH:
-            names = files.child_names(self.spark, folder)
-            if not names:
+            paths = [f"{folder}/{name}" for name in files.child_names(self.spark, folder)]
+            laid_out = [path for path in paths if path.startswith(f"{folder}/{column}=")]
+            # An empty table that Spark wrote is one loose file with the columns and no rows.
+            loose = sorted({*paths} - {*laid_out})
+            if loose and not self._with_columns(loose, STORED_COLUMNS).isEmpty():
+                raise ValueError(f"{self.path} is not laid out by month; let a store take it over")
+            if not laid_out:
                 return
-            if not all(name.startswith(f"{column}=") for name in names):
-                raise ValueError(f"{self.path} is not laid out by {' and '.join(MONTH)}")
-            folder = f"{folder}/{names[0]}"
+            folder = laid_out[0]
         if files.child_names(self.spark, folder):
-            found = self.spark.read.options(**STRICT_READ).parquet(folder).columns
-            if lacking := set(STORED_COLUMNS) - {*found, *MONTH}:
-                raise ValueError(f"{self.path} lacks the columns {sorted(lacking)}")
+            self._with_columns([folder], {*STORED_COLUMNS} - {*MONTH})
+
+    def _with_columns(self, paths: Sequence[str], columns: Iterable[str]) -> DataFrame:
+        rows = self.spark.read.options(**STRICT_READ).parquet(*paths)
+        if lacking := {*columns} - {*rows.columns}:
+            raise ValueError(f"{self.path} lacks the columns {sorted(lacking)}")
+        return rows

@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 
 MONTH = ("bar_year", "bar_month")
 
+# Part of the format of every table laid out by bucket, so it cannot change for an existing one.
+SYMBOL_BUCKETS = 16
+
 # Hadoop commits all task output that it finds under a job's attempt number, and Spark leaves that
 # number at 0. Without one of its own, an append would also commit what a killed one left behind.
 _ATTEMPT_NUMBER = "mapreduce.job.application.attempt.id"
@@ -36,6 +39,11 @@ class Layout(NamedTuple):
         return table.where(folder.isin([name for (name,) in names]))
 
 
+def with_symbol_bucket(rows: DataFrame) -> DataFrame:
+    """Add the column that names a row's folder in the layout ``BY_BUCKET``."""
+    return rows.withColumn("symbol_bucket", F.pmod(F.hash("symbol"), SYMBOL_BUCKETS))
+
+
 def newest_first(bars: DataFrame) -> DataFrame:
     """Sort each partition by month and, within a month, from the newest date to the oldest."""
     return bars.sortWithinPartitions(*MONTH, F.desc("trade_date"), "symbol")
@@ -54,7 +62,12 @@ def _gather_symbols(bars: DataFrame) -> DataFrame:
     return bars.repartition("symbol").sortWithinPartitions("symbol", "trade_date")
 
 
+def _gather_buckets(rows: DataFrame) -> DataFrame:
+    return rows.hint("rebalance", "symbol_bucket").sortWithinPartitions("symbol_bucket", "symbol")
+
+
 AS_IS = Layout()
+BY_BUCKET = Layout(("symbol_bucket",), _gather_buckets)
 BY_MONTH = Layout(MONTH, _gather_months)
 BY_DAY = Layout(("trade_date",), _gather_days)
 BY_SYMBOL = Layout(arrange=_gather_symbols)

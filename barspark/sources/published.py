@@ -74,7 +74,7 @@ def upsert(
     parts = current.parts if current else ()
     whole_key = [*dict.fromkeys((*key, *layout.folders))]
     manifest = _Manifest(changes.schema.jsonValue(), parts, whole_key, precedence)
-    written = _add_part(changes, path, AS_IS, manifest)
+    written = _add_part(changes, path, layout, manifest)
     if len(parts) >= max_parts:
         _merge_small_parts(spark, path, layout)
     return written

@@ -24,12 +24,21 @@ SCHEMAS = {
     ),
     "watchlist": "watch_id bigint, symbol string, added_on date, removed_on date",
     "market_sessions": "session_date date, opens_at timestamp_ntz, closes_at timestamp_ntz",
+    "corporate_actions": (
+        "notice_id bigint, symbol string, effective_date date, split_ratio double, "
+        "dividend double, announced_at timestamp_ntz"
+    ),
 }
 
 
+def table_path(data_dir: str, name: str) -> str:
+    """Where an input table lies, as a file or a folder."""
+    return f"{data_dir}/{name}.parquet"
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read ``<data_dir>/<name>.parquet``, a file or a folder, without inferring its schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+    """Read an input table without inferring its schema."""
+    return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:

@@ -7,7 +7,6 @@ gives the same table for any order of arrival and any repetition of a batch.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
 
 from barspark.jobs.models import read_trained
 from barspark.operators import scoring
@@ -20,10 +19,10 @@ from barspark.operators.bars import (
     keyed_rows,
     with_calendar_fields,
 )
-from barspark.operators.incremental import indicators_reached_by, with_fresher_bars
+from barspark.operators.incremental import indicators_reached_by, skip_old_early, with_fresher_bars
 from barspark.operators.indicators import PRICE_INDICATORS, latest_indicators
 from barspark.operators.keys import greatest_per_key
-from barspark.sources.layouts import BY_MONTH
+from barspark.sources.layouts import BY_BUCKET, BY_MONTH, with_symbol_bucket
 from barspark.sources.published import create_if_absent, read_published, upsert
 from barspark.streaming.runner import start_per_batch
 
@@ -56,13 +55,13 @@ def start_indicator_snapshot(
 
     def snapshot(bars: DataFrame) -> DataFrame:
         latest = latest_indicators(bars, also=[recent_bars])
-        return latest.select(*BAR_KEY, "close_price", *PRICE_INDICATORS, "recent_bars")
+        columns = (*BAR_KEY, "close_price", *PRICE_INDICATORS, "recent_bars")
+        return with_symbol_bucket(latest.select(*columns))
 
     def update(batch: DataFrame) -> None:
-        snapshots = read_published(batch.sparkSession, path, matching=_symbols(batch))
-        known = snapshots.select("symbol", F.inline("recent_bars"))
+        known = _rows_of_symbols(path, batch).select("symbol", F.inline("recent_bars"))
         arrived = greatest_per_key(batch, BAR_KEY, FRESHNESS)
-        upsert(snapshot(with_fresher_bars(known, arrived)), path, ["symbol"])
+        upsert(snapshot(with_fresher_bars(known, arrived)), path, ["symbol"], layout=BY_BUCKET)
 
     create_if_absent(feed.sparkSession, path, snapshot(deliveries).schema)
     return start_per_batch(deliveries, update, checkpoint, every)
@@ -77,22 +76,29 @@ def start_scoring(
     """
     models, tail = read_trained(feed.sparkSession, model_dir)
     deliveries = keyed_rows(feed, STORED_VALUES, FRESHNESS)
+    trained_through = models.select("symbol", F.col("trained_through").alias("watermark"))
 
     def update(batch: DataFrame) -> None:
-        symbols = _symbols(batch)
-        scored_before = read_published(batch.sparkSession, path, matching=symbols)
-        known = tail.join(symbols, "symbol", "left_semi").unionByName(
-            scored_before.drop("prediction"), allowMissingColumns=True
+        recent = skip_old_early(batch, trained_through)
+        known = tail.join(_symbols(recent), "symbol", "left_semi").unionByName(
+            _rows_of_symbols(path, batch).select(*batch.columns), allowMissingColumns=True
         )
-        arrived = scoring.after_training(greatest_per_key(batch, BAR_KEY, FRESHNESS), models)
+        arrived = scoring.after_training(greatest_per_key(recent, BAR_KEY, FRESHNESS), models)
         series = with_fresher_bars(known, arrived)
         scored = scoring.score(indicators_reached_by(series, "is_changed"), models)
-        upsert(scored.select(*batch.columns, "prediction"), path, BAR_KEY)
+        rows = with_symbol_bucket(scored.select(*batch.columns, "prediction"))
+        upsert(rows, path, BAR_KEY, layout=BY_BUCKET)
 
-    schema = StructType(list(deliveries.schema)).add("prediction", "double")
-    create_if_absent(feed.sparkSession, path, schema)
+    unscored = deliveries.withColumn("prediction", F.lit(None).cast("double"))
+    create_if_absent(feed.sparkSession, path, with_symbol_bucket(unscored).schema)
     return start_per_batch(deliveries, update, checkpoint, every)
 
 
+def _rows_of_symbols(path: str, batch: DataFrame) -> DataFrame:
+    """A bucketed table's rows for the symbols in a batch. No other bucket is opened."""
+    rows = read_published(batch.sparkSession, path, matching=_symbols(batch))
+    return BY_BUCKET.in_folders_of(with_symbol_bucket(batch), rows)
+
+
 def _symbols(rows: DataFrame) -> DataFrame:
     return rows.select("symbol").distinct()

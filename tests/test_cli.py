@@ -8,7 +8,7 @@ import pytest
 from barspark import cli
 from barspark.sources.landing import land, read_landing
 from barspark.sources.sql_store import embedded_database
-from tests.builders import document, entry, frame, quote
+from tests.builders import bar, day, document, entry, frame, quote
 from tests.compare import assert_same_rows
 
 
@@ -60,6 +60,13 @@ def test_training_scoring_and_repairing(run, deliver, tmp_path):
     assert run("superseded {}/compact/bars") == f"{tmp_path}/compact/bars/0000000001\n"
 
 
+def test_taking_over_a_flat_table_and_loading_on(spark, run, deliver, tmp_path):
+    frame(spark, "stored_bars", [bar("aaa", day(2), 1.0)] * 2).write.parquet(f"{tmp_path}/flat")
+    deliver(1, "AAA", range(5))
+    assert run("take-over --flat {}/flat --store {}/store") == "took over 2 rows\n"
+    assert run("load --landing {}/landing --store {}/store") == "appended 2 bars\n"
+
+
 def test_a_mistyped_store_is_not_taken_for_an_empty_one(run):
     with pytest.raises(SystemExit, match="no bar store"):
         run("train --store {}/absent --models {}/models")

@@ -11,7 +11,7 @@ from pyspark.ml.linalg import VectorUDT
 
 from barspark.jobs import analysis, ingest, maintenance, models
 from barspark.operators import incremental
-from barspark.plans import documents_sql, inputs_sql
+from barspark.plans import documents_sql, inputs_sql, loads_sql
 from barspark.plans.inputs import feed_bars, store_copy, stored_history
 from barspark.sources.bar_store import ParquetBarStore
 from barspark.sources.landing import land
@@ -179,11 +179,23 @@ def test_merging_again_changes_nothing(spark, awkward_dir, tmp_path):
 
 
 def test_refreshing_indicators_again_adds_nothing(spark, awkward_dir, tmp_path):
-    history, bars = stored_history(spark, awkward_dir), feed_bars(spark, awkward_dir)
-    first, second = (maintenance.refresh_indicators(history, bars, str(tmp_path)) for _ in range(2))
+    stored, feed = (read_table(spark, awkward_dir, name) for name in ("stored_bars", "bar_feed"))
+    first, second = (maintenance.refresh_indicators(stored, feed, str(tmp_path)) for _ in range(2))
     assert_same_rows(second, first)
 
 
+@pytest.mark.parametrize("broadcast_marks", [2, 1_000])
+def test_a_refresh_takes_only_the_bars_it_needs(spark, market_dir, monkeypatch, broadcast_marks):
+    monkeypatch.setattr(incremental, "MAX_BROADCAST_MARKS", broadcast_marks)
+    stored, feed = (read_table(spark, market_dir, name) for name in ("stored_bars", "bar_feed"))
+    new, context = incremental.new_bars_and_context(stored, feed, incremental.history_ends(stored))
+    expected = run_sql(loads_sql.INDICATOR_REFRESH, market_dir)
+    assert_same_rows(incremental.new_indicators(context, new)[expected.column_names], expected)
+    taken = Counter(row.symbol for row in context.collect())
+    assert max(taken.values()) == 99
+    assert taken.keys() <= set(expected["symbol"].to_pylist())
+
+
 def test_a_restated_table_equals_one_built_afresh(spark, data_dir, tmp_path):
     history = stored_history(spark, data_dir)
     bars = feed_bars(spark, data_dir).where("trade_date BETWEEN '2024-05-06' AND '2024-05-20'")

@@ -1,12 +1,15 @@
 """Published tables, append-only tables and working folders."""
 
+from operator import not_
 from pathlib import Path
+from types import SimpleNamespace
 from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import functions as F
 
 from barspark.runtime import workspace
+from barspark.runtime.task_files import task_folder
 from barspark.sources.append_only import append_missing, read_appended
 from barspark.sources.layouts import BY_DAY, Layout
 from barspark.sources.published import (
@@ -115,3 +118,21 @@ def test_a_cluster_never_falls_back_on_a_local_folder():
     cluster.sparkContext.master = "yarn"
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         workspace.shared_root(cluster)
+
+
+def test_a_cluster_refuses_a_file_folder_that_its_executors_cannot_see(spark, monkeypatch):
+    monkeypatch.setattr(spark.sparkContext, "master", "yarn")
+    assert workspace.shared_root(spark) == spark.conf.get("spark.checkpoint.dir")
+    # Tasks get this stand-in, and so look for the folder as if on another machine.
+    monkeypatch.setattr(workspace, "os", SimpleNamespace(path=SimpleNamespace(isdir=not_)))
+    workspace.is_shared.cache_clear()
+    with pytest.raises(RuntimeError, match="every executor"):
+        workspace.shared_root(spark)
+
+
+def test_tasks_get_the_storage_settings_of_the_session(spark, tmp_path, set_conf):
+    # The key is made up for the test.
+    set_conf("fs.s3a.secret.key", "hunter2")
+    folder = task_folder(spark, str(tmp_path))
+    assert folder.settings["fs.s3a.secret.key"] == "hunter2"
+    assert "hunter2" not in repr(folder)

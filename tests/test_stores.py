@@ -1,6 +1,8 @@
 """Loading the Parquet and the SQL bar store."""
 
+import re
 from pathlib import Path
+from threading import Barrier
 
 import pyarrow.parquet as pq
 import pytest
@@ -10,7 +12,8 @@ from pyspark.sql import functions as F
 from barspark.operators.bars import with_calendar_fields
 from barspark.sources.bar_store import ParquetBarStore
 from barspark.sources.layouts import BY_MONTH
-from barspark.sources.sql_store import SqlBarStore, embedded_database
+from barspark.sources.sql_store import SqlBarStore, embedded_database, month_ranges
+from barspark.sources.tables import table_path
 from tests.builders import bar, bars, day, frame
 from tests.compare import assert_same_rows
 
@@ -137,6 +140,54 @@ def test_a_foreign_table_is_not_taken_for_an_empty_store(parquet_store, weekly,
         parquet_store.load(weekly)
 
 
+def test_an_empty_table_that_spark_wrote_takes_a_first_load(spark, parquet_store, weekly):
+    frame(spark, "stored_bars", []).write.parquet(parquet_store.path)
+    assert [parquet_store.load(weekly).count() for _ in range(2)] == [19, 0]
+    assert_same_rows(parquet_store.read(), with_calendar_fields(weekly))
+
+
+def test_a_flat_table_with_rows_is_not_loaded_into(parquet_store, weekly):
+    with_calendar_fields(weekly).write.parquet(parquet_store.path)
+    with pytest.raises(ValueError, match="take it over"):
+        parquet_store.load(weekly)
+
+
+def test_a_stopped_takeover_blocks_loads_until_rerun(spark, parquet_store, awkward_dir, weekly):
+    flat, append = table_path(awkward_dir, "stored_bars"), ParquetBarStore.append
+
+    def die_half_way(store, rows):
+        append(store, rows.where("bar_month = 3").distinct())
+        raise ConnectionError("lost")
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(ConnectionError):
+        patch.setattr(ParquetBarStore, "append", die_half_way)
+        parquet_store.take_over(flat)
+    with pytest.raises(ValueError, match="not finished"):
+        parquet_store.load(weekly)
+    parquet_store.take_over(flat)
+    parquet_store.load(weekly)
+    parquet_store.take_over(flat)
+    expected = with_calendar_fields(spark.read.parquet(flat).unionByName(weekly, True))
+    assert_same_rows(parquet_store.read(), expected)
+
+
+def test_a_takeover_that_loses_a_row_is_not_verified(parquet_store, awkward_dir, monkeypatch):
+    append = ParquetBarStore.append
+    monkeypatch.setattr(ParquetBarStore, "append", lambda to, rows: append(to, rows.distinct()))
+    with pytest.raises(ValueError, match="exactly the rows"):
+        parquet_store.take_over(table_path(awkward_dir, "stored_bars"))
+
+
+def test_a_foreign_or_damaged_table_is_not_taken_over(parquet_store, awkward_dir, tmp_path):
+    with pytest.raises(ValueError, match="columns"):
+        parquet_store.take_over(table_path(awkward_dir, "bar_feed"))
+    # Made-up damage: a file that is not Parquet at all.
+    (tmp_path / "damaged.parquet").write_text("not a table")
+    with pytest.raises(Exception, match="damaged.parquet"):
+        parquet_store.take_over(f"{tmp_path}/damaged.parquet")
+    assert not parquet_store.exists()
+
+
 def test_an_unreachable_database_is_not_taken_for_an_absent_table(spark, weekly):
     with pytest.raises(Exception, match="nowhere|FAILED_JDBC"):
         SqlBarStore(spark, "jdbc:derby:memory:nowhere", "bars").exists()
@@ -170,6 +221,60 @@ def test_sql_writers_that_die_half_way_leave_no_trace(sql_store, weekly, monkeyp
     assert sql_store.load(weekly).count() == 19
 
 
+def test_months_are_shared_among_all_writers_by_their_rows():
+    assert month_ranges({1: 5, 2: 5, 4: 5, 5: 5, 6: 10}, 3) == [(1, 2), (4, 5), (6, 6)]
+    assert month_ranges({1: 1, 2: 1, 3: 1, 4: 900}, 3) == [(1, 2), (3, 3), (4, 4)]
+    assert month_ranges({7: 1}, 10) == [(7, 7)]
+    assert month_ranges({}, 10) == []
+
+
+def test_sql_writers_append_their_months_together_and_newest_first(sql_store, weekly, monkeypatch):
+    move, all_running, moved = SqlBarStore._move, Barrier(3, timeout=60), []
+
+    def move_together(store, first, last):
+        all_running.wait()
+        moved.append((first - 2024 * 12, last - 2024 * 12))
+        move(store, first, last)
+
+    monkeypatch.setattr(SqlBarStore, "_move", move_together)
+    sql_store.load(weekly)
+    assert sorted(moved) == [(1, 1), (2, 2), (3, 3)]
+    assert sql_store.read().toPandas().groupby("bar_month").trade_date.is_monotonic_decreasing.all()
+
+
+def test_a_sql_load_that_stopped_after_its_newest_month_is_finished(sql_store, weekly, monkeypatch):
+    execute = SqlBarStore._execute
+
+    def fail_before_commit(store, *statements):
+        is_older_month = re.search(r"BETWEEN 242(89|90)", " ".join(statements))
+        execute(store, *statements, *(["LOSE CONNECTION"] if is_older_month else []))
+
+    with monkeypatch.context() as patch, pytest.raises(Py4JJavaError, match="LOSE"):
+        patch.setattr(SqlBarStore, "_execute", fail_before_commit)
+        sql_store.load(weekly)
+    assert {row.bar_month for row in sql_store.read().collect()} == {3}
+    assert sql_store.load(weekly).count() == 0
+    assert_same_rows(sql_store.read(), with_calendar_fields(weekly))
+
+
+def test_statements_and_errors_of_mysql_without_connecting(spark, monkeypatch):
+    store, sent, states = SqlBarStore(spark, "jdbc:mysql://host/db", "bars"), [], ["42S02", "28000"]
+
+    def refuse(_, statement):
+        sent.append(statement)
+        error = spark._jvm.java.sql.SQLException("refused", states.pop(0))
+        spark._jvm.java.util.concurrent.CompletableFuture.failedFuture(error).get()
+
+    monkeypatch.setattr(SqlBarStore, "_query", refuse)
+    monkeypatch.setattr(SqlBarStore, "_execute", lambda _, *statements: sent.extend(statements))
+    assert not store.exists()
+    with pytest.raises(Py4JJavaError, match="refused"):
+        store.exists()
+    store._move(1, 2)
+    assert sent[0].startswith("SELECT `symbol`, `trade_date`, `close_price`")
+    assert sent[-1].endswith("+ `bar_month` BETWEEN 1 AND 2 ORDER BY `trade_date` DESC")
+
+
 def test_a_sql_store_does_not_print_its_login(spark):
     # The login is made up for the test.
     store = SqlBarStore(spark, "jdbc:x://host?password=hunter2", "bars", {"password": "hunter2"})

@@ -1,6 +1,8 @@
 """The streaming jobs give the same tables through stops, repeated batches and late arrivals."""
 
 from datetime import datetime
+from functools import partial
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -14,7 +16,7 @@ from barspark.sources.tables import read_table
 from barspark.streaming import bars, documents, trades
 from barspark.streaming.replay import replayed
 from barspark.streaming.runner import start_per_batch
-from tests.builders import frame, trade
+from tests.builders import bar, day, frame, trade
 from tests.compare import assert_same_rows, run_sql
 
 
@@ -121,6 +123,32 @@ def test_scoring(spark, run_roughly, path, awkward_dir, tmp_path):
     assert_same_rows(read_published(spark, path).select(*FORECAST_COLUMNS), at_once)
 
 
+@pytest.mark.parametrize("job", ["snapshot", "scoring"])
+def test_a_batch_of_one_symbol_opens_only_its_bucket(spark, awkward_dir, tmp_path, path, job):
+    feed, model_dir = read_table(spark, awkward_dir, "bar_feed"), f"{tmp_path}/models"
+    start = bars.start_indicator_snapshot
+    if job == "scoring":
+        train_on_history(read_table(spark, awkward_dir, "stored_bars"), model_dir)
+        start = partial(bars.start_scoring, model_dir=model_dir)
+
+    def deliver(rows):
+        rows.write.parquet(f"{tmp_path}/arrivals", mode="append")
+        stream = spark.readStream.schema(feed.schema).parquet(f"{tmp_path}/arrivals")
+        start(stream, path=path, checkpoint=f"{tmp_path}/checkpoint").awaitTermination()
+
+    deliver(feed)
+    bucket = read_published(spark, path).where("symbol = 'WALK'").first().symbol_bucket
+    files = Path(path).glob("*/symbol_bucket=*/*.parquet")
+    others = [file for file in files if file.parent.name != f"symbol_bucket={bucket}"]
+    assert others
+    for file in others:
+        # Made-up damage, which would stop any batch that opened the file.
+        file.write_text("not a table")
+    deliver(frame(spark, "bar_feed", [bar("WALK", day(999), 7.0) | {"entry_id": 10**6}]))
+    own = read_published(spark, path).where(f"symbol_bucket = {bucket} AND close_price = 7")
+    assert own.first().trade_date == day(999)
+
+
 def test_trade_bars(spark, run_roughly, path, awkward_dir):
     run_roughly("trade_ticks", lambda stream, saved: trades.start_trade_bars(stream, path, saved))
     assert_equals_sql(read_published(spark, path), streams_sql.STREAM_TRADE_BARS, awkward_dir)
