@@ -1,7 +1,7 @@
-"""Finding bad closes and unadjusted splits, either of which distorts every window that it enters.
+"""Finding bad closes and splits, either of which distorts every window that it enters.
 
-The feed names no corporate actions, so both are told from the closes alone. That takes the bar
-after a jump, so adjusted series suit research on the past rather than forecasts.
+A bad close is told from its own bar, and a split from its notice. The source of the notices misses
+some, so a jump that looks just like a split is suspected to be one. That takes the bar after it.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -9,81 +9,76 @@ from pyspark.sql import functions as F
 
 from barspark.operators.bars import BAR_KEY
 from barspark.operators.indicators import DAILY
-from barspark.operators.partitioning import gather_by
+from barspark.operators.returns import gross_return, with_actions
 
 # Two closes are a jump apart if one is more than this many times the other.
 JUMP_FACTOR = 1.4
 
-# A jump is taken for a split if its factor is within this share of a whole number.
-SPLIT_TOLERANCE = 0.1
+# The usual numbers of new shares per old one, and in reverse splits of old ones per new one.
+SPLIT_RATIOS = (1.5, 2.0, 3.0, 4.0, 5.0, 8.0, 10.0, 20.0)
 
+# How far the price may really have moved across a split that is told from the prices alone.
+SPLIT_TOLERANCE = 0.04
 
-def with_jumps(bars: DataFrame) -> DataFrame:
-    """Add the kind of ``jump`` from the last sound close, ``close_before``; null for most bars.
 
-    A ``spike`` is undone by the next close. A ``split`` lasts, and has a ``split_ratio`` of new
-    shares per old one. Any other jump is a ``move``, or ``unconfirmed`` while no close follows it.
-    Closes that are missing or not positive are passed over.
+def with_jumps(bars: DataFrame, actions: DataFrame) -> DataFrame:
+    """The bars ``with_actions``, and the kind of ``jump`` in each; null for most.
+
+    A ``bad_close`` lies far outside its bar. What an announced split explains is a ``split``. Of
+    the other jumps, a ``spike`` is undone by the next close, a ``suspected_split`` lasts and came
+    overnight by a usual ratio, and the rest are a ``move``, or ``unconfirmed`` while no close
+    follows. ``new_shares`` is the announced ratio times the suspected one.
     """
-    price, before, after = F.col("price"), F.col("close_before"), F.col("close_after")
-    is_spike = _are_apart(price, before) & _are_apart(price, after) & ~_are_apart(before, after)
-    whole = F.round(_factor(price, before))
-    is_whole = F.abs(_factor(price, before) / whole - 1) <= SPLIT_TOLERANCE
-    lasting_jump = (
-        F.when(after.isNull(), "unconfirmed")
-        .when(is_whole & ~_are_apart(price, after), "split")
-        .otherwise("move")
+    close, change, next_change = F.col("close_price"), F.col("change"), F.col("next_change")
+    follows_spike = F.expr("lag(is_spike) IGNORE NULLS").over(DAILY.window).eqNullSafe(True)
+    is_spike = _is_jump(change) & _is_jump(next_change) & ~_is_jump(change * next_change)
+    overnight = change * F.when(F.col("open_price") > 0, F.col("open_price") / close).otherwise(1)
+    suspected = F.when(~_is_jump(next_change), _usual_ratio(overnight))
+    jump = (
+        F.when(~F.col("is_good"), F.when(close > 0, "bad_close"))
+        .when(F.col("is_spike"), "spike")
+        .when(~_is_jump(change) | follows_spike, F.when(_is_jump(F.col("split_ratio")), "split"))
+        .when(change.isNotNull() & next_change.isNull(), "unconfirmed")
+        .when(change.isNotNull(), F.when(suspected.isNull(), "move").otherwise("suspected_split"))
     )
-    jump = F.when(F.col("is_spike"), "spike").when(_are_apart(price, before), lasting_jump)
-    ratio = F.when(price < before, whole).otherwise(1 / whole)
+    unannounced = F.when(F.col("jump") == "suspected_split", suspected).otherwise(1.0)
     return (
-        gather_by(bars, DAILY.keys)
-        .withColumn("price", F.when(F.col("close_price") > 0, F.col("close_price")))
-        .withColumns({"close_before": _last_known("price"), "close_after": _next_known("price")})
-        .withColumn("is_spike", F.coalesce(is_spike, F.lit(False)))
-        .withColumn("sound_price", F.when(~F.col("is_spike"), price))
-        .withColumn("close_before", _last_known("sound_price"))
+        with_actions(bars, actions)
+        .withColumn("change", gross_return())
+        .withColumn("next_change", F.expr("lead(change) IGNORE NULLS").over(DAILY.window))
+        .withColumn("is_spike", F.when(F.col("is_good"), is_spike.eqNullSafe(True)))
         .withColumn("jump", jump)
-        .withColumn("split_ratio", F.when(F.col("jump") == "split", ratio))
-        .select(*bars.columns, "close_before", "jump", "split_ratio")
+        .withColumn("new_shares", F.coalesce("split_ratio", F.lit(1.0)) * unannounced)
+        .drop("change", "next_change", "is_spike")
     )
 
 
-def jumps(bars: DataFrame) -> DataFrame:
-    """Just the bars that jump."""
-    found = with_jumps(bars).dropna(subset="jump")
-    return found.select(*BAR_KEY, "jump", "close_before", "close_price", "split_ratio")
+def jumps(bars: DataFrame, actions: DataFrame) -> DataFrame:
+    """Just the bars that jump, with the ``split_ratio`` of those that are taken for splits."""
+    found = with_jumps(bars, actions).dropna(subset="jump")
+    ratio = F.nullif("new_shares", F.lit(1.0)).alias("split_ratio")
+    return found.select(*BAR_KEY, "jump", "prev_close", "close_price", ratio)
 
 
-def adjusted(bars: DataFrame) -> DataFrame:
-    """The bars in today's shares, of which each old one has become ``split_factor``.
+def adjusted(bars: DataFrame, actions: DataFrame) -> DataFrame:
+    """The close and volume in today's shares, of which each old one has become ``split_factor``.
 
-    Spikes and closes that are not positive become null, and so hold their place in a window.
+    Spikes and closes that are not good become null, and so hold their place in a window.
     """
-    close, factor = F.col("close_price"), F.col("split_factor")
-    splits = F.product(F.coalesce("split_ratio", F.lit(1.0)))
+    factor, splits = F.col("split_factor"), F.product("new_shares")
     whole_series = DAILY.window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     later_splits = F.try_divide(splits.over(whole_series), splits.over(DAILY.so_far))
-    is_sound = (close > 0) & ~F.col("jump").eqNullSafe("spike")
-    values = {
-        "close_price": F.when(is_sound, F.try_divide(close, factor)),
-        "volume": F.col("volume") * factor,
-    }
-    scaled = with_jumps(bars).withColumn("split_factor", later_splits).withColumns(values)
-    return scaled.select(*bars.columns, "split_factor")
-
-
-def _factor(one: Column, other: Column) -> Column:
-    return F.greatest(one / other, other / one)
-
-
-def _are_apart(one: Column, other: Column) -> Column:
-    return _factor(one, other) > JUMP_FACTOR
+    is_sound = F.col("is_good") & ~F.col("jump").eqNullSafe("spike")
+    close = F.when(is_sound, F.try_divide("close_price", factor)).alias("close_price")
+    scaled = with_jumps(bars, actions).withColumn("split_factor", later_splits)
+    return scaled.select(*BAR_KEY, close, (F.col("volume") * factor).alias("volume"), factor)
 
 
-def _last_known(name: str) -> Column:
-    return F.expr(f"lag({name}) IGNORE NULLS").over(DAILY.window)
+def _is_jump(ratio: Column) -> Column:
+    return ~ratio.between(1 / JUMP_FACTOR, JUMP_FACTOR)
 
 
-def _next_known(name: str) -> Column:
-    return F.expr(f"lead({name}) IGNORE NULLS").over(DAILY.window)
+def _usual_ratio(change: Column) -> Column:
+    """The split ratio that would account for a change of the price, if there is one."""
+    ratios = (*SPLIT_RATIOS, *(1 / ratio for ratio in SPLIT_RATIOS))
+    return F.coalesce(*(F.when(F.abs(change * r - 1) <= SPLIT_TOLERANCE, r) for r in ratios))

@@ -163,7 +163,8 @@ def _with_edges_passed(
     for bit in reversed(range(most.bit_length())):
         further = F.col("passed") + (1 << bit)
         is_passed = F.get("edges", further - 1) <= F.struct(*order)
-        located = located.withColumn("passed", F.when(is_passed, further).otherwise(F.col("passed")))
+        passed = F.when(is_passed, further).otherwise(F.col("passed"))
+        located = located.withColumn("passed", passed)
     return located
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from barspark.jobs.ingest import validate_feed
 from barspark.operators import adjustments, bars, market, sessions, trades
 from barspark.operators.bars import BAR_KEY, OHLCV
-from barspark.plans.inputs import feed_bars
+from barspark.plans.inputs import bars_and_actions
 from barspark.runtime.workspace import new_folder
 from barspark.sources.tables import read_table
 
@@ -38,7 +38,7 @@ def missing_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def price_jumps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The closes that leap from the one before, sorted into bad values, splits and real moves."""
-    return adjustments.jumps(feed_bars(spark, data_dir))
+    return adjustments.jumps(*bars_and_actions(spark, data_dir))
 
 
 def feed_overlap_estimate(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,13 @@
 """DuckDB SQL for the queries that build bars and check their deliveries."""
 
-from barspark.plans.inputs_sql import DELIVERIES, FEED_BARS, OHLCV, finite, trade_bars_by
+from barspark.plans.inputs_sql import (
+    DELIVERIES,
+    FEED_BARS,
+    HOLDING_STEPS,
+    OHLCV,
+    finite,
+    trade_bars_by,
+)
 
 LATEST_BARS = f"SELECT symbol, trade_date, entry_id, {OHLCV}, n_deliveries FROM ({FEED_BARS})"
 
@@ -15,29 +22,34 @@ FROM (SELECT *, row_number() OVER bar AS delivery, lag(close_price) OVER bar AS
 WHERE delivery > 1
   AND (close_price IS DISTINCT FROM old_close OR volume IS DISTINCT FROM old_volume)"""
 
-PRICE_JUMPS = f"""
+_CALM = "BETWEEN 1 / 1.4 AND 1.4"
+
+JUDGED_STEPS = f"""
 WITH neighbours AS (
-    SELECT symbol, trade_date, close_price, lag(close_price) OVER series AS earlier,
-           lead(close_price) OVER series AS later
-    FROM ({FEED_BARS}) WHERE close_price > 0
-    WINDOW series AS (PARTITION BY symbol ORDER BY trade_date)),
+    SELECT *, lead(gross_return) OVER (PARTITION BY symbol ORDER BY trade_date) AS next_return,
+           gross_return * if(open_price > 0, open_price / close_price, 1) AS overnight
+    FROM ({HOLDING_STEPS})),
 marked AS (
-    SELECT *, greatest(close_price / later, later / close_price) > 1.4 AS jumps_again,
-           coalesce(jumps_again AND greatest(close_price / earlier, earlier / close_price) > 1.4
-                    AND greatest(earlier / later, later / earlier) <= 1.4, false) AS is_spike
-    FROM neighbours),
-steps AS (
-    SELECT bar.*, sound.close_price AS close_before,
-           greatest(bar.close_price / close_before, close_before / bar.close_price) AS factor
-    FROM marked bar ASOF JOIN (FROM marked WHERE NOT is_spike) sound
-      ON bar.symbol = sound.symbol AND bar.trade_date > sound.trade_date)
-SELECT symbol, trade_date,
-       CASE WHEN is_spike THEN 'spike' WHEN later IS NULL THEN 'unconfirmed'
-            WHEN abs(factor / round(factor) - 1) <= 0.1 AND NOT jumps_again THEN 'split'
-            ELSE 'move' END AS jump,
-       close_before, close_price,
-       if(jump = 'split', pow(round(factor), sign(close_before - close_price)), NULL) AS split_ratio
-FROM steps WHERE is_spike OR factor > 1.4"""
+    SELECT *, coalesce(gross_return NOT {_CALM} AND next_return NOT {_CALM}
+                       AND gross_return * next_return {_CALM}, false) AS is_spike,
+           [r FOR r IN flatten([[n::DOUBLE, 1 / n] FOR n IN [1.5, 2, 3, 4, 5, 8, 10, 20]])
+            IF abs(overnight * r - 1) <= 0.04][1] AS usual
+    FROM neighbours)
+SELECT *, CASE WHEN is_spike THEN 'spike'
+               WHEN gross_return IS NULL OR gross_return {_CALM}
+                 OR lag(is_spike) OVER (PARTITION BY symbol ORDER BY trade_date)
+               THEN if(split_ratio NOT {_CALM}, 'split', NULL)
+               WHEN next_return IS NULL THEN 'unconfirmed'
+               WHEN next_return {_CALM} AND usual IS NOT NULL THEN 'suspected_split'
+               ELSE 'move' END AS jump,
+       coalesce(split_ratio, 1) * if(jump = 'suspected_split', usual, 1) AS new_shares
+FROM marked"""
+
+PRICE_JUMPS = f"""
+SELECT symbol, trade_date, coalesce(steps.jump, 'bad_close') AS jump, prev_close, bars.close_price,
+       nullif(new_shares, 1) AS split_ratio
+FROM ({FEED_BARS}) bars LEFT JOIN ({JUDGED_STEPS}) steps USING (symbol, trade_date)
+WHERE steps.jump IS NOT NULL OR bars.close_price > 0 AND new_shares IS NULL"""
 
 BAR_VALIDATION = f"""
 WITH entries AS (

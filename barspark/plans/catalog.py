@@ -5,16 +5,28 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from barspark.plans import bars, documents, features, forecasts, indicators, loads, signals, streams
+from barspark.plans import (
+    bars,
+    documents,
+    features,
+    forecasts,
+    indicators,
+    loads,
+    returns,
+    signals,
+    streams,
+)
 
 Query = Callable[[SparkSession, str], DataFrame]
 
+_MODULES = (documents, bars, indicators, features, forecasts, signals, returns, loads, streams)
+
 
 def named_queries() -> dict[str, Query]:
     """Every public function of the query modules, by its name."""
     return {
         name: query
-        for module in (documents, bars, indicators, features, forecasts, signals, loads, streams)
+        for module in _MODULES
         for name, query in inspect.getmembers(module, inspect.isfunction)
         if query.__module__ == module.__name__ and not name.startswith("_")
     }

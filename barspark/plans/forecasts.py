@@ -5,10 +5,12 @@ from pyspark.sql import functions as F
 
 from barspark.jobs import models
 from barspark.operators import metrics, model_studies, plots, regression, robust
+from barspark.operators.adjustments import adjusted
 from barspark.operators.backtest import hold_on_forecast_rises
 from barspark.operators.bars import BAR_KEY
 from barspark.operators.features import next_close_examples, with_split
 from barspark.plans.inputs import (
+    bars_and_actions,
     close_indicators,
     feed_bars,
     feed_closes,
@@ -74,8 +76,11 @@ def next_close_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def forecast_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether following the next-close forecasts through the test period beats just holding."""
-    examples = next_close_examples(feed_bars(spark, data_dir))
+    """Whether following the next-close forecasts through the test period beats just holding.
+
+    The closes are freed of bad values and adjusted for splits first; dividends are not counted.
+    """
+    examples = next_close_examples(adjusted(*bars_and_actions(spark, data_dir)))
     forecasts = regression.forecast(examples, label="next_close", carry=["close_price"])
     return hold_on_forecast_rises(forecasts)
 

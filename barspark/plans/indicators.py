@@ -15,7 +15,7 @@ from barspark.operators.indicators import (
 from barspark.operators.point_in_time import indicators_by_fetch_month
 from barspark.operators.sessions import watched_symbols
 from barspark.operators.smoothing import smoothed
-from barspark.plans.inputs import close_indicators, feed_bars, feed_closes, feed_indicators
+from barspark.plans.inputs import bars_and_actions, close_indicators, feed_closes, feed_indicators
 from barspark.sources.tables import read_table
 
 
@@ -68,8 +68,8 @@ def smoothed_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def split_adjusted_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The price indicators over closes freed of splits and spikes, which would fake signals."""
-    rows = with_price_indicators(adjusted(feed_bars(spark, data_dir)))
+    """The price indicators over closes freed of splits and bad values, which fake signals."""
+    rows = with_price_indicators(adjusted(*bars_and_actions(spark, data_dir)))
     return rows.select(*BAR_KEY, "split_factor", "close_price", "volume", *PRICE_INDICATORS)
 
 

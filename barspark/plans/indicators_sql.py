@@ -1,6 +1,6 @@
 """DuckDB SQL for the indicator queries."""
 
-from barspark.plans.bars_sql import PRICE_JUMPS
+from barspark.plans.bars_sql import JUDGED_STEPS
 from barspark.plans.inputs_sql import (
     DELIVERIES,
     FEED_BARS,
@@ -31,18 +31,18 @@ FROM ({FEED_INDICATORS})"""
 RSI_14 = f"""
 SELECT symbol, trade_date, price_change, avg_gain, avg_loss, rs, rsi FROM ({FEED_INDICATORS})"""
 
-_ADJUSTED_BARS = f"""
+ADJUSTED_BARS = f"""
 SELECT symbol, trade_date, split_factor, volume * split_factor AS volume,
-       if(close_price > 0 AND jump IS DISTINCT FROM 'spike', close_price / split_factor, NULL)
-           AS close_price
-FROM (SELECT bars.*, jump, coalesce(product(split_ratio) OVER later, 1) AS split_factor
-      FROM ({FEED_BARS}) bars LEFT JOIN ({PRICE_JUMPS}) USING (symbol, trade_date)
+       if(jump = 'spike', NULL, good_close / split_factor) AS close_price
+FROM (SELECT bars.*, jump, steps.close_price AS good_close,
+             coalesce(product(new_shares) OVER later, 1) AS split_factor
+      FROM ({FEED_BARS}) bars LEFT JOIN ({JUDGED_STEPS}) steps USING (symbol, trade_date)
       WINDOW later AS (PARTITION BY symbol ORDER BY trade_date
                        ROWS BETWEEN 1 FOLLOWING AND UNBOUNDED FOLLOWING))"""
 
 SPLIT_ADJUSTED_INDICATORS = f"""
 SELECT symbol, trade_date, split_factor, close_price, volume, {PRICE_INDICATORS}
-FROM ({indicators_of(_ADJUSTED_BARS)})"""
+FROM ({indicators_of(ADJUSTED_BARS)})"""
 
 _TICKS = f"SELECT *, price AS close_price FROM ({TRADES})"
 

@@ -5,9 +5,10 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from barspark.operators.bars import compact_history, current_bars
+from barspark.operators.bars import OHLCV, compact_history, current_bars
 from barspark.operators.features import close_examples
 from barspark.operators.indicators import with_indicators, with_price_indicators
+from barspark.operators.returns import current_actions
 from barspark.runtime.concurrency import concurrently
 from barspark.runtime.workspace import new_folder, transient_folder
 from barspark.sources.bar_store import ParquetBarStore
@@ -25,6 +26,12 @@ def feed_closes(spark: SparkSession, data_dir: str) -> DataFrame:
     return current_bars(read_table(spark, data_dir, "bar_feed"), ["close_price"])
 
 
+def bars_and_actions(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """The feed's whole bars, and the splits and dividends as they were last announced."""
+    bars = current_bars(read_table(spark, data_dir, "bar_feed"), OHLCV)
+    return bars, current_actions(read_table(spark, data_dir, "corporate_actions"))
+
+
 def close_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feed's closes with the indicators that need nothing else."""
     return with_price_indicators(feed_closes(spark, data_dir))

@@ -99,6 +99,34 @@ QUALIFY row_number() OVER (
 
 FEED_INDICATORS = daily_indicators_of(FEED_BARS)
 
+GOOD_CLOSES = f"""
+SELECT *, lag(trade_date) OVER series AS prev_date, lag(close_price) OVER series AS prev_close
+FROM (SELECT *, [p FOR p IN [open_price, high_price, low_price] IF p > 0] AS others
+      FROM ({FEED_BARS}))
+WHERE close_price > 0 AND NOT coalesce(
+    {exceeds("0.75 * list_min(others)", "close_price")}
+    OR {exceeds("close_price", "1.25 * list_max(others)")}, false)
+WINDOW series AS (PARTITION BY symbol ORDER BY trade_date)"""
+
+ACTIONS = """
+SELECT upper(trim(symbol, ' ')) AS issuer, effective_date,
+       if(isfinite(split_ratio) AND split_ratio > 0, split_ratio, 1) AS ratio,
+       if(isfinite(dividend) AND dividend > 0, dividend, 0) AS cash
+FROM corporate_actions
+QUALIFY row_number() OVER (
+    PARTITION BY issuer, effective_date ORDER BY announced_at DESC, notice_id DESC) = 1"""
+
+HOLDING_STEPS = f"""
+SELECT *, (close_price * split_ratio + dividend) / prev_close AS gross_return
+FROM (SELECT symbol, trade_date, prev_date, open_price, close_price, prev_close,
+             if(prev_close IS NULL, NULL, coalesce(product(ratio), 1)) AS split_ratio,
+             if(prev_close IS NULL, NULL, coalesce(sum(paid), 0)) AS dividend
+      FROM (SELECT *, cash * product(ratio) OVER (
+                PARTITION BY symbol, trade_date ORDER BY effective_date) AS paid
+            FROM ({GOOD_CLOSES}) LEFT JOIN ({ACTIONS})
+              ON issuer = symbol AND effective_date > prev_date AND effective_date <= trade_date)
+      GROUP BY symbol, trade_date, prev_date, open_price, close_price, prev_close)"""
+
 STORED_HISTORY = f"""
 SELECT *, count(*) OVER (PARTITION BY symbol, trade_date) AS n_copies
 FROM (SELECT upper(trim(symbol, ' ')) AS symbol, trade_date, {finite(["close_price", "volume"])}

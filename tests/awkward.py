@@ -26,6 +26,7 @@ def tables(seed: int = 11) -> dict[str, list[dict]]:
         "trade_ticks": _with_copies(rng, _trades(rng, closes)),
         "watchlist": _watchlist(closes),
         "market_sessions": _sessions(),
+        "corporate_actions": _with_copies(rng, _notices(rng, closes)),
     }
 
 
@@ -166,6 +167,20 @@ def _watchlist(closes: dict) -> list[dict]:
     return [row | {"watch_id": number} for number, row in enumerate(entries)]
 
 
+def _notices(rng: random.Random, closes: dict) -> list[dict]:
+    return [
+        {
+            "notice_id": notice_id,
+            "symbol": rng.choice([None, "", "UNKNOWN", *["WALK", " walk", "GAPS"] * 6, *closes]),
+            "effective_date": rng.choice([None, *map(day, range(-9, DAYS + 9, 3))]),
+            "split_ratio": rng.choice([*NOT_NUMBERS * 3, 0.0, 1.0, 1.02, 1.02, 2.0, 0.5]),
+            "dividend": rng.choice([*NOT_NUMBERS, -1.0, 0.25, 0.5]),
+            "announced_at": datetime(2023, 12, rng.choice([1, 2])),
+        }
+        for notice_id in rng.sample(range(1000), 150)
+    ]
+
+
 def _sessions() -> list[dict]:
     dates = (day(number) for number in range(3, DAYS - 4) if day(number).weekday() < 5)
     return [

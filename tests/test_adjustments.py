@@ -1,30 +1,73 @@
-"""Spikes and splits in series that are made up, and spoiled on purpose, for the tests."""
+"""Bad closes, splits and returns in series that are made up and spoiled for the tests."""
 
 import math
+from datetime import datetime
 
+import numpy as np
+import pandas as pd
+import pytest
+
+from barspark.operators import peers
 from barspark.operators.adjustments import adjusted, jumps
-from tests.builders import bars, day
+from barspark.operators.returns import current_actions, holder_returns
+from barspark.plans import forecasts
+from tests.builders import FETCHED_AT, bar, day, frame, write_tables
 from tests.compare import assert_same_rows
 
 
+def deliveries(**series):
+    """Bars from each symbol's closes, or pairs of the open and a close that differs from it."""
+    rows = [
+        bar(symbol, day(at), close) | {"open_price": opening}
+        for symbol, prices in series.items()
+        for at, price in enumerate(prices)
+        for opening, close in [price if isinstance(price, tuple) else (price, price)]
+    ]
+    return [row | {"entry_id": at, "fetched_at": FETCHED_AT} for at, row in enumerate(rows)]
+
+
+def notices(*rows):
+    return [
+        dict(zip(("symbol", "effective_date", "split_ratio", "dividend"), row))
+        | {"notice_id": at, "announced_at": datetime(2023, 1, 1)}
+        for at, row in enumerate(rows)
+    ]
+
+
+def tables(spark, feed, announced=()):
+    actions = current_actions(frame(spark, "corporate_actions", list(announced)))
+    return frame(spark, "bar_feed", feed), actions
+
+
 def test_each_kind_of_jump(spark):
-    closes = {
-        "CALM": [10.0, 13.0, None, 0.0, -4.0, 10.0],
-        "SPIKE": [10.0, 101.0, None, 10.2],
-        "SPLIT": [90.0, 91.0, None, 30.0, 31.0],
-        "REVERSE": [1.0, 5.1, 5.0],
-        "MOVE": [10.0, 25.0, 24.0],
-        "FRESH": [10.0, 10.0, 20.0],
-        "ALONE": [3.0],
-    }
+    feed = deliveries(
+        CALM=[10.0, 13.0, None, 0.0, -4.0, 10.0],
+        SPIKE=[10.0, (None, 101.0), None, 10.2],
+        SPLIT=[90.0, 91.0, None, 30.0, 31.0],
+        REVERSE=[1.0, 5.1, 5.0],
+        THREEFORTWO=[90.0, (60.0, 56.0), 57.0],
+        ANNOUNCED=[70.0, 10.0],
+        CRASH=[101.0, 18.7, 18.0],
+        MOVE=[10.0, 25.0, 24.0],
+        BADFIRST=[(10.0, 100.0), 10.0, 10.0],
+        BADTWICE=[10.0, (10.0, 100.0), (10.0, 100.0), 10.0, 10.0],
+        FRESH=[10.0, 10.0, 20.0],
+        ALONE=[3.0],
+    )
     expected = [
         ("SPIKE", day(1), "spike", 10.0, 101.0, None),
-        ("SPLIT", day(3), "split", 91.0, 30.0, 3.0),
-        ("REVERSE", day(1), "split", 1.0, 5.1, 0.2),
+        ("SPLIT", day(3), "suspected_split", 91.0, 30.0, 3.0),
+        ("REVERSE", day(1), "suspected_split", 1.0, 5.1, 0.2),
+        ("THREEFORTWO", day(1), "suspected_split", 90.0, 56.0, 1.5),
+        ("ANNOUNCED", day(1), "split", 70.0, 10.0, 7.0),
+        ("CRASH", day(1), "move", 101.0, 18.7, None),
         ("MOVE", day(1), "move", 10.0, 25.0, None),
+        ("BADFIRST", day(0), "bad_close", None, 100.0, None),
+        ("BADTWICE", day(1), "bad_close", None, 100.0, None),
+        ("BADTWICE", day(2), "bad_close", None, 100.0, None),
         ("FRESH", day(2), "unconfirmed", 10.0, 20.0, None),
     ]
-    assert_same_rows(jumps(bars(spark, closes)), expected)
+    assert_same_rows(jumps(*tables(spark, feed, notices(("ANNOUNCED", day(1), 7.0)))), expected)
 
 
 def test_adjusting_restores_the_series_that_was_split(spark):
@@ -32,9 +75,57 @@ def test_adjusting_restores_the_series_that_was_split(spark):
     factors = [6.0] * 10 + [2.0] * 10 + [1.0] * 10
     quoted = [close * factor for close, factor in zip(true_closes, factors, strict=True)]
     quoted[15], true_closes[15] = quoted[15] * 10, None
-    traded = bars(spark, {"A": quoted})
+    expected = [("A", day(at), true_closes[at], 100 * factors[at], factors[at]) for at in range(30)]
+    assert_same_rows(adjusted(*tables(spark, deliveries(A=quoted))), expected)
+
+
+def test_actions_between_two_good_closes_compound_in_their_order(spark):
+    announced = notices(
+        ("A", day(0), 5.0, 9.0),
+        ("a ", day(1), None, 1.0),
+        ("A", day(2), 4.0, None),
+        ("A", day(2), 2.0, 0.5),
+        ("A", day(3), math.inf, -1.0),
+    )
+    feed = deliveries(A=[100.0, None, (50.0, 500.0), 54.0, 27.0])
+    expected = [
+        ("A", day(0), 100.0, None, None, None, None, 1.0),
+        ("A", day(3), 54.0, 100.0, 2.0, 2.0, 1.1, 1.1),
+        ("A", day(4), 27.0, 54.0, 1.0, 0.0, 0.5, 0.55),
+    ]
+    assert_same_rows(holder_returns(*tables(spark, feed, announced)), expected)
+
+
+def test_the_backtest_books_neither_a_bad_close_nor_a_split(spark, tmp_path):
+    closes = [50 + math.sin(at * 0.3) + at * 7 % 5 / 10 for at in range(100)]
+    feed = deliveries(
+        PLAIN=closes,
+        SPLIT=[close * 3 for close in closes[:90]] + closes[90:],
+        TENFOLD=[*closes[:99], (closes[99], closes[99] * 10)],
+    )
+    found = forecasts.forecast_backtest(spark, write_tables(tmp_path, {"bar_feed": feed}))
+    plain, split, tenfold = found.orderBy("symbol").collect()
+    assert plain.holding_return == pytest.approx(closes[99] / closes[80] - 1)
+    assert split[1:] == pytest.approx(plain[1:])
+    assert tenfold.holding_return == pytest.approx(closes[98] / closes[80] - 1)
+    assert abs(tenfold.strategy_return) < 0.2
+
+
+def test_peers_across_blocks_with_gaps_ties_and_nearly_constant_returns(spark):
+    rng = np.random.default_rng(1)
+    wide = pd.DataFrame(rng.normal(size=(90, 20)), columns=[f"S{n:02}" for n in range(20)])
+    wide = wide.mask(rng.random(wide.shape) < 0.17)
+    wide = wide.assign(TWIN=wide.S01 * 2, FLAT=0.01, STEADY=0.01 + wide.S02 * 1e-5)
+    rows = [(name, day(at), value, 2024) for (at, name), value in wide.stack().dropna().items()]
+    columns = "symbol string, trade_date date, daily_return double, bar_year int"
+    returns = spark.createDataFrame(rows, columns)
+    matrix = wide.drop(columns="FLAT").corr(min_periods=60)
     expected = [
-        ("A", row.trade_date, true_closes[at], row.volume * factors[at], factors[at])
-        for at, row in enumerate(traded.orderBy("trade_date").collect())
+        (name, place, peer, value)
+        for name in matrix
+        for others in [matrix[name].drop(name).dropna().items()]
+        for ranked in [sorted(others, key=lambda other: (-round(other[1], 9), other[0]))]
+        for place, (peer, value) in enumerate(ranked[:5], start=1)
     ]
-    assert_same_rows(adjusted(traded), expected)
+    found = peers.closest_peers(peers.yearly_series(returns), block_symbols=4)
+    assert_same_rows(found.select("symbol", "place", "peer", "correlation"), expected)

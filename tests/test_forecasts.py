@@ -17,6 +17,7 @@ from barspark.plans import (
     documents_sql,
     forecasts,
     forecasts_sql,
+    indicators_sql,
     inputs_sql,
     loads_sql,
     streams,
@@ -54,10 +55,9 @@ def pooled_predicted(examples):
     return test.assign(prediction=plain.predict(model, test))
 
 
-@pytest.fixture(scope="module")
-def next_predicted(data_dir):
-    predictions = []
-    for _, series in plain.rows_of(inputs_sql.FEED_INDICATORS, data_dir).groupby("symbol"):
+def next_predicted(bars_sql, data_dir):
+    predictions, indicators = [], inputs_sql.daily_indicators_of(bars_sql)
+    for _, series in plain.rows_of(indicators, data_dir).groupby("symbol"):
         rows = series.assign(next_close=series.close_price.shift(-1))
         rows = rows.fillna(rows[~rows.is_test][FEATURES].mean()).dropna(subset=FEATURES)
         train, test = rows[~rows.is_test][:-1].dropna(subset="next_close"), rows[rows.is_test]
@@ -145,14 +145,15 @@ def test_baseline_comparison(spark, data_dir, predicted):
     assert_same_rows(forecasts.baseline_comparison(spark, data_dir), expected, TOLERANCE)
 
 
-def test_next_close_forecasts(spark, data_dir, next_predicted):
+def test_next_close_forecasts(spark, data_dir):
     result = forecasts.next_close_forecasts(spark, data_dir)
-    assert_same_rows(result, next_predicted[result.columns], TOLERANCE)
+    expected = next_predicted(inputs_sql.FEED_BARS, data_dir)
+    assert_same_rows(result, expected[result.columns], TOLERANCE)
 
 
-def test_forecast_backtest(spark, data_dir, next_predicted):
-    expected = []
-    traded = next_predicted.query("close_price > 0 and next_close > 0")
+def test_forecast_backtest(spark, data_dir):
+    expected, predicted = [], next_predicted(indicators_sql.ADJUSTED_BARS, data_dir)
+    traded = predicted.query("close_price > 0 and next_close > 0")
     for symbol, days in traded.groupby("symbol"):
         is_held, growth = days.prediction > days.close_price, days.next_close / days.close_price
         wealth, peak, drawdown = 1.0, 1.0, 0.0

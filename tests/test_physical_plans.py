@@ -14,6 +14,8 @@ from barspark.plans.catalog import named_queries
 from barspark.sources.layouts import BY_MONTH
 from barspark.sources.published import publish, read_published, upsert
 from barspark.sources.tables import read_table
+from barspark.streaming.documents import start_ingest
+from barspark.streaming.replay import replayed_landing
 from tests.builders import bars
 
 QUERIES = named_queries()
@@ -22,7 +24,6 @@ QUERIES = named_queries()
 PER_SYMBOL = (
     "technical_indicators",
     "smoothed_indicators",
-    "split_adjusted_indicators",
     "feature_means",
     "filled_features",
     "feature_preview",
@@ -65,6 +66,12 @@ def test_one_shuffle_chooses_the_bars_and_one_serves_all_the_rest(spark, market_
     assert "BatchEvalPython" not in found
 
 
+@pytest.mark.parametrize("name", ["price_jumps", "split_adjusted_indicators"])
+def test_bars_and_notices_are_each_reduced_and_then_gathered_together(spark, market_dir, name):
+    found = operators(QUERIES[name](spark, market_dir))
+    assert (found.count("Scan"), found.count("Exchange")) == (2, 3)
+
+
 def test_all_windows_of_the_features_share_one_sort(spark, market_dir):
     found = operators(QUERIES["close_forecasts"](spark, market_dir))
     assert "Sort" not in found[found.index("Window") :]
@@ -90,6 +97,30 @@ def test_only_one_operator_parses_the_documents(spark, market_dir, name):
     assert sum("from_json" in description for description in descriptions) == 1
 
 
+@pytest.mark.parametrize("name", ["document_bars", "rejected_values"])
+def test_payloads_that_came_once_are_not_shuffled(spark, market_dir, set_conf, name):
+    def shuffled_bytes(node):
+        own = node.metrics().apply("dataSize").value() if node.nodeName() == "Exchange" else 0
+        children = node.children()
+        return own + sum(shuffled_bytes(children.apply(at)) for at in range(children.size()))
+
+    set_conf("spark.sql.adaptive.enabled", "false")
+    rows = QUERIES[name](spark, market_dir)
+    rows.collect()
+    payloads = read_table(spark, market_dir, "quote_responses").selectExpr("sum(length(payload))")
+    assert shuffled_bytes(rows._jdf.queryExecution().executedPlan()) < payloads.first()[0] / 10
+
+
+def test_the_document_stream_parses_before_anything_leaves_the_task(spark, awkward_dir, tmp_path):
+    with replayed_landing(read_table(spark, awkward_dir, "quote_responses"), batches=1) as stream:
+        query = start_ingest(stream, f"{tmp_path}/table", f"{tmp_path}/checkpoint")
+        query.awaitTermination()
+    above_parsing = query._jsq.explainInternal(False).partition("from_json")[0]
+    carriers = [line for line in above_parsing.splitlines() if re.search("Exchange|Arrow", line)]
+    assert len(carriers) == 2
+    assert not any("payload" in line for line in carriers)
+
+
 @pytest.mark.parametrize(
     "name", ["store_reconciliation", "watchlist_snapshot", "trades_against_bands"]
 )

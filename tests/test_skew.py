@@ -67,7 +67,8 @@ def test_a_bounded_sample_gives_longer_blocks_and_the_same_results(spark, market
     ticks = read_table(spark, market_dir, "trade_ticks")
 
     def n_blocks():
-        blocks = skew.in_blocks(trades.valid_reports(ticks), ["symbol"], trades.TRADE_ORDER, 99, 100)
+        reports = trades.valid_reports(ticks)
+        blocks = skew.in_blocks(reports, ["symbol"], trades.TRADE_ORDER, 99, block_rows=100)
         return blocks.select("block").distinct().count()
 
     unbounded = n_blocks()
