@@ -39,5 +39,5 @@ def _small_star(edges: DataFrame, hold: Stage) -> DataFrame:
 def _are_stars(edges: DataFrame) -> bool:
     """Whether every node that has a smaller neighbour has no other one."""
     ends = edges.select(F.posexplode(F.array("low", "high")).alias("is_high", "node"))
-    nodes = ends.groupBy("node").agg(F.max("is_high").alias("is_high"), F.count("*").alias("degree"))
-    return nodes.where("is_high = 1 AND degree > 1").count() == 0
+    nodes = ends.groupBy("node").agg(F.max("is_high"), F.count("*"))
+    return nodes.toDF("node", "is_high", "degree").where("is_high = 1 AND degree > 1").count() == 0

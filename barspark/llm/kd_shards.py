@@ -76,7 +76,8 @@ def assign_shards(
         placed = items.join(leaves, "unit").select("doc_id", "size", "shard", "carried")
         slots = with_offset(placed, ["doc_id"], F.lit(1), hold, within=["shard"])
         extras = (F.col("carried")[name].alias(name) for name in carry)
-        return stage(slots.select("doc_id", "size", "shard", F.col("offset").alias("slot"), *extras))
+        slot = F.col("offset").alias("slot")
+        return stage(slots.select("doc_id", "size", "shard", slot, *extras))
 
 
 def _scaled(value: Column, extent: Sequence[float | None]) -> Column:
@@ -107,7 +108,8 @@ def _grow_tree(
     widths = F.array(*(F.max(point[axis]) - F.min(point[axis]) for axis in range(n_dimensions)))
     widest = (F.array_position(widths, F.array_max(widths)) - 1).cast("int")
     n_left = F.shiftright(n_leaves, 1)
-    goes_left = (n_left > 0) & (F.col("offset") + F.col("size") / 2 < (shard + n_left) * shard_bytes)
+    middle = F.col("offset") + F.col("size") / 2
+    goes_left = (n_left > 0) & (middle < (shard + n_left) * shard_bytes)
     children = {
         "shard": F.when(goes_left, shard).otherwise(shard + n_left),
         "n_leaves": F.when(goes_left, n_left).otherwise(n_leaves - n_left),

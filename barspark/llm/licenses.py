@@ -94,10 +94,12 @@ def scan_licenses(
             found = [_matches(template, places, min_coverage, slack) for template in index]
             number = np.repeat(np.arange(len(index)), [len(at) for at, _ in found])
             at, score = map(np.concatenate, zip(*found))
-            at, score, number = (column[at.argsort(kind="stable")] for column in (at, score, number))
+            order = at.argsort(kind="stable")
+            at, score, number = at[order], score[order], number[order]
             bounds = np.searchsorted(at, text_starts)
             word = at - np.repeat(text_starts[:-1], np.diff(bounds))
-            matches = nested(bounds, template=number, label=labels.take(number), word=word, score=score)
+            label = labels.take(number)
+            matches = nested(bounds, template=number, label=label, word=word, score=score)
             yield batch["doc_id"], np.diff(words.bounds), matches
 
     scanned = map_texts(
@@ -140,7 +142,8 @@ def _indexed(
     shares = idf[words] / idf[words].sum()
     rarest_first = np.argsort(-shares, kind="stable")
     unposted = np.cumsum(shares[rarest_first][::-1])[::-1]
-    return _Indexed(words, shares, rarest_first[unposted.round(9) >= min_coverage], template.key_phrases)
+    postings = rarest_first[unposted.round(9) >= min_coverage]
+    return _Indexed(words, shares, postings, template.key_phrases)
 
 
 def _matches(

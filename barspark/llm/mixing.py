@@ -107,7 +107,8 @@ def mix_sources(docs: DataFrame, targets: DataFrame, layout: MixLayout = MixLayo
             .withColumn("epoch", F.explode(F.sequence(F.lit(0), n_epochs - 1)))
             .withColumn("block", F.floor(in_stream / block_size))
         )
-        locally = Window.partitionBy("shard").orderBy(F.xxhash64("luck", "epoch"), "doc_id", "epoch")
+        shuffle = (F.xxhash64("luck", "epoch"), "doc_id", "epoch")
+        locally = Window.partitionBy("shard").orderBy(*shuffle)
         position = (F.row_number().over(locally) - 1).cast("long").alias("position")
         dealt = copies.join(blocks, ["key", "block"])
         return stage(dealt.select("shard", position, "doc_id", "source", "size", "epoch"))
@@ -126,8 +127,8 @@ def split_quotas(quotas: DataFrame, n_shards: int, seed: int) -> DataFrame:
             nodes = [child for parent in nodes for child in _children(parent, seed)]
         return pa.concat_tables(nodes)
 
-    counts = {"quota": "quota", "count": "quota", "first": "0", "shard": "0", "width": n_shards}
-    nodes = quotas.select("key", *(F.expr(f"bigint({v})").alias(k) for k, v in counts.items()))
+    root = {"count": F.col("quota"), "first": 0, "shard": 0, "width": n_shards}
+    nodes = quotas.withColumns({name: F.lit(value).cast("long") for name, value in root.items()})
     schema = nodes.schema.simpleString()
     for _ in range(0, (n_shards - 1).bit_length(), _LEVELS_PER_TASK):
         nodes = nodes.groupBy("shard").applyInArrow(descend, schema)
@@ -162,7 +163,8 @@ def _children(node: pa.Table, seed: int) -> Iterator[pa.Table]:
     count, first, half = node["count"].to_numpy(), node["first"].to_numpy(), width // 2
     random = np.random.default_rng([seed % 2**64, shard, width])
     left = random.multivariate_hypergeometric(count, int(count.sum()) * half // width)
-    for child in ((left, first, shard, half), (count - left, first + left, shard + half, width - half)):
+    halves = ((left, first, shard, half), (count - left, first + left, shard + half, width - half))
+    for child in halves:
         columns = [node["key"], node["quota"], *map(np.array, np.broadcast_arrays(*child))]
         if child[0].any():
             yield pa.table(columns, schema=node.schema).filter(child[0] > 0)

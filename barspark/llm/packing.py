@@ -29,7 +29,7 @@ def training_costs(
 def pack_sequences(
     lengths: DataFrame, costs: Mapping[int, float] | None = None, group_pieces: int = 20_000
 ) -> DataFrame:
-    """Plan sequences for rows of ``doc_id`` and ``n_tokens``; ``costs`` prices each permitted length.
+    """Plan sequences for rows of ``doc_id`` and ``n_tokens``; ``costs`` prices the lengths allowed.
 
     Only a document that exceeds the longest sequence is cut. The pieces are dealt by hash into
     groups of about ``group_pieces``, which all have the same spread of sizes and are packed

@@ -31,19 +31,19 @@ def token_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group the embeddings of each label that a cosine of 0.93 links, and keep one of each group."""
+    """Group each label's embeddings that a cosine of 0.93 links, and keep one of each group."""
     return range_join.vector_classes(read_corpus_table(spark, data_dir, "embeddings"))
 
 
 def shingle_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group the documents that share 80% of their five-word shingles, and keep one of each group."""
+    """Group documents that share 80% of their five-word shingles, and keep one of each group."""
     return jaccard_join.jaccard_classes(read_corpus_table(spark, data_dir, "documents"))
 
 
 def repeated_substrings(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each document loses when all 200-byte strings that occur twice are cut out."""
-    cut = repeats.remove_repeats(read_corpus_table(spark, data_dir, "documents").select("doc_id", "text"))
-    n_removed = F.aggregate("spans", F.lit(0).cast("long"), lambda n, span: n + span.stop - span.start)
+    cut = repeats.remove_repeats(read_corpus_table(spark, data_dir, "documents"))
+    n_removed = F.aggregate("spans", F.lit(0), lambda n, at: n + at.stop - at.start).cast("long")
     return cut.select(
         "doc_id",
         (n_removed + F.length("kept")).alias("n_bytes"),
@@ -61,7 +61,7 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
 def license_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each document names one of four common licences, and all the licences found in it."""
     scanned = licenses.scan_licenses(read_corpus_table(spark, data_dir, "documents"))
-    named = scanned.withColumn("base", F.filter("matches", lambda match: match.template < len(NAMES)))
+    named = scanned.withColumn("base", F.filter("matches", lambda one: one.template < len(NAMES)))
     return named.select(
         "doc_id",
         "n_words",
@@ -130,8 +130,9 @@ def scored_for_toxicity(docs: DataFrame, data_dir: str) -> DataFrame:
 
 
 def sizes_and_targets(docs: DataFrame, hold: Stage) -> tuple[DataFrame, DataFrame]:
-    """Each document's words, and each source's target at weights that go 1, 2, 3, 1, ... by name."""
-    sized = identified(hold(docs.select("doc_id", "source", mixing.word_count("text").alias("size"))))
+    """Each document's words, and each source's target at weights that go 1, 2, 3, 1 by name."""
+    size = mixing.word_count("text").alias("size")
+    sized = identified(hold(docs.select("doc_id", "source", size)))
     sources = sized.groupBy("source").agg(F.sum("size").alias("source_size"))
     ranked = with_offset(
         sources.withColumn("is_null", F.isnull("source")), ["is_null", "source"], F.lit(1), hold

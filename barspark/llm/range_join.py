@@ -46,7 +46,7 @@ def vector_classes(
 
     A vector links with nothing if its label is null, or if it is null, empty or zero, or holds a
     null or non-finite value. Vectors of different lengths are not linked. Rows without ``vec_id``
-    are left out and rows that share one count once. Other columns are ignored. No rows give no rows.
+    are left out and rows that share one count once. Other columns are ignored; no rows give none.
     """
     if not -1 <= threshold <= 1:
         raise ValueError("a cosine lies between -1 and 1")
@@ -124,7 +124,8 @@ def _placed(usable: DataFrame, pivots: dict[str, np.ndarray], radius: float) ->
                 else:
                     distances = np.full((len(rows), 1), np.inf)
                 cell, visits = visited_cells(distances, radius)
-                lists = pa.ListArray.from_arrays(offsets_of(visits.sum(axis=1)), visits.nonzero()[1])
+                bounds = offsets_of(visits.sum(axis=1))
+                lists = pa.ListArray.from_arrays(bounds, visits.nonzero()[1])
                 yield [*rows.columns, cell, lists]
 
     columns = ", ".join(f"{name} {kind}" for name, kind in usable.dtypes)

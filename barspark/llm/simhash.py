@@ -34,7 +34,7 @@ def fingerprints(docs: DataFrame) -> DataFrame:
     the others. A bit is set where the votes for it win; a tie leaves it clear.
 
     A text that is null or has no terms gets 0, and long texts vote whole. Rows without ``doc_id``
-    are left out and rows that share one count once. Other columns are ignored. No rows give no rows.
+    are left out and rows that share one count once. Other columns are ignored; no rows give none.
     """
     code, weight = F.col("term.code"), F.col("term.weight")
     hashed = F.xxhash64(code)
@@ -129,7 +129,8 @@ def hamming_classes(prints: DataFrame, radius: int = 3, blocks: int = 6) -> Data
             .join(distinct.toDF("low", "low_node", "low_copies"), "low")
             .join(distinct.toDF("high", "high_node", "high_copies"), "high")
         )
-        ends = pairs.select("low_node", "high_copies").union(pairs.select("high_node", "low_copies"))
+        lows, highs = pairs["low_node", "high_copies"], pairs["high_node", "low_copies"]
+        ends = lows.union(highs)
         near = ends.toDF("node", "copies").groupBy("node").agg(F.sum("copies").alias("n_near"))
         components = least_reachable(pairs.select("low_node", "high_node"), hold)
         classes = distinct.join(near, "node", "left").join(components, "node", "left")
@@ -154,7 +155,7 @@ def _sorted_term_codes(text: str) -> Column:
 
 
 def _weighted_terms(codes: Column) -> Column:
-    """The ``code`` and ``weight`` at each term's first place in the sorted codes; null elsewhere."""
+    """The ``code`` and ``weight`` at each term's first place in the sorted codes, else null."""
 
     def weighted(code: Column, place: Column) -> Column:
         reaches = (code.eqNullSafe(F.get(codes, place + step - 1)) for step in _FREQUENCY_STEPS)

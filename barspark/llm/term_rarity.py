@@ -29,6 +29,7 @@ def inverse_document_frequencies(texts: DataFrame, find: TermFinder, n_terms: in
         yield np.flatnonzero(counts), counts[counts > 0]
 
     counts = np.zeros(n_terms + 1)
-    for term, total in map_texts(texts, count, "term int, n long").groupBy("term").sum("n").collect():
+    totals = map_texts(texts, count, "term int, n long").groupBy("term").sum("n")
+    for term, total in totals.collect():
         counts[term] = total
     return 1 + np.log((1 + counts[-1]) / (1 + counts[:-1]))

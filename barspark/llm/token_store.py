@@ -69,7 +69,8 @@ def write_tokens(
                 entry = (name, writer.doc_ids[0], len(writer.doc_ids), writer.n_tokens, file.tell())
             yield [[value] for value in entry]
 
-    in_order = identified(texts_of(docs)).repartitionByRange("doc_id").sortWithinPartitions("doc_id")
+    texts = identified(texts_of(docs))
+    in_order = texts.repartitionByRange("doc_id").sortWithinPartitions("doc_id")
     columns = "file string, first_doc_id long, n_docs long, n_tokens long, n_bytes long"
     with staging(spark) as hold:
         written = hold(map_texts(in_order, write, columns, min(BATCH_BYTES, file_ids)))

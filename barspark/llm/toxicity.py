@@ -110,7 +110,8 @@ def fit_toxicity(
         find = partial(_known_terms, vocabulary=vocabulary)
         idf = inverse_document_frequencies(texts, find, len(vocabulary))
         vectors = _within_postings(hold(_vectors(examples, vocabulary, idf)), settings.max_postings)
-        return _calibrated(_indexed(vectors.toArrow(), vocabulary, idf, settings.neighbours), vectors)
+        model = _indexed(vectors.toArrow(), vocabulary, idf, settings.neighbours)
+        return _calibrated(model, vectors)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -229,7 +230,8 @@ def _marking_terms(examples: DataFrame, settings: ToxicitySettings) -> pa.Array:
 
 def _log_likelihood(hits: Column, trials: Column) -> Column:
     """Of a binomial sample at its own rate."""
-    return sum(F.zeroifnull(part * F.log(F.try_divide(part, trials))) for part in (hits, trials - hits))
+    outcomes = (hits, trials - hits)
+    return sum(F.zeroifnull(count * F.log(F.try_divide(count, trials))) for count in outcomes)
 
 
 def _vectors(examples: DataFrame, vocabulary: pa.Array, idf: np.ndarray) -> DataFrame:
@@ -279,7 +281,8 @@ def _calibrated(model: ToxicityModel, vectors: DataFrame) -> ToxicityModel:
             counts = is_other & (is_other.cumsum(axis=1) <= model.neighbours)
             yield batch["luck"], model.vote(examples, cosines * counts), batch["toxic"]
 
-    votes = map_batches(vectors, vote, "luck long, vote double, toxic int").toArrow().sort_by("luck")
+    voted = map_batches(vectors, vote, "luck long, vote double, toxic int")
+    votes = voted.toArrow().sort_by("luck")
     slope, intercept = _platt_curve(votes["vote"].to_numpy(), votes["toxic"].to_numpy())
     return replace(model, slope=slope, intercept=intercept)
 
