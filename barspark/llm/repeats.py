@@ -12,6 +12,7 @@ windows have equal anchors, though, so the work divides without loss:
    their own, with longer anchors that tell them apart.
 """
 
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 from hashlib import blake2b
@@ -38,7 +39,9 @@ _FEW_OCCURRENCES = 32
 _REGION_BYTES = 8192
 
 _STRETCH_BATCH_BYTES = 1 << 22
-_CROWDED = 0
+
+# Routes to a group are odd. These two lead to the next level, and nowhere for folded copies.
+_CROWDED, _FOLDED = 0, 2
 
 
 @dataclass(frozen=True)
@@ -71,7 +74,8 @@ def remove_repeats(
     with staging(docs.sparkSession) as hold:
         texts = docs.select(F.col("doc_id").cast("long").alias("id"), text.alias("text"))
         spans = _repeated_spans(texts, search, 0, hold)
-        found = stage(spans.groupBy("id").agg(F.collect_list(F.array("start", "stop")).alias("all")))
+        all_spans = F.collect_list(F.array("start", "stop")).alias("all")
+        found = stage(spans.groupBy("id").agg(all_spans))
     use_small_batches(docs.sparkSession)
     cut = _cut_out(F.when(found["all"].isNotNull(), text), found["all"], whole_characters)
     return (
@@ -84,7 +88,7 @@ def remove_repeats(
 def _repeated_spans(texts: DataFrame, search: RepeatSearch, level: int, hold: Stage) -> DataFrame:
     """Ranges ``id, start, stop`` that cover the repeated windows of the texts; they may overlap."""
     sketches = hold(_sketches(texts, search.window, min(_CHOICES[level], search.window)))
-    copied = (
+    copied = hold(
         sketches.groupBy("digest")
         .agg(F.min("id").alias("original"), F.count("*").alias("copies"))
         .where("copies > 1")
@@ -92,13 +96,16 @@ def _repeated_spans(texts: DataFrame, search: RepeatSearch, level: int, hold: St
     copies = hold(sketches.join(copied, "digest").select("id", "original", "n_bytes"))
     distinct = sketches.join(copies.where("id != original"), "id", "left_anti")
     crowded_above = search.crowded_above if level + 1 < len(_CHOICES) else None
-    shared = hold(_shared_runs(distinct.select("id", F.inline("runs")), crowded_above))
+    shared = hold(_shared_runs(distinct.select("id", F.inline("runs")), crowded_above, hold))
     stretches = _stretches(texts.join(shared, "id"), search.window)
     stretches = hold(stretches.withColumn("stretch", F.monotonically_increasing_id()))
 
-    is_crowded = F.col("route") == _CROWDED
+    is_crowded, is_folded = F.col("route") == _CROWDED, F.col("route") == _FOLDED
+    spans = copies.select("id", F.lit(0).alias("start"), F.col("n_bytes").alias("stop")).union(
+        stretches.where(is_folded).select("id", "first", F.col("first") + F.col("n_bytes"))
+    )
+    stretches = stretches.where(~is_folded)
     n_bytes = dict(stretches.groupBy(is_crowded).agg(F.sum("n_bytes")).collect())
-    spans = copies.select("id", F.lit(0).alias("start"), F.col("n_bytes").alias("stop"))
     if False in n_bytes:
         shards = _transformed_shards(stretches.where(~is_crowded), n_bytes[False], search)
         spans = spans.union(_merged_repeats(shards, search.window))
@@ -130,7 +137,7 @@ def _sketches(texts: DataFrame, window: int, choices: int) -> DataFrame:
     )
 
 
-def _shared_runs(runs: DataFrame, crowded_above: int | None) -> DataFrame:
+def _shared_runs(runs: DataFrame, crowded_above: int | None, hold: Stage) -> DataFrame:
     """Per text, the runs whose anchor occurs again, with the ``route`` that all its runs take."""
     region = F.xxhash64("id", F.floor(F.col("first") / _REGION_BYTES))
     occurrences = F.count("*")
@@ -140,7 +147,7 @@ def _shared_runs(runs: DataFrame, crowded_above: int | None) -> DataFrame:
         route = F.when(occurrences > crowded_above, _CROWDED).otherwise(route)
     routes = runs.groupBy("anchor").agg(occurrences.alias("occurrences"), route.alias("route"))
     in_order = F.sort_array(F.collect_list(F.struct("first", "last", "route")))
-    shared = runs.join(routes.where("occurrences > 1"), "anchor")
+    shared = runs.join(hold(routes.where("occurrences > 1")), "anchor")
     return shared.groupBy("id").agg(in_order.alias("runs"))
 
 
@@ -152,25 +159,44 @@ def _stretches(texts: DataFrame, window: int) -> DataFrame:
             data, bounds = flat_bytes(batch["text"])
             row = batch["runs"].value_parent_indices().to_numpy()
             first, last, route = (field.to_numpy() for field in batch["runs"].flatten().flatten())
+            route = _folded_copies(data, bounds[row] + first, bounds[row] + last + window, route)
             stands_apart = (first != np.roll(last, 1) + 1) | (route == _CROWDED)
             edges = run_bounds(row, route, np.cumsum(stands_apart))
             row, first, route = row[edges[:-1]], first[edges[:-1]], route[edges[:-1]]
             sizes = last[edges[1:] - 1] - first + window
-            for part in slabs(sizes, _STRETCH_BATCH_BYTES):
-                places = zip((bounds[row[part]] + first[part]).tolist(), sizes[part].tolist())
+            sent = sizes * (route != _FOLDED)
+            for part in slabs(sent, _STRETCH_BATCH_BYTES):
+                places = zip((bounds[row[part]] + first[part]).tolist(), sent[part].tolist())
                 pieces = [data[start : start + size].tobytes() for start, size in places]
                 yield batch["id"].take(row[part]), first[part], route[part], sizes[part], pieces
 
     return map_texts(texts, cut, "id long, first int, route long, n_bytes int, text binary")
 
 
+def _folded_copies(
+    data: np.ndarray, starts: np.ndarray, stops: np.ndarray, routes: np.ndarray
+) -> np.ndarray:
+    """The routes after folding identical crowded runs, as in periodic text, within a batch.
+
+    Two copies go on, which is all that it takes to make their windows repeated ones.
+    """
+    routes, copies = routes.copy(), Counter()
+    for run in np.flatnonzero(routes == _CROWDED):
+        content = data[starts[run] : stops[run]].tobytes()
+        copies[content] += 1
+        if copies[content] > 2:
+            routes[run] = _FOLDED
+    return routes
+
+
 def _transformed_shards(stretches: DataFrame, n_bytes: int, search: RepeatSearch) -> DataFrame:
     """One row per shard: its transform, and where the stretches in its text came from."""
 
     def transform(shard: pa.Table) -> pa.Table:
         last, primary = bwt.transform(flat_bytes(shard["text"].combine_chunks())[0])
         origins = {name: [shard[name].to_numpy()] for name in ("id", "first", "n_bytes")}
-        return pa.table({"group": shard["group"][:1], "last": [last], "primary": [primary], **origins})
+        own = {"group": shard["group"][:1], "last": [last], "primary": [primary]}
+        return pa.table(own | origins)
 
     dealt = stretches.withColumns(
         {
