@@ -21,7 +21,7 @@ from barspark.functions.values import finite
 from barspark.llm.arrays import least_in_set, offsets_of, run_bounds, unite
 from barspark.llm.batches import map_batches
 from barspark.llm.components import least_reachable
-from barspark.llm.rows import identified
+from barspark.llm.rows import hash_sample, identified
 from barspark.runtime.workspace import stage, staging
 
 # Exceeds the rounding error of a distance, so that no bound decides a case that rounding could.
@@ -99,7 +99,7 @@ def visited_cells(distances: np.ndarray, radius: float) -> tuple[np.ndarray, np.
 
 def _sample_pivots(usable: DataFrame, count: int, radius: float) -> dict[str, np.ndarray]:
     """Pivots by space, more than a radius apart so that a group of copies has only one."""
-    sample = usable.orderBy(F.xxhash64("vec_id"), "vec_id").limit(count).toArrow()
+    sample = hash_sample(usable, "vec_id", count).toArrow()
     pivots = {}
     for space, rows in _by_space(sample):
         units = _unit_vectors(rows)

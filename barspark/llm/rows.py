@@ -1,4 +1,4 @@
-"""The rules for missing and repeated values that the corpus operators share."""
+"""How the corpus operators treat missing and repeated values, and how they sample rows."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -27,3 +27,13 @@ def identified(rows: DataFrame, key: str = "doc_id") -> DataFrame:
     whole = F.struct("*")
     candidates = named.select(key, whole.alias("row"), F.md5(F.to_json(whole)).alias("digest"))
     return candidates.groupBy(key).agg(F.max_by("row", "digest").alias("row")).select("row.*")
+
+
+def hash_sample(rows: DataFrame, key: str, size: int) -> DataFrame:
+    """At most ``size`` rows, those whose keys have the least hashes, in that order.
+
+    Hashes that are far too high are dropped first, so the one task that picks the rows gets about
+    twice as many, however many tasks there are.
+    """
+    luck, share = F.xxhash64(key), (2 * size + 100) / max(rows.count(), 1)
+    return rows.where(luck / 2.0**64 + 0.5 <= share).orderBy(luck).limit(size)

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from barspark.llm.arrays import offsets_of, run_bounds
 from barspark.llm.batches import byte_set, map_batches, map_texts, nested, split_words
 from barspark.llm.block_max import BlockMaxIndex, Sparse, build_index, nearest
-from barspark.llm.rows import identified, texts_of
+from barspark.llm.rows import hash_sample, identified, texts_of
 from barspark.llm.term_rarity import inverse_document_frequencies
 from barspark.runtime.workspace import staging
 
@@ -92,13 +92,8 @@ def fit_toxicity(
     """
     texts = texts_of(docs)
     usable = labels.select("doc_id", F.col("toxic").try_cast("int")).where("toxic IN (0, 1)")
-    sample = (
-        usable.groupBy("doc_id")
-        .agg(F.max("toxic").alias("toxic"))
-        .join(texts, "doc_id", "left_semi")
-        .orderBy(F.xxhash64("doc_id"))
-        .limit(settings.max_examples)
-    )
+    known = usable.groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
+    sample = hash_sample(known.join(texts, "doc_id", "left_semi"), "doc_id", settings.max_examples)
     with staging(docs.sparkSession) as hold:
         chosen = F.broadcast(docs.sparkSession.createDataFrame(sample.toArrow()))
         examples = hold(
