@@ -10,7 +10,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from barspark.jobs import analysis, maintenance, models, polling
-from barspark.jobs.ingest import import_documents, landed_bars
+from barspark.jobs.ingest import import_documents, landed_bars, load_landing
 from barspark.plans.catalog import named_queries
 from barspark.session import build_session
 from barspark.sources.bar_store import BarStore, ParquetBarStore
@@ -84,7 +84,7 @@ def _charts(options: Namespace) -> None:
 def _load(options: Namespace) -> None:
     """Append a landing folder's new bars to the store."""
     spark = build_session()
-    appended = _open_store(spark, options).load(landed_bars(spark, options.landing))
+    appended = load_landing(spark, options.landing, _open_store(spark, options))
     print(f"appended {appended.count()} bars")
 
 

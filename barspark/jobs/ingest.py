@@ -11,6 +11,7 @@ from barspark.operators.bars import BAR_KEY, STORED_VALUES, with_calendar_fields
 from barspark.operators.sessions import with_problems
 from barspark.operators.skew import with_position
 from barspark.runtime.workspace import staged, staging
+from barspark.sources.bar_store import BarStore
 from barspark.sources.landing import land, read_document_files, read_landing
 from barspark.sources.layouts import Layout
 from barspark.sources.published import publish, publish_all
@@ -38,8 +39,12 @@ def import_documents(spark: SparkSession, folder: str, landing: str) -> None:
 
 def landed_bars(spark: SparkSession, landing: str) -> DataFrame:
     """The close and volume of every symbol and date in a landing folder."""
-    deliveries = documents.delivered_bars(read_landing(spark, landing))
-    return documents.freshest_bars(deliveries, STORED_VALUES).select(*BAR_KEY, *STORED_VALUES)
+    return _storable_bars(documents.delivered_bars(read_landing(spark, landing)))
+
+
+def load_landing(spark: SparkSession, landing: str, store: BarStore) -> DataFrame:
+    """Append a landing folder's new bars to the store, and return them."""
+    return store.load(documents.delivered_bars(read_landing(spark, landing)), _storable_bars)
 
 
 def ingest(
@@ -76,3 +81,7 @@ def validate_feed(feed: DataFrame, sessions: DataFrame, path: str) -> DataFrame:
     status = F.when(F.size("problems") == 0, "clean").otherwise("quarantined")
     entries = with_problems(feed, sessions).withColumn("status", status)
     return publish(entries, path, Layout(folders=("status",)))
+
+
+def _storable_bars(deliveries: DataFrame) -> DataFrame:
+    return documents.freshest_bars(deliveries, STORED_VALUES).select(*BAR_KEY, *STORED_VALUES)

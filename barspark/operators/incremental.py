@@ -1,5 +1,7 @@
 """What new deliveries add to or change in a stored history, and which indicators that reaches."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -22,6 +24,9 @@ ARRIVAL = ("fetched_at", "response_id")
 
 MAX_BROADCAST_MARKS = 1_000_000
 
+# Reduces deliveries to one bar per symbol and date.
+Chooser = Callable[[DataFrame], DataFrame]
+
 
 def watermarks_with_counts(stored: DataFrame) -> DataFrame:
     """Per symbol of a stored table: its latest date, and how many rows and dates it has."""
@@ -67,6 +72,11 @@ def skip_old_early(rows: DataFrame, marks: DataFrame) -> DataFrame:
     return newer_than(rows, F.broadcast(marks.limit(MAX_BROADCAST_MARKS)))
 
 
+def new_bars(rows: DataFrame, marks: DataFrame, choose: Chooser | None = None) -> DataFrame:
+    """The bars after the watermarks. With ``choose``, the rows are deliveries for it to reduce."""
+    return newer_than(choose(skip_old_early(rows, marks)) if choose else rows, marks)
+
+
 def first_deliveries(deliveries: DataFrame) -> DataFrame:
     """Each symbol and date as the earliest response to bring it had it."""
     return least_per_key(deliveries.select(*BAR_KEY, *STORED_VALUES, *ARRIVAL), BAR_KEY, ARRIVAL)
@@ -193,8 +203,7 @@ def new_bars_and_context(
 ) -> tuple[DataFrame, DataFrame]:
     """The feed's bars after the ``history_ends``, and the stored bars that their windows reach."""
     marks = ends.select("symbol", "watermark")
-    deliveries = skip_old_early(keyed_rows(feed, STORED_VALUES, FRESHNESS), marks)
-    new = newer_than(current_bars(deliveries), marks)
+    new = new_bars(keyed_rows(feed, STORED_VALUES, FRESHNESS), marks, current_bars)
     horizons = ends.select("symbol", F.col("out_of_reach").alias("watermark"))
     recent = compact_history(skip_old_early(keyed_rows(stored, STORED_VALUES), horizons))
     needed = recent.join(new.select("symbol").distinct(), "symbol", "left_semi")

@@ -11,6 +11,7 @@ from pyspark.sql.types import StructType
 
 from barspark.operators import incremental
 from barspark.operators.bars import BAR_KEY, STORED_COLUMNS, with_calendar_fields
+from barspark.operators.incremental import Chooser
 from barspark.runtime import files
 from barspark.runtime.workspace import stage
 from barspark.sources.append_only import STRICT_READ, append_missing, read_appended
@@ -28,8 +29,11 @@ class BarStore(Protocol):
     def watermarks(self) -> DataFrame:
         """Each stored symbol with its latest date as ``watermark``."""
 
-    def load(self, bars: DataFrame) -> DataFrame:
-        """Append the bars that are newer than their symbol's watermark, and return them."""
+    def load(self, bars: DataFrame, choose: Chooser | None = None) -> DataFrame:
+        """Append the bars that are newer than their symbol's watermark, and return them.
+
+        Overlapping deliveries come with ``choose``, so that old ones are dropped before it runs.
+        """
 
 
 @dataclass(frozen=True)
@@ -92,18 +96,18 @@ class ParquetBarStore:
         self._check_content()
         return incremental.watermarks(self.read())
 
-    def load(self, bars: DataFrame) -> DataFrame:
+    def load(self, bars: DataFrame, choose: Chooser | None = None) -> DataFrame:
         """Append the bars that are newer than their symbol's watermark, and return them."""
-        rows = self.begin_load(bars)
+        rows = self.begin_load(bars, choose)
         self.append(rows.select(*STORED_COLUMNS))
         files.create_text(self.spark, f"{self._latest_load()}/_APPENDED")
         _log.info("finished a load into %s", self.path)
         return rows
 
-    def begin_load(self, bars: DataFrame) -> DataFrame:
+    def begin_load(self, bars: DataFrame, choose: Chooser | None = None) -> DataFrame:
         """Save the rows that a load of ``bars`` appends, so that ``recover`` can finish it."""
         self.recover()
-        new = incremental.newer_than(bars, self.watermarks())
+        new = incremental.new_bars(bars, self.watermarks(), choose)
         folder = files.next_numbered_folder(self.spark, f"{self.path}/_loads")
         rows = stage(with_calendar_fields(new), folder)
         files.create_text(self.spark, f"{folder}/_BEGUN")
