@@ -15,7 +15,7 @@ from barspark.llm.batches import map_batches, map_texts
 from barspark.llm.offsets import with_offset
 from barspark.llm.plane_file import PlaneLayout, PlaneReader, PlaneWriter
 from barspark.llm.rows import identified, texts_of
-from barspark.llm.tokenizer import BATCH_BYTES, Encoder, share_tokenizer
+from barspark.llm.tokenizer import BATCH_BYTES, encoder_of, share_tokenizer
 from barspark.operators.partitioning import shuffle_partitions
 from barspark.runtime import files
 from barspark.runtime.task_files import task_folder
@@ -46,21 +46,19 @@ def write_tokens(
     spark = docs.sparkSession
     if files.child_names(spark, folder):
         raise FileExistsError(f"{folder} is not empty")
-    definition = share_tokenizer(spark, tokenizer_file)
-    largest_id = max(end_id, *Encoder(definition.value).tokenizer.get_vocab().values())
+    shared = share_tokenizer(spark, tokenizer_file)
+    largest_id = max(end_id, *encoder_of(shared).tokenizer.get_vocab().values())
     layout = PlaneLayout(chunk_ids, 2 if largest_id < 1 << 16 else 4, plane_bits)
     files.create_folder(spark, folder)
     target = task_folder(spark, folder)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
-        encoder = None
         for first in batches:
-            encoder = encoder or Encoder(definition.value)
             name = f"{first['doc_id'][0].as_py():020d}-{uuid4().hex}.planes"
             with target.open().open_output_stream(name) as file:
                 writer = PlaneWriter(file, layout)
                 for batch in chain([first], batches):
-                    ids, bounds = encoder.encode(batch["text"])
+                    ids, bounds = encoder_of(shared).encode(batch["text"])
                     ended = np.insert(ids, bounds[1:], end_id)
                     writer.append(batch["doc_id"].to_numpy(), np.diff(bounds) + 1, ended)
                     if writer.n_tokens >= file_ids:

@@ -4,6 +4,7 @@ import json
 import os
 import string
 from collections.abc import Iterator
+from functools import partial
 from pathlib import Path
 
 import numpy as np
@@ -12,8 +13,9 @@ import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
-from barspark.llm.arrays import offsets_of, ranges, slabs
+from barspark.llm.arrays import offsets_of, ranges
 from barspark.llm.batches import byte_set, flat_bytes, map_texts, strings_at
 from barspark.llm.rows import texts_of
 
@@ -22,7 +24,7 @@ BATCH_BYTES = 1 << 22
 
 # The memory of encoded pieces starts again when it holds this many ids.
 _REMEMBERED_IDS = 1 << 22
-_ENCODED_AT_ONCE = 1 << 15
+_PIECES_PER_CALL = 200
 
 _GAPS = byte_set(b" \n")
 _LETTERS = byte_set(string.ascii_letters.encode())
@@ -38,7 +40,15 @@ def default_tokenizer() -> str:
 
 def share_tokenizer(spark: SparkSession, path: str | None) -> Broadcast:
     """Send the definition in a tokenizer file to the executors, which then need no copy of it."""
-    return spark.sparkContext.broadcast(Path(path or default_tokenizer()).read_text("utf-8"))
+    definition = Path(path or default_tokenizer()).read_text("utf-8")
+    return spark.sparkContext.broadcast({"definition": definition})
+
+
+def encoder_of(shared: Broadcast) -> "Encoder":
+    """This process's one encoder. It is kept with the broadcast value, which outlives a task."""
+    if "encoder" not in shared.value:
+        shared.value["encoder"] = Encoder(shared.value["definition"])
+    return shared.value["encoder"]
 
 
 class Encoder:
@@ -54,6 +64,11 @@ class Encoder:
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self._may_cut = _cuts_are_safe(json.loads(definition))
+        # To the white space before it, an added token looks like the end of the text.
+        added = self.tokenizer.get_added_tokens_decoder().values()
+        openers = byte_set(bytes(token.content.encode()[0] for token in added))
+        self._opens_word = ~(_MAY_BE_SPACE | openers)
+        self._token_bytes = _token_bytes(self.tokenizer)
         self._forget()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -73,7 +88,7 @@ class Encoder:
         if len(self._ids) > _REMEMBERED_IDS:
             self._forget()
         data, bounds = flat_bytes(texts)
-        cuts = _cuts(data) if self._may_cut else np.zeros(len(data) + 1, bool)
+        cuts = self._cuts(data, bounds) if self._may_cut else np.zeros(len(data) + 1, bool)
         cuts[bounds] = True
         edges = np.flatnonzero(cuts)
         pieces = strings_at(data, edges).dictionary_encode()
@@ -85,16 +100,35 @@ class Encoder:
         self._learn(pieces.dictionary.take(new))
         return numbers[pieces.indices.to_numpy()], np.searchsorted(edges, bounds)
 
+    def _word_starts(self, data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+        """Marks, among the places from 0 to the length, those of the last gap before a word."""
+        starts = np.zeros(len(data) + 1, bool)
+        starts[:-2] = _GAPS.take(data[:-1]) & self._opens_word.take(data[1:])
+        starts[bounds - 1] = False
+        return starts
+
+    def _cuts(self, data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+        """Marks the places at which byte-level pre-tokens always part."""
+        cuts = self._word_starts(data, bounds)
+        cuts[1:-1] |= _LETTERS.take(data[:-1]) & _MARKS.take(data[1:])
+        return cuts
+
     def _learn(self, pieces: pa.Array) -> None:
-        lengths, ids = [self._lengths], [self._ids]
-        for part in slabs(pc.binary_length(pieces).to_numpy(), _ENCODED_AT_ONCE):
-            texts = pieces[part].to_pylist()
-            encodings = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-            encoded = pa.array([encoding.ids for encoding in encodings], pa.list_(pa.uint32()))
-            lengths.append(encoded.value_lengths().to_numpy())
-            ids.append(encoded.flatten().to_numpy())
+        """Encode new pieces. Those that start a word are strung together, which saves calls."""
+        data, bounds = flat_bytes(pieces)
+        opens_call = np.ones(len(bounds), bool)
+        if self._may_cut:
+            opens_call[:-1] = ~self._word_starts(data, bounds)[bounds[:-1]]
+            opens_call[::_PIECES_PER_CALL] = True
+        encode = partial(self.tokenizer.encode_batch_fast, add_special_tokens=False)
+        calls = strings_at(data, bounds[opens_call]).to_pylist()
+        encoded = pa.array((encode([text])[0].ids for text in calls), pa.list_(pa.uint32()))
+        ids, lengths = encoded.flatten().to_numpy(), encoded.value_lengths().to_numpy()
+        if self._may_cut:
+            lengths = np.diff(np.searchsorted(offsets_of(self._token_bytes[ids]), bounds))
         self._known = pa.concat_arrays([self._known, pieces])
-        self._lengths, self._ids = np.concatenate(lengths), np.concatenate(ids)
+        self._lengths = np.concatenate((self._lengths, lengths), dtype=np.int32)
+        self._ids = np.concatenate((self._ids, ids))
 
     def _forget(self) -> None:
         self._known = pa.array([], pa.string())
@@ -103,33 +137,33 @@ class Encoder:
 
 def token_counts(docs: DataFrame, tokenizer_file: str | None = None) -> DataFrame:
     """``doc_id`` and ``n_tokens`` of every row, with one id that ends it. A null text is empty."""
-    definition = share_tokenizer(docs.sparkSession, tokenizer_file)
+    shared = share_tokenizer(docs.sparkSession, tokenizer_file)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-        encoder = None
         for batch in batches:
-            encoder = encoder or Encoder(definition.value)
-            yield batch["doc_id"], encoder.count(batch["text"]) + 1
+            yield batch["doc_id"], encoder_of(shared).count(batch["text"]) + 1
 
     return map_texts(texts_of(docs), count, "doc_id long, n_tokens long", BATCH_BYTES)
 
 
-def _cuts(data: np.ndarray) -> np.ndarray:
-    """Marks the places, from 0 to the length, at which byte-level pre-tokens always part."""
-    cuts = np.zeros(len(data) + 1, bool)
-    cuts[:-2] = _GAPS.take(data[:-1]) & ~_MAY_BE_SPACE.take(data[1:])
-    cuts[1:-1] |= _LETTERS.take(data[:-1]) & _MARKS.take(data[1:])
-    return cuts
+def _token_bytes(tokenizer: Tokenizer) -> np.ndarray:
+    """By id, the bytes of text that a token of a byte-level vocabulary stands for."""
+    sizes = {number: len(token) for token, number in tokenizer.get_vocab().items()}
+    for number, added in tokenizer.get_added_tokens_decoder().items():
+        sizes[number] = len(added.content.encode())
+    return np.bincount(list(sizes), list(sizes.values())).astype(np.int32)
 
 
 def _cuts_are_safe(definition: dict) -> bool:
-    splitter = definition.get("pre_tokenizer") or {}
+    splitter, model = definition.get("pre_tokenizer") or {}, definition["model"]
     return (
         definition.get("normalizer") is None
         and splitter.get("type") == "ByteLevel"
         and splitter.get("use_regex", True)
         and not splitter.get("add_prefix_space")
-        and not definition["model"].get("dropout")
+        and model.get("type") == "BPE"
+        and not any(map(model.get, ("dropout", "continuing_subword_prefix", "end_of_word_suffix")))
+        and all(byte in model["vocab"] for byte in ByteLevel.alphabet())
         and all(map(_stays_whole, definition.get("added_tokens", ())))
     )
 

@@ -9,7 +9,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 import zstandard
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
@@ -37,7 +37,8 @@ def plane_file(layout, *documents_ids):
     return file
 
 
-@settings(deadline=None, max_examples=300)
+@settings(deadline=None, max_examples=1_000)
+@example(["\n\n<|endoftext|>", "\n\n", "a"])
 @given(st.lists(TRICKY_TEXTS, min_size=1, max_size=4))
 def test_encoding_by_pieces_equals_encoding_whole_texts(encoder, texts):
     ids, bounds = encoder.encode(pa.array(texts))
