@@ -68,6 +68,26 @@ def pack_sequences(
         return stage(dealt.groupBy("group").applyInArrow(pack, schema))
 
 
+def fill_sequences(plan: DataFrame, tokens: DataFrame, pad_id: int = 0) -> DataFrame:
+    """Carry out a plan with each document's ``ids``, such as ``read_tokens`` gives.
+
+    One row per sequence: its ``ids``, padded to its capacity, and the ``lengths`` of its pieces,
+    from which a trainer masks attention between them.
+    """
+    own_ids = F.slice("ids", (F.col("doc_offset") + 1).cast("int"), F.col("n_tokens").cast("int"))
+    piece = F.struct("position", "n_tokens", own_ids.alias("ids"))
+    pieces = plan.join(tokens.select("doc_id", "ids"), "doc_id")
+    sequences = pieces.groupBy("sequence_id", "capacity").agg(
+        F.sort_array(F.collect_list(piece)).alias("pieces"), F.sum("n_tokens").alias("n_filled")
+    )
+    padding = F.array_repeat(F.lit(pad_id), (F.col("capacity") - F.col("n_filled")).cast("int"))
+    return sequences.select(
+        "sequence_id",
+        F.concat(F.flatten("pieces.ids"), padding).alias("ids"),
+        F.col("pieces.n_tokens").alias("lengths"),
+    )
+
+
 def best_fit(
     sizes: Sequence[int], costs: Mapping[int, float]
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

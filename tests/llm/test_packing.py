@@ -6,8 +6,8 @@ from itertools import accumulate
 
 import pytest
 
-from barspark.llm.packing import best_fit, pack_sequences, training_costs
-from tests.llm.corpora import with_clashing_columns
+from barspark.llm.packing import best_fit, fill_sequences, pack_sequences, training_costs
+from tests.llm.corpora import by_id, with_clashing_columns
 
 
 def lengths(spark, rows):
@@ -61,6 +61,14 @@ def test_odd_and_repeated_rows_are_packed_the_same_in_any_order(spark):
     assert Counter(one) == Counter(other)
 
 
+def test_filled_sequences_hold_the_planned_tokens(spark):
+    ids = [(1, [11, 12, 13, 14, 15, 16]), (2, [21]), (3, [31, 32, 33])]
+    plan = pack_sequences(lengths(spark, [(key, len(own)) for key, own in ids]), {3: 3.5, 4: 4})
+    filled = fill_sequences(plan, spark.createDataFrame(ids, "doc_id long, ids array<long>"))
+    expected = [([11, 12, 13, 14], [4]), ([31, 32, 33, 21], [3, 1]), ([15, 16, 0], [2])]
+    assert by_id(filled) == dict(enumerate(expected))
+
+
 def test_a_length_must_be_permitted(spark):
     with pytest.raises(ValueError, match="length"):
         pack_sequences(lengths(spark, [(1, 1)]), {})
