@@ -3,9 +3,7 @@
 Everything here is built-in Spark SQL.
 """
 
-from functools import reduce
 from itertools import combinations
-from operator import add
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -36,8 +34,7 @@ def fingerprints(docs: DataFrame) -> DataFrame:
     A text that is null or has no terms gets 0, and long texts vote whole. Rows without ``doc_id``
     are left out and rows that share one count once. Other columns are ignored; no rows give none.
     """
-    code, weight = F.col("term.code"), F.col("term.weight")
-    hashed = F.xxhash64(code)
+    hashed, weight = F.xxhash64(F.shiftrightunsigned("term", 8)), F.col("term").bitwiseAND(0xFF)
     # No text outweighs 31 bits, so one sum tallies two bits, a half of a long for each.
     pair = 1 << 32 | 1
     tallies = [
@@ -145,23 +142,24 @@ def hamming_classes(prints: DataFrame, radius: int = 3, blocks: int = 6) -> Data
 
 
 def _sorted_term_codes(text: str) -> Column:
-    """A number for each term, with the term's capped length in its low four bits."""
+    """A number for each term, with the term's capped length in its lowest byte."""
 
     def code(term: Column) -> Column:
         length = F.least(F.length(term), F.lit(_LONGEST_WEIGHT))
-        return F.shiftleft(F.xxhash64(term), 4).bitwiseOR(length)
+        return F.shiftleft(F.xxhash64(term), 8).bitwiseOR(length)
 
     return F.sort_array(F.transform(F.split(F.lower(text), _SEPARATORS), code))
 
 
 def _weighted_terms(codes: Column) -> Column:
-    """The ``code`` and ``weight`` at each term's first place in the sorted codes, else null."""
+    """The sorted codes with each term's weight in the lowest byte, and null for repeats."""
 
     def weighted(code: Column, place: Column) -> Column:
-        reaches = (code.eqNullSafe(F.get(codes, place + step - 1)) for step in _FREQUENCY_STEPS)
-        frequency = reduce(add, (step.cast("long") for step in reaches), F.lit(1))
-        term = F.struct(code.alias("code"), (frequency * code.bitwiseAND(15)).alias("weight"))
-        return F.when(~code.eqNullSafe(F.get(codes, place - 1)), term)
+        raised = F.lit(0)
+        for step in reversed(_FREQUENCY_STEPS):
+            is_reached = code == F.get(codes, place + (step - 1))
+            raised = F.when(is_reached, raised + code.bitwiseAND(0xFF)).otherwise(0)
+        return F.when(~code.eqNullSafe(F.get(codes, place - 1)), code + raised)
 
     return F.transform(codes, weighted)
 

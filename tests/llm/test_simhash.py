@@ -31,7 +31,7 @@ def plain_fingerprint(text):
     terms = re.split(f"[\\s{re.escape(string.punctuation)}]+", (text or "").lower(), flags=re.ASCII)
     for term, frequency in Counter(terms).items():
         length = min(len(term), 12)
-        code = (xxh64_intdigest(term.encode(), SEED) << 4 | length) % 2**64
+        code = xxh64_intdigest(term.encode(), SEED) % 2**56
         hashed = xxh64_intdigest(code.to_bytes(8, "little"), SEED)
         for bit in range(64):
             votes[bit] += length * min(frequency.bit_length(), 4) * (1 if hashed >> bit & 1 else -1)
