@@ -11,7 +11,7 @@ from barspark.operators.incremental import new_indicators
 from barspark.operators.regression import model_inputs
 from barspark.runtime import files
 from barspark.runtime.workspace import staged
-from barspark.sources.layouts import Layout
+from barspark.sources.layouts import BY_BUCKET, Layout, with_symbol_bucket
 from barspark.sources.published import publish, publish_all, read_published
 
 FORECAST_COLUMNS = (*BAR_KEY, "close_price", "prediction")
@@ -55,10 +55,10 @@ def train_on_history(stored: DataFrame, model_dir: str) -> None:
     """Publish each symbol's model with its fill means, and the bars that scoring looks back on."""
     with staged(compact_history(stored)) as history:
         tables = {
-            "models": scoring.fit_on_history(history),
-            "history_tail": scoring.history_tail(history),
+            "models": with_symbol_bucket(scoring.fit_on_history(history)),
+            "history_tail": with_symbol_bucket(scoring.history_tail(history)),
         }
-        publish_all(tables, model_dir)
+        publish_all(tables, model_dir, BY_BUCKET)
 
 
 def read_trained(spark: SparkSession, model_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -70,7 +70,8 @@ def read_trained(spark: SparkSession, model_dir: str) -> tuple[DataFrame, DataFr
 def score_bars(bars: DataFrame, model_dir: str, path: str) -> DataFrame:
     """Publish the saved models' predictions for the bars after their training history."""
     models, tail = read_trained(bars.sparkSession, model_dir)
-    scored = scoring.score(new_indicators(tail, scoring.after_training(bars, models)), models)
+    later = scoring.after_training(bars, models)
+    scored = scoring.score(new_indicators(tail.drop("symbol_bucket"), later), models)
     return publish(scored.select(*FORECAST_COLUMNS), path)
 
 

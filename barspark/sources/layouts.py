@@ -4,7 +4,7 @@ import secrets
 from collections.abc import Callable
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 MONTH = ("bar_year", "bar_month")
@@ -29,14 +29,18 @@ class Layout(NamedTuple):
         writer = arranged.write.option(_ATTEMPT_NUMBER, secrets.randbits(31))
         writer.mode(mode).partitionBy(*self.folders).parquet(path)
 
-    def in_folders_of(self, rows: DataFrame, table: DataFrame) -> DataFrame:
-        """The part of a table in this layout that shares its folders with ``rows``.
+    def folders_of(self, rows: DataFrame) -> Column:
+        """A filter for the rows of any table in this layout that share a folder with ``rows``.
 
         The folders' names are fetched first, so that Spark opens no file in any other folder.
         """
         folder = F.concat_ws("/", *self.folders)
         names = rows.select(*self.folders).distinct().select(folder).collect()
-        return table.where(folder.isin([name for (name,) in names]))
+        return folder.isin([name for (name,) in names])
+
+    def in_folders_of(self, rows: DataFrame, table: DataFrame) -> DataFrame:
+        """The part of a table in this layout that shares its folders with ``rows``."""
+        return table.where(self.folders_of(rows))
 
 
 def with_symbol_bucket(rows: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ They keep no state but their own output table. Each batch is merged with it by f
 gives the same table for any order of arrival and any repetition of a batch.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -59,7 +59,8 @@ def start_indicator_snapshot(
         return with_symbol_bucket(latest.select(*columns))
 
     def update(batch: DataFrame) -> None:
-        known = _rows_of_symbols(path, batch).select("symbol", F.inline("recent_bars"))
+        snapshots = read_published(batch.sparkSession, path, matching=_symbols(batch))
+        known = snapshots.where(_buckets_of(batch)).select("symbol", F.inline("recent_bars"))
         arrived = greatest_per_key(batch, BAR_KEY, FRESHNESS)
         upsert(snapshot(with_fresher_bars(known, arrived)), path, ["symbol"], layout=BY_BUCKET)
 
@@ -72,16 +73,20 @@ def start_scoring(
 ) -> StreamingQuery:
     """Keep a published table of the saved models' predictions for the bars after their history.
 
-    A batch rescores the bars whose windows hold a delivery that is new or fresher than before.
+    A batch rescores the bars whose windows hold a delivery that is new or fresher than before. Of
+    the models, their history and the predictions, it opens only the buckets of its own symbols.
     """
-    models, tail = read_trained(feed.sparkSession, model_dir)
+    trained = read_trained(feed.sparkSession, model_dir)
     deliveries = keyed_rows(feed, STORED_VALUES, FRESHNESS)
-    trained_through = models.select("symbol", F.col("trained_through").alias("watermark"))
 
     def update(batch: DataFrame) -> None:
-        recent = skip_old_early(batch, trained_through)
-        known = tail.join(_symbols(recent), "symbol", "left_semi").unionByName(
-            _rows_of_symbols(path, batch).select(*batch.columns), allowMissingColumns=True
+        buckets = _buckets_of(batch)
+        models, tail = (table.where(buckets).drop("symbol_bucket") for table in trained)
+        recent = skip_old_early(batch, models.selectExpr("symbol", "trained_through AS watermark"))
+        symbols = _symbols(recent)
+        scored_before = read_published(batch.sparkSession, path, matching=symbols).where(buckets)
+        known = tail.join(symbols, "symbol", "left_semi").unionByName(
+            scored_before.select(*batch.columns), allowMissingColumns=True
         )
         arrived = scoring.after_training(greatest_per_key(recent, BAR_KEY, FRESHNESS), models)
         series = with_fresher_bars(known, arrived)
@@ -94,10 +99,8 @@ def start_scoring(
     return start_per_batch(deliveries, update, checkpoint, every)
 
 
-def _rows_of_symbols(path: str, batch: DataFrame) -> DataFrame:
-    """A bucketed table's rows for the symbols in a batch. No other bucket is opened."""
-    rows = read_published(batch.sparkSession, path, matching=_symbols(batch))
-    return BY_BUCKET.in_folders_of(with_symbol_bucket(batch), rows)
+def _buckets_of(rows: DataFrame) -> Column:
+    return BY_BUCKET.folders_of(with_symbol_bucket(rows))
 
 
 def _symbols(rows: DataFrame) -> DataFrame:
