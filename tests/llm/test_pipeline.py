@@ -8,7 +8,14 @@ import pytest
 import corpus_pipeline
 from barspark.llm.queries import read_corpus_table
 from barspark.runtime.workspace import stage
-from tests.llm.corpora import edited, prose, untidy, write_corpus
+from tests.llm.corpora import (
+    DOCUMENT_SCHEMA,
+    edited,
+    prose,
+    untidy,
+    with_clashing_columns,
+    write_corpus,
+)
 from tests.llm.test_toxicity import INSULTS
 from tests.test_retries import dying_once
 
@@ -36,13 +43,14 @@ def planted_dir(tmp_path_factory):
 
 @pytest.fixture(scope="module")
 def outputs(spark, planted_dir):
-    """Each stage's rows. Those before the mix get untidy input, and every task fails once."""
-    docs, found = untidy(read_corpus_table(spark, planted_dir, "documents")), {}
+    """Each stage's rows. All but the last get repeated rows, and every task fails once."""
+    docs, found = read_corpus_table(spark, planted_dir, "documents"), {}
     for name, apply in corpus_pipeline.STAGES:
         given = docs if name == "packing" else untidy(docs)
-        docs = stage(apply(spark, dying_once(given.drop("odd.name")), planted_dir))
-        assert name == "packing" or docs.dtypes == given.drop("odd.name").dtypes
-        found[name] = docs.collect()
+        given = with_clashing_columns(dying_once(given.select(*DOCUMENT_SCHEMA.names)))
+        docs = stage(apply(spark, given, planted_dir))
+        assert name == "packing" or docs.dtypes == given.dtypes
+        found[name] = docs.drop("odd.name").collect()
     return found
 
 
