@@ -110,7 +110,8 @@ def mix_sources(docs: DataFrame, targets: DataFrame, layout: MixLayout = MixLayo
         shuffle = (F.xxhash64("luck", "epoch"), "doc_id", "epoch")
         locally = Window.partitionBy("shard").orderBy(*shuffle)
         position = (F.row_number().over(locally) - 1).cast("long").alias("position")
-        dealt = copies.join(blocks, ["key", "block"])
+        # The blocks compress so well that Spark would take them for small enough to broadcast.
+        dealt = copies.join(blocks.hint("merge"), ["key", "block"])
         return stage(dealt.select("shard", position, "doc_id", "source", "size", "epoch"))
 
 
