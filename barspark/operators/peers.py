@@ -1,9 +1,14 @@
 """For each symbol and year, the symbols whose daily returns move most closely with its own.
 
-Every pair competes, but no pair is a row: a year's symbols are dealt into blocks, two blocks are
-correlated by a few matrix products, and each such tile reports only its best peers per symbol.
+Every pair competes, but no pair is a row: a year's symbols are dealt into blocks, and two blocks
+are correlated by a few matrix products. The blocks are staged once. A task holds a few of them,
+reads its share of all the others past those, and reports only the best peers that it met. Time and
+reading thus grow with the square of the symbols, what is shuffled or written only in proportion,
+and a task's memory not at all.
 """
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -11,10 +16,18 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from barspark.operators.risk import LEAST_SPAN
+from barspark.runtime.workspace import Stage, stage
 
 MIN_SHARED_DATES = 60
 BLOCK_SYMBOLS = 512
 
+# A block is about 1 MB. A task holds this many of its own, and one file of the others at a time.
+_BLOCKS_PER_TASK = 12
+_BLOCKS_PER_FILE = 4
+
+# At most this many tasks share the comparisons of one block, and each reports its own best peers.
+_LANES = 6
+
 # Correlations that agree to this many decimals tie.
 _DECIMALS = 9
 
@@ -32,27 +45,32 @@ def yearly_series(returns: DataFrame) -> DataFrame:
 
 
 def closest_peers(
-    series: DataFrame, count: int = 5, block_symbols: int = BLOCK_SYMBOLS
+    series: DataFrame, count: int = 5, block_symbols: int = BLOCK_SYMBOLS, hold: Stage = stage
 ) -> DataFrame:
     """Each series' ``count`` peers by Pearson correlation over the dates that both have.
 
-    Ties go to the least symbol. Only the number of blocks of each year is broadcast.
+    Ties go to the least symbol. Only the number of blocks of each year is broadcast. ``hold``
+    stages the blocks, which must last until the result has been computed.
     """
 
-    def best_in_tile(tile: pa.Table) -> pa.Table:
-        tile = tile.sort_by("symbol")
-        blocks = [tile.filter(pc.field("block") == block) for block in tile["block"].unique()]
-        return pa.concat_tables(_best_peers(*sides, count) for sides in zip(blocks, blocks[::-1]))
-
-    sizes = series.groupBy("bar_year").agg(F.ceil(F.count("*") / block_symbols).alias("n_blocks"))
-    tiles = (
-        series.join(F.broadcast(sizes), "bar_year")
-        .withColumn("block", F.pmod(F.xxhash64("symbol"), "n_blocks"))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1)))
-        .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
-    )
-    candidates = tiles.groupBy("bar_year", "low", "high").applyInArrow(
-        best_in_tile,
+    def best_in_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        leaders = {}
+        for batch in batches:
+            for own, others in zip(batch["own"], batch["others"]):
+                key = (own["bar_year"].as_py(), own["block"].as_py())
+                found = _contenders(own, others, count)
+                rivals = pa.concat_tables([leaders.get(key, found[:0]), found])
+                leaders[key] = _best_peers(rivals, count)
+        return (batch for best in leaders.values() for batch in best.to_batches())
+
+    blocks, n_blocks = _blocks(series, block_symbols)
+    blocks = hold(blocks)
+    own, others = (blocks.select("bar_year", F.struct("*").alias(s)) for s in ("own", "others"))
+    own = own.repartition(n_blocks // _BLOCKS_PER_TASK + 1)
+    # This join holds one partition of its right side, and streams one of its left side past it.
+    tiles = others.coalesce(_LANES).join(own.hint("shuffle_replicate_nl"), "bar_year")
+    candidates = tiles.mapInArrow(
+        best_in_task,
         "symbol string, bar_year int, peer string, n_shared bigint, correlation double, "
         "rounded double",
     )
@@ -64,31 +82,68 @@ def closest_peers(
     )
 
 
-def _best_peers(own: pa.Table, others: pa.Table, count: int) -> pa.Table:
-    """The best peers among ``others``, which are sorted by symbol."""
-    n_shared, correlation = _correlations(_by_day(own), _by_day(others))
-    if own is others:
+def _blocks(series: DataFrame, block_symbols: int) -> tuple[DataFrame, int]:
+    """One row per block, with its returns as a matrix of symbols by days; and how many at most."""
+
+    def pack(members: pa.Table) -> pa.Table:
+        days, matrix = _by_day(members)
+        key = {name: members[name][:1] for name in ("bar_year", "block")}
+        symbols = members["symbol"].to_pylist()
+        return pa.table(key | {"symbols": [symbols], "days": [days], "matrix": [matrix.tobytes()]})
+
+    sizes = series.groupBy("bar_year").agg(F.ceil(F.count("*") / block_symbols).alias("n_blocks"))
+    n_blocks = sizes.agg(F.zeroifnull(F.sum("n_blocks"))).first()[0]
+    dealt = (
+        series.join(F.broadcast(sizes), "bar_year")
+        .withColumn("block", F.pmod(F.xxhash64("symbol"), "n_blocks"))
+        .repartition(n_blocks // _BLOCKS_PER_FILE + 1, "bar_year", "block")
+    )
+    columns = "bar_year int, block long, symbols array<string>, days array<int>, matrix binary"
+    return dealt.groupBy("bar_year", "block").applyInArrow(pack, columns), n_blocks
+
+
+def _by_day(series: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """The days with any return, and a row of them per symbol, with NaN where it has none."""
+    days, column = np.unique(pc.list_flatten(series["days"]).to_numpy(), return_inverse=True)
+    row = pc.list_parent_indices(series["days"]).to_numpy()
+    matrix = np.full((len(series), len(days)), np.nan)
+    matrix[row, column] = pc.list_flatten(series["returns"]).to_numpy()
+    return days, matrix
+
+
+def _on_days_of(block: pa.StructScalar, other: pa.StructScalar) -> np.ndarray:
+    """A block's matrix, cut to the days that the other block has too."""
+    days, other_days = (side["days"].values.to_numpy() for side in (block, other))
+    matrix = np.frombuffer(block["matrix"].as_buffer()).reshape(-1, len(days))
+    return matrix.compress(np.isin(days, other_days), axis=1)
+
+
+def _contenders(own: pa.StructScalar, others: pa.StructScalar, count: int) -> pa.Table:
+    """Each own symbol's ``count`` best peers among ``others``, and all that tie with the last."""
+    n_shared, correlation = _correlations(_on_days_of(own, others), _on_days_of(others, own))
+    if own["block"] == others["block"]:
         np.fill_diagonal(correlation, np.nan)
-    rounded = correlation.round(_DECIMALS)
-    best = np.argsort(-rounded, axis=1, kind="stable")[:, :count]
-    row, place = np.isfinite(np.take_along_axis(rounded, best, axis=1)).nonzero()
-    pairs = (row, best[row, place])
+    qualifies = np.isfinite(correlation)
+    rounded = np.where(qualifies, correlation.round(_DECIMALS), -np.inf)
+    last = -min(count, rounded.shape[1])
+    pairs = (qualifies & (rounded >= np.partition(rounded, last, axis=1)[:, [last]])).nonzero()
     figures = {"n_shared": n_shared, "correlation": correlation, "rounded": rounded}
     return pa.table(
         {
-            **{name: own[name].take(row) for name in ("symbol", "bar_year")},
-            "peer": others["symbol"].take(pairs[1]),
+            "symbol": own["symbols"].values.take(pairs[0]),
+            "bar_year": pa.repeat(own["bar_year"], len(pairs[0])),
+            "peer": others["symbols"].values.take(pairs[1]),
             **{name: values[pairs] for name, values in figures.items()},
         }
     )
 
 
-def _by_day(series: pa.Table) -> np.ndarray:
-    """A row of returns per symbol, with NaN for the days without one."""
-    matrix = np.full((len(series), 367), np.nan)
-    cells = (pc.list_parent_indices(series["days"]), pc.list_flatten(series["days"]))
-    matrix[tuple(map(np.asarray, cells))] = pc.list_flatten(series["returns"]).to_numpy()
-    return matrix
+def _best_peers(rivals: pa.Table, count: int) -> pa.Table:
+    """The first ``count`` peers of each symbol of one year."""
+    order = [("symbol", "ascending"), ("rounded", "descending"), ("peer", "ascending")]
+    ranked = rivals.sort_by(order)
+    symbol = ranked["symbol"].combine_chunks().dictionary_encode().indices.to_numpy()
+    return ranked.filter(np.arange(len(symbol)) - np.searchsorted(symbol, symbol) < count)
 
 
 def _correlations(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

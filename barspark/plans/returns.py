@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from barspark.operators import peers, risk
 from barspark.operators.returns import holder_returns
 from barspark.plans.inputs import bars_and_actions
-from barspark.runtime.workspace import new_folder, staged
+from barspark.runtime.workspace import new_folder, staging
 from barspark.sources.published import publish
 from barspark.sources.tables import read_table
 
@@ -25,8 +25,9 @@ def risk_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def correlated_peers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per symbol and year, the five others in the market whose daily returns follow it best."""
-    with staged(peers.yearly_series(_daily_returns(spark, data_dir))) as series:
-        return publish(peers.closest_peers(series), new_folder(spark, "peers"))
+    with staging(spark) as hold:
+        series = hold(peers.yearly_series(_daily_returns(spark, data_dir)))
+        return publish(peers.closest_peers(series, hold=hold), new_folder(spark, "peers"))
 
 
 def _daily_returns(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -129,3 +129,42 @@ def test_peers_across_blocks_with_gaps_ties_and_nearly_constant_returns(spark):
     ]
     found = peers.closest_peers(peers.yearly_series(returns), block_symbols=4)
     assert_same_rows(found.select("symbol", "place", "peer", "correlation"), expected)
+
+
+def series_of(spark, returns):
+    """Yearly series from the returns of each symbol and year, on the year's first days."""
+    rows = [(*key, [*range(1, len(own) + 1)], own.tolist()) for key, own in returns.items()]
+    columns = "symbol string, bar_year int, days array<int>, returns array<double>"
+    return spark.createDataFrame(rows, columns)
+
+
+def test_what_peers_shuffle_grows_no_faster_than_the_symbols(spark):
+    def shuffled_so_far():
+        context = spark.sparkContext._jsc.sc()
+        context.listenerBus().waitUntilEmpty()
+        return context.statusStore().executorSummary("driver").totalShuffleWrite()
+
+    def shuffled_for(n_symbols):
+        returns = np.random.default_rng(1).normal(size=(n_symbols, 60))
+        series = series_of(spark, {(f"S{n:04}", 2024): own for n, own in enumerate(returns)})
+        before = shuffled_so_far()
+        found = peers.closest_peers(series, block_symbols=16).collect()
+        closest = np.argsort(-np.corrcoef(returns), axis=1)[:, 1:6]
+        assert [int(row.peer[1:]) for row in sorted(found)] == closest.ravel().tolist()
+        return shuffled_so_far() - before
+
+    assert shuffled_for(1200) < 3.5 * shuffled_for(400)
+
+
+def test_tied_peers_go_to_the_least_symbols_of_their_own_year(spark):
+    returns = np.random.default_rng(1).normal(size=70)
+    names = {2023: [*"ZaÄ😀～bcdefghij"], 2024: [*"ABCDEFGHIJKLMNOPQRSTUVWXYZ"], 2022: ["A"]}
+    series = series_of(spark, {(name, year): returns for year in names for name in names[year]})
+    expected = [
+        (name, year, place, peer, 70, 1.0)
+        for year in names
+        for name in names[year]
+        for place, peer in enumerate(sorted(set(names[year]) - {name})[:5], start=1)
+    ]
+    for block_symbols in (2, 100):
+        assert_same_rows(peers.closest_peers(series, block_symbols=block_symbols), expected)
