@@ -255,7 +255,9 @@ def _cut_out(text: Column, ranges: Column, whole_characters: bool) -> Column:
         rows = zip(texts.to_pylist(), found.to_pylist())
         return pa.array([cut_one(data, own) if own else ([], None) for data, own in rows], result)
 
-    return cut(text, ranges)
+    # Spark would otherwise copy the call into a filter on its result. Each task would then cut
+    # every text twice, in two Python workers, and both stay in the executor's memory afterwards.
+    return cut.asNondeterministic()(text, ranges)
 
 
 def _character_edge(data: bytes, place: int, direction: int) -> int:

@@ -17,6 +17,7 @@ from tests.llm.corpora import (
     write_corpus,
 )
 from tests.llm.test_toxicity import INSULTS
+from tests.test_physical_plans import operators
 from tests.test_retries import dying_once
 
 CLEAN = {number: prose(number, 100) for number in range(120)}
@@ -74,6 +75,12 @@ def test_shared_passages_are_cut(outputs):
     assert all(row.n_chars == len(row.text or "") and row.kept == "kept" for row in rows)
 
 
+def test_cutting_passages_takes_one_python_worker_per_task(spark, planted_dir):
+    docs = read_corpus_table(spark, planted_dir, "documents")
+    found = operators(corpus_pipeline.cut_repeats(spark, docs, planted_dir))
+    assert found.count("ArrowEvalPython") == 1
+
+
 def test_the_mix_repeats_and_drops_whole_documents(outputs):
     copies = Counter(outputs["source_mix"])
     assert set(copies) < set(outputs["repeated_substrings"])

@@ -1,8 +1,10 @@
 """Running totals, connected components, the rule for ids, and cutting texts into words."""
 
+import os
 import random
 import re
 from itertools import accumulate, pairwise
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -10,7 +12,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from barspark.llm.batches import byte_set, split_words, whole_groups
+from barspark.llm.batches import byte_set, map_batches, split_words, whole_groups
 from barspark.llm.components import least_reachable
 from barspark.llm.offsets import with_offset
 from barspark.llm.rows import identified
@@ -60,3 +62,17 @@ def test_a_group_that_spans_batches_comes_whole():
     found = [batch["key"].to_pylist() for batch in whole_groups(batches, "key")]
     assert sum(found, []) == keys.tolist()
     assert all(before[-1] != after[0] for before, after in pairwise(found))
+
+
+def test_a_worker_does_not_keep_the_memory_that_its_task_freed(spark):
+    def resident_mb(pid):
+        return int(re.search(r"RssAnon:\s+(\d+)", Path(f"/proc/{pid}/status").read_text())[1]) >> 10
+
+    def fill_200_mb(batches):
+        for _ in batches:
+            held = [pa.repeat(1, 1 << 17) for _ in range(200)]
+            yield [os.getpid()], [resident_mb(os.getpid())], [len(held)]
+
+    rows = map_batches(spark.range(1).coalesce(1), fill_200_mb, "pid long, peak long, mb long")
+    ((pid, peak, filled),) = rows.collect()
+    assert peak - resident_mb(pid) > 0.75 * filled
