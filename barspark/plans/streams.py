stream_incremental_load: stop rereading the stored history

Symptom: Every batch read and shuffled nearly the whole store to see which of its bars were already there, and returning the gained rows read all of it once more.
Evidence: With 1,448,918 stored bars (ten times sf0.1), each of three batches scanned 1.4 to 1.5 million stored rows for at most 91,000 candidates, and the result scanned 1,601,192 rows to return 152,274.
Fix: The writes that the watermarks came from hold no bar after them, so their ids are kept with the checkpoint and their files stay unopened. Whatever any load has written since is still searched, so replays and restarts double nothing.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1061 -> 948 s, shuffle 0.87 -> 0.84 GB, spill 0.00 -> 0.00 GB, read 4.51 -> 4.13 GB, longest task 16 -> 16 s, peak JVM execution memory of a task 201 -> 201 MB; at 6 GB of input CPU 4446 -> 2980 s, shuffle 7.83 -> 5.23 GB, spill 0.19 -> 0.00 GB, read 27.58 -> 24.89 GB, longest task 26 -> 22 s, peak JVM execution memory of a task 956 -> 403 MB; with hot keys, at 1 GB of input CPU 968 -> 898 s, shuffle 0.87 -> 0.84 GB, spill 0.00 -> 0.00 GB, read 4.51 -> 4.13 GB, longest task 15 -> 14 s, peak JVM execution memory of a task 201 -> 201 MB.

@@ -8,6 +8,7 @@ from barspark.jobs.models import FORECAST_COLUMNS, train_on_history
 from barspark.operators.bars import BAR_KEY, FRESHNESS, OHLCV, STORED_VALUES
 from barspark.plans.inputs import feed_closes, store_copy
 from barspark.runtime.workspace import new_folder
+from barspark.sources.append_only import write_ids
 from barspark.sources.published import read_published
 from barspark.sources.tables import read_table
 from barspark.streaming import bars, documents, trades
@@ -26,9 +27,10 @@ def stream_document_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows that the store gains when each new bar is appended as soon as it lands."""
     store = store_copy(spark, data_dir)
+    earlier_writes = write_ids(store.read())
     with replayed_landing(read_table(spark, data_dir, "quote_responses")) as responses:
         documents.start_load(responses, store, new_folder(spark, "stream")).awaitTermination()
-    return store.read("response_id bigint").dropna(subset="response_id")
+    return store.read("response_id bigint", earlier_writes).dropna(subset="response_id")
 
 
 def stream_fetch_health(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,8 +1,11 @@
 """Plain Parquet tables that only ever gain rows."""
 
+import re
 from collections.abc import Sequence
+from posixpath import basename
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from barspark.runtime import files
@@ -13,26 +16,48 @@ from barspark.sources.tables import no_rows
 # A table that cannot be read must never pass for a smaller one, whatever the session allows.
 STRICT_READ = {"ignoreCorruptFiles": "false", "ignoreMissingFiles": "false"}
 
+# Spark draws a random id for each write, and puts it into the names of all the write's files.
+_WRITE_ID = r"^part-[0-9]+-([0-9a-f]{8}(?:-[0-9a-f]{4}){3}-[0-9a-f]{12})"
 
-def read_appended(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """The table's rows; none if nothing has been appended yet."""
+
+def write_ids(rows: DataFrame) -> list[str]:
+    """The ids of the writes whose files ``rows`` are read from. It opens none of those files."""
+    found = (re.match(_WRITE_ID, basename(file)) for file in rows.inputFiles())
+    return sorted({match[1] for match in found if match})
+
+
+def read_appended(
+    spark: SparkSession, path: str, schema: StructType, skip_writes: Sequence[str] = ()
+) -> DataFrame:
+    """The table's rows; none if nothing has been appended yet.
+
+    The files of ``skip_writes``, which come from ``write_ids``, are left out unopened.
+    """
     if not files.exists(spark, path):
         return no_rows(spark, schema)
-    return spark.read.options(**STRICT_READ).schema(schema).parquet(path).select(*schema.names)
+    rows = spark.read.options(**STRICT_READ).schema(schema).parquet(path)
+    if skip_writes:
+        rows = rows.where(~F.regexp_extract("_metadata.file_name", _WRITE_ID, 1).isin(*skip_writes))
+    return rows.select(*schema.names)
 
 
-def append_missing(rows: DataFrame, path: str, key: Sequence[str], layout: Layout) -> None:
+def append_missing(
+    rows: DataFrame, path: str, key: Sequence[str], layout: Layout, skip_writes: Sequence[str] = ()
+) -> None:
     """Append the rows whose key the table lacks, so repeating it after a failure doubles nothing.
 
     Only the calendar folders that the rows fall into are read. They are first cut down to the keys
     in question, since an anti join alone would shuffle them whole even for a handful of rows.
+    ``skip_writes`` names earlier writes that are known to hold none of those keys.
     """
     spark = rows.sparkSession
-    if not files.child_names(spark, path):
+    table = read_appended(spark, path, rows.schema, skip_writes)
+    all_skipped = bool(skip_writes) and table.rdd.getNumPartitions() == 0
+    if not files.child_names(spark, path) or all_skipped:
         layout.write(rows, path, mode="append")
         return
     with staged(rows) as candidates:
-        nearby = layout.in_folders_of(candidates, read_appended(spark, path, rows.schema))
+        nearby = layout.in_folders_of(candidates, table)
         present = nearby.select(*key).distinct().join(candidates, list(key), "left_semi")
         missing = candidates.join(present, list(key), "left_anti").select(*rows.columns)
         layout.write(missing, path, mode="append")

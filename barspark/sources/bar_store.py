@@ -53,10 +53,13 @@ class ParquetBarStore:
         self._check_content()
         return files.exists(self.spark, self.path)
 
-    def read(self, extra_columns: str | None = None) -> DataFrame:
-        """All stored rows. ``extra_columns`` declares, in DDL, columns that only some rows have."""
+    def read(self, extra_columns: str | None = None, skip_writes: Sequence[str] = ()) -> DataFrame:
+        """All stored rows. ``extra_columns`` declares, in DDL, columns that only some rows have.
+
+        With the ``write_ids`` of an earlier read as ``skip_writes``, those writes are left out.
+        """
         declared = ", ".join(filter(None, (SCHEMAS["stored_bars"], extra_columns)))
-        return read_appended(self.spark, self.path, StructType.fromDDL(declared))
+        return read_appended(self.spark, self.path, StructType.fromDDL(declared), skip_writes)
 
     def append(self, rows: DataFrame) -> None:
         """Append rows just as they are."""

@@ -8,7 +8,8 @@ from barspark.functions.dates import interval_start
 from barspark.operators import documents
 from barspark.operators.bars import BAR_KEY, STORED_COLUMNS, STORED_VALUES, with_calendar_fields
 from barspark.operators.incremental import ARRIVAL, first_deliveries, newer_than
-from barspark.sources.append_only import append_missing
+from barspark.runtime import files
+from barspark.sources.append_only import append_missing, write_ids
 from barspark.sources.bar_store import ParquetBarStore
 from barspark.sources.layouts import BY_MONTH
 from barspark.sources.published import is_published, publish, read_published
@@ -52,17 +53,16 @@ def start_load(
 
     The watermarks are taken before the first batch and kept with the checkpoint. If they rose with
     every batch, a document that arrived out of order would lose its bars.
+
+    The writes that they were taken from hold no bar after them. So a batch looks for its bars only
+    in what has been written since, by this stream or by any other load.
     """
-    spark, saved = responses.sparkSession, f"{checkpoint}/watermarks"
-    if not is_published(spark, saved):
-        store.recover()
-        publish(store.watermarks(), saved)
-    watermarks = read_published(spark, saved)
+    watermarks, earlier_writes = _starting_point(responses.sparkSession, store, checkpoint)
 
     def append(batch: DataFrame) -> None:
         new = newer_than(first_deliveries(batch), watermarks)
         rows = with_calendar_fields(new).select(*STORED_COLUMNS, "response_id")
-        append_missing(rows, store.path, BAR_KEY, BY_MONTH)
+        append_missing(rows, store.path, BAR_KEY, BY_MONTH, skip_writes=earlier_writes)
 
     deliveries = documents.delivered_bars(responses).select(*BAR_KEY, *STORED_VALUES, *ARRIVAL)
     return start_per_batch(deliveries, append, checkpoint, every)
@@ -84,3 +84,17 @@ def start_fetch_health(
         .agg(F.count("*").alias("n_responses"))
     )
     return start_upserting(counts, path, ("hour_start", "outcome"), checkpoint, every)
+
+
+def _starting_point(
+    spark: SparkSession, store: ParquetBarStore, checkpoint: str
+) -> tuple[DataFrame, list[str]]:
+    """The watermarks of a stream's first start, and the writes that they are known to cover."""
+    saved, covered = f"{checkpoint}/watermarks", f"{checkpoint}/watermarks/_WRITES"
+    if not is_published(spark, saved):
+        store.recover()
+        watermarks = store.watermarks()
+        publish(watermarks, saved)
+        files.create_text(spark, covered, "\n".join(write_ids(watermarks)))
+    writes = files.read_text(spark, covered).split() if files.exists(spark, covered) else []
+    return read_published(spark, saved), writes

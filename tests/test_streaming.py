@@ -10,13 +10,14 @@ from pyspark.sql import functions as F
 from barspark.jobs.models import FORECAST_COLUMNS, score_bars, train_on_history
 from barspark.plans import documents_sql, inputs_sql, streams, streams_sql
 from barspark.plans.inputs import feed_bars, store_copy
+from barspark.sources.bar_store import ParquetBarStore
 from barspark.sources.landing import land, watch_landing
-from barspark.sources.published import read_published
+from barspark.sources.published import publish, read_published
 from barspark.sources.tables import read_table
 from barspark.streaming import bars, documents, trades
 from barspark.streaming.replay import replayed
 from barspark.streaming.runner import start_per_batch
-from tests.builders import bar, day, frame, trade
+from tests.builders import bar, day, frame, quote, response, trade
 from tests.compare import assert_same_rows, run_sql
 
 
@@ -92,6 +93,75 @@ def assert_gained_each_new_bar_once(gained, data_dir):
     assert set(map(tuple, gained.select(columns.split(", ")).collect())) <= deliveries
 
 
+@pytest.fixture
+def store(spark, path):
+    """A store in which A has its watermark on day 1, among rows that give none."""
+    store = ParquetBarStore(spark, path)
+    rows = [bar("A", day(0), 1.0), bar(" a", day(1), 1.0), bar("B", None, 1.0)]
+    store.append(frame(spark, "stored_bars", [*rows, bar(None, day(1), 1.0)]))
+    return store
+
+
+@pytest.fixture
+def load(spark, store, tmp_path):
+    """Land made-up responses, and start or resume the streaming load until it has taken them."""
+
+    def run(*responses):
+        land(frame(spark, "quote_responses", list(responses)), f"{tmp_path}/landing")
+        stream = watch_landing(spark, f"{tmp_path}/landing")
+        documents.start_load(stream, store, f"{tmp_path}/checkpoint").awaitTermination()
+
+    return run
+
+
+def gained_closes(store):
+    return store.read().where("close_price > 1").select("symbol", "trade_date", "close_price")
+
+
+def test_a_batch_opens_no_file_that_the_watermarks_were_taken_from(store, load):
+    history = {file: file.read_bytes() for file in Path(store.path).rglob("*.parquet")}
+    assert history
+    load(quote(1, "A", {1: 2.0, 2: 2.0}))
+    for file in history:
+        # Made-up damage, which would stop any batch that opened the file.
+        file.write_text("not a table")
+    load(quote(2, "A", {0: 3.0, 2: 3.0, 3: 3.0}))
+    for file, content in history.items():
+        file.write_bytes(content)
+    assert_same_rows(gained_closes(store), [("A", day(2), 2.0), ("A", day(3), 3.0)])
+
+
+def test_the_gained_rows_are_read_without_the_history(spark, awkward_dir):
+    gained = streams.stream_incremental_load(spark, awkward_dir)
+    n_gained = len(gained.collect())
+    scan = gained._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert scan.metrics().apply("numOutputRows").value() == n_gained > 0
+
+
+@pytest.mark.parametrize("other_name", [None, "bars.parquet"])
+def test_bars_that_another_load_stored_meanwhile_are_not_doubled(spark, store, load, other_name):
+    load(quote(1, "A", {2: 2.0}))
+    before = set(Path(store.path).rglob("*.parquet"))
+    store.append(frame(spark, "stored_bars", [bar("A", day(4), 9.0)]))
+    (added,) = set(Path(store.path).rglob("*.parquet")) - before
+    if other_name:
+        added.rename(added.with_name(other_name))
+    load(quote(2, "A", {3: 3.0, 4: 3.0}))
+    expected = [("A", day(2), 2.0), ("A", day(3), 3.0), ("A", day(4), 9.0)]
+    assert_same_rows(gained_closes(store), expected)
+
+
+@pytest.mark.parametrize("has_only_watermarks", [False, True])
+def test_odd_responses_store_each_bar_once(store, load, tmp_path, has_only_watermarks):
+    if has_only_watermarks:
+        publish(store.watermarks(), f"{tmp_path}/checkpoint/watermarks")
+    unnumbered, copied = quote(1, "A", {2: 2.0}) | {"response_id": None}, quote(2, "B", {0: 3.0})
+    load(response(3, None), quote(4, "A", {}))
+    load(unnumbered, copied, copied)
+    load(copied, quote(5, "a", {1: 4.0, 2: 4.0}))
+    assert_same_rows(gained_closes(store), [("A", day(2), 2.0), ("B", day(0), 3.0)])
+
+
 def test_fetch_health(spark, run_roughly, path, awkward_dir):
     run_roughly(
         "quote_responses", lambda stream, saved: documents.start_fetch_health(stream, path, saved)
