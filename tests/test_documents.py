@@ -62,6 +62,19 @@ def test_typing_whole_documents_gives_the_same_rows(spark, awkward_dir):
     assert_same_rows(documents.sift_typed(documents.typed_documents(given)), documents.sift(given))
 
 
+def test_typing_whole_documents_keeps_odd_numbers_and_rows(spark):
+    texts = [None, "", "e", "NaN", "1e999", "-1e999", "-0", "4.9e-324", "1.7e308", " 7.5 "]
+    series = {f"2024-01-{at:02}": entry(text) for at, text in enumerate(texts, start=1)}
+    odd = response(1, document("A", series))
+    rows = [odd, odd, odd | {"response_id": None}, response(2, None), quote(3, "A", {})]
+    sifted = documents.sift_typed(documents.typed_documents(frame(spark, "quote_responses", rows)))
+    numbers = [*[None] * 6, -0.0, 4.9e-324, 1.7e308, 7.5]
+    found = [row.close_price for row in documents.accepted(sifted).orderBy("trade_date").collect()]
+    assert repr(found) == repr([number for number in numbers for _ in range(3)])
+    failures = documents.quarantined(sifted).select("response_id", "reason")
+    assert_same_rows(failures, [(2, "malformed"), (3, "empty_series")])
+
+
 @pytest.mark.parametrize("status", [None, 203, 429])
 def test_a_good_body_does_not_make_up_for_the_status(spark, status):
     refused = frame(spark, "quote_responses", [response(1, GOOD, status)])

@@ -8,7 +8,8 @@ from contextlib import redirect_stdout
 import pytest
 
 from barspark.operators import trades
-from barspark.operators.bars import BAR_KEY, with_calendar_fields
+from barspark.operators.bars import BAR_KEY, OHLCV, with_calendar_fields
+from barspark.operators.documents import typed_documents
 from barspark.operators.skew import in_blocks
 from barspark.plans.catalog import named_queries
 from barspark.sources.layouts import BY_MONTH
@@ -121,6 +122,11 @@ def test_the_document_stream_parses_before_anything_leaves_the_task(spark, awkwa
     assert not any("payload" in line for line in carriers)
 
 
+def test_typing_whole_documents_parses_each_number_once(spark, awkward_dir):
+    rows = typed_documents(read_table(spark, awkward_dir, "quote_responses"))
+    assert plan_of(rows).count(" as double)") == len(OHLCV)
+
+
 @pytest.mark.parametrize(
     "name", ["store_reconciliation", "watchlist_snapshot", "trades_against_bands"]
 )
