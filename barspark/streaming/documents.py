@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from barspark.functions.dates import interval_start
+from barspark.functions.documents import SKIPPED_OBJECT
 from barspark.operators import documents
 from barspark.operators.bars import BAR_KEY, STORED_COLUMNS, STORED_VALUES, with_calendar_fields
 from barspark.operators.incremental import ARRIVAL, first_deliveries, newer_than
@@ -77,7 +78,8 @@ def start_fetch_health(
 ) -> StreamingQuery:
     """Keep a published table of how many responses had each outcome in each hour."""
     hour = interval_start("fetched_at", 60).alias("hour_start")
-    outcomes = documents.outcomes(responses).select("response_id", hour, "outcome")
+    # A landed payload has been parsed as one string, so none of its values can be too long.
+    outcomes = documents.outcomes(responses, SKIPPED_OBJECT).select("response_id", hour, "outcome")
     counts = (
         once_each(outcomes, "response_id", remember)
         .groupBy("hour_start", "outcome")

@@ -7,6 +7,7 @@ from contextlib import redirect_stdout
 
 import pytest
 
+from barspark.functions.documents import BAR_FIELDS
 from barspark.operators import trades
 from barspark.operators.bars import BAR_KEY, OHLCV, with_calendar_fields
 from barspark.operators.documents import typed_documents
@@ -15,7 +16,7 @@ from barspark.plans.catalog import named_queries
 from barspark.sources.layouts import BY_MONTH
 from barspark.sources.published import publish, read_published, upsert
 from barspark.sources.tables import read_table
-from barspark.streaming.documents import start_ingest
+from barspark.streaming.documents import start_fetch_health, start_ingest
 from barspark.streaming.replay import replayed_landing
 from tests.builders import bars
 
@@ -127,6 +128,15 @@ def test_typing_whole_documents_parses_each_number_once(spark, awkward_dir):
     assert plan_of(rows).count(" as double)") == len(OHLCV)
 
 
+def test_the_health_stream_builds_no_value_of_a_bar(spark, awkward_dir, tmp_path):
+    with replayed_landing(read_table(spark, awkward_dir, "quote_responses"), batches=1) as stream:
+        query = start_fetch_health(stream, f"{tmp_path}/table", f"{tmp_path}/checkpoint")
+        query.awaitTermination()
+    plan = query._jsq.explainInternal(False)
+    assert "from_json" in plan
+    assert not any(field in plan for field in BAR_FIELDS)
+
+
 @pytest.mark.parametrize(
     "name", ["store_reconciliation", "watchlist_snapshot", "trades_against_bands"]
 )

@@ -17,7 +17,7 @@ from barspark.sources.tables import read_table
 from barspark.streaming import bars, documents, trades
 from barspark.streaming.replay import replayed
 from barspark.streaming.runner import start_per_batch
-from tests.builders import bar, day, frame, quote, response, trade
+from tests.builders import bar, day, document, entry, frame, quote, response, trade
 from tests.compare import assert_same_rows, run_sql
 
 
@@ -169,6 +169,21 @@ def test_fetch_health(spark, run_roughly, path, awkward_dir):
     assert_equals_sql(read_published(spark, path), streams_sql.STREAM_FETCH_HEALTH, awkward_dir)
 
 
+def test_fetch_health_still_notices_damage_inside_a_bar(spark, path, tmp_path):
+    # Made-up documents, most of them corrupted for the test.
+    good = document("A", {"2024-01-02": entry("7")})
+    broken = [good.replace('"7"', text) for text in (r'"\x"', '"\t"', "07", "NaN", "[1,]", '"7')]
+    odd = [document("A", {"2024-01-02": value}) for value in (None, 5, {}, entry({"a": [1]}))]
+    payloads = [good, *odd, *broken, None, "", document("A", {})]
+    rows = [response(*numbered) for numbered in enumerate(payloads)]
+    rows += [rows[0], response(30, good, None) | {"response_id": None}]
+    land(frame(spark, "quote_responses", rows), f"{tmp_path}/landing")
+    stream = watch_landing(spark, f"{tmp_path}/landing")
+    documents.start_fetch_health(stream, path, f"{tmp_path}/checkpoint").awaitTermination()
+    expected = [("ok", 5), ("malformed", 8), ("empty_series", 1), ("http_error", 1)]
+    assert_same_rows(read_published(spark, path).select("outcome", "n_responses"), expected)
+
+
 def test_latest_bars(spark, run_roughly, path, awkward_dir):
     run_roughly("bar_feed", lambda stream, saved: bars.start_latest_bars(stream, path, saved))
     assert_equals_sql(read_published(spark, path), streams_sql.STREAM_LATEST_BARS, awkward_dir)
